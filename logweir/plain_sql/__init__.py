@@ -1,7 +1,7 @@
 """What the jobs return, stated in plain DuckDB SQL with no regard for scale.
 
-A job's statement is the ``.sql`` file of its name beside its module. It can read the relations
-in this folder, one per file, as if they were tables. The tests compare each job with its statement.
+A job's statement is the ``.sql`` file of its name beside its module. In it, ``$name`` stands for
+the expression or subquery in this folder's ``name.sql``. The tests compare jobs with statements.
 """
 
 import inspect
@@ -9,24 +9,18 @@ import re
 from collections.abc import Callable
 from pathlib import Path
 
-_SHARED = {path.stem: path for path in Path(__file__).parent.glob("*.sql")}
 
+def expand(sql: str) -> str:
+    """The SQL with every ``$name`` written out."""
 
-def _relations(sql: str) -> dict[str, str]:
-    """The shared relations that the SQL reads, each after those that it reads itself."""
-    found = {}
-    for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
-        if name in _SHARED:
-            definition = _SHARED[name].read_text(encoding="utf-8")
-            found |= _relations(definition) | {name: definition}
-    return found
+    def shared(match: re.Match) -> str:
+        path = Path(__file__).with_name(f"{match[1]}.sql")
+        return f"(\n{expand(path.read_text(encoding='utf-8'))})"
+
+    return re.sub(r"\$([a-z_]+)", shared, sql)
 
 
 def plain_sql(job: Callable) -> str | None:
     """A self-contained statement of the job's result over the input datasets, if there is one."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    if not path.exists():
-        return None
-    sql = path.read_text(encoding="utf-8")
-    shared = ",\n".join(f"{name} AS (\n{body})" for name, body in _relations(sql).items())
-    return f"WITH {shared}\nSELECT * FROM (\n{sql})" if shared else sql
+    return expand(path.read_text(encoding="utf-8")) if path.exists() else None
