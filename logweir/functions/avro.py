@@ -7,7 +7,9 @@ import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from logweir.functions.framing import FAULTS, record_frame
 from logweir.schemas import TEXT_FIELDS
 
 # The schema that other readers and writers of the encoded topics must use.
@@ -19,10 +21,6 @@ RECORD_SCHEMA = json.dumps(
     }
 )
 
-# Varints in hex. Five bytes cover any length that fits in a value, so later ones must be padding.
-_USABLE_VARINT = "^(?:(?:[89A-F].){0,4}[0-7].|(?:[89A-F].){5}(?:80){0,4}00)"
-_NEGATIVE_OR_OVERLONG_VARINT = "^(?:(?=.[13579BDF])(?:[89A-F].)*[0-7].|(?:[89A-F].){10})"
-
 
 def _shortest_varint(number: str) -> str:
     """SQL for a number below 2**35 as a varint.
@@ -45,67 +43,25 @@ def write_record(rows: DataFrame, value: str, fields: Sequence[str] = TEXT_FIELD
     return rows.selectExpr("*", *lengths).selectExpr(*kept, f"concat({', '.join(parts)}) AS {value}")
 
 
-def _varint_at(value: str, position: str) -> str:
-    """SQL for the ``size`` and ``zigzag`` number of the varint at a position of the value.
-
-    Fields below 8 KB take the two quick branches. The last one puts the seven-bit groups in
-    order as binary digits, and gives a null number if there is no usable varint.
-    """
-    first = f"substr({value}, {position}, 1)"
-    second = f"substr({value}, {position} + 1, 1)"
-    digits = f"regexp_extract(hex(substr({value}, {position}, 10)), '{_USABLE_VARINT}', 0)"
-    bits = f"conv(rpad({digits}, 10, '0'), 16, 2)"
-    number = f"bigint(conv(regexp_replace({bits}, '{'.(.{7})' * 5}', '$5$4$3$2$1'), 2, 10))"
-    return f"""CASE
-        WHEN {first} < X'80' THEN named_struct('size', 1, 'zigzag', bigint(ascii(string({first}))))
-        WHEN {second} < X'80' THEN named_struct(
-            'size', 2,
-            'zigzag', bigint(conv(hex({first}), 16, 10)) - 128 + 128 * ascii(string({second})))
-        WHEN {digits} <> '' THEN named_struct(
-            'size', shiftright(length({digits}), 1), 'zigzag', {number})
-    END"""
-
-
 def read_record(rows: DataFrame, value: str, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """Add the fields of the record in column ``value``, with ``fault`` and ``trailing_bytes``.
 
     ``fault`` is null for a readable record. Otherwise it is the first problem from the left,
     one of null_value, bad_length, truncated and bad_utf8, and the fields are not to be used.
-
-    Each field starts where the one before ends, so each gets a projection of its own; a single
-    nested expression would repeat the earlier ones exponentially.
     """
-    columns = rows.columns
-    ends = ["1"]
-    for field in fields:
-        varint = _varint_at(value, ends[-1])
-        start, zigzag, end = f"{field}_start", f"{field}_zigzag", f"{field}_end"
-        after = f"{start} + shiftright({zigzag}, 1)"
-        rows = rows.selectExpr(
-            "*",
-            f"{ends[-1]} + ({varint}).size AS {start}",
-            f"({varint}).zigzag AS {zigzag}",
-            f"if({zigzag} & 1 = 0 AND {after} <= length({value}) + 1, int({after}), NULL) AS {end}",
-        )
-        ends.append(end)
-
+    framed = rows.withColumn("frame", record_frame(F.col(value), len(fields)))
     texts = [
-        f"try_validate_utf8(string(substr({value}, {f}_start, {f}_end - {f}_start))) AS {f}"
-        for f in fields
+        f"try_validate_utf8(string(substr({value}, frame.start_{n}, frame.size_{n}))) AS {field}"
+        for n, field in enumerate(fields)
     ]
-    garbled = " OR ".join(f"({f} IS NULL AND {f}_end IS NOT NULL)" for f in fields)
-    stopped_at = f"coalesce({', '.join(reversed(ends))})"
-    fault = f"""CASE
-        WHEN {garbled} THEN 'bad_utf8'
-        WHEN {ends[-1]} IS NOT NULL THEN NULL
-        WHEN {value} IS NULL THEN 'null_value'
-        WHEN hex(substr({value}, {stopped_at}, 10)) RLIKE '{_NEGATIVE_OR_OVERLONG_VARINT}'
-            THEN 'bad_length'
-        ELSE 'truncated'
-    END"""
-    return rows.selectExpr("*", *texts).selectExpr(
-        *columns,
-        *fields,
-        f"{fault} AS fault",
-        f"length({value}) + 1 - {ends[-1]} AS trailing_bytes",
+    garbled = [f"({field} IS NULL AND frame.size_{n} IS NOT NULL)" for n, field in enumerate(fields)]
+    fault = (
+        F.when(F.isnull(value), "null_value")
+        .when(F.expr(" OR ".join(garbled)), "bad_utf8")
+        .otherwise(F.get(F.lit(list(FAULTS)), "frame.fault"))
+    )
+    last = len(fields) - 1
+    trailing = F.length(value) + 1 - F.col(f"frame.start_{last}") - F.col(f"frame.size_{last}")
+    return framed.selectExpr("*", *texts).select(
+        *rows.columns, *fields, fault.alias("fault"), trailing.alias("trailing_bytes")
     )

@@ -10,7 +10,7 @@ DENIED_STATUSES = ("401", "403")
 def url_path(url: Column | str = "url") -> Column:
     """The url without scheme, host, query and fragment; ``/`` if nothing is left."""
     path = F.regexp_extract(url, r"\A(?:https?://[^/?#]*)?([^?#]*)", 1)
-    return F.coalesce(F.nullif(path, F.lit("")), F.lit("/"))
+    return F.when(path == "", "/").otherwise(path)
 
 
 def url_route(url: Column | str = "url") -> Column:

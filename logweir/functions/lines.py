@@ -33,11 +33,34 @@ _PART_ENDS = {
     "byte": r"(\d+)\s+(\d+)",
 }
 
+# The url's tail, and the same matched in linear time: printable ASCII cannot end it, and it
+# cannot end in white space.
+_URL_TAIL = "[^ ]*?"
+_LINEAR_URL_TAIL = r"(?>[!-~]*)[^ ]*?(?<!\s)"
+
 # Only the url can hold a closing bracket. With the url last, that bracket is a safe separator.
-CAPTURE_ORDER = (*(field for field in TEXT_FIELDS if field != "url"), "url")
+_CAPTURE_ORDER = (*(field for field in TEXT_FIELDS if field != "url"), "url")
+
+# Nearly every line is printable ASCII with single spaces, and is quicker to split than to capture.
+_USUAL_LINE = (
+    r'\A\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3} - - \[[!-Z]+\] "\w+ https?://[!-.0-~]+/[!-~]* '
+    r'HTTP/\d\.\d" \d+ \d+\n?\z'
+)
+
+# Which word of a usual line holds each field, and what stands around the field in that word.
+_WORDS = {
+    "ip": (0, ""),
+    "timestamp": (3, "[]"),
+    "method": (4, '"'),
+    "url": (5, ""),
+    "http_version": (6, 'HTTP/"'),
+    "status": (7, ""),
+    "byte": (8, "\n"),
+}
 
 
 def _java(pattern: str) -> str:
+    pattern = pattern.replace(_URL_TAIL, _LINEAR_URL_TAIL)
     for shorthand, members in _UNICODE_CLASSES.items():
         pattern = pattern.replace(shorthand, members)
     return pattern
@@ -50,17 +73,27 @@ def utf8_text(value: Column) -> Column:
 
 def is_access_line(text: Column) -> Column:
     """Whether the whole text is an access-log line; false for null."""
-    return F.coalesce(text.rlike(rf"\A{_java(LINE_PATTERN)}\n?\z"), F.lit(False))
+    matches = text.rlike(_USUAL_LINE) | text.rlike(rf"\A{_java(LINE_PATTERN)}\n?\z")
+    return F.coalesce(matches, F.lit(False))
 
 
-def line_captures(text: Column, pattern: str = LINE_PATTERN) -> Column:
-    """The seven fields in ``CAPTURE_ORDER``, all empty if the text does not match.
+def cut_line(text: Column, pattern: str = LINE_PATTERN) -> Column:
+    """The pieces that ``line_field`` reads: a usual line's words, or else the pattern's captures.
 
-    One regex pass yields all of them, where ``regexp_extract`` would match once per field.
+    One regex pass yields all captures, where ``regexp_extract`` would match once per field.
     """
-    joined = "]".join(f"${TEXT_FIELDS.index(field) + 1}" for field in CAPTURE_ORDER)
+    joined = "]".join(f"${TEXT_FIELDS.index(field) + 1}" for field in _CAPTURE_ORDER)
     line_or_anything = rf"\A(?:{_java(pattern)}\n?\z|(?s:.*))"
-    return F.split(F.regexp_replace(text, line_or_anything, joined), "]", len(CAPTURE_ORDER))
+    captures = F.split(F.regexp_replace(text, line_or_anything, joined), "]", len(_CAPTURE_ORDER))
+    return F.when(text.rlike(_USUAL_LINE), F.split(text, " ")).otherwise(captures)
+
+
+def line_field(pieces: str, field: str) -> Column:
+    """One text field from a column made by ``cut_line``; null if the line did not match."""
+    index, around = _WORDS[field]
+    word = f"btrim({pieces}[{index}], '{around}')" if around else f"{pieces}[{index}]"
+    capture = f"nullif({pieces}[{_CAPTURE_ORDER.index(field)}], '')"
+    return F.expr(f"if(size({pieces}) > {len(_CAPTURE_ORDER)}, {word}, {capture})")
 
 
 def first_broken_part(text: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions import avro
 from logweir.functions.envelope import unwrap_line
-from logweir.functions.lines import CAPTURE_ORDER, LINE_PATTERN, line_captures, utf8_text
+from logweir.functions.lines import LINE_PATTERN, cut_line, line_field, utf8_text
 from logweir.functions.numbers import parse_integer
 from logweir.functions.times import parse_epoch_ns, utc_date
 from logweir.schemas import MEASUREMENT, POINT_FIELDS, TEXT_FIELDS
@@ -40,9 +40,9 @@ def parse_lines(
     rows: DataFrame, value: str = "msg_value", pattern: str = LINE_PATTERN
 ) -> DataFrame:
     """Add the seven text fields of a log line. Rows that do not match stay, with seven nulls."""
-    captured = compute_once(rows, captures=line_captures(utf8_text(F.col(value)), pattern))
-    fields = [f"nullif(captures[{CAPTURE_ORDER.index(f)}], '') AS {f}" for f in TEXT_FIELDS]
-    return captured.selectExpr(*rows.columns, *fields)
+    cut = compute_once(rows, pieces=cut_line(utf8_text(F.col(value)), pattern))
+    fields = {field: line_field("pieces", field) for field in TEXT_FIELDS}
+    return cut.withColumns(fields).drop("pieces")
 
 
 def decode_records(rows: DataFrame, value: str = "msg_value") -> DataFrame:
