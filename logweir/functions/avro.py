@@ -23,24 +23,23 @@ RECORD_SCHEMA = json.dumps(
 
 
 def _shortest_varint(number: str) -> str:
-    """SQL for a number below 2**35 as a varint.
-
-    A longer one is laid out as five bytes that all announce another, is cut to the bytes it
-    needs, and has the flag of its last byte cleared.
-    """
-    groups = [f"shiftleft(shiftright({number}, {7 * i}) & 127, {32 - 8 * i})" for i in range(5)]
-    five_bytes = " | ".join([str(0x8080808080), *groups])
-    unused_bits = f"8 * int((35 - length(bin({number}))) div 7)"
-    longer = f"unhex(hex(shiftright({five_bytes}, {unused_bits}) ^ 128))"
-    return f"if({number} < 128, binary(chr({number})), {longer})"
+    """SQL for a number as a varint: seven bits a byte, lowest first, 128 added if more follow."""
+    remainders = f"transform(array(0, 7, 14, 21, 28), bits -> shiftright({number}, bits))"
+    next_byte = "unhex(hex(if(rest < 128, rest, rest & 127 | 128)))"
+    return f"""CASE
+        WHEN {number} < 128 THEN binary(chr({number}))
+        WHEN {number} < 16384 THEN
+            unhex(hex(shiftleft({number} & 127 | 128, 8) | shiftright({number}, 7)))
+        ELSE aggregate(
+            array_remove({remainders}, 0), X'', (done, rest) -> concat(done, {next_byte}))
+    END"""
 
 
 def write_record(rows: DataFrame, value: str, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
-    """Set column ``value`` to the record of the named text columns; null if one of them is."""
+    """Add the column ``value``: the record of the named text columns, null if one of them is."""
     lengths = [f"shiftleft(bigint(nvl(octet_length({f}), 0)), 1) AS {f}_zigzag" for f in fields]
-    parts = [f"{_shortest_varint(f'{f}_zigzag')}, binary({f})" for f in fields]
-    kept = [column for column in rows.columns if column != value]
-    return rows.selectExpr("*", *lengths).selectExpr(*kept, f"concat({', '.join(parts)}) AS {value}")
+    parts = ", ".join(f"{_shortest_varint(f'{f}_zigzag')}, binary({f})" for f in fields)
+    return rows.selectExpr("*", *lengths).selectExpr(*rows.columns, f"concat({parts}) AS {value}")
 
 
 def read_record(rows: DataFrame, value: str, fields: Sequence[str] = TEXT_FIELDS) -> DataFrame:
@@ -54,14 +53,14 @@ def read_record(rows: DataFrame, value: str, fields: Sequence[str] = TEXT_FIELDS
         f"try_validate_utf8(string(substr({value}, frame.start_{n}, frame.size_{n}))) AS {field}"
         for n, field in enumerate(fields)
     ]
-    garbled = [f"({field} IS NULL AND frame.size_{n} IS NOT NULL)" for n, field in enumerate(fields)]
+    garbled = [f"({f} IS NULL AND frame.size_{n} IS NOT NULL)" for n, f in enumerate(fields)]
     fault = (
         F.when(F.isnull(value), "null_value")
         .when(F.expr(" OR ".join(garbled)), "bad_utf8")
         .otherwise(F.get(F.lit(list(FAULTS)), "frame.fault"))
     )
     last = len(fields) - 1
-    trailing = F.length(value) + 1 - F.col(f"frame.start_{last}") - F.col(f"frame.size_{last}")
+    trailing = F.expr(f"length({value}) + 1 - frame.start_{last} - frame.size_{last}")
     return framed.selectExpr("*", *texts).select(
         *rows.columns, *fields, fault.alias("fault"), trailing.alias("trailing_bytes")
     )

@@ -6,9 +6,22 @@ from pyspark.sql import functions as F
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ESCAPE_OR_PLAIN_RUN = r"\\u[0-9A-F]{4}|\\.|[^\\]+"
 
+# Printable ASCII and line feeds, and what must be escaped in such text.
+_PLAIN_TEXT = r"\A[ -~\n]*+\z"
+_PLAIN_ESCAPES = {"\\": "\\\\", '"': '\\"', "\n": "\\n"}
+
 
 def wrap_line(line: Column) -> Column:
     """The envelope as ASCII text: a space after the colon and lower-case ``\\uXXXX`` escapes."""
+    escaped = line
+    for character, escape in _PLAIN_ESCAPES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
+    plain = F.concat(F.lit('{"log": "'), escaped, F.lit('"}'))
+    return F.when(line.rlike(_PLAIN_TEXT), plain).otherwise(_wrap_any_text(line))
+
+
+def _wrap_any_text(line: Column) -> Column:
+    """Spark's JSON has upper-case escapes, leaves U+007F alone and sets no space; this mends it."""
     document = F.to_json(F.struct(line.alias("log")), {"writeNonAsciiCharacterAsCodePoint": "true"})
     tokens = F.regexp_extract_all(document, F.lit(_ESCAPE_OR_PLAIN_RUN), 0)
     lowered = F.transform(tokens, lambda t: F.when(t.startswith("\\u"), F.lower(t)).otherwise(t))

@@ -1,4 +1,4 @@
-"""Urls, status codes and client addresses. Text is taken as logged: nothing is decoded or folded."""
+"""Urls, status codes and client addresses. Text is taken as logged, not decoded or folded."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,18 +9,23 @@ DENIED_STATUSES = ("401", "403")
 
 def url_path(url: Column | str = "url") -> Column:
     """The url without scheme, host, query and fragment; ``/`` if nothing is left."""
-    path = F.regexp_extract(url, r"\A(?:https?://[^/?#]*)?([^?#]*)", 1)
-    return F.when(path == "", "/").otherwise(path)
+    bare = F.substring_index(F.substring_index(url, "?", 1), "#", 1)
+    has_host = F.startswith(url, F.lit("https://")) | F.startswith(url, F.lit("http://"))
+    origin_bytes = F.octet_length(F.substring_index(url, "/", 3))
+    path = F.substr(bare.cast("binary"), F.when(has_host, origin_bytes + 1).otherwise(1))
+    return F.when(F.length(path) == 0, "/").otherwise(path.cast("string"))
 
 
 def url_route(url: Column | str = "url") -> Column:
     """The url's path with every all-digit piece replaced by ``:id``."""
-    return F.regexp_replace(url_path(url), r"(?<![^/])[0-9]++(?![^/])", ":id")
+    # The pattern looks behind only once it has a digit, which is quicker than doing so everywhere.
+    return F.regexp_replace(url_path(url), r"[0-9](?<![^/].)[0-9]*+(?![^/])", ":id")
 
 
 def url_query(url: Column | str = "url") -> Column:
     """What lies between the first ``?`` and the fragment; empty if there is no query."""
-    return F.regexp_extract(url, r"\A[^?#]*+\?([^#]*)", 1)
+    query = F.regexp_extract(url, r"\A[^?#]*+\?([^#]*)", 1)
+    return F.when(F.contains(url, F.lit("?")), query).otherwise("")
 
 
 def query_pieces(query: Column) -> Column:

@@ -41,21 +41,21 @@ _LINEAR_URL_TAIL = r"(?>[!-~]*)[^ ]*?(?<!\s)"
 # Only the url can hold a closing bracket. With the url last, that bracket is a safe separator.
 _CAPTURE_ORDER = (*(field for field in TEXT_FIELDS if field != "url"), "url")
 
-# Nearly every line is printable ASCII with single spaces, and is quicker to split than to capture.
+# Nearly every line is printable ASCII with single spaces, and is quicker to cut than to capture.
 _USUAL_LINE = (
     r'\A\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3} - - \[[!-Z]+\] "\w+ https?://[!-.0-~]+/[!-~]* '
     r'HTTP/\d\.\d" \d+ \d+\n?\z'
 )
 
-# Which word of a usual line holds each field, and what stands around the field in that word.
-_WORDS = {
-    "ip": (0, ""),
-    "timestamp": (3, "[]"),
-    "method": (4, '"'),
-    "url": (5, ""),
-    "http_version": (6, 'HTTP/"'),
-    "status": (7, ""),
-    "byte": (8, "\n"),
+# Each field of a usual line, as cuts that keep what is left (n > 0) or right of an n-th delimiter.
+_USUAL_CUTS = {
+    "ip": [(" ", 1)],
+    "timestamp": [("]", 1), ("[", -1)],
+    "method": [(" ", 5), ('"', -1)],
+    "url": [(" ", -4), (" ", 1)],
+    "http_version": [("/", -1), ('"', 1)],
+    "status": [(" ", -2), (" ", 1)],
+    "byte": [(" ", -1), ("\n", 1)],
 }
 
 
@@ -77,23 +77,26 @@ def is_access_line(text: Column) -> Column:
     return F.coalesce(matches, F.lit(False))
 
 
-def cut_line(text: Column, pattern: str = LINE_PATTERN) -> Column:
-    """The pieces that ``line_field`` reads: a usual line's words, or else the pattern's captures.
+def line_captures(value: str, pattern: str = LINE_PATTERN) -> Column:
+    """What ``line_field`` needs for a value that is no usual line: the pattern's captures.
 
-    One regex pass yields all captures, where ``regexp_extract`` would match once per field.
+    One regex pass yields them all, where ``regexp_extract`` would match once per field. They are
+    empty if the value does not match.
     """
     joined = "]".join(f"${TEXT_FIELDS.index(field) + 1}" for field in _CAPTURE_ORDER)
     line_or_anything = rf"\A(?:{_java(pattern)}\n?\z|(?s:.*))"
+    text = F.coalesce(utf8_text(F.col(value)), F.lit(""))
     captures = F.split(F.regexp_replace(text, line_or_anything, joined), "]", len(_CAPTURE_ORDER))
-    return F.when(text.rlike(_USUAL_LINE), F.split(text, " ")).otherwise(captures)
+    return F.when(~F.col(value).cast("string").rlike(_USUAL_LINE), captures)
 
 
-def line_field(pieces: str, field: str) -> Column:
-    """One text field from a column made by ``cut_line``; null if the line did not match."""
-    index, around = _WORDS[field]
-    word = f"btrim({pieces}[{index}], '{around}')" if around else f"{pieces}[{index}]"
-    capture = f"nullif({pieces}[{_CAPTURE_ORDER.index(field)}], '')"
-    return F.expr(f"if(size({pieces}) > {len(_CAPTURE_ORDER)}, {word}, {capture})")
+def line_field(value: str, captures: str, field: str) -> Column:
+    """One text field, given the columns of the value and of its ``line_captures``; or null."""
+    cut = f"string({value})"
+    for delimiter, number in _USUAL_CUTS[field]:
+        cut = f"substring_index({cut}, '{delimiter}', {number})"
+    capture = f"nullif({captures}[{_CAPTURE_ORDER.index(field)}], '')"
+    return F.expr(f"if({captures} IS NULL, {cut}, {capture})")
 
 
 def first_broken_part(text: Column) -> Column:

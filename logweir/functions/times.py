@@ -40,8 +40,8 @@ def parse_epoch_ns(text: Column) -> Column:
     """
     epoch_us = F.unix_micros(F.replace(text, F.lit(","), F.lit(".")).try_cast("timestamp"))
     digits = F.rpad(F.regexp_extract(text, r"[.,][0-9]{6}([0-9]+)", 1), 3, "0").cast("int")
-    extra_ns = F.when(F.octet_length(text) < len("1970-01-01T0:00:00.1234567Z"), 0).otherwise(digits)
-    exact = epoch_us.cast("decimal(19,0)") * 1000 + extra_ns
+    is_short = F.octet_length(text) < len("1970-01-01T0:00:00.1234567Z")
+    exact = epoch_us.cast("decimal(19,0)") * 1000 + F.when(is_short, 0).otherwise(digits)
     return F.when(text.rlike(RFC3339_PATTERN), exact.try_cast("bigint"))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.numbers import floor_div
 from logweir.functions.times import DAY_US, slot_number
-from logweir.sources.folders import materialize
+from logweir.sources.scratch import materialize
 
 
 def dense_series(points: DataFrame, width_us: int, **figures: Column) -> DataFrame:

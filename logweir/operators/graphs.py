@@ -1,8 +1,7 @@
 """Graph algorithms as repeated joins and aggregations over edges ``src`` -> ``dst``.
 
 Several steps run as one job, which shuffles the edges once for all of them; then the state is
-written to shared storage. Edges into a hub are combined before the shuffle. Both sides of every
-join are freshly shuffled or small, so adaptive execution can split the edges that leave a hub.
+written to shared storage.
 """
 
 from itertools import count
@@ -10,16 +9,31 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.sources.folders import materialize
+from logweir.sources.scratch import materialize
 
 STEPS_PER_JOB = 5
 
+# Up to this many nodes, their state of a few numbers each is broadcast.
+BROADCAST_NODES = 1_000_000
+
 # Shortest ways that are still growing after this many steps get shortcuts.
 _STEPS_BEFORE_SHORTCUTS = 15
 
 _POOL = -1
 
 
+def _with_source_state(edges: DataFrame, state: DataFrame, node_count: int) -> DataFrame:
+    """Give each edge the row of ``state`` whose ``node`` it leaves, to be aggregated by ``dst``.
+
+    A small state goes to edges that are grouped by target already, so a step shuffles nothing.
+    A large one is joined by a shuffle, in which adaptive execution splits the edges that leave a
+    hub; those that enter a hub are combined before the next shuffle.
+    """
+    if node_count <= BROADCAST_NODES:
+        edges, state = edges.repartition("dst"), F.broadcast(state)
+    return edges.join(state, F.col("src") == F.col("node"))
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank as ``node`` and ``rank``, after a fixed number of iterations from 1/N.
 
@@ -49,10 +63,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     restart = F.when(F.col("dst") == pool, dead_ends).otherwise(1) * ((1 - damping) * even)
     received = (F.sum(F.col("rank") * F.col("share")) * damping).alias("received")
     target = [F.col("dst").alias("node"), restart.alias("restart")]
-    leaves_node = F.col("src") == F.col("node")
     ranks = start
     for done in range(1, iterations + 1):
-        sums = flows.join(ranks, leaves_node).groupBy(*target).agg(received)
+        sums = _with_source_state(flows, ranks, size).groupBy(*target).agg(received)
         ranks = sums.selectExpr("node", "restart + received AS rank")
         if done % STEPS_PER_JOB == 0:
             ranks = materialize(ranks)
@@ -66,13 +79,14 @@ def shortest_distances(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     a start. This is Bellman-Ford in which only improved nodes make offers, while a loop of
     length 0 carries each node's distance along.
     """
+    size = nodes.count()
     loops = nodes.selectExpr("node AS src", "node AS dst", "0L AS length")
     known = nodes.where("distance IS NOT NULL").selectExpr("node", "distance", "true AS improved")
-    is_offered = F.expr("src = node AND (improved OR length = 0)")
     best = F.expr("min(distance + length) AS distance")
     before = F.expr("min(if(length = 0, distance, NULL)) AS before")
     for done in count(1):
-        offers = edges.unionByName(loops).join(known, is_offered).groupBy("dst").agg(best, before)
+        reached = _with_source_state(edges.unionByName(loops), known, size)
+        offers = reached.where("improved OR length = 0").groupBy("dst").agg(best, before)
         known = offers.selectExpr("dst AS node", "distance", "NOT distance <=> before AS improved")
         if done % STEPS_PER_JOB:
             continue
@@ -112,7 +126,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
         seed = F.lit(len(merges))
         lots = [F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in ends.columns]
-        merge = materialize(ends.groupBy("node").agg(F.min(F.least(*lots))["id"].alias("component")))
+        winner = F.min(F.least(*lots))["id"].alias("component")
+        merge = materialize(ends.groupBy("node").agg(winner))
         merges.append(merge)
         renamed = edges.join(merge.toDF("src", "a"), "src").join(merge.toDF("dst", "b"), "dst")
         pairs = renamed.where("a <> b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")

@@ -5,13 +5,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 
+from logweir.session import temporary_settings
 from logweir.sources.table import Load, Table
 
+# Rows that are read twice and dropped are not worth compressing, nor many tiny partitions.
+_SHORT_LIVED_CACHE = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that feed several writes. The lineage stays, so lost blocks are computed again."""
-    rows.persist()
+    with temporary_settings(rows.sparkSession, _SHORT_LIVED_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:
@@ -23,6 +31,19 @@ def distinct_values(rows: DataFrame, column: Column | str) -> list:
     return [row[0] for row in rows.select(column).distinct().collect()]
 
 
+@contextmanager
+def touched(table: Table, rows: DataFrame, column: Column | str) -> Iterator[list]:
+    """The dates, hours or buckets to look up in a table for these rows, which stay cached meanwhile.
+
+    An empty table has nothing to look up, which spares a first load the cache and a pass.
+    """
+    if table.is_empty():
+        yield []
+    else:
+        with cached(rows):
+            yield distinct_values(rows, column)
+
+
 def merge_totals(
     table: Table, delta: DataFrame, measures: Mapping[str, Callable[[str], Column]], load: Load
 ) -> None:
@@ -35,9 +56,8 @@ def merge_totals(
         return
     keys = [column for column in table.columns if column not in measures]
     merged = [merge(name).alias(name) for name, merge in measures.items()]
-    with cached(delta.selectExpr(*table.columns)) as changes:
+    changes = delta.selectExpr(*table.columns)
+    with touched(table, changes, table.partition_by) as partitions:
         table.rewrite(
-            distinct_values(changes, table.partition_by),
-            lambda stored: stored.unionByName(changes).groupBy(*keys).agg(*merged),
-            load,
+            partitions, lambda stored: stored.unionByName(changes).groupBy(*keys).agg(*merged), load
         )

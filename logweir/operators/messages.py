@@ -1,14 +1,14 @@
-"""From message bytes to typed points. Every step is map-only and serves tables and streams alike."""
+"""From message bytes to typed points. Every step is map-only, for tables and streams alike."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions import avro
 from logweir.functions.envelope import unwrap_line
-from logweir.functions.lines import LINE_PATTERN, cut_line, line_field, utf8_text
+from logweir.functions.lines import LINE_PATTERN, line_captures, line_field, utf8_text
 from logweir.functions.numbers import parse_integer
 from logweir.functions.times import parse_epoch_ns, utc_date
-from logweir.schemas import MEASUREMENT, POINT_FIELDS, TEXT_FIELDS
+from logweir.schemas import COORDINATES, ENCODED_SUFFIX, MEASUREMENT, POINT_FIELDS, TEXT_FIELDS
 
 ACCEPTED = "accepted"
 UNPARSED = "unparsed"
@@ -40,9 +40,27 @@ def parse_lines(
     rows: DataFrame, value: str = "msg_value", pattern: str = LINE_PATTERN
 ) -> DataFrame:
     """Add the seven text fields of a log line. Rows that do not match stay, with seven nulls."""
-    cut = compute_once(rows, pieces=cut_line(utf8_text(F.col(value)), pattern))
-    fields = {field: line_field("pieces", field) for field in TEXT_FIELDS}
-    return cut.withColumns(fields).drop("pieces")
+    matched = compute_once(rows, captures=line_captures(value, pattern))
+    fields = {field: line_field(value, "captures", field) for field in TEXT_FIELDS}
+    return matched.withColumns(fields).drop("captures")
+
+
+def encode_lines(messages: DataFrame, unwrap: bool = False) -> DataFrame:
+    """Replace each line by its record. A value that is not ``parsed`` stays as it was."""
+    rows = messages.select(*COORDINATES, "msg_time", "msg_value")
+    parsed = parse_lines(open_envelopes(rows), "line") if unwrap else parse_lines(rows)
+    return avro.write_record(parsed, "record").selectExpr(
+        *COORDINATES,
+        "msg_time",
+        "record IS NOT NULL AS parsed",
+        "coalesce(record, msg_value) AS msg_value",
+    )
+
+
+def with_raw_topic(published: DataFrame) -> DataFrame:
+    """Published records with the encoded topic as ``out_topic`` and the raw one as ``topic``."""
+    raw_topic = F.left("out_topic", F.length("out_topic") - len(ENCODED_SUFFIX))
+    return published.withColumnRenamed("topic", "out_topic").withColumn("topic", raw_topic)
 
 
 def decode_records(rows: DataFrame, value: str = "msg_value") -> DataFrame:
@@ -73,7 +91,7 @@ def _with_outcome(fields: DataFrame, unreadable: str) -> DataFrame:
 def check_lines(
     rows: DataFrame, value: str = "msg_value", pattern: str = LINE_PATTERN
 ) -> DataFrame:
-    """Parse and type log lines. ``outcome`` is ``accepted`` or names the first check that failed."""
+    """Parse and type log lines. ``outcome`` is ``accepted`` or names the first failed check."""
     return _with_outcome(parse_lines(rows, value, pattern), UNPARSED)
 
 

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.sources.folders import materialize
+from logweir.sources.scratch import materialize
 
 # A piece spans at most 2 ** PIECE_BITS values of the order column.
 PIECE_BITS = 16
@@ -57,8 +57,12 @@ def with_preceding(
 
     ``order`` must be unique within a group. If it is an integer, such as an offset or a position,
     that bounds the size of the default pieces. Otherwise pass a ``piece`` that rises with it.
+    Keys and order must not be null.
     """
     pieces = rows.withColumn("piece", F.shiftright(order, PIECE_BITS) if piece is None else piece)
+    # The join below implies this test for the summaries only. With it on both sides, they read
+    # the same plan and share its shuffles.
+    pieces = pieces.where(" AND ".join(f"{key} IS NOT NULL" for key in ("piece", *keys)))
     before = (Window.unboundedPreceding, -1)
     earlier_rows = Window.partitionBy("piece", *keys).orderBy(order).rowsBetween(*before)
     earlier_pieces = Window.partitionBy(*keys).orderBy("piece").rowsBetween(*before)

@@ -6,36 +6,40 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.numbers import floor_div
+from logweir.sources.scratch import lookup_table
 
 # A bucket holds at most 2 ** BUCKET_BITS different values.
-BUCKET_BITS = 16
+BUCKET_BITS = 20
 
 
 def exact_percentiles(
-    frequencies: DataFrame, keys: Sequence[str], percents: Mapping[str, int]
+    rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
-    """Per group and named percent p, the value at position p * n / 100, rounded up.
+    """Per group of n rows and named percent p, the integer at position p * n / 100, rounded up.
 
-    ``frequencies`` has one row per group and integer ``value``, with its ``count``. A histogram
-    finds the buckets that hold the wanted positions, and only those few buckets are sorted.
+    The rows are read twice. A histogram finds the buckets that hold the wanted positions, and only
+    the different values of those few buckets are sorted.
     """
     count, below = F.col("count"), F.col("below")
-    bucketed = frequencies.withColumn("bucket", F.shiftright("value", BUCKET_BITS))
+    bucketed = rows.withColumn("bucket", F.shiftright(value, BUCKET_BITS))
     group = Window.partitionBy(*keys)
     positions = [floor_div(F.sum(count).over(group) * p + 99, 100) for p in percents.values()]
-    histogram = bucketed.groupBy(*keys, "bucket").agg(F.sum(count).alias("count"))
+    histogram = bucketed.groupBy(*keys, "bucket").count()
     placed = histogram.withColumns(
         {"below": F.sum(count).over(group.orderBy("bucket")) - count, "wanted": F.array(*positions)}
     )
     hits = placed.where(F.exists("wanted", lambda at: at.between(below + 1, below + count)))
 
-    in_bucket = Window.partitionBy(*keys, "bucket").orderBy("value")
-    ranked = bucketed.join(hits.drop("count"), [*keys, "bucket"]).withColumn(
-        "reached", below + F.sum(count).over(in_bucket)
+    in_bucket = Window.partitionBy(*keys, "bucket").orderBy(value)
+    ranked = (
+        bucketed.join(lookup_table(hits.drop("count")), [*keys, "bucket"])
+        .groupBy(*keys, "bucket", "below", "wanted", value)
+        .count()
+        .withColumn("reached", below + F.sum(count).over(in_bucket))
     )
     return ranked.groupBy(*keys).agg(
         *(
-            F.min(F.when(F.col("reached") >= F.col("wanted")[i], F.col("value"))).alias(name)
+            F.min(F.when(F.col("reached") >= F.col("wanted")[i], F.col(value))).alias(name)
             for i, name in enumerate(percents)
         )
     )

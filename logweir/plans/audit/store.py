@@ -5,15 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.numbers import floor_div, sum_if
+from logweir.functions.numbers import floor_div
 from logweir.functions.times import HOUR_US, floor_time, micros
-from logweir.operators.dedupe import first_writes
 from logweir.operators.messages import ACCEPTED, check_records
 from logweir.operators.offsets import shared_offsets, within_offsets
 from logweir.operators.ordered import highest, with_preceding
 from logweir.operators.percentiles import exact_percentiles
 from logweir.schemas import COORDINATES, POINT_FIELDS, TOPIC_PARTITION
 from logweir.sources.datasets import read_dataset
+from logweir.sources.scratch import materialize
 
 
 def reconcile_topics_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,18 +91,19 @@ def ingest_delay_percentiles(
     """Give exact percentiles of the time from request to stored point, per topic and hour."""
     keys = ["topic", "hour_start"]
     delay = F.unix_micros("point_time") - floor_div(F.col("timestamp_ns"), 1000)
-    frequencies = (
-        first_writes(read_dataset(spark, data_dir, "access_points"), delay.alias("value"))
-        .groupBy("topic", floor_time("point_time", HOUR_US).alias("hour_start"), "value")
-        .count()
+    messages = read_dataset(spark, data_dir, "access_points").groupBy(*COORDINATES)
+    first_writes = messages.agg(
+        floor_time(F.min("point_time"), HOUR_US).alias("hour_start"),
+        F.min_by(delay, "point_time").alias("delay"),
     )
-    totals = frequencies.groupBy(*keys).agg(
-        F.sum("count").alias("points"),
-        F.max("value").alias("max_us"),
-        sum_if(F.col("value") < 0, "count").alias("early"),
-        sum_if(F.col("value") > micros(late_after), "count").alias("late"),
+    delays = materialize(first_writes.select(*keys, "delay"))
+    totals = delays.groupBy(*keys).agg(
+        F.count("*").alias("points"),
+        F.max("delay").alias("max_us"),
+        F.count_if(F.col("delay") < 0).alias("early"),
+        F.count_if(F.col("delay") > micros(late_after)).alias("late"),
     )
     percents = {"p50_us": 50, "p95_us": 95, "p99_us": 99}
-    return totals.join(exact_percentiles(frequencies, keys, percents), keys).select(
+    return totals.join(exact_percentiles(delays, keys, "delay", percents), keys).select(
         *keys, "points", *percents, "max_us", "early", "late"
     )

@@ -14,7 +14,7 @@ from logweir.operators.ordered import lowest, with_position, with_preceding
 from logweir.operators.ranking import most_frequent, top_per_group
 from logweir.operators.totals import with_group_totals
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import materialize
+from logweir.sources.scratch import lookup_table, materialize
 
 
 def path_scanners(spark: SparkSession, data_dir: str, min_paths: int = 8) -> DataFrame:
@@ -68,7 +68,7 @@ def denied_then_granted(
     is_denial = F.col("status").isin(*DENIED_STATUSES)
     points = read_dataset(spark, data_dir, "access_points").withColumn("path", url_path())
     denials = points.where(is_denial).groupBy(*target).count()
-    suspects = materialize(denials.where(F.col("count") >= min_denials).select(*target))
+    suspects = lookup_table(denials.where(F.col("count") >= min_denials).select(*target))
     attempts = (
         first_writes(points, "ip", "path", "timestamp_ns", "status")
         .where(is_denial | has_status_class(2))

@@ -8,7 +8,7 @@ from logweir.operators.merging import cached, distinct_values
 from logweir.operators.messages import with_point_date
 from logweir.operators.ranking import top_per_group
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.table import Table
 
 # 2 ** 15 registers: at most 32 KB a sketch and a standard error of 0.6%.

@@ -14,7 +14,7 @@ from logweir.operators.totals import with_group_totals
 from logweir.plans.clients.sessions import SESSION_GAP
 from logweir.schemas import COORDINATES
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import materialize
+from logweir.sources.scratch import materialize
 
 FRONT_PATH = "/"
 
@@ -79,7 +79,7 @@ def page_graph(points: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     ids = pages.select("topic", "path", "node")
     links = moves.join(ids.toDF(*_SOURCE, "src"), _SOURCE).join(ids.toDF(*_TARGET, "dst"), _TARGET)
-    return pages, materialize(links.selectExpr("src", "dst", "count AS weight"))
+    return pages, links.selectExpr("src", "dst", "count AS weight")
 
 
 def page_importance(
@@ -88,7 +88,8 @@ def page_importance(
     """Rank all pages by weighted PageRank over the moves that clients made between them."""
     pages, links = page_graph(read_dataset(spark, data_dir, "access_points"))
     nodes = pages.selectExpr("node", "moves_out AS weight_out")
-    return pages.join(page_rank(nodes, links, iterations, damping), "node").selectExpr(
+    ranks = page_rank(nodes, materialize(links), iterations, damping)
+    return pages.join(ranks, "node").selectExpr(
         "topic", "path", "moves_in", "moves_out", "rank AS importance"
     )
 
@@ -108,7 +109,7 @@ def page_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     onward = links.join(pages.where(is_front).selectExpr("node AS dst"), "dst", "left_anti")
     distances = shortest_distances(
         pages.select("node", start.alias("distance")),
-        onward.select("src", "dst", F.lit(stride).cast("bigint").alias("length")),
+        materialize(onward.select("src", "dst", F.lit(stride).cast("bigint").alias("length"))),
     )
     distance = F.col("distance")
     return pages.join(distances, "node", "left").select(

@@ -2,42 +2,50 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.numbers import sum_if
+from logweir.functions.numbers import floor_div, sum_if
 from logweir.functions.times import nanos
 from logweir.operators.dedupe import first_writes
-from logweir.operators.ordered import total, with_position, with_preceding
 from logweir.sources.datasets import read_dataset
 
 
+def sliding_loads(requests: DataFrame, window_ns: int) -> DataFrame:
+    """Per address and instant its ``arrivals``, and the ``load`` of the window that ends there.
+
+    A sliding frame would take an address whole and recount its content at every row. Here time is
+    cut into slots as long as the window. A request arrives in its own slot and departs at the same
+    phase of the next, so the load is what a slot inherits plus a running sum within it.
+    """
+    instant = F.col("timestamp_ns")
+    instants = requests.groupBy("ip", instant).count()
+    events = instants.withColumn("own", floor_div(instant, window_ns)).selectExpr(
+        "ip",
+        "timestamp_ns",
+        f"pmod(timestamp_ns, {window_ns}) AS phase",
+        "stack(2, own, count, 0L, own + 1, 0L, count) AS (slot, arrivals, departures)",
+    )
+    so_far = Window.partitionBy("slot", "ip").orderBy("phase")
+    whole_slot = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    change = F.col("arrivals") - F.col("departures")
+    load = F.sum("departures").over(whole_slot) + F.sum(change).over(so_far)
+    return events.select("ip", instant, "arrivals", load.alias("load")).where("arrivals > 0")
+
+
 def peak_request_rates(
     spark: SparkSession, data_dir: str, window: timedelta = timedelta(seconds=60), limit: int = 20
 ) -> DataFrame:
-    """Find each address's busiest sliding window, and how many of its requests exceed the limit.
-
-    A sliding frame would recount its content at every row, which is quadratic in a flood. Here a
-    request adds one when it arrives and takes one off a window later; the load is the running sum.
-    """
+    """Find each address's busiest sliding window, and how many of its requests exceed the limit."""
     requests = first_writes(read_dataset(spark, data_dir, "access_points"), "ip", "timestamp_ns")
-    leaves_at = f"try_add(timestamp_ns, {nanos(window)})"
-    instants = (
-        requests.selectExpr("ip", f"stack(2, timestamp_ns, 1, {leaves_at}, -1) AS (at, change)")
-        .where("at IS NOT NULL")
-        .groupBy("ip", "at")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("arrivals"))
-    )
-    ordered = with_position(instants, "ip", "at")
-    load = F.col("before") + F.col("change")
+    load = F.col("load")
     return (
-        with_preceding(ordered, ["ip"], "position", before=total(F.col("change")))
-        .where("arrivals > 0")
+        sliding_loads(requests, nanos(window))
         .groupBy("ip")
         .agg(
             F.sum("arrivals").alias("requests"),
             F.max(load).alias("peak_load"),
-            F.min_by("at", F.struct(-load, "at")).alias("peak_ns"),
+            F.min_by("timestamp_ns", F.struct(-load, "timestamp_ns")).alias("peak_ns"),
             sum_if(load > limit, "arrivals").alias("over_limit"),
         )
     )

@@ -7,24 +7,31 @@ from logweir.operators.merging import cached
 from logweir.operators.messages import accepted, check_lines, rejected, slim, stamp_points
 from logweir.plans.ingest.direct_load import read_outcomes
 from logweir.schemas import POINT_FIELD_COLUMNS, SERVICES
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import lookup_table, scratch_path
 from logweir.sources.log_files import read_numbered_lines
 from logweir.sources.store import point_table
 from logweir.sources.table import Table
 
 LOG_NAME_GLOB = "{" + ",".join(SERVICES) + "}_access_log_" + "[0-9]" * 8 + ".log"
 
-LINE_KEY = ("file_path", "line_number")
-ORIGIN = (*LINE_KEY, "service")
+ORIGIN = ("file_path", "line_number", "service")
 _ORIGIN_COLUMNS = "file_path STRING, line_number BIGINT, service STRING"
 FILE_POINT = f"{_ORIGIN_COLUMNS}, measurement STRING, point_time TIMESTAMP, {POINT_FIELD_COLUMNS}"
 QUARANTINED_LINE = f"{_ORIGIN_COLUMNS}, line_bytes BINARY, reason STRING"
 
 
+def _of_new_files(lines: DataFrame, table: Table) -> DataFrame:
+    """The lines of files that the table has nothing from; it always takes a file in one step."""
+    if table.is_empty():
+        return lines
+    loaded = lookup_table(table.read().select("file_path").distinct())
+    return lines.join(loaded, "file_path", "left_anti")
+
+
 def load_log_folder(spark: SparkSession, log_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load every ``SERVICE_access_log_YYYYMMDD.log`` below a folder; return each line's outcome.
 
-    Lines that a table already has are skipped, so the job can be repeated after a crash or when
+    Files that have been loaded are skipped, so the job can be repeated after a crash or when
     more files have been collected.
     """
     work_dir = work_dir or scratch_path(spark, "backfill")
@@ -33,7 +40,9 @@ def load_log_folder(spark: SparkSession, log_dir: str, work_dir: str | None = No
 
     service = F.substring_index(F.substring_index("file_path", "/", -1), "_", 1)
     lines = read_numbered_lines(spark, log_dir, LOG_NAME_GLOB).withColumn("service", service)
-    with cached(slim(check_lines(lines, "line_bytes"), *ORIGIN, value="line_bytes")) as checked:
-        points.append_missing(stamp_points(accepted(checked)), LINE_KEY)
-        quarantine.append_missing(rejected(checked), LINE_KEY)
+    checked = check_lines(_of_new_files(lines, points), "line_bytes")
+    with cached(slim(checked, *ORIGIN, value="line_bytes")) as checked:
+        # Points go last, so that a file with points is sure to have its rejects in quarantine.
+        quarantine.append(_of_new_files(rejected(checked), quarantine))
+        points.append(stamp_points(accepted(checked)))
     return read_outcomes(points, quarantine, *ORIGIN)

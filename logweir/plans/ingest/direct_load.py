@@ -7,16 +7,17 @@ from logweir.operators.merging import cached
 from logweir.operators.messages import ACCEPTED, accepted, check_lines, rejected, slim, stamp_points
 from logweir.schemas import COORDINATES, POINT_FIELDS
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.store import point_table, quarantine_table
 from logweir.sources.table import Table
 
 
 def load_lines(messages: DataFrame, points: Table, quarantine: Table) -> None:
     """Put each raw message into the point table or the quarantine, unless it is there already."""
-    with cached(slim(check_lines(messages), *COORDINATES, "msg_time")) as checked:
-        points.append_missing(stamp_points(accepted(checked)), COORDINATES)
+    new = points.missing(messages, COORDINATES)
+    with cached(slim(check_lines(new), *COORDINATES, "msg_time")) as checked:
         quarantine.append_missing(rejected(checked), COORDINATES)
+        points.append(stamp_points(accepted(checked)))
 
 
 def read_outcomes(points: Table, quarantine: Table, *origin: str) -> DataFrame:
@@ -31,7 +32,7 @@ def load_raw_lines_direct(
 ) -> DataFrame:
     """Load the raw topics in one batch and return every message's outcome and point fields."""
     work_dir = work_dir or scratch_path(spark, "direct-load")
-    points = point_table(spark, f"{work_dir}/points")
+    points = point_table(spark, f"{work_dir}/access_points")
     quarantine = quarantine_table(spark, f"{work_dir}/quarantine")
     load_lines(read_dataset(spark, data_dir, "raw_messages"), points, quarantine)
     return read_outcomes(points, quarantine, *COORDINATES)

@@ -8,7 +8,7 @@ from logweir.functions.envelope import wrap_line
 from logweir.functions.lines import render_line
 from logweir.functions.times import SECOND_US, micros_z_text, seoul_text
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.table import Table
 from logweir.sources.topics import FolderTopics, Target
 
@@ -55,8 +55,8 @@ def _publish_dataset(
     spark: SparkSession, data_dir: str, work_dir: str | None, value: Column, name: str
 ) -> DataFrame:
     work_dir = work_dir or scratch_path(spark, "publish")
-    raw = FolderTopics(spark, f"{work_dir}/topics")
-    set_aside = Table(spark, f"{work_dir}/set_aside", SET_ASIDE)
+    raw = FolderTopics(spark, f"{work_dir}/raw_messages")
+    set_aside = Table(spark, f"{work_dir}/unpublished_requests", SET_ASIDE)
     publish_requests(read_dataset(spark, data_dir, "request_records"), value, raw, set_aside)
     return raw.read().selectExpr(
         "msg_offset AS request_id", "topic", f"string(msg_value) AS {name}"

@@ -9,12 +9,14 @@ from logweir.operators.merging import cached
 from logweir.operators.messages import ACCEPTED, UNPARSED, check_lines, open_envelopes, stamp_points
 from logweir.schemas import COORDINATES, POINT_FIELDS
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.store import point_table, quarantine_table
 from logweir.sources.table import Table
 
 STRAY_CHARACTERS = " \t\r\n\N{BYTE ORDER MARK}"
 
+RECOVERED_POINT = f"{schemas.POINT}, was_wrapped BOOLEAN"
+
 
 def recover_quarantine(quarantine: Table, points: Table) -> None:
     """Move the unparsed messages that pass after repair from the quarantine to the point table.
@@ -39,7 +41,7 @@ def recover_unparsed_lines(
 ) -> DataFrame:
     """Quarantine the raw topics' unparsed messages, then return the points rescued from them."""
     work_dir = work_dir or scratch_path(spark, "recovery")
-    points = point_table(spark, f"{work_dir}/points", f"{schemas.POINT}, was_wrapped BOOLEAN")
+    points = point_table(spark, f"{work_dir}/recovered_points", RECOVERED_POINT)
     quarantine = quarantine_table(spark, f"{work_dir}/quarantine")
     messages = read_dataset(spark, data_dir, "raw_messages")
     unparsed = messages.where(~is_access_line(utf8_text(F.col("msg_value"))))

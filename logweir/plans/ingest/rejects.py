@@ -7,7 +7,7 @@ from logweir import schemas
 from logweir.operators.messages import BAD_BYTE, BAD_TIMESTAMP, check_records, rejected
 from logweir.schemas import COORDINATES
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.table import Table
 
 EXPLAINED_REJECT = f"{schemas.QUARANTINED}, bad_text STRING, deliveries BIGINT"

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.lines import is_access_line, utf8_text
+from logweir.operators.messages import encode_lines, with_raw_topic
 from logweir.schemas import COORDINATES, ENCODED_SUFFIX, TOPIC_PARTITION
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import materialize, scratch_path
+from logweir.sources.scratch import lookup_table, scratch_path
 from logweir.sources.topics import FolderTopics, Target
-from logweir.streaming.encode import encode_lines, with_raw_topic
 
 
 def publish_until_unparsed(messages: DataFrame, target: Target) -> DataFrame:
@@ -19,7 +19,7 @@ def publish_until_unparsed(messages: DataFrame, target: Target) -> DataFrame:
     offset = F.col("msg_offset")
     is_unparsed = ~is_access_line(utf8_text(F.col("msg_value")))
     flagged = messages.withColumn("bad_offset", F.when(is_unparsed, offset))
-    partitions = materialize(
+    partitions = lookup_table(
         flagged.groupBy(*TOPIC_PARTITION).agg(
             F.count("*").alias("messages"),
             F.count("bad_offset").alias("unparsed"),
@@ -36,7 +36,8 @@ def encode_until_unparsed(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Encode the raw topics strictly; report what each partition published and what blocks it."""
-    encoded = FolderTopics(spark, f"{work_dir or scratch_path(spark, 'strict-encode')}/topics")
+    work_dir = work_dir or scratch_path(spark, "strict-encode")
+    encoded = FolderTopics(spark, f"{work_dir}/encoded_messages")
     messages = read_dataset(spark, data_dir, "raw_messages")
     partitions = publish_until_unparsed(messages, encoded)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from logweir.plans.models.profiles import address_profiles
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import materialize, scratch_path
+from logweir.sources.scratch import materialize, scratch_path
 from logweir.sources.table import Table
 
 FEATURES = ["log_requests", "refused_share", "non_get_share", "path_variety"]

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.http import has_status_class, url_route
+from logweir.functions.numbers import sum_if
 from logweir.operators.ranking import most_frequent
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import materialize
+from logweir.sources.scratch import lookup_table, materialize
 
 # Spread is perplexity: the number of equally used values that would be as hard to guess.
 # A slot is variable from the lower spread on if enough of its values were seen only once, which
@@ -64,7 +65,7 @@ def with_template(routes: DataFrame) -> DataFrame:
     folded = "if(placeholder IS NULL OR piece IN ('', literal), piece, placeholder) AS piece"
     while True:
         pieces = materialize(_with_slot(pieces))
-        variable = materialize(_variable_slots(pieces))
+        variable = lookup_table(_variable_slots(pieces))
         if variable.isEmpty():
             break
         pieces = pieces.join(variable, _SLOT, "left").selectExpr(*kept, "position", folded)
@@ -74,18 +75,23 @@ def with_template(routes: DataFrame) -> DataFrame:
     return routes.join(templates, "route_id").drop("route_id")
 
 
-def route_usage(points: DataFrame) -> DataFrame:
-    """Per topic and route its ``requests``, and as ``served`` the successes if they are most."""
-    successes = F.count_if(has_status_class(2) | has_status_class(3))
-    return points.groupBy("topic", url_route().alias("route")).agg(
-        F.count("*").alias("requests"),
-        F.when(2 * successes > F.count("*"), successes).otherwise(0).alias("served"),
+def route_usage(requests: DataFrame) -> DataFrame:
+    """Per topic and route its ``requests``, and as ``served`` the successes if they are most.
+
+    Each input row has a status and stands for ``seen`` requests.
+    """
+    successes = sum_if(has_status_class(2) | has_status_class(3), "seen")
+    return requests.groupBy("topic", "route").agg(
+        F.sum("seen").alias("requests"),
+        F.when(2 * successes > F.sum("seen"), successes).otherwise(0).alias("served"),
     )
 
 
 def learn_route_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each service's endpoints as learned templates, with their traffic and busiest route."""
-    routes = with_template(route_usage(read_dataset(spark, data_dir, "access_points")))
+    points = read_dataset(spark, data_dir, "access_points")
+    requests = points.withColumns({"route": url_route(), "seen": F.lit(1)})
+    routes = with_template(route_usage(requests))
     variables = F.regexp_count("template", F.lit("(?<![^/]):(?:id|name|token)"))
     return routes.groupBy("topic", "template").agg(
         variables.alias("variables"),

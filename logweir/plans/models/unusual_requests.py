@@ -14,7 +14,7 @@ from logweir.operators.totals import with_group_totals
 from logweir.plans.models.route_templates import route_usage, with_template
 from logweir.schemas import COORDINATES
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import materialize
+from logweir.sources.scratch import lookup_table, materialize
 
 # Each part of a shape, with the parts that its likelihood depends on.
 DEPENDS_ON = {
@@ -34,10 +34,11 @@ def _with_traits(requests: DataFrame) -> DataFrame:
     """Add route, parameter names and size class; each class is four times as large as the last."""
     size = F.col("byte_count")
     size_class = F.when(size > 0, F.floor(F.log2(size) / 2) + 1).otherwise(F.signum(size))
+    names = F.array_join(F.sort_array(query_names(url_query())), "&")
     return requests.withColumns(
         {
             "route": url_route(),
-            "parameters": F.array_join(F.sort_array(query_names(url_query())), "&"),
+            "parameters": F.when(F.col("url").contains("?"), names).otherwise(""),
             "size": size_class.cast("int").cast("string"),
         }
     )
@@ -59,7 +60,7 @@ def score_shapes(shapes: DataFrame) -> DataFrame:
         known=(F.sum, F.signum(times)),
     )
     chance = (times + PSEUDO_COUNT) / (F.col("total") + PSEUDO_COUNT * (F.col("known") + 1))
-    model = materialize(counts.select(*outcome, F.log2(1 / chance).alias("bits")))
+    model = lookup_table(counts.select(*outcome, F.log2(1 / chance).alias("bits")))
     return (
         uses.join(model, outcome)
         .groupBy(*SHAPE, "seen")
@@ -78,24 +79,23 @@ def score_requests(history: DataFrame, new: DataFrame, normal_share: float = 0.9
     """
     new = materialize(_with_traits(new))
     traits = ["topic", "route", "method", "parameters", "status", "size"]
-    sightings = _with_traits(history).selectExpr(*traits, "1 AS seen")
-    sightings = sightings.unionByName(new.selectExpr(*traits, "0 AS seen"))
-
-    usage = route_usage(history).select("topic", "route", "served")
-    usage = usage.unionByName(new.selectExpr("topic", "route", "0L AS served"))
-    routes = usage.groupBy("topic", "route").agg(F.sum("served").alias("served"))
-    templates = materialize(with_template(routes).drop("served"))
-
-    by_route = sightings.groupBy(*traits).agg(F.sum("seen").alias("seen"))
-    shapes = by_route.join(templates, ["topic", "route"]).groupBy(*SHAPE)
-    scores = materialize(score_shapes(materialize(shapes.agg(F.sum("seen").alias("seen")))))
+    both = _with_traits(history).selectExpr(*traits, "1 AS seen")
+    both = both.unionByName(new.selectExpr(*traits, "0 AS seen"))
+    times_seen = F.sum("seen").alias("seen")
+    sightings = materialize(both.groupBy(*traits).agg(times_seen))
+
+    routes = with_template(route_usage(sightings))
+    templates = lookup_table(routes.select("topic", "route", "template"))
+    shapes = sightings.join(templates, ["topic", "route"]).groupBy(*SHAPE).agg(times_seen)
+    scores = lookup_table(score_shapes(materialize(shapes)))
     # Scores have two decimals, so the exact percentile holds a few thousand values per topic.
     limits = scores.groupBy("topic").agg(
         F.percentile("score", normal_share, F.col("seen")).alias("limit")
     )
     return (
         new.join(templates, ["topic", "route"])
-        .join(scores.join(materialize(limits), "topic"), SHAPE)
+        .join(scores, SHAPE)
+        .join(lookup_table(limits), "topic")
         .withColumn("is_unusual", F.coalesce(F.col("score") > F.col("limit"), F.lit(True)))
         .drop("route", "parameters", "size", "seen", "limit")
     )

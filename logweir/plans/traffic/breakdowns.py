@@ -6,13 +6,9 @@ from pyspark.sql import functions as F
 from logweir.functions.http import status_class
 from logweir.functions.numbers import exact_sum
 from logweir.operators.messages import with_point_date
-from logweir.operators.percentiles import exact_percentiles
 from logweir.sources.datasets import read_dataset
 
-SIZE_PERCENTS = {"p50_bytes": 50, "p95_bytes": 95, "p99_bytes": 99}
-
-# From here on, a double no longer tells neighbouring integers apart.
-_INEXACT_IN_DOUBLE = 2**53
+SIZE_QUANTILES = {"p50_bytes": 0.5, "p95_bytes": 0.95, "p99_bytes": 0.99}
 
 
 def status_method_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,32 +34,24 @@ def status_method_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_size_percentiles(spark: SparkSession, data_dir: str, accuracy: int = 2000) -> DataFrame:
+def approx_size_percentiles(
+    spark: SparkSession, data_dir: str, sketch_size: int = 4096
+) -> DataFrame:
     """Estimate median and tail response sizes per service, method and day.
 
-    An estimate is a size that occurs, off by at most one part in ``accuracy`` of the ranks. The
-    sketch works in doubles, so a percentile that falls among absurdly large sizes is looked up
-    exactly; for that, all ordinary sizes collapse into one row per group.
+    An estimate is a size that occurs. With the default size, the KLL sketch is off by less than
+    0.1% of the ranks. Unlike ``percentile_approx``, it does not round large sizes to doubles.
     """
     keys = ["topic", "method", "point_date"]
-    size = F.col("byte_count")
-    is_huge = size >= _INEXACT_IN_DOUBLE
-    points = with_point_date(read_dataset(spark, data_dir, "access_points")).where(size >= 0)
-
-    fractions = [percent / 100 for percent in SIZE_PERCENTS.values()]
-    sketched = points.groupBy(*keys).agg(
+    points = with_point_date(read_dataset(spark, data_dir, "access_points"))
+    groups = points.where("byte_count >= 0").groupBy(*keys)
+    sketched = groups.agg(
         F.count("*").alias("requests"),
-        F.max(size).alias("max_bytes"),
-        F.max(F.when(~is_huge, size)).alias("max_ordinary"),
-        F.percentile_approx(size, fractions, accuracy).alias("estimates"),
-    )
-    huge_or_zero = points.groupBy(*keys, F.when(is_huge, size).otherwise(0).alias("value")).count()
-    chosen = [
-        F.when(F.col(name) > 0, F.col(name))
-        .otherwise(F.least(F.col("estimates")[i], "max_ordinary"))
-        .alias(name)
-        for i, name in enumerate(SIZE_PERCENTS)
-    ]
-    return sketched.join(exact_percentiles(huge_or_zero, keys, SIZE_PERCENTS), keys).select(
-        *keys, "requests", "max_bytes", *chosen
+        F.max("byte_count").alias("max_bytes"),
+        F.kll_sketch_agg_bigint("byte_count", sketch_size).alias("sketch"),
     )
+    estimates = {
+        name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(quantile))
+        for name, quantile in SIZE_QUANTILES.items()
+    }
+    return sketched.withColumns(estimates).drop("sketch")

@@ -12,7 +12,7 @@ from logweir.operators.ranking import top_per_group
 from logweir.operators.spans import with_island
 from logweir.schemas import COORDINATES
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import materialize
+from logweir.sources.scratch import lookup_table
 
 
 def latest_server_errors(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
@@ -48,7 +48,7 @@ def error_incidents(
         F.count("*").alias("requests"), F.count_if(is_server_error()).alias("server_errors")
     )
     bad = windows.where((errors >= min_errors) & (errors * 100 >= requests * min_percent))
-    bad = materialize(with_island(bad, ["topic"], slot, slot, max_distance // window))
+    bad = lookup_table(with_island(bad, ["topic"], slot, slot, max_distance // window))
 
     incidents = bad.groupBy("topic", "island").agg(
         slot_start(F.min(slot), micros(window)).alias("incident_start"),

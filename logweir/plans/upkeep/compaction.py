@@ -1,4 +1,4 @@
-"""Merging the small files that streaming writes leave in the point table."""
+"""Merging the small files that streaming writes leave behind."""
 
 import math
 from concurrent.futures import ThreadPoolExecutor
@@ -14,41 +14,46 @@ TARGET_FILE_BYTES = 256 * 1024**2
 DATES_AT_ONCE = 8
 
 
-def _usage(points: Table, folders: list[str]) -> tuple[int, int]:
-    counts, sizes = zip(*((points.root / folder).usage() for folder in folders))
-    return sum(counts), sum(sizes)
+def compact_folders(
+    table: Table, folders: list[str], target_file_bytes: int = TARGET_FILE_BYTES
+) -> None:
+    """Concatenate the files of some folders, without a shuffle, if that leaves fewer files."""
+    usage = table.usage(folders)
+    wanted = math.ceil(usage.bytes / target_file_bytes)
+    if wanted < usage.files:
+        table.replace(folders, table.read_folders(folders).coalesce(wanted))
 
 
-def compact_points(points: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite every date before the newest into few large files, and report on all dates.
+def compact_closed_dates(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Compact every date before the newest of a table that is laid out by date.
 
-    Files are concatenated without a shuffle. Each date is swapped atomically on its own, so the
-    store stage can go on appending and an interrupted run keeps the dates it has finished.
+    Each date is swapped atomically on its own, so a stream can go on appending and an interrupted
+    run keeps the dates it has finished.
     """
-    days = points.partitions()
-    closed = days[:-1]
 
-    @inheritable_thread_target(points.spark)
-    def compact(day: str) -> int:
-        folders = points.folders([day])
-        files, size = _usage(points, folders)
-        wanted = math.ceil(size / target_file_bytes)
-        if day in closed and wanted < files:
-            points.replace(folders, points.read_folders(folders).coalesce(wanted))
-        return files
+    @inheritable_thread_target(table.spark)
+    def compact(day: str) -> None:
+        compact_folders(table, table.folders([day]), target_file_bytes)
 
     with ThreadPoolExecutor(DATES_AT_ONCE) as pool:
-        file_counts = list(pool.map(compact, days))
+        list(pool.map(compact, table.partitions()[:-1]))
+
 
-    date_text = F.col("point_date").cast("string")
-    files_before = F.map_from_arrays(F.lit(days).cast("array<string>"), F.lit(file_counts))
-    rows = points.read(days).withColumn("file", F.input_file_name())
-    return rows.groupBy("point_date").agg(
-        date_text.isin(closed).alias("is_closed"),
+def compact_points(points: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
+    """Compact the point table's closed dates and report the rows and files of all its dates."""
+    days = points.partitions()
+    before = [points.usage(points.folders([day])).files for day in days]
+    compact_closed_dates(points, target_file_bytes)
+    after = [points.usage(points.folders([day])).files for day in days]
+
+    place = F.array_position(F.lit(days).cast("array<date>"), F.col("point_date")).cast("int")
+    by_date = points.read(days).groupBy("point_date")
+    return by_date.agg(
+        (place < len(days)).alias("is_closed"),
         F.count("*").alias("points"),
         exact_sum("byte_count").alias("total_bytes"),
         F.min("point_time").alias("first_time"),
         F.max("point_time").alias("last_time"),
-        files_before[date_text].cast("bigint").alias("files_before"),
-        F.count_distinct("file").alias("files_after"),
+        F.element_at(F.lit(before).cast("array<bigint>"), place).alias("files_before"),
+        F.element_at(F.lit(after).cast("array<bigint>"), place).alias("files_after"),
     )

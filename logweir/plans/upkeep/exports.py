@@ -17,11 +17,12 @@ from logweir.schemas import (
     POINT_FIELDS,
 )
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import materialize, scratch_path
+from logweir.sources.scratch import lookup_table, scratch_path
 from logweir.sources.log_files import read_numbered_lines
 from logweir.sources.table import Table
 
 LOG_LINE = "line STRING, log_name STRING"
+UNEXPORTED = f"{COORDINATE_COLUMNS}, {LOG_LINE}"
 
 
 def write_line_protocol(points: DataFrame, path: str) -> Table:
@@ -47,8 +48,8 @@ class DailyLogs:
     """
 
     def __init__(self, spark: SparkSession, work_dir: str):
-        self.logs = Table(spark, f"{work_dir}/logs", LOG_LINE, "log_name", "text")
-        self.set_aside = Table(spark, f"{work_dir}/set_aside", f"{COORDINATE_COLUMNS}, {LOG_LINE}")
+        self.logs = Table(spark, f"{work_dir}/daily_logs", LOG_LINE, "log_name", "text")
+        self.set_aside = Table(spark, f"{work_dir}/unexported_points", UNEXPORTED)
 
     def write(self, points: DataFrame) -> None:
         """Export each message once. A range sort spreads even a single huge day over all tasks."""
@@ -81,7 +82,7 @@ class DailyLogs:
         in_order = Window.partitionBy("log_name").orderBy(F.length("file_path"), "file_path")
         pieces = lines.groupBy("file_path").count().withColumn("log_name", log_name)
         starts = pieces.withColumn("lines_before", F.sum("count").over(in_order) - F.col("count"))
-        return lines.join(materialize(starts), "file_path").selectExpr(
+        return lines.join(lookup_table(starts), "file_path").selectExpr(
             "log_name", "lines_before + line_number AS line_number", "string(line_bytes) AS line"
         )
 

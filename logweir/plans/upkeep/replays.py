@@ -17,7 +17,7 @@ from logweir.operators.messages import (
 from logweir.operators.offsets import shared_offsets, within_offsets
 from logweir.schemas import COORDINATES, POINT_FIELDS
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import materialize, scratch_path
+from logweir.sources.scratch import materialize, scratch_path
 from logweir.sources.store import point_table, quarantine_table
 from logweir.sources.table import Load, Table
 
@@ -51,7 +51,7 @@ def merge_replay(messages: DataFrame, points: Table, quarantine: Table) -> DataF
     untouched = set(points.folders()) - set(outdated)
     still_right = points.read_folders(outdated).join(updates, list(COORDINATES), "left_anti")
     merged = still_right.unionByName(changes.select(*points.columns))
-    points.replace(outdated, points.balanced(merged))
+    points.replace(outdated, merged)
 
     written = points.read_folders(sorted(set(points.folders()) - untouched))
     labelled = written.join(changes.select(*COORDINATES, "merge_action"), list(COORDINATES), "left")
@@ -64,11 +64,11 @@ def upsert_replayed_topics(
 ) -> DataFrame:
     """Replay the encoded topics into a copy of the store and return the merged points."""
     work_dir = work_dir or scratch_path(spark, "replay")
-    points = point_table(spark, f"{work_dir}/points")
+    points = point_table(spark, f"{work_dir}/merged_points")
     quarantine = quarantine_table(spark, f"{work_dir}/quarantine")
     stored = read_dataset(spark, data_dir, "access_points")
     once = first_writes(stored, "measurement", *POINT_FIELDS)
-    points.append(points.balanced(with_point_date(once)), Load("copy"))
+    points.append(with_point_date(once), Load("copy"))
     merged = merge_replay(read_dataset(spark, data_dir, "encoded_messages"), points, quarantine)
     return merged.select(*COORDINATES, "point_time", *POINT_FIELDS, "merge_action")
 
@@ -91,5 +91,5 @@ def drop_replayed_points(
     path = f"{work_dir or scratch_path(spark, 'clean')}/cleaned_points"
     cleaned = point_table(spark, path, f"{schemas.POINT}, copies BIGINT, last_point_time TIMESTAMP")
     survivors = without_replays(read_dataset(spark, data_dir, "access_points"))
-    cleaned.overwrite(cleaned.balanced(with_point_date(survivors)))
+    cleaned.overwrite(with_point_date(survivors))
     return cleaned.read().drop("point_date")

@@ -11,7 +11,7 @@ from logweir.functions.numbers import exact_sum
 from logweir.operators.messages import with_point_date
 from logweir.schemas import COORDINATES, TOPIC_PARTITION
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import materialize, scratch_path
+from logweir.sources.scratch import lookup_table, scratch_path
 from logweir.sources.store import point_table
 from logweir.sources.table import Load, Table
 
@@ -51,7 +51,7 @@ def expire_points(
     retention: timedelta = POINT_RETENTION,
 ) -> DataFrame:
     """Apply retention to a copy of the store and report what each date kept and lost."""
-    points = point_table(spark, f"{work_dir or scratch_path(spark, 'retention')}/points")
+    points = point_table(spark, f"{work_dir or scratch_path(spark, 'retention')}/retained_points")
     original = with_point_date(read_dataset(spark, data_dir, "access_points"))
     points.append(original, Load("copy"))
     remove_old_points(points, now or newest(original, "point_time"), retention)
@@ -82,7 +82,7 @@ def trim_topics(
     cutoff = now.astimezone(timezone.utc) - retention
     offset, start = F.col("msg_offset"), F.col("start_offset")
     first_recent = F.min(F.when(F.col("msg_time") >= F.lit(cutoff), offset))
-    starts = materialize(
+    starts = lookup_table(
         messages.groupBy(*TOPIC_PARTITION).agg(
             F.coalesce(first_recent, F.max(offset) + 1).alias("start_offset")
         )
@@ -115,7 +115,7 @@ def expire_topic_messages(
     reports = []
     for name in ("raw_messages", "encoded_messages"):
         messages = read_dataset(spark, data_dir, name)
-        kept = Table(spark, f"{work_dir}/{name}", schemas.MESSAGE)
+        kept = Table(spark, f"{work_dir}/retained_{name}", schemas.MESSAGE)
         report = trim_topics(messages, kept, now or newest(messages, "msg_time"), retention)
         reports.append(report.select(F.lit(name).alias("source_table"), "*"))
     return reduce(DataFrame.unionByName, reports)

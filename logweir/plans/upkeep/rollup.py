@@ -10,7 +10,7 @@ from logweir.functions.numbers import exact_sum
 from logweir.functions.times import HOUR_US, floor_time, ns_to_timestamp, utc_date
 from logweir.operators.merging import merge_totals
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.table import Load, Table
 
 SUMMARY = (

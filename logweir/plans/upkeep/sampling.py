@@ -7,7 +7,7 @@ from logweir.functions.http import is_server_error
 from logweir.operators.messages import with_point_date
 from logweir.schemas import COORDINATE_COLUMNS, COORDINATES, POINT_FIELD_COLUMNS, POINT_FIELDS
 from logweir.sources.datasets import read_dataset
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.store import point_table
 
 SAMPLED_POINT = (

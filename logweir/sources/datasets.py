@@ -1,9 +1,15 @@
-"""The input datasets: Parquet files or folders named ``<dataset>.parquet`` in one data folder."""
+"""The input datasets of a data folder.
+
+A dataset is a Parquet file or folder named ``<dataset>.parquet``. Failing that, messages and points
+are read from the tables that ingestion writes, so its work folder can serve as a data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir import schemas
-from logweir.sources.topics import ArchivedTopics
+from logweir.sources.folders import Folder
+from logweir.sources.store import point_table
+from logweir.sources.topics import ArchivedTopics, FolderTopics
 
 SCHEMAS = {
     "raw_messages": schemas.MESSAGE,
@@ -16,11 +22,23 @@ SCHEMAS = {
 }
 
 
+def _is_table(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).exists() and not Folder(spark, f"{path}.parquet").exists()
+
+
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dataset with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path, schema = f"{data_dir}/{name}", SCHEMAS[name]
+    if schema == schemas.POINT and _is_table(spark, path):
+        return point_table(spark, path).read().drop("point_date")
+    if schema == schemas.MESSAGE and _is_table(spark, path):
+        return FolderTopics(spark, path).read()
+    return spark.read.schema(schema).parquet(f"{path}.parquet")
 
 
 def dataset_topics(spark: SparkSession, data_dir: str, name: str) -> ArchivedTopics:
     """A dataset of messages as topics to subscribe to."""
-    return ArchivedTopics(spark, f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}"
+    if _is_table(spark, path):
+        return FolderTopics(spark, path)
+    return ArchivedTopics(spark, f"{path}.parquet")

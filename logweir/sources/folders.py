@@ -1,9 +1,13 @@
-"""Folders on the cluster's shared file system, and scratch space within it."""
+"""Folders on the cluster's shared file system."""
 
-import tempfile
-import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+
+
+class Usage(NamedTuple):
+    files: int
+    bytes: int
 
 
 class Folder:
@@ -33,10 +37,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._location))
         return sorted(name for name in names if name.startswith(prefix))
 
-    def usage(self) -> tuple[int, int]:
+    def usage(self) -> Usage:
         """Number and total size of the files below this folder."""
         summary = self._fs.getContentSummary(self._location)
-        return summary.getFileCount(), summary.getLength()
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._location.suffix(f"/{name}"))
@@ -58,36 +62,9 @@ class Folder:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
     def remove(self) -> None:
+        """Only for folders that the caller has itself made in this run."""
         self._fs.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
+        """Like ``remove``, but when Spark exits."""
         self._fs.deleteOnExit(self._location)
-
-
-def _scratch_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if context.master.split("[")[0] != "local":
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="logweir-"))
-    return context.getCheckpointDir()
-
-
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``."""
-    return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to scratch space and read them back; they are removed when Spark exits.
-
-    This cuts the lineage in a way that survives lost executors. It also tells the planner the
-    true size, so a join broadcasts the result if it is small and shuffles it if it is not.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logweir.session import temporary_settings
 from logweir.sources.folders import Folder
 
 WHOLE_FILE_BYTES = 16 * 1024**2
+TASK_BYTES = 128 * 1024**2
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
@@ -22,12 +24,21 @@ def read_numbered_lines(
     options = {"recursiveFileLookup": "true", "pathGlobFilter": name_glob}
     file_path = _relative_path(Folder(spark, root)).alias("file_path")
     is_large = F.col("_metadata.file_size") > whole_file_bytes
+    cores = spark.sparkContext.defaultParallelism
+    # Left alone, Spark starts a task for every folder it lists and for every few files it reads.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
 
-    files = spark.read.format("binaryFile").options(**options).load(root)
-    lines = _number_whole_files(files.where(~is_large).select(file_path, "content"))
-    if files.where(is_large).isEmpty():
-        return lines
-    blocks = spark.read.options(**options).text(root, lineSep="\n").where(is_large)
+    with temporary_settings(spark, listing):
+        files = spark.read.format("binaryFile").options(**options).load(root)
+        sizes = files.select("length", is_large.alias("large")).coalesce(cores)
+        large_files, small_bytes = sizes.selectExpr(
+            "count_if(large)", "zeroifnull(sum(if(large, 0, length)))"
+        ).first()
+        small = files.where(~is_large).select(file_path, "content")
+        lines = _number_whole_files(small.coalesce(max(cores, small_bytes // TASK_BYTES)))
+        if not large_files:
+            return lines
+        blocks = spark.read.options(**options).text(root, lineSep="\n").where(is_large)
     return lines.unionByName(_number_blocks(blocks, file_path))
 
 
@@ -71,7 +82,7 @@ def _number_blocks(text: DataFrame, file_path: Column) -> DataFrame:
     numbered = lines.join(placed, ["file_path", "block"]).withColumn(
         "line_number", F.col("lines_before") + F.row_number().over(in_block)
     )
-    # The text reader swallows a leading byte order mark; it shows as bytes that no line accounts for.
+    # The text reader swallows a leading byte order mark; it shows as bytes that are in no line.
     lost_mark = (F.col("line_number") == 1) & (F.col("file_size") > F.col("bytes_read"))
     restored = F.when(lost_mark, F.concat(F.lit(_BYTE_ORDER_MARK), "line_bytes"))
     return numbered.select(

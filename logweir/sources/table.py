@@ -2,7 +2,7 @@
 
 Spark's own overwrite deletes the old files before the new ones are in place, and its append cannot
 tell a retry from new data. So each write here goes to a hidden folder and becomes visible by one
-rename, as ``version=N/<partition>=<value>/``, with a list of the folders that now make up the table.
+rename, as ``version=N/<partition>=<value>/``, with a list of the folders that make up the table.
 """
 
 import json
@@ -15,7 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from logweir.sources.folders import Folder
+from logweir.sources.folders import Folder, Usage
 
 _MANIFEST = "_manifest.json"
 
@@ -44,7 +44,7 @@ class _Version(NamedTuple):
 
 
 def _partition_of(folder: str) -> str:
-    return unquote(folder.rpartition("=")[2])
+    return unquote(folder.partition("/")[2].partition("=")[2])
 
 
 class Table:
@@ -75,6 +75,10 @@ class Table:
         """Whether the load has been applied."""
         return self._latest().holds(load)
 
+    def is_empty(self) -> bool:
+        """Whether the table has no files."""
+        return not self.folders()
+
     def partitions(self) -> list[str]:
         """The partition values that have files, as text."""
         return sorted({_partition_of(folder) for folder in self.folders()})
@@ -87,11 +91,17 @@ class Table:
         wanted = {str(value) for value in partitions}
         return [folder for folder in folders if _partition_of(folder) in wanted]
 
+    def usage(self, folders: Iterable[str]) -> Usage:
+        """Number and total size of the files in some of the table's folders."""
+        parts = [(self.root / folder).usage() for folder in folders]
+        return Usage(sum(part.files for part in parts), sum(part.bytes for part in parts))
+
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """The current rows. Naming partitions spares even the listing of the others."""
         return self.read_folders(self.folders(partitions))
 
     def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not folders:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
@@ -99,14 +109,20 @@ class Table:
         paths = [f"{self.root.path}/{folder}" for folder in folders]
         return reader.load(paths, self.file_format).selectExpr(*self.columns)
 
+    def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Those of the rows whose key the table does not have yet."""
+        return rows if self.is_empty() else rows.join(self.read(), list(key), "left_anti")
+
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Add rows, unless their load has been applied."""
         self.replace([], rows, load)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose key the table does not have yet."""
-        self.append(rows.join(self.read(), list(key), "left_anti"))
+        """Add the rows whose key the table does not have yet."""
+        self.append(self.missing(rows, key))
 
     def overwrite(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Replace everything."""
         self.replace(self.folders(), rows, load)
 
     def rewrite(
@@ -115,15 +131,12 @@ class Table:
         change: Callable[[DataFrame], DataFrame],
         load: Load | None = None,
     ) -> None:
-        """Replace the rows of some partitions, or of all, by ``change`` of those rows.
-
-        The result is rebalanced: a small partition gets one file, a large one many writers.
-        """
+        """Replace the rows of some partitions, or of all, by ``change`` of those rows."""
         folders = self.folders(partitions)
         self.replace(folders, self.balanced(change(self.read_folders(folders))), load)
 
     def balanced(self, rows: DataFrame) -> DataFrame:
-        """The rows arranged for few, evenly sized files; worth it when they were just shuffled."""
+        """The rows shuffled so that a small partition gets one file and a large one many writers."""
         by = [self.partition_by] if self.partition_by else []
         return rows.selectExpr(*self.columns).hint("rebalance", *by)
 
@@ -134,27 +147,9 @@ class Table:
         if self.holds(load):
             return
         hidden = f"_pending-{uuid.uuid4().hex}"
-        pending = self.root / hidden
-        written = [] if rows is None else self._write(rows, pending)
-        retired = set(folders)
-        while True:
-            latest = self._latest()
-            if latest.holds(load) or not retired.issubset(latest.folders):
-                raise ConcurrentChange(self.root.path)
-            name = f"version={latest.number + 1}"
-            added = [f"{name}/{folder}" for folder in written]
-            manifest = {
-                "folders": [folder for folder in latest.folders if folder not in retired] + added,
-                "loads": latest.loads | (dict([load]) if load else {}),
-            }
-            pending.write_text(_MANIFEST, json.dumps(manifest))
-            pending.rename(self.root / name)
-            # If another writer took the number first, the rename put this write inside theirs.
-            pending = self.root / f"{name}/{hidden}"
-            if not pending.exists():
-                break
-        self._own_folders.update(added)
-        self._retired_at |= dict.fromkeys(retired & self._own_folders, time.monotonic())
+        written = [] if rows is None else self._write(rows, self.root / hidden)
+        self._own_folders.update(self._commit(hidden, written, set(folders), load))
+        self._retired_at |= dict.fromkeys(self._own_folders & set(folders), time.monotonic())
         self.sweep(READER_GRACE_SECONDS)
 
     def sweep(self, grace_seconds: float = 0) -> None:
@@ -180,12 +175,36 @@ class Table:
 
     def _write(self, rows: DataFrame, pending: Folder) -> list[str]:
         writer = rows.selectExpr(*self.columns).write.format(self.file_format)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         if self.partition_by:
             writer.partitionBy(self.partition_by).save(pending.path)
         else:
             writer.save(f"{pending.path}/{self._folder_prefix()}")
         return pending.subfolders(self._folder_prefix())
 
+    def _commit(
+        self, hidden: str, written: list[str], retired: set[str], load: Load | None
+    ) -> list[str]:
+        """Rename the hidden folder to the next version and return the folders that this adds."""
+        pending = self.root / hidden
+        while True:
+            latest = self._latest()
+            if latest.holds(load) or not retired.issubset(latest.folders):
+                pending.remove()
+                raise ConcurrentChange(self.root.path)
+            name = f"version={latest.number + 1}"
+            added = [f"{name}/{folder}" for folder in written]
+            manifest = {
+                "folders": [folder for folder in latest.folders if folder not in retired] + added,
+                "loads": latest.loads | (dict([load]) if load else {}),
+            }
+            pending.write_text(_MANIFEST, json.dumps(manifest))
+            pending.rename(self.root / name)
+            # If another writer took the number first, the rename put this write inside theirs.
+            pending = self.root / f"{name}/{hidden}"
+            if not pending.exists():
+                return added
+
     def _latest(self) -> _Version:
         """Versions count up without gaps, so a few probes find the last one."""
         version = self._version

@@ -1,6 +1,6 @@
-"""Topics to subscribe and publish to: on a Kafka cluster, or in Parquet where there is none.
+"""Topics to subscribe and publish to, and Parquet folders that stand in for a broker.
 
-All of them deliver rows in the ``MESSAGE`` schema, so a job does not know which kind it reads.
+All topics deliver rows in the ``MESSAGE`` schema, so a job does not know which kind it reads.
 """
 
 import re
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir import schemas
-from logweir.schemas import COORDINATES, TOPIC_PARTITION
+from logweir.schemas import COORDINATES
+from logweir.sources.positions import StartPosition
 from logweir.sources.table import Load, Table
 
 # A backlog is worked off in batches of this size, so that progress is recorded along the way.
@@ -39,32 +40,12 @@ class Target(Protocol):
         """Send each row's ``msg_value``, without a key, to the row's ``topic``."""
 
 
-def last_offsets(rows: DataFrame) -> DataFrame:
-    """The highest offset of each topic partition, as ``last_offset``."""
-    return rows.groupBy(*TOPIC_PARTITION).agg(F.max("msg_offset").alias("last_offset"))
-
-
-def pin_offsets(spark: SparkSession, path: str, rows: DataFrame | None) -> DataFrame:
-    """The ``last_offsets`` of the rows as they were when first pinned at ``path``."""
-    pinned = Table(spark, path, "topic STRING, msg_partition INT, last_offset BIGINT")
-    pinned.replace([], None if rows is None else last_offsets(rows), Load("first start"))
-    return pinned.read()
-
-
-def after_offsets(messages: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The messages beyond the pinned offsets; a partition without one is passed whole."""
-    if not offsets.inputFiles():
-        return messages
-    is_new = F.isnull("last_offset") | (F.col("msg_offset") > F.col("last_offset"))
-    return messages.join(offsets, list(TOPIC_PARTITION), "left").where(is_new).drop("last_offset")
-
-
 def _only(messages: DataFrame, topics: Iterable[str] | None) -> DataFrame:
     return messages if topics is None else messages.where(F.col("topic").isin(*topics))
 
 
 class ArchivedTopics:
-    """Read-only topics: a Parquet file of messages, or a folder that such files keep arriving in."""
+    """Read-only topics: a Parquet file of messages, or a folder where such files arrive."""
 
     def __init__(
         self, spark: SparkSession, path: str, options: Mapping[str, str] = DEFAULT_BATCH_LIMIT
@@ -81,8 +62,8 @@ class ArchivedTopics:
         self, progress_dir: str, topics: Iterable[str] | None = None, start: Start = Start.OLDEST
     ) -> DataFrame:
         backlog = _only(self.read(), topics) if start is Start.LATEST else None
-        skipped = pin_offsets(self.spark, f"{progress_dir}/backlog", backlog)
-        return after_offsets(_only(self._stream(), topics), skipped)
+        position = StartPosition(self.spark, f"{progress_dir}/backlog", backlog)
+        return position.after(_only(self._stream(), topics))
 
     def _stream(self) -> DataFrame:
         # A file stream takes a plain path for a folder. As a glob it may also name a single file.
@@ -122,53 +103,3 @@ class FolderTopics(ArchivedTopics):
         self.table.root.create()
         reader = self.spark.readStream.schema(schema).options(**self.options)
         return reader.parquet(self.path).selectExpr(*self.table.columns)
-
-
-class KafkaTopics:
-    """Topics on a Kafka cluster. Needs Spark's ``spark-sql-kafka-0-10`` package.
-
-    ``topics`` is what a job reads that names none. Kafka assigns partitions and offsets itself,
-    and a batch that is retried after a crash can be published twice.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        servers: str,
-        topics: Iterable[str] = (),
-        options: Mapping[str, str] | None = None,
-    ):
-        self.spark = spark
-        self.topics = tuple(topics)
-        self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
-
-    def read_options(self, topics: Iterable[str] | None, start: Start) -> dict[str, str]:
-        names = ",".join(self.topics if topics is None else topics)
-        return {**self.options, "subscribe": names, "startingOffsets": start.value}
-
-    @staticmethod
-    def to_messages(records: DataFrame) -> DataFrame:
-        """The connector's rows in the ``MESSAGE`` schema."""
-        return records.selectExpr(
-            "topic",
-            "partition AS msg_partition",
-            "offset AS msg_offset",
-            "key AS msg_key",
-            "value AS msg_value",
-            "timestamp AS msg_time",
-            "timestampType AS msg_time_type",
-        )
-
-    @staticmethod
-    def to_records(messages: DataFrame) -> DataFrame:
-        """Messages as the connector takes them: a topic and a value, no key."""
-        return messages.selectExpr("topic", "msg_value AS value")
-
-    def subscribe(
-        self, progress_dir: str, topics: Iterable[str] | None = None, start: Start = Start.OLDEST
-    ) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.read_options(topics, start))
-        return self.to_messages(reader.load())
-
-    def publish(self, messages: DataFrame, load: Load | None = None) -> None:
-        self.to_records(messages).write.format("kafka").options(**self.options).save()

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.http import is_server_error
-from logweir.operators.merging import cached, merge_totals
+from logweir.operators.merging import merge_totals
 from logweir.operators.messages import accepted, check_records
 from logweir.schemas import COORDINATE_COLUMNS, COORDINATES
 from logweir.sources.datasets import dataset_topics
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.table import Load, Table
 from logweir.sources.topics import Source
 from logweir.streaming.deliveries import DeliveryLedger
@@ -32,15 +32,12 @@ class ClientState:
 
     def __init__(self, spark: SparkSession, work_dir: str, buckets: int = 16):
         self.clients = Table(spark, f"{work_dir}/clients", CLIENT, partition_by="bucket")
-        self.ledger = DeliveryLedger(spark, f"{work_dir}/delivered")
-        self.progress_dir = f"{work_dir}/progress"
+        self.progress_dir = f"{work_dir}/progress/client-state"
+        self.ledger = DeliveryLedger(spark, f"{self.progress_dir}/delivered")
         self.buckets = buckets
 
     def job(self, encoded: Source) -> StreamJob:
-        messages = encoded.subscribe(self.progress_dir).select(*COORDINATES, "msg_time", "msg_value")
-        stream = accepted(check_records(messages)).select(
-            *COORDINATES, "msg_time", "ip", "timestamp_ns", "url", "status"
-        )
+        stream = encoded.subscribe(self.progress_dir).select(*COORDINATES, "msg_time", "msg_value")
         return StreamJob("client-state", stream, self.progress_dir, self._write_batch)
 
     def read(self) -> DataFrame:
@@ -56,17 +53,22 @@ class ClientState:
         )
 
     def _write_batch(self, batch: DataFrame, load: Load) -> None:
-        with cached(batch):
-            by_address = self.ledger.first_deliveries(batch).groupBy("ip")
-            delta = by_address.agg(
-                F.count("*").alias("requests"),
-                F.count_if(is_server_error()).alias("server_errors"),
-                F.min("timestamp_ns").alias("first_ns"),
-                F.max(F.struct("timestamp_ns", *COORDINATES, "url", "status")).alias("latest"),
-                F.pmod(F.hash("ip"), F.lit(self.buckets)).alias("bucket"),
-            )
-            merge_totals(self.clients, delta, _MEASURES, load)
-            self.ledger.record(batch, load)
+        self.ledger.handle_once(batch, load, self._requests, self._upsert)
+
+    @staticmethod
+    def _requests(messages: DataFrame) -> DataFrame:
+        records = accepted(check_records(messages))
+        return records.select(*COORDINATES, "msg_time", "ip", "timestamp_ns", "url", "status")
+
+    def _upsert(self, requests: DataFrame, load: Load) -> None:
+        delta = requests.groupBy("ip").agg(
+            F.count("*").alias("requests"),
+            F.count_if(is_server_error()).alias("server_errors"),
+            F.min("timestamp_ns").alias("first_ns"),
+            F.max(F.struct("timestamp_ns", *COORDINATES, "url", "status")).alias("latest"),
+            F.pmod(F.hash("ip"), F.lit(self.buckets)).alias("bucket"),
+        )
+        merge_totals(self.clients, delta, _MEASURES, load)
 
 
 def client_state_stream(

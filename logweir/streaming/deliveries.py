@@ -1,58 +1,61 @@
-"""Recognising messages that a stream has delivered before.
+"""Recognising messages that a stream has delivered before."""
 
-Copies of a message share its send time, so a batch is compared only with what is stored for the
-hours in which its own messages were sent, however long ago that was.
-"""
-
-from collections.abc import Collection
-from datetime import date, timedelta
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.times import HOUR_US, slot_number, utc_date
-from logweir.operators.merging import distinct_values
+from logweir.functions.times import HOUR_US, slot_number
+from logweir.operators.merging import cached, touched
 from logweir.schemas import COORDINATES, TOPIC_PARTITION
 from logweir.sources.table import Load, Table
+from logweir.streaming.hours import HOUR_COLUMNS, read_hours, with_hour
 
-HOUR_COLUMNS = "hour_number BIGINT, day DATE"
-
-
-def with_hour(rows: DataFrame, instant: str) -> DataFrame:
-    """Add the ``HOUR_COLUMNS`` of a timestamp: its hour counted from 1970, and its UTC date."""
-    return rows.withColumns({"hour_number": slot_number(instant, HOUR_US), "day": utc_date(instant)})
-
-
-def days_of(hours: Collection[int]) -> set[date]:
-    return {date(1970, 1, 1) + timedelta(days=hour // 24) for hour in hours}
-
-
-def read_hours(table: Table, hours: Collection[int]) -> DataFrame:
-    """Some hours of a table laid out by ``day``. Parquet statistics skip the files of the others."""
-    return table.read(days_of(hours)).where(F.col("hour_number").isin(list(hours)))
+OFFSET_WORD = f"topic STRING, msg_partition INT, word BIGINT, bits BIGINT, {HOUR_COLUMNS}"
 
 
 class DeliveryLedger:
-    """The offsets that a job has handled, as one bit each in words of 64."""
+    """The offsets that a job has handled, as one bit each in words of 64.
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = f"topic STRING, msg_partition INT, word BIGINT, bits BIGINT, {HOUR_COLUMNS}"
-        self.table = Table(spark, path, schema, partition_by="day")
+    Copies of a message share its send time, so a batch is compared only with what is recorded for
+    the hours in which its own messages were sent, however long ago that was.
+    """
 
-    def first_deliveries(self, batch: DataFrame) -> DataFrame:
-        """One row for each message of the batch that has not been recorded."""
-        hours = distinct_values(with_hour(batch, "msg_time"), "hour_number")
-        seen = read_hours(self.table, hours).alias("seen")
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = Table(spark, path, OFFSET_WORD, partition_by="day")
+
+    def handle_once(
+        self,
+        batch: DataFrame,
+        load: Load,
+        prepare: Callable[[DataFrame], DataFrame],
+        write: Callable[[DataFrame, Load], None],
+    ) -> None:
+        """``write`` what ``prepare`` makes of the batch's new messages, each taken once.
+
+        ``prepare`` must keep coordinates and send time. The messages are recorded last, so a batch
+        that is repeated after a crash finds the same ones new.
+        """
+        if self.table.holds(load):
+            return
+        with (
+            touched(self.table, batch, slot_number("msg_time", HOUR_US)) as hours,
+            cached(prepare(self._unrecorded(batch.distinct(), hours))) as new,
+        ):
+            write(new, load)
+            self._record(new, load)
+
+    def _unrecorded(self, messages: DataFrame, hours: list[int]) -> DataFrame:
         is_recorded = F.expr(
             """new.topic = seen.topic AND new.msg_partition = seen.msg_partition
             AND shiftright(new.msg_offset, 6) = seen.word
             AND getbit(seen.bits, int(new.msg_offset & 63)) = 1"""
         )
-        return batch.distinct().alias("new").join(seen, is_recorded, "left_anti")
+        seen = read_hours(self.table, hours).alias("seen")
+        return messages.alias("new").join(seen, is_recorded, "left_anti")
 
-    def record(self, batch: DataFrame, load: Load) -> None:
-        """Note the batch's messages. Call this last, so that a repeated batch still finds them new."""
-        words = with_hour(batch.select(*COORDINATES, "msg_time"), "msg_time").groupBy(
+    def _record(self, messages: DataFrame, load: Load) -> None:
+        words = with_hour(messages.select(*COORDINATES, "msg_time"), "msg_time").groupBy(
             *TOPIC_PARTITION, "hour_number", "day", F.shiftright("msg_offset", 6).alias("word")
         )
         bits = words.agg(F.expr("bit_or(shiftleft(1L, int(msg_offset & 63))) AS bits"))

@@ -1,17 +1,20 @@
 """Both ingest stages together: raw topics, encoded topics, point table."""
 
+from collections.abc import Collection
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.schemas import POINT_FIELDS
 from logweir.sources.datasets import dataset_topics
-from logweir.sources.folders import scratch_path
-from logweir.sources.store import point_table, quarantine_table
-from logweir.sources.topics import FolderTopics, KafkaTopics, Source, Start
-from logweir.streaming.encode import encode_jobs
-from logweir.streaming.runtime import StreamJob, run
-from logweir.streaming.store import store_job
+from logweir.sources.kafka import KafkaTopics
+from logweir.sources.scratch import scratch_path
+from logweir.sources.topics import FolderTopics, Source, Start
+from logweir.streaming.encode import EncodeStage
+from logweir.streaming.runtime import run
+from logweir.streaming.store import StoreStage
+
+STAGES = ("encode", "store")
 
 
 class Deployment:
@@ -21,39 +24,41 @@ class Deployment:
     """
 
     def __init__(
-        self, spark: SparkSession, work_dir: str, encoded: FolderTopics | KafkaTopics | None = None
+        self,
+        spark: SparkSession,
+        work_dir: str,
+        raw: Source,
+        encoded: FolderTopics | KafkaTopics | None = None,
+        unwrap: bool = False,
     ):
-        self.encoded = encoded or FolderTopics(spark, f"{work_dir}/topics")
-        self.points = point_table(spark, f"{work_dir}/points")
-        self.quarantine = quarantine_table(spark, f"{work_dir}/quarantine")
-        self.progress_dir = f"{work_dir}/progress"
-
-    def encode_stage(self, raw: Source, start: Start = Start.OLDEST) -> list[StreamJob]:
-        progress = f"{self.progress_dir}/encode"
-        return encode_jobs(raw, self.encoded, self.quarantine, progress, start=start)
-
-    def store_stage(self) -> StreamJob:
-        return store_job(self.encoded, self.points, self.quarantine, f"{self.progress_dir}/store")
+        self.raw = raw
+        self.encoded = encoded or FolderTopics(spark, f"{work_dir}/encoded_messages")
+        self.encode = EncodeStage(spark, work_dir, self.encoded, unwrap=unwrap)
+        self.store = StoreStage(spark, work_dir)
 
     def ingest(
         self,
-        raw: Source,
+        stages: Collection[str] = STAGES,
         start: Start = Start.OLDEST,
         interval: str | None = None,
         stop: Event | None = None,
     ) -> None:
-        """Run both stages every ``interval``; without one, drain the first and then the second."""
+        """Run the stages every ``interval``; without one, drain the first and then the second."""
+        encoding = self.encode.jobs(self.raw, start) if "encode" in stages else []
+        storing = [self.store.job(self.encoded)] if "store" in stages else []
         if interval:
-            run(*self.encode_stage(raw, start), self.store_stage(), interval=interval, stop=stop)
+            run(*encoding, *storing, interval=interval, stop=stop)
         else:
-            run(*self.encode_stage(raw, start), stop=stop)
-            run(self.store_stage(), stop=stop)
+            run(*encoding, stop=stop)
+            run(*storing, stop=stop)
 
 
 def ingest_end_to_end_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Take the raw topics through both stages and return the point table."""
-    deployment = Deployment(spark, work_dir or scratch_path(spark, "ingest"))
-    deployment.ingest(dataset_topics(spark, data_dir, "raw_messages"))
-    return deployment.points.read().select("topic", "measurement", "point_time", *POINT_FIELDS)
+    raw = dataset_topics(spark, data_dir, "raw_messages")
+    deployment = Deployment(spark, work_dir or scratch_path(spark, "ingest"), raw)
+    deployment.ingest()
+    points = deployment.store.points.read()
+    return points.select("topic", "measurement", "point_time", *POINT_FIELDS)

@@ -1,65 +1,87 @@
 """The encode stage: log lines from the raw topics become Avro records on the encoded topics."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.avro import write_record
 from logweir.operators.merging import cached
-from logweir.operators.messages import UNPARSED, parse_lines
-from logweir.schemas import COORDINATES, ENCODED_SUFFIX, TOPIC_ROUTES
+from logweir.operators.messages import UNPARSED, encode_lines, with_raw_topic
+from logweir.schemas import COORDINATES, TOPIC_PARTITION, TOPIC_ROUTES
 from logweir.sources.datasets import dataset_topics
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.store import quarantine_table
-from logweir.sources.table import Load, Table
+from logweir.sources.table import Load
 from logweir.sources.topics import FolderTopics, Source, Start, Target
 from logweir.streaming.runtime import StreamJob, run
 
 
-def encode_lines(messages: DataFrame) -> DataFrame:
-    """Replace each line by its record. A value that is not ``parsed`` stays as it was."""
-    parsed = parse_lines(messages.select(*COORDINATES, "msg_time", "msg_value"))
-    return write_record(parsed, "record").selectExpr(
-        *COORDINATES,
-        "msg_time",
-        "record IS NOT NULL AS parsed",
-        "coalesce(record, msg_value) AS msg_value",
-    )
-
-
-def encode_jobs(
-    source: Source,
-    target: Target,
-    quarantine: Table,
-    progress_dir: str,
-    routes: Mapping[str, str] = TOPIC_ROUTES,
-    start: Start = Start.OLDEST,
-) -> list[StreamJob]:
-    """One job per route from a raw to an encoded topic, each with its own progress.
+class EncodeStage:
+    """Publishes the lines of each raw topic as records to the encoded topic that ``routes`` names.
 
-    Lines that do not parse go to the quarantine and do not hold up the rest.
+    Lines that do not parse go to the quarantine and do not hold up the rest. That includes JSON
+    envelopes, unless ``unwrap`` is set.
     """
 
-    def job(raw_topic: str, encoded_topic: str) -> StreamJob:
-        def write_batch(batch: DataFrame, load: Load) -> None:
-            with cached(batch):
-                records = batch.where("parsed").withColumn("topic", F.lit(encoded_topic))
-                target.publish(records, load)
-                unparsed = batch.where("NOT parsed").withColumn("reason", F.lit(UNPARSED))
-                quarantine.append(unparsed, load)
+    def __init__(
+        self,
+        spark: SparkSession,
+        work_dir: str,
+        encoded: Target,
+        routes: Mapping[str, str] = TOPIC_ROUTES,
+        unwrap: bool = False,
+    ):
+        self.encoded = encoded
+        self.quarantine = quarantine_table(spark, f"{work_dir}/quarantine")
+        self.progress_dir = f"{work_dir}/progress/encode"
+        self.routes = routes
+        self.unwrap = unwrap
 
-        progress = f"{progress_dir}/{raw_topic}"
-        stream = encode_lines(source.subscribe(progress, [raw_topic], start))
-        return StreamJob(f"encode-{raw_topic}", stream, progress, write_batch)
+    def jobs(self, raw: Source, start: Start = Start.OLDEST) -> list[StreamJob]:
+        """One job per raw topic, each with its own progress."""
+        jobs = []
+        for raw_topic, encoded_topic in self.routes.items():
+            progress_dir = f"{self.progress_dir}/{raw_topic}"
+            stream = encode_lines(raw.subscribe(progress_dir, [raw_topic], start), self.unwrap)
+            write_batch = partial(self._write_batch, encoded_topic)
+            jobs.append(StreamJob(f"encode-{raw_topic}", stream, progress_dir, write_batch))
+        return jobs
 
-    return [job(*route) for route in routes.items()]
+    def _write_batch(self, encoded_topic: str, batch: DataFrame, load: Load) -> None:
+        records = batch.where("parsed").withColumn("topic", F.lit(encoded_topic))
+        unparsed = batch.where("NOT parsed").withColumn("reason", F.lit(UNPARSED))
+        with cached(batch):
+            self.encoded.publish(records, load)
+            self.quarantine.append(self.quarantine.balanced(unparsed), load)
 
 
-def with_raw_topic(published: DataFrame) -> DataFrame:
-    """Published records with the encoded topic as ``out_topic`` and the raw one as ``topic``."""
-    raw_topic = F.left("out_topic", F.length("out_topic") - len(ENCODED_SUFFIX))
-    return published.withColumnRenamed("topic", "out_topic").withColumn("topic", raw_topic)
+def encode_report(skipped: DataFrame, published: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per raw partition, how many messages met each fate and which offsets were processed."""
+    fates = {
+        "skipped": skipped,
+        "published": with_raw_topic(published),
+        "quarantined": quarantined,
+    }
+    skipped, published, quarantined = (
+        rows.select(*COORDINATES, "msg_value", F.lit(fate).alias("fate"))
+        for fate, rows in fates.items()
+    )
+    fate = F.col("fate")
+    processed_offset = F.when(fate != "skipped", F.col("msg_offset")).alias("offset")
+    size = F.when(fate == "published", F.length("msg_value")).otherwise(0).alias("size")
+    return (
+        skipped.union(published)
+        .union(quarantined)
+        .select(*TOPIC_PARTITION, fate, processed_offset, size)
+        .groupBy(*TOPIC_PARTITION)
+        .agg(
+            *(F.count_if(fate == name).alias(name) for name in fates),
+            F.sum("size").alias("published_bytes"),
+            F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"),
+        )
+    )
 
 
 def encode_topics_stream(
@@ -67,10 +89,9 @@ def encode_topics_stream(
 ) -> DataFrame:
     """Encode what the raw topics hold and return the published records in hex."""
     work_dir = work_dir or scratch_path(spark, "encode")
-    source = dataset_topics(spark, data_dir, "raw_messages")
-    encoded = FolderTopics(spark, f"{work_dir}/topics")
-    quarantine = quarantine_table(spark, f"{work_dir}/quarantine")
-    run(*encode_jobs(source, encoded, quarantine, f"{work_dir}/progress"))
+    encoded = FolderTopics(spark, f"{work_dir}/encoded_messages")
+    stage = EncodeStage(spark, work_dir, encoded)
+    run(*stage.jobs(dataset_topics(spark, data_dir, "raw_messages")))
     return with_raw_topic(encoded.read()).select(
         *COORDINATES, "out_topic", F.hex("msg_value").alias("value_hex")
     )

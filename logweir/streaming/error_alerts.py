@@ -10,7 +10,7 @@ from logweir.functions.times import MINUTE_US, epoch_date, slot_number, slot_sta
 from logweir.operators.merging import cached, distinct_values, merge_totals
 from logweir.operators.messages import parse_lines
 from logweir.sources.datasets import dataset_topics
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.table import Load, Table
 from logweir.sources.topics import Source
 from logweir.streaming.runtime import StreamJob, run
@@ -41,7 +41,7 @@ class ErrorAlerts:
     ):
         self.minutes = Table(spark, f"{work_dir}/minutes", MINUTE_COUNT, partition_by="day")
         self.alerts = Table(spark, f"{work_dir}/alerts", ALERT, partition_by="day")
-        self.progress_dir = f"{work_dir}/progress"
+        self.progress_dir = f"{work_dir}/progress/error-alerts"
         self.window_minutes = window_minutes
         self.min_errors = min_errors
         self.max_percent = max_percent

@@ -7,7 +7,7 @@ from logweir.functions.http import url_path
 from logweir.operators.messages import parse_lines
 from logweir.operators.ranking import top_per_group
 from logweir.sources.datasets import dataset_topics
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.table import Load, Table
 from logweir.sources.topics import Source
 from logweir.streaming.runtime import StreamJob, run
@@ -26,7 +26,7 @@ class HeavyPaths:
 
     def __init__(self, spark: SparkSession, work_dir: str, one_in: int = 100):
         self.counters = Table(spark, f"{work_dir}/counters", COUNTER)
-        self.progress_dir = f"{work_dir}/progress"
+        self.progress_dir = f"{work_dir}/progress/heavy-paths"
         self.one_in = one_in
 
     def job(self, raw: Source) -> StreamJob:

@@ -1,18 +1,25 @@
 """Visits per service and address, kept up to date from the raw topics."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.http import is_server_error
 from logweir.functions.numbers import exact_sum
-from logweir.functions.times import DAY_US, epoch_date, micros, ns_to_timestamp, slot_number, utc_date
-from logweir.operators.merging import cached, distinct_values
+from logweir.functions.times import (
+    DAY_US,
+    epoch_date,
+    micros,
+    ns_to_timestamp,
+    slot_number,
+    utc_date,
+)
+from logweir.operators.merging import touched
 from logweir.operators.messages import accepted, check_lines
 from logweir.operators.spans import with_island
 from logweir.sources.datasets import dataset_topics
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.table import Load, Table
 from logweir.sources.topics import Source
 from logweir.streaming.runtime import StreamJob, run
@@ -43,7 +50,7 @@ class LiveSessions:
 
     def __init__(self, spark: SparkSession, work_dir: str, gap: timedelta = timedelta(minutes=30)):
         self.sessions = Table(spark, f"{work_dir}/sessions", SESSION, partition_by="days")
-        self.progress_dir = f"{work_dir}/progress"
+        self.progress_dir = f"{work_dir}/progress/live-sessions"
         self.gap_us = micros(gap)
 
     def job(self, raw: Source) -> StreamJob:
@@ -65,17 +72,16 @@ class LiveSessions:
     def _write_batch(self, batch: DataFrame, load: Load) -> None:
         slot = slot_number("session_start", self.gap_us).alias("slot")
         fragments = batch.groupBy("topic", "ip", slot).agg(*_merged_figures()).drop("slot")
-        with cached(fragments):
+        earliest = epoch_date(F.unix_micros("session_start") - self.gap_us, DAY_US)
+        latest = epoch_date(F.unix_micros("session_end") + self.gap_us, DAY_US)
+        with touched(self.sessions, fragments, F.explode(F.sequence(earliest, latest))) as days:
             self.sessions.rewrite(
-                self._within_reach(fragments),
+                self._partitions_over(days),
                 lambda stored: self._joined(stored.drop("days").unionByName(fragments)),
                 load,
             )
 
-    def _within_reach(self, fragments: DataFrame) -> list[str]:
-        earliest = epoch_date(F.unix_micros("session_start") - self.gap_us, DAY_US)
-        latest = epoch_date(F.unix_micros("session_end") + self.gap_us, DAY_US)
-        days = distinct_values(fragments, F.explode(F.sequence(earliest, latest)))
+    def _partitions_over(self, days: list[date]) -> list[str]:
         spans = (partition.split("_") for partition in self.sessions.partitions())
         return [f"{a}_{b}" for a, b in spans if any(a <= day.isoformat() <= b for day in days)]
 

@@ -12,10 +12,10 @@ from logweir.operators.merging import cached, distinct_values
 from logweir.operators.messages import accepted, check_lines
 from logweir.schemas import COORDINATE_COLUMNS
 from logweir.sources.datasets import dataset_topics
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.table import Load, Table
 from logweir.sources.topics import Source
-from logweir.streaming.deliveries import HOUR_COLUMNS, days_of, read_hours, with_hour
+from logweir.streaming.hours import HOUR_COLUMNS, days_of, read_hours, with_hour
 from logweir.streaming.runtime import StreamJob, run
 
 SAME_REQUEST = ("topic", "ip", "method", "url")
@@ -74,7 +74,7 @@ class FailureRetries:
             raise ValueError("retries are looked for in the failure's hour and the next only")
         self.requests = Table(spark, f"{work_dir}/requests", REQUEST, partition_by="day")
         self.failures = Table(spark, f"{work_dir}/failures", FAILURE, partition_by="day")
-        self.progress_dir = f"{work_dir}/progress"
+        self.progress_dir = f"{work_dir}/progress/failure-retries"
         self.patience_ns = nanos(patience)
 
     def job(self, raw: Source) -> StreamJob:

@@ -9,7 +9,7 @@ from logweir.functions.numbers import floor_div
 from logweir.functions.times import SECOND_US, micros
 from logweir.operators.spans import with_island
 from logweir.sources.datasets import dataset_topics
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.table import Load, Table
 from logweir.sources.topics import Source
 from logweir.streaming.runtime import StreamJob, run
@@ -33,7 +33,7 @@ class TopicSilences:
     ):
         self.activity = Table(spark, f"{work_dir}/activity", ACTIVITY)
         self.silences = Table(spark, f"{work_dir}/silences", SILENCE)
-        self.progress_dir = f"{work_dir}/progress"
+        self.progress_dir = f"{work_dir}/progress/topic-silences"
         self.limit_us = micros(limit)
 
     def job(self, raw: Source) -> StreamJob:

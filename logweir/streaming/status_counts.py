@@ -9,9 +9,9 @@ from logweir.functions.numbers import exact_sum
 from logweir.functions.times import MINUTE_US, floor_time, micros, ns_to_timestamp, utc_date
 from logweir.operators.merging import cached, merge_totals
 from logweir.operators.messages import accepted, check_records
-from logweir.schemas import COORDINATE_COLUMNS, COORDINATES
+from logweir.schemas import COORDINATE_COLUMNS
 from logweir.sources.datasets import dataset_topics
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.table import Load, Table
 from logweir.sources.topics import Source
 from logweir.streaming.runtime import StreamJob, run
@@ -36,14 +36,13 @@ class StatusCounts:
     def __init__(
         self, spark: SparkSession, work_dir: str, tolerance: timedelta = timedelta(minutes=10)
     ):
-        self.counts = Table(spark, f"{work_dir}/counts", COUNT, partition_by="day")
-        self.untimely = Table(spark, f"{work_dir}/untimely", UNTIMELY)
-        self.progress_dir = f"{work_dir}/progress"
+        self.counts = Table(spark, f"{work_dir}/status_counts", COUNT, partition_by="day")
+        self.untimely = Table(spark, f"{work_dir}/untimely_records", UNTIMELY)
+        self.progress_dir = f"{work_dir}/progress/status-counts"
         self.tolerance = tolerance
 
     def job(self, encoded: Source) -> StreamJob:
-        messages = encoded.subscribe(self.progress_dir).select(*COORDINATES, "msg_time", "msg_value")
-        records = accepted(check_records(messages))
+        records = accepted(check_records(encoded.subscribe(self.progress_dir)))
         timed = records.withColumn("event_time", ns_to_timestamp(F.col("timestamp_ns")))
         stream = timed.select(*self.untimely.columns)
         return StreamJob("status-counts", stream, self.progress_dir, self._write_batch)
@@ -55,7 +54,7 @@ class StatusCounts:
         drift = F.abs(F.unix_micros("event_time") - F.unix_micros("msg_time"))
         is_timely = drift <= micros(self.tolerance)
         with cached(batch):
-            self.untimely.append(batch.where(~is_timely), load)
+            self.untimely.append(self.untimely.balanced(batch.where(~is_timely)), load)
             delta = (
                 batch.where(is_timely)
                 .withColumn("minute_start", floor_time("event_time", MINUTE_US))

@@ -3,79 +3,101 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweir.operators.merging import cached
 from logweir.operators.messages import accepted, check_records, rejected, slim, stamp_points
-from logweir.schemas import COORDINATES, ENCODED_TOPICS
+from logweir.schemas import COORDINATES, ENCODED_TOPICS, TOPIC_PARTITION
 from logweir.sources.datasets import dataset_topics
-from logweir.sources.folders import scratch_path
+from logweir.sources.positions import StartPosition
+from logweir.sources.scratch import scratch_path
 from logweir.sources.store import point_table, quarantine_table
-from logweir.sources.table import Load, Table
-from logweir.sources.topics import Source, after_offsets, pin_offsets
+from logweir.sources.table import Load
+from logweir.sources.topics import Source
 from logweir.streaming.deliveries import DeliveryLedger
 from logweir.streaming.runtime import StreamJob, run
 
 
-def _checked_points(messages: DataFrame) -> DataFrame:
-    """Points and rejects in one stream.
+class StoreStage:
+    """Stores every delivery from the oldest offsets on, and quarantines what fails a check."""
 
-    The ingestion time is taken in the streaming plan, where Spark fixes it per batch and keeps it
-    for a repeat.
-    """
-    return stamp_points(slim(check_records(messages), *COORDINATES, "msg_time"))
-
-
-def _write(checked: DataFrame, points: Table, quarantine: Table, load: Load) -> None:
-    with cached(checked):
-        points.append(accepted(checked), load)
-        quarantine.append(rejected(checked), load)
-
-
-def store_job(
-    source: Source,
-    points: Table,
-    quarantine: Table,
-    progress_dir: str,
-    topics: Sequence[str] = ENCODED_TOPICS,
-) -> StreamJob:
-    """Store every delivery from the oldest offsets on, and quarantine what fails a check."""
-    stream = _checked_points(source.subscribe(progress_dir, topics))
-    return StreamJob(
-        "store", stream, progress_dir, lambda batch, load: _write(batch, points, quarantine, load)
-    )
-
-
-def resumed_store_job(
-    source: Source,
-    earlier_points: DataFrame,
-    points: Table,
-    quarantine: Table,
-    progress_dir: str,
-    topics: Sequence[str] = ENCODED_TOPICS,
-) -> StreamJob:
-    """Take over from a run whose progress is lost, and store no message twice.
+    def __init__(self, spark: SparkSession, work_dir: str, topics: Sequence[str] = ENCODED_TOPICS):
+        self.points = point_table(spark, f"{work_dir}/access_points")
+        self.quarantine = quarantine_table(spark, f"{work_dir}/quarantine")
+        self.progress_dir = f"{work_dir}/progress/store"
+        self.topics = topics
 
-    Each partition resumes after the highest offset that ``earlier_points`` held at the first start.
-    """
-    resume_after = pin_offsets(points.spark, f"{progress_dir}/resume_after", earlier_points)
-    ledger = DeliveryLedger(points.spark, f"{progress_dir}/delivered")
+    def job(self, encoded: Source) -> StreamJob:
+        stream = self._checked(encoded.subscribe(self.progress_dir, self.topics))
+        return StreamJob("store", stream, self.progress_dir, self._write_batch)
 
-    def write_batch(batch: DataFrame, load: Load) -> None:
+    @staticmethod
+    def _checked(messages: DataFrame) -> DataFrame:
+        """Points and rejects together, stamped with the time of their batch."""
+        return stamp_points(slim(check_records(messages), *COORDINATES, "msg_time"))
+
+    def _write_batch(self, batch: DataFrame, load: Load) -> None:
         with cached(batch):
-            _write(ledger.first_deliveries(batch), points, quarantine, load)
-            ledger.record(batch, load)
+            self._store(batch, load)
+
+    def _store(self, checked: DataFrame, load: Load) -> None:
+        self.points.append(accepted(checked), load)
+        self.quarantine.append(self.quarantine.balanced(rejected(checked)), load)
+
+
+class ResumedStoreStage(StoreStage):
+    """Takes over from a run whose progress is lost, and stores no message twice.
+
+    Each partition resumes after the highest offset that ``earlier_points`` held at the first start.
+    """
 
-    stream = _checked_points(after_offsets(source.subscribe(progress_dir, topics), resume_after))
-    return StreamJob("store", stream, progress_dir, write_batch)
+    def __init__(
+        self,
+        spark: SparkSession,
+        work_dir: str,
+        earlier_points: DataFrame,
+        topics: Sequence[str] = ENCODED_TOPICS,
+    ):
+        super().__init__(spark, work_dir, topics)
+        self.start = StartPosition(spark, f"{self.progress_dir}/resume_after", earlier_points)
+        self.ledger = DeliveryLedger(spark, f"{self.progress_dir}/delivered")
+
+    def job(self, encoded: Source) -> StreamJob:
+        messages = self.start.after(encoded.subscribe(self.progress_dir, self.topics))
+        stream = messages.select(*COORDINATES, "msg_time", "msg_value")
+        return StreamJob("store", stream, self.progress_dir, self._write_batch)
+
+    def report(self, messages: DataFrame) -> DataFrame:
+        """Per partition of the messages: where it resumed, their fates, and the next offset."""
+        keys = list(TOPIC_PARTITION)
+        marked = self.start.mark(messages.where(F.col("topic").isin(*self.topics)))
+        seen = marked.groupBy(*keys, F.col("last_offset").alias("resume_after")).agg(
+            F.count_distinct(F.when(F.col("skipped"), F.col("msg_offset"))).alias("skipped"),
+            F.max("msg_offset").alias("newest"),
+        )
+        stored = self.points.read().groupBy(*keys).agg(F.count("*").alias("accepted"))
+        refused = self.quarantine.read().groupBy(*keys).agg(F.count("*").alias("rejected"))
+        return (
+            seen.join(stored, keys, "left")
+            .join(refused, keys, "left")
+            .selectExpr(
+                *keys,
+                "resume_after",
+                "skipped",
+                "zeroifnull(accepted) AS accepted",
+                "zeroifnull(rejected) AS rejected",
+                "greatest(newest, resume_after) + 1 AS next_offset",
+            )
+        )
+
+    def _write_batch(self, batch: DataFrame, load: Load) -> None:
+        self.ledger.handle_once(batch, load, self._checked, self._store)
 
 
 def store_points_stream(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Store what the encoded topics hold and return the point table."""
-    work_dir = work_dir or scratch_path(spark, "store")
-    source = dataset_topics(spark, data_dir, "encoded_messages")
-    points = point_table(spark, f"{work_dir}/points")
-    quarantine = quarantine_table(spark, f"{work_dir}/quarantine")
-    run(store_job(source, points, quarantine, f"{work_dir}/progress"))
-    return points.read().drop("point_date")
+    stage = StoreStage(spark, work_dir or scratch_path(spark, "store"))
+    run(stage.job(dataset_topics(spark, data_dir, "encoded_messages")))
+    return stage.points.read().drop("point_date")

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators.dedupe import SEND, with_value_digest
-from logweir.operators.merging import cached, distinct_values
+from logweir.operators.merging import touched
 from logweir.operators.messages import accepted, check_records
 from logweir.schemas import COORDINATE_COLUMNS, COORDINATES, POINT_FIELD_COLUMNS, POINT_FIELDS
 from logweir.sources.datasets import dataset_topics
-from logweir.sources.folders import scratch_path
+from logweir.sources.scratch import scratch_path
 from logweir.sources.table import Load, Table
 from logweir.sources.topics import Source
-from logweir.streaming.deliveries import HOUR_COLUMNS, read_hours, with_hour
+from logweir.streaming.hours import HOUR_COLUMNS, read_hours, with_hour
 from logweir.streaming.runtime import StreamJob, run
 
 STORED_SEND = (
@@ -25,10 +25,10 @@ class UniqueSends:
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.sends = Table(spark, f"{work_dir}/sends", STORED_SEND, partition_by="day")
-        self.progress_dir = f"{work_dir}/progress"
+        self.progress_dir = f"{work_dir}/progress/unique-sends"
 
     def job(self, encoded: Source) -> StreamJob:
-        messages = encoded.subscribe(self.progress_dir).select(*COORDINATES, "msg_time", "msg_value")
+        messages = encoded.subscribe(self.progress_dir)
         records = with_value_digest(accepted(check_records(messages)))
         stream = with_hour(records, "msg_time").select(*self.sends.columns)
         return StreamJob("unique-sends", stream, self.progress_dir, self._write_batch)
@@ -38,10 +38,10 @@ class UniqueSends:
 
     def _write_batch(self, batch: DataFrame, load: Load) -> None:
         alike = [column for column in batch.columns if column != "msg_offset"]
-        with cached(batch):
-            stored = read_hours(self.sends, distinct_values(batch, "hour_number"))
-            new = batch.join(stored, list(SEND), "left_anti")
-            self.sends.append(new.groupBy(*alike).agg(F.min("msg_offset").alias("msg_offset")), load)
+        sends = batch.groupBy(*alike).agg(F.min("msg_offset").alias("msg_offset"))
+        with touched(self.sends, batch, "hour_number") as hours:
+            stored = read_hours(self.sends, hours)
+            self.sends.append(sends.join(stored, list(SEND), "left_anti"), load)
 
 
 def drop_redeliveries_stream(
