@@ -63,3 +63,14 @@ def ipv4_number(ip: Column) -> Column:
     octets = F.split(ip, r"\.")
     number = sum(octets[i].cast("bigint") * 256 ** (3 - i) for i in range(4))
     return F.when(ip.rlike(rf"\A{octet}(?:\.{octet}){{3}}\z"), number)
+
+
+def masked_address(ip: Column) -> Column:
+    """The /24 network of an IPv4 or the /48 of an IPv6 address; empty if it shows neither."""
+    ipv4 = F.concat(F.substring_index(ip, ".", 3), F.lit(".0"))
+    ipv6 = F.concat(F.substring_index(ip, ":", 3), F.lit("::"))
+    return (
+        F.when(ip.rlike(r"\A[0-9]{1,3}(?:\.[0-9]{1,3}){3}\z"), ipv4)
+        .when(ip.rlike(r"\A(?:\p{XDigit}{1,4}:){3}"), ipv6)
+        .otherwise("")
+    )

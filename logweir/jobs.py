@@ -24,6 +24,7 @@ from logweir.plans.clients.audience import (
     top_clients_daily,
 )
 from logweir.plans.clients.navigation import page_depth, page_importance, route_transitions
+from logweir.plans.clients.polling import periodic_clients
 from logweir.plans.clients.rates import peak_request_rates
 from logweir.plans.clients.sessions import client_sessions
 from logweir.plans.ingest.direct_load import load_raw_lines_direct
@@ -38,6 +39,7 @@ from logweir.plans.ingest.publish import publish_json_lines, publish_plain_lines
 from logweir.plans.ingest.recovery import recover_unparsed_lines
 from logweir.plans.ingest.rejects import quarantine_encoded_rejects
 from logweir.plans.ingest.strict_encode import encode_until_unparsed
+from logweir.plans.lag.catch_up import consumer_catch_up
 from logweir.plans.lag.consumers import consumer_lag_per_minute, consumer_lag_seconds
 from logweir.plans.lag.stalls import consumer_stalls
 from logweir.plans.lag.throughput import topic_produce_rate
@@ -47,11 +49,14 @@ from logweir.plans.models.forecast import forecast_hourly_traffic
 from logweir.plans.models.route_templates import learn_route_templates
 from logweir.plans.models.unusual_requests import score_unusual_requests
 from logweir.plans.traffic.breakdowns import approx_size_percentiles, status_method_totals
+from logweir.plans.traffic.budget import error_budget_burn
+from logweir.plans.traffic.caching import cache_hit_potential
 from logweir.plans.traffic.errors import error_incidents, latest_server_errors
 from logweir.plans.traffic.networks import traffic_by_network
 from logweir.plans.traffic.routes import query_parameter_usage, route_day_over_day, top_routes_daily
 from logweir.plans.traffic.timeline import traffic_anomalies, traffic_timeline
 from logweir.plans.upkeep.exports import export_daily_log_files, export_line_protocol
+from logweir.plans.upkeep.privacy import mask_old_addresses
 from logweir.plans.upkeep.replays import drop_replayed_points, upsert_replayed_topics
 from logweir.plans.upkeep.retention import expire_points, expire_topic_messages
 from logweir.plans.upkeep.rollup import merge_hourly_rollup
@@ -69,75 +74,80 @@ from logweir.streaming.store import store_points_stream
 from logweir.streaming.unique_sends import drop_redeliveries_stream
 
 __all__ = [
-    "encode_topics_stream",
-    "store_points_stream",
-    "ingest_end_to_end_stream",
-    "status_counts_stream",
-    "error_alerts_stream",
-    "topic_silences_stream",
-    "drop_redeliveries_stream",
+    "approx_distinct_clients",
+    "approx_heavy_paths_stream",
+    "approx_size_percentiles",
+    "byte_to_integer",
+    "cache_hit_potential",
+    "classify_bot_addresses",
+    "client_sessions",
     "client_sessions_stream",
     "client_state_stream",
-    "failed_request_retries_stream",
-    "approx_heavy_paths_stream",
-    "ingest_outcome_ledger",
-    "unparsed_line_causes",
-    "encoded_framing_audit",
-    "record_field_profile",
-    "reconcile_topics_with_store",
-    "store_offset_gaps",
-    "producer_retry_duplicates",
-    "point_time_collisions",
     "clock_offset_audit",
+    "cluster_client_behaviour",
+    "consumer_catch_up",
+    "consumer_lag_per_minute",
+    "consumer_lag_seconds",
+    "consumer_stalls",
+    "decode_avro_records",
+    "denied_then_granted",
+    "drop_redeliveries_stream",
+    "drop_replayed_points",
+    "encode_topics_stream",
+    "encode_until_unparsed",
+    "encoded_framing_audit",
+    "error_alerts_stream",
+    "error_budget_burn",
+    "error_incidents",
+    "expire_points",
+    "expire_topic_messages",
+    "export_daily_log_files",
+    "export_line_protocol",
+    "failed_request_retries_stream",
+    "forecast_hourly_traffic",
     "ingest_delay_percentiles",
+    "ingest_end_to_end_stream",
+    "ingest_outcome_ledger",
+    "latest_server_errors",
+    "learn_route_templates",
+    "load_raw_lines_direct",
+    "mask_old_addresses",
+    "merge_hourly_rollup",
+    "page_depth",
+    "page_importance",
+    "parse_access_lines",
     "partition_balance",
-    "top_clients_daily",
-    "client_sessions",
-    "returning_client_cohorts",
-    "route_transitions",
-    "peak_request_rates",
     "path_scanners",
-    "denied_then_granted",
-    "page_importance",
-    "page_depth",
-    "scanner_campaigns",
-    "approx_distinct_clients",
-    "publish_plain_lines",
+    "peak_request_rates",
+    "periodic_clients",
+    "point_time_collisions",
+    "producer_retry_duplicates",
     "publish_json_lines",
-    "parse_access_lines",
-    "unwrap_json_envelopes",
-    "decode_avro_records",
-    "timestamp_to_epoch_ns",
-    "byte_to_integer",
+    "publish_plain_lines",
     "quarantine_encoded_rejects",
-    "encode_until_unparsed",
-    "load_raw_lines_direct",
+    "query_parameter_usage",
+    "reconcile_topics_with_store",
+    "record_field_profile",
     "recover_unparsed_lines",
-    "topic_produce_rate",
-    "consumer_lag_per_minute",
-    "consumer_lag_seconds",
-    "consumer_stalls",
-    "classify_bot_addresses",
-    "forecast_hourly_traffic",
-    "cluster_client_behaviour",
-    "learn_route_templates",
+    "returning_client_cohorts",
+    "route_day_over_day",
+    "route_transitions",
+    "sample_client_traces",
+    "scanner_campaigns",
     "score_unusual_requests",
-    "traffic_timeline",
+    "status_counts_stream",
     "status_method_totals",
+    "store_offset_gaps",
+    "store_points_stream",
+    "timestamp_to_epoch_ns",
+    "top_clients_daily",
     "top_routes_daily",
-    "latest_server_errors",
-    "error_incidents",
+    "topic_produce_rate",
+    "topic_silences_stream",
     "traffic_anomalies",
-    "route_day_over_day",
-    "query_parameter_usage",
     "traffic_by_network",
-    "approx_size_percentiles",
-    "expire_points",
-    "expire_topic_messages",
-    "export_line_protocol",
-    "export_daily_log_files",
+    "traffic_timeline",
+    "unparsed_line_causes",
+    "unwrap_json_envelopes",
     "upsert_replayed_topics",
-    "drop_replayed_points",
-    "merge_hourly_rollup",
-    "sample_client_traces",
 ]

@@ -33,7 +33,7 @@ def distinct_values(rows: DataFrame, column: Column | str) -> list:
 
 @contextmanager
 def touched(table: Table, rows: DataFrame, column: Column | str) -> Iterator[list]:
-    """The dates, hours or buckets to look up in a table for these rows, which stay cached meanwhile.
+    """The dates, hours or buckets to look up in a table for these rows, which are cached for it.
 
     An empty table has nothing to look up, which spares a first load the cache and a pass.
     """

@@ -29,7 +29,12 @@ def envelope_value(zone: str = "UTC") -> Column:
     return wrap_line(F.concat(render_line(time_text), F.lit("\n")))
 
 
-def publish_requests(requests: DataFrame, value: Column, target: Target, set_aside: Table) -> None:
+def set_aside_table(spark: SparkSession, work_dir: str) -> Table:
+    """The requests that could not be published, as ``incomplete`` or of an ``unknown_service``."""
+    return Table(spark, f"{work_dir}/unpublished_requests", SET_ASIDE)
+
+
+def publish_requests(requests: DataFrame, value: Column, target: Target, work_dir: str) -> None:
     """Send ``value`` for each complete request of a known service, and set the others aside.
 
     Where the target does not number messages itself, the request id serves as the offset.
@@ -48,6 +53,7 @@ def publish_requests(requests: DataFrame, value: Column, target: Target, set_asi
             F.col("requested_at").alias("msg_time"),
         )
     )
+    set_aside = set_aside_table(requests.sparkSession, work_dir)
     set_aside.append_missing(checked.where("reason IS NOT NULL"), ["request_id"])
 
 
@@ -56,8 +62,7 @@ def _publish_dataset(
 ) -> DataFrame:
     work_dir = work_dir or scratch_path(spark, "publish")
     raw = FolderTopics(spark, f"{work_dir}/raw_messages")
-    set_aside = Table(spark, f"{work_dir}/unpublished_requests", SET_ASIDE)
-    publish_requests(read_dataset(spark, data_dir, "request_records"), value, raw, set_aside)
+    publish_requests(read_dataset(spark, data_dir, "request_records"), value, raw, work_dir)
     return raw.read().selectExpr(
         "msg_offset AS request_id", "topic", f"string(msg_value) AS {name}"
     )

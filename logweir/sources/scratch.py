@@ -24,7 +24,7 @@ def _scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path under ``spark.checkpoint.dir``, which only a single machine may leave unset."""
+    """An unused path under ``spark.checkpoint.dir``, which must be set on a cluster."""
     return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -39,7 +39,7 @@ def _write_step(rows: DataFrame) -> tuple[DataFrame, Folder]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to scratch space and read them back; they are removed when Spark exits.
 
-    This cuts the lineage in a way that survives lost executors, and tells the planner the true size.
+    This cuts the lineage in a way that survives lost executors, and tells the planner the size.
     """
     return _write_step(rows)[0]
 

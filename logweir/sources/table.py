@@ -136,7 +136,7 @@ class Table:
         self.replace(folders, self.balanced(change(self.read_folders(folders))), load)
 
     def balanced(self, rows: DataFrame) -> DataFrame:
-        """The rows shuffled so that a small partition gets one file and a large one many writers."""
+        """The rows shuffled so that a small partition gets one file, a large one many writers."""
         by = [self.partition_by] if self.partition_by else []
         return rows.selectExpr(*self.columns).hint("rebalance", *by)
 

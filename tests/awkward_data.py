@@ -171,7 +171,8 @@ def _encoded_and_stored(random: Random) -> tuple[list[dict], list[dict]]:
             messages += [message(offset, *send)] * random.choice([1] * 9 + [0, 2, 5])
             if is_shared and random.random() < 0.8:
                 status = random.choice(["200"] * 5 + ["20"])
-                points.append(point(offset, sent, topic=topic, msg_partition=partition, status=status))
+                origin = {"topic": topic, "msg_partition": partition}
+                points.append(point(offset, sent, status=status, **origin))
     for row in random.sample(points, 200):
         later = row | {"point_time": row["point_time"] + timedelta(hours=random.choice([1, 24]))}
         points += random.choice([[row], [later], [later | {"ip": "10.0.0.9", "status": "500"}] * 2])
