@@ -1,12 +1,15 @@
 """Comparing Spark results with DuckDB's, as bags of typed rows."""
 
 from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from logweir.plain_sql import expand
 
@@ -16,7 +19,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-        return database.execute(expand(sql)).to_arrow_table()
+        return database.sql(expand(sql)).to_arrow_table()
 
 
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
@@ -43,3 +46,23 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not surplus and not missing, f"surplus {surplus}, missing {missing}"
     for (key, values), (_, wanted_values) in zip(got, wanted):
         assert values == wanted_values or values == pytest.approx(wanted_values, rel=1e-9), key
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
+    """A DataFrame that is sent to the JVM in one piece, so reading it starts no Python workers."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    records = [row if isinstance(row, dict) else dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, columns)).repartition(3)
+
+
+def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return [tuple(row.values()) for row in table.to_pylist()]
+
+
+def evaluate(
+    spark: SparkSession, expression: Column, values: Iterable, kind: str = "STRING"
+) -> dict:
+    """The expression's result for each value of the column ``value``."""
+    rows = frame(spark, [(value,) for value in values], f"value {kind}")
+    return dict(tuples(rows.select("value", expression.alias("result"))))

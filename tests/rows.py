@@ -36,6 +36,13 @@ def write_datasets(folder: Path, **datasets: list[dict]) -> str:
     return str(folder)
 
 
+def write_files(folder: Path, files: dict[str, bytes]) -> str:
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def at(**offset: float) -> datetime:
     return NOON + timedelta(**offset)
 
@@ -100,3 +107,16 @@ def point(offset: int, time: datetime = NOON, **changes) -> dict:
         "status": "200",
         "byte_count": 100,
     } | changes
+
+
+def web_request(request_id: int, **changes) -> dict:
+    return {
+        "request_id": request_id,
+        "service": "user",
+        "requested_at": NOON,
+        "ip": "10.0.0.1",
+        "method": "GET",
+        "url": "https://site.example/",
+        "status": 200,
+        "byte_count": 100,
+    } | changes
