@@ -99,15 +99,25 @@ def backfill(args: Namespace) -> None:
 
 
 def upkeep(args: Namespace) -> None:
-    """Expire and compact the store, and print the folders that are no longer part of it."""
-    store, now = StoreStage(create_session(), args.work_dir), datetime.now(timezone.utc)
+    """Expire old points, merge small files, and print the folders that are no longer needed."""
+    spark, now = create_session(), datetime.now(timezone.utc)
+    store = StoreStage(spark, args.work_dir)
     remove_old_points(store.points, now, timedelta(days=args.keep_days))
     if args.mask_after_days is not None:
         mask_addresses(store.points, now, timedelta(days=args.mask_after_days))
-    compact_closed_dates(store.points)
+
+    appended_by_date = [
+        store.points,
+        ClientState(spark, args.work_dir).ledger.table,
+        FailureRetries(spark, args.work_dir).requests,
+        UniqueSends(spark, args.work_dir).sends,
+    ]
+    for table in appended_by_date:
+        compact_closed_dates(table)
     compact_folders(store.quarantine, store.quarantine.folders())
-    for path in store.points.retired_folders() + store.quarantine.retired_folders():
-        print(path)
+    for table in (*appended_by_date, store.quarantine):
+        for path in table.retired_folders():
+            print(path)
 
 
 def _source(args: Namespace, dataset: str) -> Source:

@@ -27,27 +27,42 @@ def consumer_lag_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _climbs(ends: DataFrame, horizon_us: int) -> DataFrame:
-    """End samples in slots that also see the slot before, cut into a new ``climb`` at each fall."""
+def _in_climbs(scrapes: DataFrame, horizon_us: int) -> DataFrame:
+    """End and commit samples with their offset as ``level``, in slots as long as the horizon.
+
+    A slot also sees the end samples of the one before, and is cut into a new ``climb`` wherever
+    the end offset falls. Only end samples have an ``end_time``; all know the ``latest_end``.
+    """
     slot = slot_number("scraped_at", horizon_us)
-    in_time = Window.partitionBy(*_SLOT).orderBy("scraped_at")
-    return (
-        ends.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .withColumn("falls", F.col("end_offset") < F.lag("end_offset").over(in_time))
-        .withColumn("climb", F.count_if("falls").over(in_time))
+    ends = end_samples(scrapes).withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    commits = commit_samples(scrapes).withColumn("slot", slot)
+    samples = ends.withColumn("end_time", F.col("scraped_at")).unionByName(
+        commits, allowMissingColumns=True
+    )
+    in_time = Window.partitionBy(*_SLOT).orderBy("scraped_at", F.desc_nulls_last("end_time"))
+    previous = F.last("end_offset", True).over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    whole_slot = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return samples.withColumn("falls", F.col("end_offset") < previous).withColumns(
+        {
+            "level": F.coalesce("end_offset", "committed_offset"),
+            "latest_end": F.max("end_time").over(in_time),
+            "climb": F.count_if("falls").over(in_time),
+            "last_climb": F.count_if("falls").over(whole_slot),
+        }
     )
 
 
-def _with_last_climb_reached(commits: DataFrame, climbs: DataFrame) -> DataFrame:
-    """Add the last climb that starts no later and no higher than each commit, null if none."""
-    feet = climbs.groupBy(*_SLOT, "climb").agg(
-        F.min("scraped_at").alias("foot_time"), F.min("end_offset").alias("foot_offset")
-    )
-    is_reached = F.expr("foot_time <= scraped_at AND foot_offset <= committed_offset")
+def _in_blocks(samples: DataFrame) -> DataFrame:
+    """Copy samples into blocks so that a commit meets the ends of its own and all earlier climbs.
+
+    Those of its own meet it under ``bit`` -1. Two different climb numbers agree down to some bit
+    that only the later one has, and meet under that bit. Without a fall, nothing is copied.
+    """
+    bits = F.expr("sequence(-1, length(bin(last_climb)) - 1)")
     return (
-        commits.join(feet, _SLOT, "left")
-        .groupBy(*commits.columns)
-        .agg(F.max(F.when(is_reached, F.col("climb"))).alias("climb"))
+        samples.withColumn("bit", F.explode(bits))
+        .where("bit = -1 OR (shiftright(climb, bit) & 1) = if(end_time IS NULL, 1, 0)")
+        .withColumn("block", F.expr("shiftright(climb, bit + 1)"))
     )
 
 
@@ -56,34 +71,25 @@ def consumer_lag_seconds(
 ) -> DataFrame:
     """Express lag as time: how long ago the topic last held nothing beyond what is now committed.
 
-    Null if that was before the horizon. A commit is not compared with every end sample in the
-    horizon: while end offsets climb, order by time and order by offset agree, so the answer is
-    the earlier of two running maxima.
+    Null if that was before the horizon. Commits are never paired with end samples. While offsets
+    climb, order by offset and order by time agree, so a running maximum by offset finds the answer.
     """
-    scrapes = read_dataset(spark, data_dir, "offset_scrapes")
     horizon_us = micros(horizon)
-    climbs = _climbs(end_samples(scrapes), horizon_us)
-    commits = commit_samples(scrapes).withColumn("slot", slot_number("scraped_at", horizon_us))
-    probes = _with_last_climb_reached(commits, climbs).selectExpr("*", "committed_offset AS level")
-    marks = climbs.selectExpr(
-        *_SLOT, "climb", "scraped_at", "end_offset AS level", "scraped_at AS end_time"
-    )
-
-    climb = Window.partitionBy(*_SLOT, "climb")
-    level_at = F.least(
-        F.max("end_time").over(climb.orderBy("scraped_at")),
-        F.max("end_time").over(climb.orderBy("level")),
-    )
+    samples = _in_blocks(_in_climbs(read_dataset(spark, data_dir, "offset_scrapes"), horizon_us))
+    by_level = Window.partitionBy(*_SLOT, "bit", "block").orderBy("level")
+    commit = [*CONSUMER, "scraped_at", "committed_offset"]
+    # In the commit's own climb, the last end sample at or below it may still lie in the future.
+    level_at = F.expr("max(if(reached > latest_end, latest_end, reached)) AS level_at")
     lag_us = F.unix_micros("scraped_at") - F.unix_micros("level_at")
+    is_known = lag_us.between(0, horizon_us)
     return (
-        probes.unionByName(marks, allowMissingColumns=True)
-        .withColumn("level_at", level_at)
+        samples.withColumn("reached", F.max("end_time").over(by_level))
         .where("end_time IS NULL")
+        .groupBy(*commit)
+        .agg(level_at)
         .select(
-            *CONSUMER,
-            "scraped_at",
-            "committed_offset",
-            F.when(lag_us <= horizon_us, F.col("level_at")).alias("caught_up_to"),
-            F.when(lag_us <= horizon_us, lag_us / SECOND_US).alias("lag_seconds"),
+            *commit,
+            F.when(is_known, F.col("level_at")).alias("caught_up_to"),
+            F.when(is_known, lag_us / SECOND_US).alias("lag_seconds"),
         )
     )
