@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.schemas import TOPIC_PARTITION
-from logweir.sources.positions import last_offsets
 from logweir.sources.scratch import lookup_table
 
 
-def shared_offsets(messages: DataFrame, points: DataFrame) -> DataFrame:
-    """Per partition of both, the range from the oldest message to the newest stored offset."""
+def shared_offsets(messages: DataFrame, stored_ends: DataFrame) -> DataFrame:
+    """Per partition of both, the range from the oldest message to the store's ``last_offset``."""
     first = messages.groupBy(*TOPIC_PARTITION).agg(F.min("msg_offset").alias("first_offset"))
-    return lookup_table(first.join(last_offsets(points), list(TOPIC_PARTITION)))
+    return lookup_table(first.join(stored_ends, list(TOPIC_PARTITION)))
 
 
 def within_offsets(rows: DataFrame, ranges: DataFrame) -> DataFrame:

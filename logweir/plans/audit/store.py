@@ -13,6 +13,7 @@ from logweir.operators.ordered import highest, with_preceding
 from logweir.operators.percentiles import exact_percentiles
 from logweir.schemas import COORDINATES, POINT_FIELDS, TOPIC_PARTITION
 from logweir.sources.datasets import read_dataset
+from logweir.sources.positions import last_offsets
 from logweir.sources.scratch import materialize
 
 
@@ -23,7 +24,7 @@ def reconcile_topics_with_store(spark: SparkSession, data_dir: str) -> DataFrame
     """
     messages = read_dataset(spark, data_dir, "encoded_messages")
     points = read_dataset(spark, data_dir, "access_points")
-    ranges = shared_offsets(messages, points)
+    ranges = shared_offsets(messages, last_offsets(points))
     fields = F.struct(*POINT_FIELDS)
 
     checked = check_records(within_offsets(messages, ranges))

@@ -75,7 +75,7 @@ def denied_then_granted(
         .join(suspects, target, "left_semi")
         .select(*target, *order, is_denial.alias("denied"))
     )
-    newest_first = with_position(attempts, *target, *map(F.desc, order))
+    newest_first = with_position(materialize(attempts), *target, *map(F.desc, order))
     next_success = lowest(F.when(~F.col("denied"), F.struct(*order)))
     is_recent = at_most_apart(F.col("timestamp_ns"), F.col("success.timestamp_ns"), nanos(lookback))
     return (

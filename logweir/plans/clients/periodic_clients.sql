@@ -1,5 +1,8 @@
 WITH seconds AS (SELECT DISTINCT ip, topic, path, epoch(date_trunc('second', event_time)) AS s FROM $points),
-pauses AS (SELECT *, s - lag(s) OVER (PARTITION BY ip, topic, path ORDER BY s) AS pause FROM seconds),
+pauses AS (
+    SELECT *, s - lag(s) OVER (PARTITION BY ip, topic, path, floor(s / 86400) ORDER BY s) AS pause
+    FROM seconds
+),
 classes AS (
     SELECT ip, topic, path, floor(ln(pause) / ln(1.2)), count(*) AS n, avg(pause) AS period_seconds
     FROM pauses WHERE pause IS NOT NULL GROUP BY ALL

@@ -1,12 +1,11 @@
 """Clients that ask for the same page by the clock: monitors, feed readers and scheduled scripts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.http import url_path
 from logweir.functions.numbers import floor_div
-from logweir.functions.times import SECOND_NS
-from logweir.operators.ordered import highest, with_preceding
+from logweir.functions.times import DAY_NS, SECOND_NS
 from logweir.sources.datasets import read_dataset
 
 # Pauses are sorted into classes, each this many times as long as the one before.
@@ -22,18 +21,24 @@ def periodic_clients(
 ) -> DataFrame:
     """Find addresses that request a page at a steady interval, with that interval.
 
-    Pauses lie between the seconds in which the address asked for the page. ``regularity`` is the
-    share of the commonest class of pauses and the period is their mean, so neither an outage nor a
-    wrong clock hides a monitor. Very short periods are left out: any busy gateway has them.
+    Pauses lie between the seconds of one UTC day in which the address asked for the page.
+    ``regularity`` is the share of the commonest class of pauses and the period is their mean, so
+    an outage does not hide a monitor. Very short periods are left out: any busy gateway has them.
     """
     target = ["ip", "topic", "path"]
-    second = floor_div(F.col("timestamp_ns"), SECOND_NS).alias("second")
-    points = read_dataset(spark, data_dir, "access_points")
-    seconds = points.select("ip", "topic", url_path().alias("path"), second).distinct()
-    pause = F.col("second") - F.col("previous")
+    instant, pause = F.col("timestamp_ns"), F.col("pause")
+    seconds = read_dataset(spark, data_dir, "access_points").select(
+        "ip",
+        "topic",
+        url_path().alias("path"),
+        floor_div(instant, DAY_NS).alias("day"),
+        floor_div(instant, SECOND_NS).alias("second"),
+    )
+    previous = F.lag("second").over(Window.partitionBy(*target, "day").orderBy("second"))
     classes = (
-        with_preceding(seconds, target, "second", previous=highest(F.col("second")))
-        .where("previous IS NOT NULL")
+        seconds.distinct()
+        .withColumn("pause", F.col("second") - previous)
+        .where(pause.isNotNull())
         .groupBy(*target, F.floor(F.log(PAUSE_CLASS_RATIO, pause)))
         .agg(F.count("*").alias("times"), F.avg(pause).alias("length"))
     )

@@ -10,27 +10,33 @@ from logweir.functions.times import nanos
 from logweir.operators.dedupe import first_writes
 from logweir.sources.datasets import read_dataset
 
+WINDOWS_PER_SLOT = 4
+
 
 def sliding_loads(requests: DataFrame, window_ns: int) -> DataFrame:
     """Per address and instant its ``arrivals``, and the ``load`` of the window that ends there.
 
-    A sliding frame would take an address whole and recount its content at every row. Here time is
-    cut into slots as long as the window. A request arrives in its own slot and departs at the same
-    phase of the next, so the load is what a slot inherits plus a running sum within it.
+    No task gets an address whole: time is cut into short slots, each of which also sees the last
+    window of the slot before. The load is the difference of two running sums, because a sliding
+    frame would recount its content at every row.
     """
-    instant = F.col("timestamp_ns")
-    instants = requests.groupBy("ip", instant).count()
-    events = instants.withColumn("own", floor_div(instant, window_ns)).selectExpr(
-        "ip",
-        "timestamp_ns",
-        f"pmod(timestamp_ns, {window_ns}) AS phase",
-        "stack(2, own, count, 0L, own + 1, 0L, count) AS (slot, arrivals, departures)",
+    slot_ns = WINDOWS_PER_SLOT * window_ns
+    instant, ahead = F.col("timestamp_ns"), F.col("ahead")
+    phase = F.pmod(instant, F.lit(slot_ns))
+    reaches_next = (phase >= slot_ns - window_ns).cast("int")
+    instants = (
+        requests.groupBy("ip", instant)
+        .agg(F.count("*").alias("arrivals"))
+        .withColumn("ahead", F.explode(F.sequence(F.lit(0), reaches_next)))
+    )
+    slot = floor_div(instant, slot_ns) + ahead
+    in_slot = Window.partitionBy("ip", slot).orderBy(phase - ahead * slot_ns)
+    arrived, departed = (
+        F.sum("arrivals").over(in_slot.rangeBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, -window_ns)
     )
-    so_far = Window.partitionBy("slot", "ip").orderBy("phase")
-    whole_slot = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    change = F.col("arrivals") - F.col("departures")
-    load = F.sum("departures").over(whole_slot) + F.sum(change).over(so_far)
-    return events.select("ip", instant, "arrivals", load.alias("load")).where("arrivals > 0")
+    load = (arrived - F.zeroifnull(departed)).alias("load")
+    return instants.select("ip", instant, "arrivals", ahead, load).where(ahead == 0).drop(ahead)
 
 
 def peak_request_rates(

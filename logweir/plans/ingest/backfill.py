@@ -7,7 +7,7 @@ from logweir.operators.merging import cached
 from logweir.operators.messages import accepted, check_lines, rejected, slim, stamp_points
 from logweir.plans.ingest.direct_load import read_outcomes
 from logweir.schemas import POINT_FIELD_COLUMNS, SERVICES
-from logweir.sources.log_files import read_numbered_lines
+from logweir.sources.log_files import many_small_files, read_numbered_lines
 from logweir.sources.scratch import lookup_table, scratch_path
 from logweir.sources.store import point_table
 from logweir.sources.table import Table
@@ -28,6 +28,15 @@ def _of_new_files(lines: DataFrame, table: Table) -> DataFrame:
     return lines.join(loaded, "file_path", "left_anti")
 
 
+def _load_lines(lines: DataFrame, points: Table, quarantine: Table) -> None:
+    service = F.substring_index(F.substring_index("file_path", "/", -1), "_", 1)
+    new = _of_new_files(lines, points).withColumn("service", service)
+    with cached(slim(check_lines(new, "line_bytes"), *ORIGIN, value="line_bytes")) as checked:
+        # Points go last, so that a file with points is sure to have its rejects in quarantine.
+        quarantine.append(quarantine.balanced(_of_new_files(rejected(checked), quarantine)))
+        points.append(stamp_points(accepted(checked)))
+
+
 def load_log_folder(spark: SparkSession, log_dir: str, work_dir: str | None = None) -> DataFrame:
     """Load every ``SERVICE_access_log_YYYYMMDD.log`` below a folder; return each line's outcome.
 
@@ -37,12 +46,6 @@ def load_log_folder(spark: SparkSession, log_dir: str, work_dir: str | None = No
     work_dir = work_dir or scratch_path(spark, "backfill")
     points = point_table(spark, f"{work_dir}/file_points", FILE_POINT)
     quarantine = Table(spark, f"{work_dir}/file_quarantine", QUARANTINED_LINE)
-
-    service = F.substring_index(F.substring_index("file_path", "/", -1), "_", 1)
-    lines = read_numbered_lines(spark, log_dir, LOG_NAME_GLOB).withColumn("service", service)
-    checked = check_lines(_of_new_files(lines, points), "line_bytes")
-    with cached(slim(checked, *ORIGIN, value="line_bytes")) as checked:
-        # Points go last, so that a file with points is sure to have its rejects in quarantine.
-        quarantine.append(_of_new_files(rejected(checked), quarantine))
-        points.append(stamp_points(accepted(checked)))
+    with many_small_files(spark):
+        _load_lines(read_numbered_lines(spark, log_dir, LOG_NAME_GLOB), points, quarantine)
     return read_outcomes(points, quarantine, *ORIGIN)

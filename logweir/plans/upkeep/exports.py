@@ -1,6 +1,9 @@
-"""Writing the store out as text. A new export takes the place of the last one as a whole."""
+"""Writing the store out as text.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+A new export takes the place of the last one as a whole; ``Table.paths`` names its folders.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.line_protocol import point_line
@@ -17,8 +20,8 @@ from logweir.schemas import (
     POINT_FIELDS,
 )
 from logweir.sources.datasets import read_dataset
-from logweir.sources.log_files import read_numbered_lines
-from logweir.sources.scratch import lookup_table, scratch_path
+from logweir.sources.log_files import number_lines
+from logweir.sources.scratch import scratch_path
 from logweir.sources.table import Table
 
 LOG_LINE = "line STRING, log_name STRING"
@@ -72,19 +75,12 @@ class DailyLogs:
 
     def read(self) -> DataFrame:
         """``log_name``, ``line_number`` and ``line`` as the written files have them."""
-        folders = self.logs.folders()
-        if not folders:
+        paths = self.logs.paths()
+        if not paths:
             return self.logs.read().selectExpr("log_name", "0L AS line_number", "line")
-        export_dir = f"{self.logs.root.path}/{folders[0].partition('/')[0]}"
-        lines = read_numbered_lines(self.logs.spark, export_dir)
-        log_name = F.regexp_extract("file_path", "=([^/]+)/", 1)
-        # Piece numbers outgrow their zero padding at 100,000, hence the length.
-        in_order = Window.partitionBy("log_name").orderBy(F.length("file_path"), "file_path")
-        pieces = lines.groupBy("file_path").count().withColumn("log_name", log_name)
-        starts = pieces.withColumn("lines_before", F.sum("count").over(in_order) - F.col("count"))
-        return lines.join(lookup_table(starts), "file_path").selectExpr(
-            "log_name", "lines_before + line_number AS line_number", "string(line_bytes) AS line"
-        )
+        text = self.logs.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        lines = number_lines(text, F.regexp_extract("uri", r"=([^/]+)/[^/]+\z", 1))
+        return lines.selectExpr("log AS log_name", "line_number", "string(line_bytes) AS line")
 
 
 def export_daily_log_files(

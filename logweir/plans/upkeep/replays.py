@@ -15,48 +15,66 @@ from logweir.operators.messages import (
     with_point_date,
 )
 from logweir.operators.offsets import shared_offsets, within_offsets
-from logweir.schemas import COORDINATES, POINT_FIELDS
+from logweir.schemas import COORDINATES, POINT_FIELDS, TOPIC_PARTITION
 from logweir.sources.datasets import read_dataset
-from logweir.sources.scratch import materialize, scratch_path
+from logweir.sources.positions import last_offsets
+from logweir.sources.scratch import lookup_table, materialize, scratch_path
 from logweir.sources.store import point_table, quarantine_table
 from logweir.sources.table import Load, Table
 
 
-def _changes(replayed: DataFrame, stored: DataFrame) -> DataFrame:
+def _with_is_beyond(rows: DataFrame, stored_ends: DataFrame) -> DataFrame:
+    """Add whether a row ``is_beyond`` the last stored offset of its partition."""
+    is_beyond = F.coalesce(F.col("msg_offset") > F.col("last_offset"), F.lit(True))
+    placed = rows.join(stored_ends, list(TOPIC_PARTITION), "left")
+    return placed.select(*rows.columns, is_beyond.alias("is_beyond"))
+
+
+def _repairs(replayed: DataFrame, stored: DataFrame) -> DataFrame:
     """The replayed points that are missing or differ, as they are to be stored."""
     fields = F.struct(*POINT_FIELDS)
-    overlap = within_offsets(stored, shared_offsets(replayed, stored))
-    known = overlap.select(*COORDINATES, "point_time", fields.alias("stored"))
+    known = stored.select(*COORDINATES, "point_time", fields.alias("stored"))
     action = F.when(F.isnull("stored"), "inserted").when(F.col("stored") != fields, "updated")
     compared = replayed.join(known, list(COORDINATES), "left").withColumn("merge_action", action)
     changed = compared.where("merge_action IS NOT NULL").drop("stored")
     return stamp_points(changed, F.coalesce("point_time", "msg_time"))
 
 
+def _apply(points: Table, repairs: DataFrame, additions: DataFrame) -> list[str]:
+    """Change the table in one step, and return the folders that stayed as they were."""
+    updates = repairs.where("merge_action = 'updated'")
+    outdated = points.folders(distinct_values(updates, "point_date"))
+    untouched = sorted(set(points.folders()) - set(outdated))
+    still_right = points.read_folders(outdated).join(updates, list(COORDINATES), "left_anti")
+    new = repairs.select(*points.columns).union(additions.select(*points.columns))
+    points.replace(outdated, still_right.unionByName(new))
+    return untouched
+
+
 def merge_replay(messages: DataFrame, points: Table, quarantine: Table) -> DataFrame:
     """Insert the points that the table lacks and correct those that differ from their message.
 
     The table must hold each message at most once. An inserted point is dated by its message's
-    send time; a corrected one keeps its date. Only stored offsets that the replay reaches are
-    compared, and only dates with a correction are rewritten, all in one atomic step.
+    send time; a corrected one keeps its date. Only the offsets that replay and table share are
+    compared, and only dates with a correction are rewritten.
     Returns the merged table with each point's ``merge_action``.
     """
+    stored = points.read()
+    stored_ends = lookup_table(last_offsets(stored))
     with cached(slim(check_records(messages), *COORDINATES, "msg_time").distinct()) as checked:
         quarantine.append_missing(rejected(checked), COORDINATES)
-        replayed = accepted(checked).select(*COORDINATES, "msg_time", *POINT_FIELDS)
-        changes = materialize(_changes(replayed, points.read()))
-
-    updates = changes.where("merge_action = 'updated'")
-    outdated = points.folders(distinct_values(updates, "point_date"))
-    untouched = set(points.folders()) - set(outdated)
-    still_right = points.read_folders(outdated).join(updates, list(COORDINATES), "left_anti")
-    merged = still_right.unionByName(changes.select(*points.columns))
-    points.replace(outdated, merged)
+        replayed = _with_is_beyond(accepted(checked), stored_ends)
+        overlap = within_offsets(stored, shared_offsets(checked, stored_ends))
+        repairs = materialize(_repairs(replayed.where("NOT is_beyond"), overlap))
+        additions = stamp_points(replayed.where("is_beyond"), F.col("msg_time"))
+        untouched = _apply(points, repairs, additions)
 
-    written = points.read_folders(sorted(set(points.folders()) - untouched))
-    labelled = written.join(changes.select(*COORDINATES, "merge_action"), list(COORDINATES), "left")
-    table = labelled.unionByName(points.read_folders(sorted(untouched)), allowMissingColumns=True)
-    return table.fillna({"merge_action": "unchanged"})
+    written = points.read_folders(sorted(set(points.folders()) - set(untouched)))
+    actions = repairs.select(*COORDINATES, "merge_action")
+    labelled = _with_is_beyond(written, stored_ends).join(actions, list(COORDINATES), "left")
+    action = F.coalesce("merge_action", F.when(F.col("is_beyond"), "inserted"), F.lit("unchanged"))
+    merged = labelled.unionByName(points.read_folders(untouched), allowMissingColumns=True)
+    return merged.select(*points.columns, action.alias("merge_action"))
 
 
 def upsert_replayed_topics(

@@ -1,49 +1,100 @@
-"""Text files of any size as numbered lines of raw bytes."""
+"""Text files of any size as numbered lines of raw bytes. Lines end at line feeds only."""
+
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.session import temporary_settings
 from logweir.sources.folders import Folder
+from logweir.sources.scratch import lookup_table, materialize
 
 WHOLE_FILE_BYTES = 16 * 1024**2
-TASK_BYTES = 128 * 1024**2
 
 _BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
+def many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Settings for reading a tree of mostly small files.
+
+    Left alone, Spark starts a task for every folder it lists and for every 32 files it reads.
+    """
+    tasks = str(4 * spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        "spark.sql.files.minPartitionNum": tasks,
+        "spark.sql.files.openCostInBytes": "4k",
+    }
+    return temporary_settings(spark, settings)
+
+
 def read_numbered_lines(
     spark: SparkSession, root: str, name_glob: str = "*", whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """``file_path`` below ``root``, ``line_number`` from 1 and ``line_bytes`` of every line.
 
-    Lines end at line feeds only. Files up to ``whole_file_bytes`` are numbered by the task that
-    reads them, with no shuffle; larger ones are read in blocks by many tasks. As everywhere in
-    Spark, names that start with a dot or an underscore are hidden.
+    Files up to ``whole_file_bytes`` are numbered by the task that reads them; larger ones are read
+    in blocks by many tasks. As everywhere in Spark, names that start with a dot or an underscore
+    are hidden.
     """
     options = {"recursiveFileLookup": "true", "pathGlobFilter": name_glob}
-    file_path = _relative_path(Folder(spark, root)).alias("file_path")
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    cores = spark.sparkContext.defaultParallelism
-    # Left alone, Spark starts a task for every folder it lists and for every few files it reads.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
-
-    with temporary_settings(spark, listing):
-        files = spark.read.format("binaryFile").options(**options).load(root)
-        sizes = files.select("length", is_large.alias("large")).coalesce(cores)
-        large_files, small_bytes = sizes.selectExpr(
-            "count_if(large)", "zeroifnull(sum(if(large, 0, length)))"
-        ).first()
-        small = files.where(~is_large).select(file_path, "content")
-        lines = _number_whole_files(small.coalesce(max(cores, small_bytes // TASK_BYTES)))
-        if not large_files:
-            return lines
-        blocks = spark.read.options(**options).text(root, lineSep="\n").where(is_large)
-    return lines.unionByName(_number_blocks(blocks, file_path))
+    file_path = _relative_path(Folder(spark, root))
+    files = spark.read.format("binaryFile").options(**options).load(root)
+    small = files.where(F.col("length") <= whole_file_bytes)
+    located = small.select(F.col("_metadata.file_path").alias("uri"), "content")
+    lines = _number_whole_files(located.withColumn("file_path", file_path))
+    if not files.where(F.col("length") > whole_file_bytes).count():
+        return lines
+    text = spark.read.options(**options).text(root, lineSep="\n")
+    large = text.where(F.col("_metadata.file_size") > whole_file_bytes)
+    return lines.unionByName(number_lines(large, file_path).withColumnRenamed("log", "file_path"))
+
+
+def number_lines(text: DataFrame, log: Column) -> DataFrame:
+    """``log``, ``line_number`` and ``line_bytes`` for the rows of Spark's text reader.
+
+    ``log`` is computed from a file's ``uri``; files that share it are numbered through, in the
+    order of their names. The lines are stored as they were read, and each block of them then only
+    needs to learn how many came before it.
+    """
+    lines = materialize(
+        text.selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_size",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS read_order",
+            "binary(value) AS line_bytes",
+        )
+    )
+    blocks = lines.groupBy("uri", "file_size", "block").agg(
+        F.count("*").alias("lines"),
+        F.min("read_order").alias("first_read"),
+        F.sum(F.length("line_bytes") + 1).alias("bytes_read"),
+        log.alias("log"),
+    )
+    # Part numbers outgrow their zero padding at 100,000, hence the length.
+    in_order = Window.partitionBy("log").orderBy(F.length("uri"), "uri", "block")
+    # The text reader swallows a leading byte order mark; it shows as bytes that are in no line.
+    has_mark = F.col("file_size") > F.sum("bytes_read").over(Window.partitionBy("log", "uri"))
+    placed = blocks.select(
+        "uri",
+        "block",
+        "log",
+        "first_read",
+        (F.sum("lines").over(in_order) - F.col("lines")).alias("lines_before"),
+        (has_mark & (F.col("block") == 0)).alias("lost_mark"),
+    )
+    index = F.col("read_order") - F.col("first_read")
+    restored = F.when(F.col("lost_mark") & (index == 0), F.lit(_BYTE_ORDER_MARK)).otherwise(b"")
+    return lines.join(lookup_table(placed), ["uri", "block"]).select(
+        "log",
+        (F.col("lines_before") + index + 1).alias("line_number"),
+        F.concat(restored, "line_bytes").alias("line_bytes"),
+    )
 
 
 def _relative_path(root: Folder) -> Column:
-    escaped = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
+    escaped = F.regexp_replace("uri", r"\A[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(root.absolute_path().rstrip("/")) + 2))
 
@@ -58,33 +109,3 @@ def _number_whole_files(files: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("bigint").alias("line_number"),
         F.encode("col", "ISO-8859-1").alias("line_bytes"),
     )
-
-
-def _number_blocks(text: DataFrame, file_path: Column) -> DataFrame:
-    lines = text.select(
-        file_path,
-        F.col("_metadata.file_size"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").cast("binary").alias("line_bytes"),
-    )
-    blocks = lines.groupBy("file_path", "block").agg(
-        F.count("*").alias("lines"), F.sum(F.length("line_bytes") + 1).alias("bytes_read")
-    )
-    whole_file = Window.partitionBy("file_path")
-    placed = blocks.select(
-        "file_path",
-        "block",
-        (F.sum("lines").over(whole_file.orderBy("block")) - F.col("lines")).alias("lines_before"),
-        F.sum("bytes_read").over(whole_file).alias("bytes_read"),
-    )
-    in_block = Window.partitionBy("file_path", "block").orderBy("read_order")
-    numbered = lines.join(placed, ["file_path", "block"]).withColumn(
-        "line_number", F.col("lines_before") + F.row_number().over(in_block)
-    )
-    # The text reader swallows a leading byte order mark; it shows as bytes that are in no line.
-    lost_mark = (F.col("line_number") == 1) & (F.col("file_size") > F.col("bytes_read"))
-    restored = F.when(lost_mark, F.concat(F.lit(_BYTE_ORDER_MARK), "line_bytes"))
-    return numbered.select(
-        "file_path", "line_number", F.coalesce(restored, "line_bytes").alias("line_bytes")
-    )

@@ -91,6 +91,10 @@ class Table:
         wanted = {str(value) for value in partitions}
         return [folder for folder in folders if _partition_of(folder) in wanted]
 
+    def paths(self) -> list[str]:
+        """The full paths of the table's folders, for tools that read the files themselves."""
+        return [f"{self.root.path}/{folder}" for folder in self.folders()]
+
     def usage(self, folders: Iterable[str]) -> Usage:
         """Number and total size of the files in some of the table's folders."""
         parts = [(self.root / folder).usage() for folder in folders]

@@ -12,7 +12,7 @@ from logweir.operators.merging import cached, distinct_values
 from logweir.operators.messages import accepted, check_lines
 from logweir.schemas import COORDINATE_COLUMNS
 from logweir.sources.datasets import dataset_topics
-from logweir.sources.scratch import scratch_path
+from logweir.sources.scratch import lookup_table, scratch_path
 from logweir.sources.table import Load, Table
 from logweir.sources.topics import Source
 from logweir.streaming.hours import HOUR_COLUMNS, days_of, read_hours, with_hour
@@ -41,9 +41,12 @@ def match_retries(failures: DataFrame, requests: DataFrame, patience_ns: int) ->
     slot = floor_div(instant, patience_ns)
     keys = [*SAME_REQUEST, "slot"]
     failures = failures.withColumn("slot", slot)
-    nearby = requests.withColumn("slot", F.explode(F.array(slot, slot - 1)))
+    # Most requests are near no failure. Hashes sort them out; a collision only costs a little work.
+    watched = F.array(F.xxhash64(*SAME_REQUEST, slot), F.xxhash64(*SAME_REQUEST, slot + 1))
+    sieve = lookup_table(failures.select(F.explode(watched).alias("hash")).distinct())
+    nearby = requests.join(sieve, F.xxhash64(*SAME_REQUEST, slot) == F.col("hash"), "left_semi")
     instants = (
-        nearby.join(failures.select(*keys, instant).distinct(), keys, "left_semi")
+        nearby.withColumn("slot", F.explode(F.array(slot, slot - 1)))
         .groupBy(*keys, instant)
         .agg(F.min(F.struct(instant, "msg_partition", "msg_offset", "status")).alias("first"))
     )
