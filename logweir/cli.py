@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from threading import Event
 
+from pyspark.sql import DataFrame
+
 from logweir import jobs
 from logweir.plans.ingest.backfill import load_log_folder
 from logweir.plans.ingest.publish import envelope_value, plain_value, publish_requests
@@ -16,7 +18,7 @@ from logweir.plans.upkeep.privacy import mask_addresses
 from logweir.plans.upkeep.retention import POINT_RETENTION, remove_old_points
 from logweir.schemas import ENCODED_TOPICS, SERVICES
 from logweir.session import create_session
-from logweir.sources.datasets import dataset_topics, read_dataset
+from logweir.sources.datasets import dataset_topics, read_dataset, register_views
 from logweir.sources.kafka import KafkaTopics
 from logweir.sources.topics import FolderTopics, Source, Start
 from logweir.streaming.client_state import ClientState
@@ -53,15 +55,18 @@ def list_jobs(args: Namespace) -> None:
 
 
 def run_job(args: Namespace) -> None:
-    """Run one job over a data folder, and save its result or show the beginning."""
+    """Run one job over a data folder."""
     job = getattr(jobs, args.job)
     keeps_tables = "work_dir" in inspect.signature(job).parameters
     options = {"work_dir": args.work_dir} if keeps_tables else {}
-    result = job(create_session(), args.data_dir, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    _deliver(job(create_session(), args.data_dir, **options), args.output)
+
+
+def run_sql(args: Namespace) -> None:
+    """Run a Spark SQL query over the datasets of a data folder."""
+    spark = create_session()
+    register_views(spark, args.data_dir)
+    _deliver(spark.sql(args.query), args.output)
 
 
 def publish(args: Namespace) -> None:
@@ -120,6 +125,13 @@ def upkeep(args: Namespace) -> None:
             print(path)
 
 
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=60)
+
+
 def _source(args: Namespace, dataset: str) -> Source:
     if args.kafka:
         return KafkaTopics(create_session(), args.kafka, TOPICS[dataset])
@@ -147,6 +159,9 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser.add_argument
 
+    report = ArgumentParser(add_help=False)
+    report.add_argument("--data-dir", required=True, help="folder of input datasets")
+    report.add_argument("--output", help="new folder for the result; default: show the beginning")
     work = ArgumentParser(add_help=False)
     work.add_argument("--work-dir", required=True, help="shared folder for tables and progress")
     stream = ArgumentParser(add_help=False)
@@ -157,11 +172,12 @@ def _parser() -> ArgumentParser:
 
     command("jobs", list_jobs)
 
-    option = command("run", run_job)
+    option = command("run", run_job, report)
     option("job", choices=jobs.__all__, metavar="JOB")
-    option("--data-dir", required=True, help="folder of input datasets")
     option("--work-dir", help="where a job that writes tables keeps them; default: scratch space")
-    option("--output", help="new folder for the result as Parquet")
+
+    option = command("sql", run_sql, report)
+    option("query", help="such as 'SELECT count(*) FROM access_points'")
 
     option = command("publish", publish, work)
     option("--data-dir", required=True, help="folder that holds request_records.parquet")

@@ -4,7 +4,7 @@ Several steps run as one job, which shuffles the edges once for all of them; the
 written to shared storage.
 """
 
-from itertools import count
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,38 +72,50 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     return ranks.where(F.col("node") != pool)
 
 
-def shortest_distances(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def shortest_distances(starts: DataFrame, edges: DataFrame, node_count: int) -> DataFrame:
     """``node`` and least ``distance`` of all that can be reached over edges of positive ``length``.
 
-    ``nodes`` lists every node, with the distance at which it starts or null; no edge may lead to
-    a start. This is Bellman-Ford in which only improved nodes make offers, while a loop of
-    length 0 carries each node's distance along.
+    ``starts`` has the same two columns. This is Bellman-Ford in which only improved nodes make
+    offers. Nodes that can improve no further leave the graph after each job, so the long tail of
+    a search works on little data.
     """
-    size = nodes.count()
-    loops = nodes.selectExpr("node AS src", "node AS dst", "0L AS length")
-    known = nodes.where("distance IS NOT NULL").selectExpr("node", "distance", "true AS improved")
+    known, settled = starts.withColumn("improved", F.lit(True)), []
+    while True:
+        edges = materialize(edges)
+        known = materialize(_relaxed(known, edges, node_count))
+        nearest = known.where("improved").agg(F.min("distance")).first()[0]
+        if nearest is None:
+            return reduce(DataFrame.union, settled, known).drop("improved")
+        is_settled = ~F.col("improved") & (F.col("distance") <= nearest)
+        settled.append(known.where(is_settled))
+        known = known.where(~is_settled)
+        for end in ("dst", "src"):
+            edges = edges.join(settled[-1].select(F.col("node").alias(end)), end, "left_anti")
+        if len(settled) * STEPS_PER_JOB >= _STEPS_BEFORE_SHORTCUTS:
+            edges = _skip_chain_links(_skip_chain_links(edges, known), known)
+
+
+def _relaxed(known: DataFrame, edges: DataFrame, node_count: int) -> DataFrame:
+    """The distances some steps later. A loop of length 0 carries each node's own distance along."""
+    nodes = edges.select("dst").union(known.select("node")).distinct()
+    edges = edges.unionByName(nodes.selectExpr("dst AS src", "dst", "0L AS length"))
     best = F.expr("min(distance + length) AS distance")
     before = F.expr("min(if(length = 0, distance, NULL)) AS before")
-    for done in count(1):
-        reached = _with_source_state(edges.unionByName(loops), known, size)
-        offers = reached.where("improved OR length = 0").groupBy("dst").agg(best, before)
-        known = offers.selectExpr("dst AS node", "distance", "NOT distance <=> before AS improved")
-        if done % STEPS_PER_JOB:
-            continue
-        known = materialize(known)
-        if known.where("improved").isEmpty():
-            return known.drop("improved")
-        if done >= _STEPS_BEFORE_SHORTCUTS:
-            edges = _skip_chain_links(_skip_chain_links(edges))
-            known = known.withColumn("improved", F.lit(True))
-
-
-def _skip_chain_links(edges: DataFrame) -> DataFrame:
-    """Let edges that leave a node with a single way in start at its predecessor instead.
+    for _ in range(STEPS_PER_JOB):
+        offers = _with_source_state(edges, known, node_count).where("improved OR length = 0")
+        taken = offers.groupBy("dst").agg(best, before)
+        known = taken.selectExpr("dst AS node", "distance", "NOT distance <=> before AS improved")
+    return known
+
+
+def _skip_chain_links(edges: DataFrame, known: DataFrame) -> DataFrame:
+    """Let edges that leave an unreached node with a single way in start at its predecessor.
 
     Distances stay the same, and chains such as a crawler's walk become half as many steps long.
     """
-    ways_in = edges.groupBy("dst").agg(
+    edges = materialize(edges)
+    unreached = edges.join(known.selectExpr("node AS dst"), "dst", "left_anti")
+    ways_in = unreached.groupBy("dst").agg(
         F.count("*").alias("ways"), F.min("src").alias("before"), F.min("length").alias("extra")
     )
     single = materialize(ways_in.where("ways = 1").selectExpr("dst AS src", "before", "extra"))
@@ -111,7 +123,7 @@ def _skip_chain_links(edges: DataFrame) -> DataFrame:
         "coalesce(before, src) AS src", "dst", "try_add(length, coalesce(extra, 0)) AS length"
     )
     usable = moved.where("src <> dst AND length IS NOT NULL")
-    return materialize(usable.groupBy("src", "dst").agg(F.min("length").alias("length")))
+    return usable.groupBy("src", "dst").agg(F.min("length").alias("length"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -20,7 +20,10 @@ def expand(sql: str) -> str:
     return re.sub(r"\$([a-z_]+)", shared, sql)
 
 
-def plain_sql(job: Callable) -> str | None:
-    """A self-contained statement of the job's result over the input datasets, if there is one."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+def plain_sql(job: Callable, name: str | None = None) -> str | None:
+    """A self-contained statement of the job's result over the input datasets, if there is one.
+
+    Estimates and models have none; ``name`` picks the exact figures that they are held against.
+    """
+    path = Path(inspect.getfile(job)).with_name(f"{name or job.__name__}.sql")
     return expand(path.read_text(encoding="utf-8")) if path.exists() else None

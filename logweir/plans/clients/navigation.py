@@ -105,12 +105,10 @@ def page_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     front_topics = sorted(distinct_values(pages.where(is_front), "topic"))
     topics, stride = F.lit(front_topics).cast("array<string>"), max(len(front_topics), 1)
 
-    start = F.when(is_front, F.array_position(topics, F.col("topic")) - 1)
-    onward = links.join(pages.where(is_front).selectExpr("node AS dst"), "dst", "left_anti")
-    distances = shortest_distances(
-        pages.select("node", start.alias("distance")),
-        materialize(onward.select("src", "dst", F.lit(stride).cast("bigint").alias("length"))),
-    )
+    head_start = F.array_position(topics, F.col("topic")) - 1
+    starts = pages.where(is_front).select("node", head_start.alias("distance"))
+    edges = links.select("src", "dst", F.lit(stride).cast("bigint").alias("length"))
+    distances = shortest_distances(starts, edges, pages.count())
     distance = F.col("distance")
     return pages.join(distances, "node", "left").select(
         "topic",

@@ -9,7 +9,7 @@ Refused requests teach nothing, so scanners cannot invent templates.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.http import has_status_class, url_route
+from logweir.functions.http import REFUSED_STATUSES, has_status_class, url_route
 from logweir.functions.numbers import sum_if
 from logweir.operators.ranking import most_frequent
 from logweir.sources.datasets import read_dataset
@@ -76,14 +76,16 @@ def with_template(routes: DataFrame) -> DataFrame:
 
 
 def route_usage(requests: DataFrame) -> DataFrame:
-    """Per topic and route its ``requests``, and as ``served`` the successes if they are most.
+    """Per topic and route its ``requests``, and how many were ``served``.
 
-    Each input row has a status and stands for ``seen`` requests.
+    A route that is refused as often as it succeeds counts as never served. Each input row has a
+    status and stands for ``seen`` requests.
     """
     successes = sum_if(has_status_class(2) | has_status_class(3), "seen")
+    refusals = sum_if(F.col("status").isin(*REFUSED_STATUSES), "seen")
     return requests.groupBy("topic", "route").agg(
         F.sum("seen").alias("requests"),
-        F.when(2 * successes > F.sum("seen"), successes).otherwise(0).alias("served"),
+        F.when(successes > refusals, successes).otherwise(0).alias("served"),
     )
 
 

@@ -42,3 +42,10 @@ def dataset_topics(spark: SparkSession, data_dir: str, name: str) -> ArchivedTop
     if _is_table(spark, path):
         return FolderTopics(spark, path)
     return ArchivedTopics(spark, f"{path}.parquet")
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make each dataset that the folder holds available to Spark SQL under its name."""
+    for name in SCHEMAS:
+        if any(Folder(spark, f"{data_dir}/{name}{ending}").exists() for ending in ("", ".parquet")):
+            read_dataset(spark, data_dir, name).createOrReplaceTempView(name)

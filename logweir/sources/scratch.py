@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +14,8 @@ from logweir.sources.folders import Folder
 # Parquet bytes up to which a lookup table is sent to every task.
 BROADCAST_BYTES = 4 * 1024**2
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,11 +33,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def short_lived_steps() -> Iterator[None]:
+    """Remove what this block materializes as soon as it ends, for processes that never exit."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def _write_step(rows: DataFrame) -> tuple[DataFrame, Folder]:
     spark = rows.sparkSession
     folder = Folder(spark, scratch_path(spark, "step"))
     rows.write.parquet(folder.path)
-    folder.remove_at_exit()
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 

@@ -9,6 +9,7 @@ from threading import Event
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.sources.scratch import short_lived_steps
 from logweir.sources.table import Load
 
 _POLL_SECONDS = 0.1
@@ -41,7 +42,8 @@ class StreamJob:
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # The query id lives in the checkpoint: after a reset, batch 0 is not taken for a repeat.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.write_batch(batch, Load(query_id, batch_id))
+        with short_lived_steps():
+            self.write_batch(batch, Load(query_id, batch_id))
 
 
 def run(*jobs: StreamJob, interval: str | None = None, stop: Event | None = None) -> None:

@@ -11,15 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from logweir.plain_sql import expand
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-        return database.sql(expand(sql)).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:

@@ -45,16 +45,16 @@ def test_shortest_distances_follow_a_long_chain_to_its_end(spark, either_join):
     chain = {(node, node + 1): 1 for node in range(19, 400)}
     lengths = random_edges(20, 40) | chain | {(0, 19): 9, (3, 90): 60, (300, 5): 1, (500, 501): 1}
     starts = {0: 0, 1: 2}
-    links = [(src, dst, length) for (src, dst), length in lengths.items() if dst not in starts]
+    links = [(src, dst, length) for (src, dst), length in lengths.items()]
     expected = dict(starts)
     for _ in links:
         for src, dst, length in links:
             if src in expected:
                 expected[dst] = min(expected[src] + length, expected.get(dst, 10**9))
 
-    nodes = frame(spark, [(n, starts.get(n)) for n in range(502)], "node BIGINT, distance BIGINT")
+    sources = frame(spark, starts.items(), "node BIGINT, distance BIGINT")
     edges = frame(spark, links, "src BIGINT, dst BIGINT, length BIGINT")
-    assert dict(tuples(shortest_distances(nodes, edges))) == expected
+    assert dict(tuples(shortest_distances(sources, edges, node_count=502))) == expected
 
 
 def test_components_span_chains_of_any_length(spark):

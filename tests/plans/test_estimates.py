@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir import jobs
+from logweir.plain_sql import plain_sql
 from logweir.plans.clients.audience import AudienceSketches
 from logweir.schemas import POINT
 from tests.compare import assert_same_rows, frame, run_sql, tuples
@@ -35,11 +36,7 @@ def data_dir(request):
 
 
 def test_distinct_clients_are_within_five_percent(spark, data_dir):
-    exact = """
-        WITH days AS (SELECT topic, point_date AS day, count(*) AS n FROM $points GROUP BY ALL)
-        SELECT topic, day, n, count(DISTINCT ip) FILTER (point_date = day), count(DISTINCT ip)
-        FROM days JOIN $points USING (topic) WHERE day - point_date BETWEEN 0 AND 6
-        GROUP BY topic, day, n"""
+    exact = plain_sql(jobs.approx_distinct_clients, "exact_distinct_clients")
     estimated = sorted(tuples(jobs.approx_distinct_clients(spark, data_dir)))
     for found, true in zip(estimated, sorted(tuples(run_sql(exact, data_dir))), strict=True):
         assert found[:3] == true[:3]
@@ -55,9 +52,7 @@ def test_sketches_outlive_their_points(spark, work_dir):
 
 
 def test_size_percentiles_are_real_sizes_of_nearly_the_right_rank(spark, data_dir):
-    exact = """
-        SELECT topic, method, point_date, list(byte_count ORDER BY byte_count)
-        FROM $points WHERE byte_count >= 0 GROUP BY ALL"""
+    exact = plain_sql(jobs.approx_size_percentiles, "sorted_sizes")
     estimated = sorted(tuples(jobs.approx_size_percentiles(spark, data_dir)))
     groups = sorted(tuples(run_sql(exact, data_dir)))
     for found, (*key, sizes) in zip(estimated, groups, strict=True):
@@ -71,10 +66,7 @@ def test_size_percentiles_are_real_sizes_of_nearly_the_right_rank(spark, data_di
 def test_the_sample_holds_all_errors_and_whole_traces_of_a_tenth(spark, data_dir):
     sample = jobs.sample_client_traces(spark, data_dir)
     picked = {ip for (ip,) in tuples(sample.where("picked").select("ip").distinct())}
-    everything = run_sql(
-        "SELECT DISTINCT * EXCLUDE (measurement), $server_error AS failed FROM access_points",
-        data_dir,
-    )
+    everything = run_sql(plain_sql(jobs.sample_client_traces, "distinct_points"), data_dir)
     addresses = len(everything["ip"].unique())
     assert abs(len(picked) - addresses / 10) <= 1.5 * math.sqrt(addresses) + 1
 

@@ -7,36 +7,15 @@ import numpy as np
 import pytest
 
 from logweir import jobs
+from logweir.plain_sql import plain_sql
 from logweir.plans.models.behaviour import FEATURES, cluster_table
 from logweir.plans.models.bots import quality_table
 from tests.compare import assert_same_rows, run_sql, tuples
 from tests.rows import at, message, point, record, write_datasets
 
-VERDICTS = """
-    WITH verdicts AS (
-        FROM address_labels WHERE is_bot IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY ip ORDER BY reviewed_at DESC, is_bot DESC) = 1
-    )
-    SELECT ip, is_bot AS verdict,
-        CASE WHEN is_bot IS NULL THEN 'none'
-            WHEN reviewed_at < TIMESTAMPTZ '2025-03-24 00:00:00+00' THEN 'train'
-            ELSE 'test' END AS data_split,
-        count(*) AS requests, avg((status LIKE '4%')::INT) AS bot_score
-    FROM access_points LEFT JOIN verdicts USING (ip) GROUP BY ALL"""
-
-BEHAVIOUR = """
-    SELECT ip, log10(count(*)) AS log_requests,
-        avg(regexp_full_match(status, '4[0-9][0-9]')::INT) AS refused_share,
-        avg((method <> 'GET')::INT) AS non_get_share,
-        count(DISTINCT path) / count(*) AS path_variety
-    FROM $points GROUP BY ip"""
-
-LAST_DAY = """
-    WITH hours AS (SELECT *, hour_start::DATE < max(hour_start::DATE) OVER () AS past
-        FROM $hourly_requests)
-    SELECT topic, hour_start, requests AS actual,
-        avg(requests) FILTER (past) OVER (PARTITION BY topic, hour(hour_start)) AS baseline
-    FROM hours QUALIFY NOT past AND sum(requests) FILTER (past) OVER (PARTITION BY topic) > 0"""
+VERDICTS = plain_sql(jobs.classify_bot_addresses, "verdicts_and_refusal_shares")
+BEHAVIOUR = plain_sql(jobs.cluster_client_behaviour, "behaviour_features")
+LAST_DAY = plain_sql(jobs.forecast_hourly_traffic, "last_day_and_baseline")
 
 
 @pytest.fixture(scope="module")
@@ -128,10 +107,11 @@ def test_names_and_tokens_are_learned_but_not_from_scanners(spark, tmp_path):
         served += [f"/entry/{number}"]
     points = [point(0, url=path) for path in served]
     points += [point(0, url=f"/admin/{word()}", status="404") for _ in range(200)]
+    points += [point(0, url="/login", status=status) for status in ["200"] + ["401"] * 59]
 
     learned = jobs.learn_route_templates(spark, write_datasets(tmp_path, access_points=points))
     assert dict(tuples(learned.where("is_served").select("template", "requests"))) == {
-        **dict.fromkeys(["/", "/about", "/help", "/user/me"], 60),
+        **dict.fromkeys(["/", "/about", "/help", "/user/me", "/login"], 60),
         **dict.fromkeys(["/user/:name", "/user/:name/list/:name"], 40),
         **dict.fromkeys(["/media/:token.png", "/entry/:id"], 40),
     }

@@ -1,10 +1,12 @@
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pytest
 
 from logweir.session import temporary_settings
 from logweir.sources import scratch
-from logweir.sources.scratch import lookup_table, materialize, scratch_path
+from logweir.sources.scratch import lookup_table, materialize, scratch_path, short_lived_steps
 from tests.plan_text import physical_plan
 
 
@@ -13,6 +15,15 @@ def test_steps_are_written_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_short_lived_steps_are_removed_early(spark):
+    def step() -> Path:
+        return Path(urlsplit(materialize(spark.range(3)).inputFiles()[0]).path)
+
+    with short_lived_steps():
+        inside = step()
+    assert step().exists() and not inside.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     spark = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     spark.sparkContext.getCheckpointDir.return_value = None

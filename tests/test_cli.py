@@ -32,6 +32,9 @@ def test_one_work_folder_carries_requests_from_publishing_to_expiry(
     main(["run", "latest_server_errors", "--data-dir", work_dir, "--output", output])
     assert len(pq.read_table(output)) == 2
 
+    main(["sql", "SELECT sum(byte_count) FROM access_points", "--data-dir", work_dir])
+    assert "300|" in capsys.readouterr().out
+
     main(["upkeep", "--work-dir", work_dir, "--mask-after-days", "3"])
     assert read_dataset(spark, work_dir, "access_points").count() == 3
     main(["upkeep", "--work-dir", work_dir, "--keep-days", "0"])
