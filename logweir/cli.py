@@ -16,7 +16,7 @@ from logweir.plans.ingest.publish import envelope_value, plain_value, publish_re
 from logweir.plans.upkeep.compaction import compact_closed_dates, compact_folders
 from logweir.plans.upkeep.privacy import mask_addresses
 from logweir.plans.upkeep.retention import POINT_RETENTION, remove_old_points
-from logweir.schemas import ENCODED_TOPICS, SERVICES
+from logweir.schemas import ENCODED_TOPICS, SERVICES, TOPIC_ROUTES
 from logweir.session import create_session
 from logweir.sources.datasets import dataset_topics, read_dataset, register_views
 from logweir.sources.kafka import KafkaTopics
@@ -50,8 +50,8 @@ VIEWS = {
 
 def list_jobs(args: Namespace) -> None:
     """List the jobs that the run command offers."""
-    for name in sorted(jobs.__all__):
-        print(f"{name:31}{inspect.getdoc(getattr(jobs, name)).splitlines()[0]}")
+    about = {name: inspect.getdoc(getattr(jobs, name)).splitlines()[0] for name in jobs.__all__}
+    print("".join(f"{name:31}{purpose}\n" for name, purpose in about.items()), end="")
 
 
 def run_job(args: Namespace) -> None:
@@ -83,7 +83,8 @@ def ingest(args: Namespace) -> None:
     """Take the raw topics through the encode and the store stage into the point table."""
     raw = _source(args, "raw_messages")
     encoded = raw if args.kafka else None
-    deployment = Deployment(create_session(), args.work_dir, raw, encoded, args.unwrap)
+    routes = dict(args.route or TOPIC_ROUTES)
+    deployment = Deployment(create_session(), args.work_dir, raw, encoded, routes, args.unwrap)
     stages = [args.only] if args.only else STAGES
     with _stop_on_signal() as stop:
         deployment.ingest(stages, Start[args.start.upper()], args.interval, stop)
@@ -188,6 +189,7 @@ def _parser() -> ArgumentParser:
     option = command("ingest", ingest, work, stream)
     option("--only", choices=STAGES, help="run just this stage")
     option("--start", choices=["oldest", "latest"], default="oldest", help="at the first start")
+    option("--route", nargs=2, action="append", metavar=("RAW", "ENCODED"), help="a pair of topics")
     option("--unwrap", action="store_true", help="accept lines in JSON envelopes too")
 
     option = command("watch", watch, work, stream)

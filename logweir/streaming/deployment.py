@@ -1,11 +1,11 @@
 """Both ingest stages together: raw topics, encoded topics, point table."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.schemas import POINT_FIELDS
+from logweir.schemas import POINT_FIELDS, TOPIC_ROUTES
 from logweir.sources.datasets import dataset_topics
 from logweir.sources.kafka import KafkaTopics
 from logweir.sources.scratch import scratch_path
@@ -29,12 +29,13 @@ class Deployment:
         work_dir: str,
         raw: Source,
         encoded: FolderTopics | KafkaTopics | None = None,
+        routes: Mapping[str, str] = TOPIC_ROUTES,
         unwrap: bool = False,
     ):
         self.raw = raw
         self.encoded = encoded or FolderTopics(spark, f"{work_dir}/encoded_messages")
-        self.encode = EncodeStage(spark, work_dir, self.encoded, unwrap=unwrap)
-        self.store = StoreStage(spark, work_dir)
+        self.encode = EncodeStage(spark, work_dir, self.encoded, routes, unwrap)
+        self.store = StoreStage(spark, work_dir, list(routes.values()))
 
     def ingest(
         self,

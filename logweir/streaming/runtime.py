@@ -49,7 +49,8 @@ class StreamJob:
 def run(*jobs: StreamJob, interval: str | None = None, stop: Event | None = None) -> None:
     """Run jobs side by side until all finish or ``stop`` is set.
 
-    If one fails, the others are stopped and its error is raised.
+    Batches that are under way at a stop are finished first. If a job fails, the others are
+    stopped at once and its error is raised.
     """
     with ExitStack() as cleanup:
         running = []
@@ -58,3 +59,15 @@ def run(*jobs: StreamJob, interval: str | None = None, stop: Event | None = None
             cleanup.callback(running[-1].stop)
         while running and not (stop and stop.is_set()):
             running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+        for query in running:
+            _await_current_batch(query)
+
+
+def _await_current_batch(query: StreamingQuery) -> None:
+    def last_finished() -> str | None:
+        return (query.lastProgress or {}).get("timestamp")
+
+    before = last_finished()
+    while query.status["isTriggerActive"] and last_finished() == before:
+        if query.awaitTermination(_POLL_SECONDS):
+            return

@@ -137,6 +137,19 @@ def test_a_running_deployment_stops_on_request_and_its_stages_resume_alone(spark
     assert column(deployment.store.points, "msg_offset") == [0, 1]
 
 
+def test_a_stop_lets_the_running_batch_finish(spark, feed, work_dir):
+    stage, stop = StoreStage(spark, work_dir), Event()
+    job = stage.job(feed)
+
+    def stop_then_write(batch, load):
+        stop.set()
+        job.write_batch(batch, load)
+
+    feed.send([message(0, record(), "user_avro")])
+    run(replace(job, write_batch=stop_then_write), interval="0 seconds", stop=stop)
+    assert column(stage.points, "msg_offset") == [0]
+
+
 def test_a_resumed_store_takes_each_new_message_once(spark, feed, work_dir, monkeypatch):
     def deliveries(*offsets: int) -> list[dict]:
         return [message(n, b"" if n == 64 else record(), "user_avro") for n in offsets]
