@@ -4,34 +4,51 @@ Several steps run as one job, which shuffles the edges once for all of them; the
 written to shared storage.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.sources.scratch import materialize
+from logweir.sources.scratch import lookup_table, materialize
 
 STEPS_PER_JOB = 5
 
 # Up to this many nodes, their state of a few numbers each is broadcast.
 BROADCAST_NODES = 1_000_000
 
+# In larger graphs, the edges that leave a hub are divided into lanes of about this many.
+EDGES_PER_LANE = 100_000
+
 # Shortest ways that are still growing after this many steps get shortcuts.
 _STEPS_BEFORE_SHORTCUTS = 15
 
 _POOL = -1
 
 
-def _with_source_state(edges: DataFrame, state: DataFrame, node_count: int) -> DataFrame:
-    """Give each edge the row of ``state`` whose ``node`` it leaves, to be aggregated by ``dst``.
+def _sender(edges: DataFrame, node_count: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives each edge the state of the ``node`` it leaves, for its ``dst``.
 
     A small state goes to edges that are grouped by target already, so a step shuffles nothing.
-    A large one is joined by a shuffle, in which adaptive execution splits the edges that leave a
-    hub; those that enter a hub are combined before the next shuffle.
+    A large one is shuffled, with a copy of a hub's state for each of its lanes. Edges that enter
+    a hub are then combined before the next shuffle.
     """
     if node_count <= BROADCAST_NODES:
-        edges, state = edges.repartition("dst"), F.broadcast(state)
-    return edges.join(state, F.col("src") == F.col("node"))
+        by_target = edges.repartition("dst")
+        return lambda state: by_target.join(F.broadcast(state), F.expr("src = node"))
+
+    lanes = F.ceil(F.count("*") / EDGES_PER_LANE).alias("lanes")
+    hubs = lookup_table(edges.groupBy("src").agg(lanes).where("lanes > 1"))
+
+    def with_lane(rows: DataFrame, lane: str) -> DataFrame:
+        counted = rows.join(hubs, "src", "left").fillna({"lanes": 1})
+        return counted.withColumn("lane", F.expr(lane)).drop("lanes")
+
+    def send(state: DataFrame) -> DataFrame:
+        copies = with_lane(state.withColumnRenamed("node", "src"), "explode(sequence(1, lanes))")
+        return with_lane(edges, "1 + pmod(xxhash64(dst), lanes)").join(copies, ["src", "lane"])
+
+    return send
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -61,12 +78,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     flows = materialize(links.unionByName(to_pool).unionByName(from_pool))
 
     restart = F.when(F.col("dst") == pool, dead_ends).otherwise(1) * ((1 - damping) * even)
-    received = (F.sum(F.col("rank") * F.col("share")) * damping).alias("received")
-    target = [F.col("dst").alias("node"), restart.alias("restart")]
-    ranks = start
+    next_rank = (restart + damping * F.sum(F.col("rank") * F.col("share"))).alias("rank")
+    send, ranks = _sender(flows, size), start
     for done in range(1, iterations + 1):
-        sums = _with_source_state(flows, ranks, size).groupBy(*target).agg(received)
-        ranks = sums.selectExpr("node", "restart + received AS rank")
+        ranks = send(ranks).groupBy("dst").agg(next_rank).withColumnRenamed("dst", "node")
         if done % STEPS_PER_JOB == 0:
             ranks = materialize(ranks)
     return ranks.where(F.col("node") != pool)
@@ -98,12 +113,12 @@ def shortest_distances(starts: DataFrame, edges: DataFrame, node_count: int) ->
 def _relaxed(known: DataFrame, edges: DataFrame, node_count: int) -> DataFrame:
     """The distances some steps later. A loop of length 0 carries each node's own distance along."""
     nodes = edges.select("dst").union(known.select("node")).distinct()
-    edges = edges.unionByName(nodes.selectExpr("dst AS src", "dst", "0L AS length"))
+    loops = nodes.selectExpr("dst AS src", "dst", "0L AS length")
+    send = _sender(edges.unionByName(loops), node_count)
     best = F.expr("min(distance + length) AS distance")
     before = F.expr("min(if(length = 0, distance, NULL)) AS before")
     for _ in range(STEPS_PER_JOB):
-        offers = _with_source_state(edges, known, node_count).where("improved OR length = 0")
-        taken = offers.groupBy("dst").agg(best, before)
+        taken = send(known).where("improved OR length = 0").groupBy("dst").agg(best, before)
         known = taken.selectExpr("dst AS node", "distance", "NOT distance <=> before AS improved")
     return known
 

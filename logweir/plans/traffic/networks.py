@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logweir.functions.http import ipv4_number
 from logweir.functions.numbers import exact_sum
 from logweir.sources.datasets import read_dataset
+from logweir.sources.scratch import lookup_table
 
 LAST_IPV4 = 2**32 - 1
 
@@ -40,7 +41,7 @@ def narrowest_blocks(addresses: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     return (
         addresses.withColumn("bits", F.explode(F.lit(list(GRID_BITS))))
-        .join(cells, is_inside, "left")
+        .join(lookup_table(cells), is_inside, "left")
         .where(F.isnotnull("block_id") | (F.col("bits") == GRID_BITS[0]))
         .groupBy(*addresses.columns)
         .agg(F.expr("min_by(block_id, (block_id IS NULL, width, block_id)) AS block_id"))

@@ -17,8 +17,12 @@ from logweir.schemas import COORDINATES
 from logweir.sources.positions import StartPosition
 from logweir.sources.table import Load, Table
 
-# A backlog is worked off in batches of this size, so that progress is recorded along the way.
-DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 1024**3)}
+DEFAULT_STREAM_OPTIONS = {
+    # A backlog is worked off in batches of this size, so that progress is recorded along the way.
+    "maxBytesPerTrigger": str(64 * 1024**3),
+    # By default Spark silently skips a file that is dated a week before the newest it has seen.
+    "maxFileAge": "36500d",
+}
 
 
 class Start(Enum):
@@ -47,12 +51,10 @@ def _only(messages: DataFrame, topics: Iterable[str] | None) -> DataFrame:
 class ArchivedTopics:
     """Read-only topics: a Parquet file of messages, or a folder where such files arrive."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, options: Mapping[str, str] = DEFAULT_BATCH_LIMIT
-    ):
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.options = options
+        self.options = {**DEFAULT_STREAM_OPTIONS, **(options or {})}
 
     def read(self) -> DataFrame:
         """The messages that the topics hold now."""
@@ -79,9 +81,7 @@ class FolderTopics(ArchivedTopics):
     leaves no second copy.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, options: Mapping[str, str] = DEFAULT_BATCH_LIMIT
-    ):
+    def __init__(self, spark: SparkSession, path: str, options: Mapping[str, str] | None = None):
         super().__init__(spark, path, options)
         self.table = Table(spark, path, schemas.MESSAGE, partition_by="topic")
 

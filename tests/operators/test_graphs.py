@@ -14,6 +14,7 @@ def either_join(request, spark, monkeypatch):
     """Run as for a graph whose state fits into a broadcast, and as for one whose state does not."""
     if request.param == "shuffle":
         monkeypatch.setattr(graphs, "BROADCAST_NODES", 0)
+        monkeypatch.setattr(graphs, "EDGES_PER_LANE", 2)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

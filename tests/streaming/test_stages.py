@@ -1,6 +1,7 @@
 """The messages here are made up, and some are damaged on purpose."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -163,3 +164,13 @@ def test_a_resumed_store_takes_each_new_message_once(spark, feed, work_dir, monk
 
     assert column(stage.points, "msg_offset") == [62, 63, 127]
     assert tuples(stage.report(feed.read())) == [("user_avro", 0, 61, 2, 3, 1, 128)]
+
+
+def test_a_restored_file_is_read_however_old_it_looks(spark, feed, work_dir):
+    stage = StoreStage(spark, work_dir)
+    feed.send([message(0, record(), "user_avro")])
+    run(stage.job(feed))
+    feed.send([message(1, record(), "user_avro")])
+    os.utime(feed.folder / "1.parquet", (10**9, 10**9))
+    run(stage.job(feed))
+    assert column(stage.points, "msg_offset") == [0, 1]
