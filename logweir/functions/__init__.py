@@ -1 +1 @@
-"""Per-row formats and rules, written as built-in Spark expressions so they stay in the JVM."""
+"""Per-row formats and rules as Spark expressions."""

@@ -1,8 +1,8 @@
 """Finding the fields in a batch of Avro records.
 
-Each field starts where the one before ends, which built-in expressions can follow only slowly. So
-this one step runs in Arrow batches, field by field for all records at once. It returns positions
-only; the text is cut out and checked in the JVM.
+Each field starts where the one before ends, which built-in expressions can follow only with a great
+deal of generated code. So this one step runs in Arrow batches, field by field for all records at
+once. It returns positions only; the text is cut out and checked in the JVM.
 """
 
 import sys

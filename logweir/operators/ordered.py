@@ -1,4 +1,4 @@
-"""Running values over ordered groups, without ever giving one task a whole group.
+"""Running values over ordered groups, without ever giving one task a large group.
 
 A window partitioned by client address would send a gateway's requests to a single task. Here each
 group is cut into consecutive pieces. Windows run within a piece, and one summary row per piece
@@ -16,6 +16,9 @@ from logweir.sources.scratch import materialize
 # A piece spans at most 2 ** PIECE_BITS values of the order column.
 PIECE_BITS = 16
 
+# No task orders more rows of one group than this, however few cores there are.
+MAX_WHOLE_GROUP = 5_000_000
+
 
 class Fold(NamedTuple):
     """A value to aggregate, and how to join the aggregates of two stretches of rows."""
@@ -80,3 +83,27 @@ def with_preceding(
     whole = {name: fold.combine(F.col("carry")[name], F.col(name)) for name, fold in folds.items()}
     joined = pieces.withColumns(within).join(carries, ["piece", *keys], "left")
     return joined.withColumns(whole).drop("piece", "carry")
+
+
+def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some group is larger than a piece and than one core's share of the rows."""
+    sizes = rows.groupBy(*keys).count()
+    largest, everything = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
+    share = everything / rows.sparkSession.sparkContext.defaultParallelism
+    return largest > max(2**PIECE_BITS, min(share, MAX_WHOLE_GROUP))
+
+
+def with_preceding_by(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], hot: bool, **folds: Fold
+) -> DataFrame:
+    """``with_preceding`` for an order of several columns.
+
+    Cutting such groups takes a sort of all rows, so it is done only if one of them is ``hot``.
+    """
+    if hot:
+        return with_preceding(with_position(rows, *keys, *order), keys, "position", **folds)
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    nothing = F.lit(None)
+    return rows.withColumns(
+        {name: f.combine(nothing, f.aggregate(f.value).over(earlier)) for name, f in folds.items()}
+    )

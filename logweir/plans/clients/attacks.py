@@ -10,7 +10,7 @@ from logweir.functions.numbers import at_most_apart, sum_if
 from logweir.functions.times import DAY_NS, epoch_date, nanos
 from logweir.operators.dedupe import first_writes
 from logweir.operators.graphs import connected_components
-from logweir.operators.ordered import lowest, with_position, with_preceding
+from logweir.operators.ordered import has_hot_group, lowest, with_preceding_by
 from logweir.operators.ranking import most_frequent, top_per_group
 from logweir.operators.totals import with_group_totals
 from logweir.sources.datasets import read_dataset
@@ -69,17 +69,17 @@ def denied_then_granted(
     points = read_dataset(spark, data_dir, "access_points").withColumn("path", url_path())
     denials = points.where(is_denial).groupBy(*target).count()
     suspects = lookup_table(denials.where(F.col("count") >= min_denials).select(*target))
-    attempts = (
+    attempts = materialize(
         first_writes(points, "ip", "path", "timestamp_ns", "status")
         .where(is_denial | has_status_class(2))
         .join(suspects, target, "left_semi")
         .select(*target, *order, is_denial.alias("denied"))
     )
-    newest_first = with_position(materialize(attempts), *target, *map(F.desc, order))
+    newest_first, is_hot = [F.desc(column) for column in order], has_hot_group(attempts, target)
     next_success = lowest(F.when(~F.col("denied"), F.struct(*order)))
     is_recent = at_most_apart(F.col("timestamp_ns"), F.col("success.timestamp_ns"), nanos(lookback))
     return (
-        with_preceding(newest_first, target, "position", success=next_success)
+        with_preceding_by(attempts, target, newest_first, is_hot, success=next_success)
         .where(F.col("denied") & is_recent)
         .groupBy(
             "topic",

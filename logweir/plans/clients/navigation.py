@@ -9,7 +9,7 @@ from logweir.functions.times import nanos
 from logweir.operators.dedupe import first_writes
 from logweir.operators.graphs import page_rank, shortest_distances
 from logweir.operators.merging import distinct_values
-from logweir.operators.ordered import highest, with_position, with_preceding
+from logweir.operators.ordered import has_hot_group, highest, with_preceding_by
 from logweir.operators.totals import with_group_totals
 from logweir.plans.clients.sessions import SESSION_GAP
 from logweir.schemas import COORDINATES
@@ -28,10 +28,11 @@ def client_steps(points: DataFrame, place: Column) -> DataFrame:
     ``from_topic`` and ``from_place`` are those of its previous request, null at a visit's start.
     """
     requests = first_writes(points, "ip", "timestamp_ns", place.alias("place")).drop("point_time")
-    ordered = with_position(requests, "ip", "timestamp_ns", *COORDINATES)
-    previous = highest(F.struct("position", "timestamp_ns", "topic", "place"))
+    order = ["timestamp_ns", *COORDINATES]
+    previous = highest(F.struct(*order, "place"))
+    is_hot = has_hot_group(points, ["ip"])
     in_visit = at_most_apart(F.col("last.timestamp_ns"), F.col("timestamp_ns"), nanos(SESSION_GAP))
-    return with_preceding(ordered, ["ip"], "position", last=previous).select(
+    return with_preceding_by(requests, ["ip"], order, is_hot, last=previous).select(
         "ip",
         F.when(in_visit, F.col("last.topic")).alias("from_topic"),
         F.when(in_visit, F.col("last.place")).alias("from_place"),
