@@ -43,10 +43,10 @@ def read_numbered_lines(
     small = files.where(F.col("length") <= whole_file_bytes)
     located = small.select(F.col("_metadata.file_path").alias("uri"), "content")
     lines = _number_whole_files(located.withColumn("file_path", file_path))
-    if not files.where(F.col("length") > whole_file_bytes).count():
+    is_large = F.col("_metadata.file_size") > whole_file_bytes
+    if files.where(is_large).isEmpty():
         return lines
-    text = spark.read.options(**options).text(root, lineSep="\n")
-    large = text.where(F.col("_metadata.file_size") > whole_file_bytes)
+    large = spark.read.options(**options).text(root, lineSep="\n").where(is_large)
     return lines.unionByName(number_lines(large, file_path).withColumnRenamed("log", "file_path"))
 
 

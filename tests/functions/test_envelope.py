@@ -11,7 +11,7 @@ TEXTS = [
     "",
     'a "quoted" /path\\\n',
     "\\u00E9 is no escape",
-    "é\\u00E9\\\\😀 ￿",
+    "é\\u00E9\\\\😀\u2028\uffff",
     *(f"a{chr(code)}B" for code in range(0xA2)),
 ]
 

@@ -63,7 +63,7 @@ def parsed(spark, values, pattern=LINE_PATTERN) -> dict:
 
 def damaged_lines(count: int) -> list[bytes]:
     random = Random(1)
-    splinters = ["", " ", "\t", "\n", "]", "[", '"', "/", "-", "7", "é", " ", ' HTTP/1.0" 1 2']
+    splinters = ["", " ", "\t", "\n", "]", "[", '"', "/", "-", "7", "é", "\u2003", ' HTTP/1.0" 1 2']
     values = []
     for _ in range(count):
         text = line(url=random.choice(["https://h/a/b", "/a"])).decode()
