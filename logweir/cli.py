@@ -19,7 +19,9 @@ from logweir.plans.upkeep.retention import POINT_RETENTION, remove_old_points
 from logweir.schemas import ENCODED_TOPICS, SERVICES, TOPIC_ROUTES
 from logweir.session import create_session
 from logweir.sources.datasets import dataset_topics, read_dataset, register_views
+from logweir.sources.folders import Folder
 from logweir.sources.kafka import KafkaTopics
+from logweir.sources.table import retired_folders
 from logweir.sources.topics import FolderTopics, Source, Start
 from logweir.streaming.client_state import ClientState
 from logweir.streaming.deployment import STAGES, Deployment
@@ -121,9 +123,8 @@ def upkeep(args: Namespace) -> None:
     for table in appended_by_date:
         compact_closed_dates(table)
     compact_folders(store.quarantine, store.quarantine.folders())
-    for table in (*appended_by_date, store.quarantine):
-        for path in table.retired_folders():
-            print(path)
+    for path in retired_folders(Folder(spark, args.work_dir)):
+        print(path)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

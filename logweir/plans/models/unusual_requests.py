@@ -1,8 +1,9 @@
 """Scoring new requests by how little they resemble a service's stored ones.
 
-A request is reduced to its *shape*: route template, method, parameter names, status and order of
-size. The model is a small Bayesian network over these, estimated by counting, and the score is the
-shape's surprise in bits. A usual status with a size that never goes with it is thus unusual too.
+A request is reduced to its *shape*: route template, method, parameter names, spelling of the url,
+status and order of size. The model is a small Bayesian network over these, estimated by counting,
+and the score is the shape's surprise in bits. A usual status with a size that never goes with it
+is thus unusual too.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ DEPENDS_ON = {
     "template": ["topic"],
     "method": ["topic", "template"],
     "parameters": ["topic", "template"],
+    "spelling": ["topic", "template"],
     "status": ["topic", "template", "method"],
     "size": ["topic", "template", "method", "status"],
 }
@@ -28,10 +30,21 @@ SHAPE = ["topic", *DEPENDS_ON]
 
 # Added to every count, so that something never seen is very surprising but not infinitely so.
 PSEUDO_COUNT = 0.1
+# How many values a part is taken to have besides those seen. Without them, anything would be
+# expected of a route that was never seen.
+UNSEEN_VALUES = 8
+
+# Characters that ordinary urls do without and injections need.
+_ODD_CHARACTER = r"[^\w/:.,?&=#~+-]"
 
 
 def _with_traits(requests: DataFrame) -> DataFrame:
-    """Add route, parameter names and size class; each class is four times as large as the last."""
+    """Add route, parameter names, spelling and size class.
+
+    The spelling is the url's length class and whether it has an odd character. Each class is four
+    times as large as the last.
+    """
+    length_class = F.floor(F.log2(F.octet_length("url") + 1) / 2)
     size = F.col("byte_count")
     size_class = F.when(size > 0, F.floor(F.log2(size) / 2) + 1).otherwise(F.signum(size))
     names = F.array_join(F.sort_array(query_names(url_query())), "&")
@@ -39,6 +52,7 @@ def _with_traits(requests: DataFrame) -> DataFrame:
         {
             "route": url_route(),
             "parameters": F.when(F.col("url").contains("?"), names).otherwise(""),
+            "spelling": F.concat_ws(" ", length_class, F.col("url").rlike(_ODD_CHARACTER)),
             "size": size_class.cast("int").cast("string"),
         }
     )
@@ -59,7 +73,8 @@ def score_shapes(shapes: DataFrame) -> DataFrame:
         total=(F.sum, times),
         known=(F.sum, F.signum(times)),
     )
-    chance = (times + PSEUDO_COUNT) / (F.col("total") + PSEUDO_COUNT * (F.col("known") + 1))
+    values = F.col("known") + UNSEEN_VALUES
+    chance = (times + PSEUDO_COUNT) / (F.col("total") + PSEUDO_COUNT * values)
     model = lookup_table(counts.select(*outcome, F.log2(1 / chance).alias("bits")))
     return (
         uses.join(model, outcome)
@@ -78,7 +93,7 @@ def score_requests(history: DataFrame, new: DataFrame, normal_share: float = 0.9
     New requests never count towards the model, so a flood cannot make itself normal.
     """
     new = materialize(_with_traits(new))
-    traits = ["topic", "route", "method", "parameters", "status", "size"]
+    traits = ["topic", "route", "method", "parameters", "spelling", "status", "size"]
     both = _with_traits(history).selectExpr(*traits, "1 AS seen")
     both = both.unionByName(new.selectExpr(*traits, "0 AS seen"))
     times_seen = F.sum("seen").alias("seen")
@@ -97,7 +112,7 @@ def score_requests(history: DataFrame, new: DataFrame, normal_share: float = 0.9
         .join(scores, SHAPE)
         .join(lookup_table(limits), "topic")
         .withColumn("is_unusual", F.coalesce(F.col("score") > F.col("limit"), F.lit(True)))
-        .drop("route", "parameters", "size", "seen", "limit")
+        .drop("route", "parameters", "spelling", "size", "seen", "limit")
     )
 
 

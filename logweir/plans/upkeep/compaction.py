@@ -37,6 +37,7 @@ def compact_closed_dates(table: Table, target_file_bytes: int = TARGET_FILE_BYTE
 
     with ThreadPoolExecutor(DATES_AT_ONCE) as pool:
         list(pool.map(compact, table.partitions()[:-1]))
+    table.sweep()
 
 
 def compact_points(points: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:

@@ -48,6 +48,7 @@ def _apply(points: Table, repairs: DataFrame, additions: DataFrame) -> list[str]
     still_right = points.read_folders(outdated).join(updates, list(COORDINATES), "left_anti")
     new = repairs.select(*points.columns).union(additions.select(*points.columns))
     points.replace(outdated, still_right.unionByName(new))
+    points.sweep()
     return untouched
 
 

@@ -68,4 +68,5 @@ def merge_hourly_rollup(
         load = points.where(F.col("point_time") >= start) if start else points
         load = load.where(F.col("point_time") < end) if end else load
         rollup.merge(load, f"{start or 'start'} to {end or 'end'}")
+    rollup.table.sweep()
     return rollup.read()

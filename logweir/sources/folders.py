@@ -32,10 +32,11 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._location)
 
-    def subfolders(self, prefix: str) -> list[str]:
-        """Names of the entries that start with ``prefix``."""
-        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._location))
-        return sorted(name for name in names if name.startswith(prefix))
+    def subfolders(self) -> list[str]:
+        """Names of the folders in this one, except those that Spark takes for hidden."""
+        entries = self._fs.listStatus(self._location)
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def usage(self) -> Usage:
         """Number and total size of the files below this folder."""

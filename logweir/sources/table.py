@@ -43,6 +43,32 @@ class _Version(NamedTuple):
         return load is not None and self.loads.get(load.source, -1) >= load.number
 
 
+_UNWRITTEN = _Version(0, [], {})
+
+
+def _latest_version(root: Folder, known: _Version = _UNWRITTEN) -> _Version:
+    """Versions count up without gaps, so a few probes find the last one."""
+    number, step = known.number, 1
+    while step:
+        if (root / f"version={number + step}").exists():
+            number, step = number + step, step * 2
+        else:
+            step //= 2
+    if number == known.number:
+        return known
+    return _Version(number, **json.loads((root / f"version={number}").read_text(_MANIFEST)))
+
+
+def retired_folders(root: Folder) -> list[str]:
+    """Paths that have dropped out of the tables at or below a folder, for storage clean-up."""
+    latest = _latest_version(root)
+    if not latest.number:
+        return [path for name in root.subfolders() for path in retired_folders(root / name)]
+    versions = [f"version={number}" for number in range(1, latest.number + 1)]
+    on_disk = {f"{each}/{name}" for each in versions for name in (root / each).subfolders()}
+    return [f"{root.path}/{folder}" for folder in sorted(on_disk - set(latest.folders))]
+
+
 def _partition_of(folder: str) -> str:
     return unquote(folder.partition("/")[2].partition("=")[2])
 
@@ -63,7 +89,7 @@ class Table:
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
         self.file_format = file_format
-        self._version = _Version(0, [], {})
+        self._version = _UNWRITTEN
         self._own_folders: set[str] = set()
         self._retired_at: dict[str, float] = {}
 
@@ -164,27 +190,14 @@ class Table:
                 self._retired_at.pop(folder, None)
                 self._own_folders.discard(folder)
 
-    def retired_folders(self) -> list[str]:
-        """Paths that are still on disk but no longer part of the table, for storage clean-up."""
-        latest = self._latest()
-        on_disk = [
-            f"version={number}/{name}"
-            for number in range(1, latest.number + 1)
-            for name in (self.root / f"version={number}").subfolders(self._folder_prefix())
-        ]
-        return [f"{self.root.path}/{name}" for name in sorted(set(on_disk) - set(latest.folders))]
-
-    def _folder_prefix(self) -> str:
-        return f"{self.partition_by}=" if self.partition_by else "rows"
-
     def _write(self, rows: DataFrame, pending: Folder) -> list[str]:
         writer = rows.selectExpr(*self.columns).write.format(self.file_format)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         if self.partition_by:
             writer.partitionBy(self.partition_by).save(pending.path)
         else:
-            writer.save(f"{pending.path}/{self._folder_prefix()}")
-        return pending.subfolders(self._folder_prefix())
+            writer.save(f"{pending.path}/rows")
+        return pending.subfolders()
 
     def _commit(
         self, hidden: str, written: list[str], retired: set[str], load: Load | None
@@ -210,15 +223,5 @@ class Table:
                 return added
 
     def _latest(self) -> _Version:
-        """Versions count up without gaps, so a few probes find the last one."""
-        version = self._version
-        number, step = version.number, 1
-        while step:
-            if (self.root / f"version={number + step}").exists():
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        if number != version.number:
-            manifest = json.loads((self.root / f"version={number}").read_text(_MANIFEST))
-            version = self._version = _Version(number, **manifest)
+        self._version = version = _latest_version(self.root, self._version)
         return version

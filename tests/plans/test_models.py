@@ -126,6 +126,7 @@ def test_planted_oddities_score_higher_than_usual_requests(spark, tmp_path):
         "template": {"url": "/.env"},
         "method": {"method": "POST"},
         "parameters": {"url": "/entry/1?cmd=ls"},
+        "spelling": {"url": "/entry/1?page=1'%20OR%201"},
         "status": {"status": "302"},
         "size": {"byte": "100"},
     }
@@ -134,5 +135,5 @@ def test_planted_oddities_score_higher_than_usual_requests(spark, tmp_path):
     data_dir = write_datasets(tmp_path, access_points=history, encoded_messages=new * 2)
 
     scored = jobs.score_unusual_requests(spark, data_dir).orderBy("msg_offset").collect()
-    assert [row.is_unusual for row in scored] == [False] * 50 + [True] * 5
+    assert [row.is_unusual for row in scored] == [False] * 50 + [True] * len(oddities)
     assert [row.main_cause for row in scored[50:]] == list(oddities)

@@ -15,7 +15,7 @@ from logweir.plans.upkeep.rollup import HourlyRollup
 from logweir.schemas import MESSAGE, POINT
 from logweir.session import temporary_settings
 from logweir.sources.store import point_table, quarantine_table
-from logweir.sources.table import Table
+from logweir.sources.table import Table, retired_folders
 from tests.compare import assert_same_rows, frame, tuples
 from tests.crashes import interrupt
 from tests.rows import LONG_MAX, NOON, at, epoch_ns, line, message, point, record
@@ -53,7 +53,7 @@ def test_retention_rewrites_only_the_date_of_the_cutoff(store):
     expire()
     assert offsets(store) == list(range(6, 12))
     assert store.folders(DAYS[2:]) == newest
-    assert store.retired_folders() == []
+    assert retired_folders(store.root) == []
 
     folders = store.folders()
     expire()
@@ -83,6 +83,7 @@ def test_compaction_survives_an_interruption_and_spares_the_open_date(store):
     assert sorted(files for (files,) in tuples(report.select("files_before"))) == [1, 4, 4]
     assert_same_rows(store.read(), before)
     assert store.folders(DAYS[2:]) == open_date
+    assert retired_folders(store.root) == []
 
 
 def test_compaction_aims_at_the_target_size(store):

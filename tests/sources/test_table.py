@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from logweir.sources.table import ConcurrentChange, Load, Table
+from logweir.sources.table import ConcurrentChange, Load, Table, retired_folders
 from tests.compare import frame, tuples
 from tests.crashes import interrupt
 
@@ -91,12 +91,12 @@ def test_replaced_files_stay_for_running_queries_until_swept(table):
     table.replace(table.folders(["a"]), None)
     assert running.count() == 2
     table.sweep()
-    assert table.retired_folders() == []
+    assert retired_folders(table.root) == []
 
 
 def test_files_of_an_earlier_run_are_listed_but_never_removed(table, reopen):
     later_run = reopen()
     later_run.replace(later_run.folders(["a"]), None)
     later_run.sweep()
-    (retired,) = later_run.retired_folders()
+    (retired,) = retired_folders(later_run.root)
     assert list(Path(retired).glob("*.parquet"))
