@@ -1,6 +1,6 @@
 """Timestamps as text and as epoch numbers. Nothing here depends on the session's time zone."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ DAY_NS = 1_000 * DAY_US
 
 SEOUL_OFFSET_HOURS = 9
 
+_DAYS_IN_400_YEARS = 146_097
+
 # RFC 3339 as the store accepts it: the hour may have one digit and the fraction a comma.
 RFC3339_PATTERN = (
     r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{1,2}:[0-9]{2}:[0-9]{2}"
@@ -84,6 +86,14 @@ def epoch_date(epoch: Column, per_day: int) -> Column:
     return F.date_from_unix_date(floor_div(epoch, per_day).cast("int"))
 
 
+def date_text(epoch_day: int) -> str:
+    """A day counted from 1970 as Spark spells its date, also outside the years 1 to 9999."""
+    cycles, rest = divmod(epoch_day, _DAYS_IN_400_YEARS)
+    twin = date(1970, 1, 1) + timedelta(days=rest)
+    year = twin.year + 400 * cycles
+    return (f"{year:04}" if 0 <= year <= 9999 else f"{year:+05}") + f"-{twin:%m-%d}"
+
+
 def utc_date(instant: Column | str) -> Column:
     """UTC date of a timestamp."""
     return epoch_date(F.unix_micros(instant), DAY_US)

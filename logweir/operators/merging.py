@@ -27,8 +27,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def distinct_values(rows: DataFrame, column: Column | str) -> list:
-    """The values of a column that has few by construction: dates, hours or hash buckets."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+    """The values of a column that has few by construction: dates, hours or hash buckets.
+
+    Dates come as text, since a wrong clock can give years that Python has no dates for.
+    """
+    values = rows.select(column).toDF("value").distinct()
+    if values.dtypes == [("value", "date")]:
+        values = values.selectExpr("string(value)")
+    return [row[0] for row in values.collect()]
 
 
 @contextmanager

@@ -1,12 +1,11 @@
 """Alerts on a service's share of server errors, straight from the raw topics."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.http import is_server_error
-from logweir.functions.times import MINUTE_US, epoch_date, slot_number, slot_start
+from logweir.functions.numbers import floor_div
+from logweir.functions.times import MINUTE_US, date_text, epoch_date, slot_number, slot_start
 from logweir.operators.merging import cached, distinct_values, merge_totals
 from logweir.operators.messages import parse_lines
 from logweir.sources.datasets import dataset_topics
@@ -62,12 +61,12 @@ class ErrorAlerts:
         )
         with cached(delta):
             starts = delta.select(self._window_starts())
-            days = distinct_values(starts, epoch_date(F.col("start"), MINUTES_PER_DAY))
+            days = distinct_values(starts, floor_div(F.col("start"), MINUTES_PER_DAY))
             merge_totals(self.minutes, delta, {"requests": F.sum, "server_errors": F.sum}, load)
         # A day's last windows reach into the next day.
-        minutes = self.minutes.read(days + [day + timedelta(days=1) for day in days])
-        alerts = self._alerts(minutes).where(F.col("day").isin(days))
-        self.alerts.rewrite(days, lambda outdated: alerts, load)
+        minutes = self.minutes.read(date_text(day + ahead) for day in days for ahead in (0, 1))
+        alerts = self._alerts(minutes).where(F.unix_date("day").isin(days))
+        self.alerts.rewrite(map(date_text, days), lambda outdated: alerts, load)
 
     def _window_starts(self) -> Column:
         first = F.col("minute") - (self.window_minutes - 1)

@@ -1,12 +1,11 @@
 """State tables that are laid out by day and looked up by hour."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.times import HOUR_US, slot_number, utc_date
+from logweir.functions.times import HOUR_US, date_text, slot_number, utc_date
 from logweir.sources.table import Table
 
 HOUR_COLUMNS = "hour_number BIGINT, day DATE"
@@ -18,9 +17,9 @@ def with_hour(rows: DataFrame, instant: str) -> DataFrame:
     return rows.withColumns({"hour_number": hour, "day": utc_date(instant)})
 
 
-def days_of(hours: Collection[int]) -> set[date]:
+def days_of(hours: Collection[int]) -> set[str]:
     """The dates that numbered hours lie in."""
-    return {date(1970, 1, 1) + timedelta(days=hour // 24) for hour in hours}
+    return {date_text(hour // 24) for hour in hours}
 
 
 def read_hours(table: Table, hours: Collection[int]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Visits per service and address, kept up to date from the raw topics."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,9 +81,9 @@ class LiveSessions:
                 load,
             )
 
-    def _partitions_over(self, days: list[date]) -> list[str]:
+    def _partitions_over(self, days: list[str]) -> list[str]:
         spans = (partition.split("_") for partition in self.sessions.partitions())
-        return [f"{a}_{b}" for a, b in spans if any(a <= day.isoformat() <= b for day in days)]
+        return [f"{a}_{b}" for a, b in spans if any(a <= day <= b for day in days)]
 
     def _joined(self, parts: DataFrame) -> DataFrame:
         start, end = F.unix_micros("session_start"), F.unix_micros("session_end")

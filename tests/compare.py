@@ -26,9 +26,16 @@ def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
     return column.cast(pa.string()) if pa.types.is_large_string(column.type) else column
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    """Times and dates as numbers, because Python's own end with the year 9999."""
+    if pa.types.is_temporal(column.type):
+        column = column.cast(pa.int32() if pa.types.is_date32(column.type) else pa.int64())
+    return column.to_pylist()
+
+
 def _rows(table: pa.Table) -> list[tuple[tuple, tuple]]:
     """Each row as its exact values and its floating-point values, in a fixed order."""
-    exact = [_plain(c).to_pylist() for c in table.columns if not pa.types.is_floating(c.type)]
+    exact = [_values(c) for c in table.columns if not pa.types.is_floating(c.type)]
     floats = [c.to_pylist() for c in table.columns if pa.types.is_floating(c.type)]
     rows = zip(zip(*exact), zip(*floats) if floats else [()] * len(table))
     return sorted(rows, key=repr)

@@ -6,6 +6,7 @@ from logweir.functions.numbers import floor_div, parse_integer
 from logweir.functions.times import (
     HOUR_US,
     SECOND_NS,
+    date_text,
     floor_time,
     micros_z_text,
     parse_epoch_ns,
@@ -83,3 +84,9 @@ def test_dates_and_windows_are_utc_also_before_1970(spark):
         JUST_BEFORE_1970: {"date": date(1969, 12, 31), "hour": EPOCH - timedelta(hours=1)},
         EPOCH: {"date": date(1970, 1, 1), "hour": EPOCH},
     }
+
+
+def test_any_day_is_spelled_as_spark_spells_it(spark):
+    days = [0, -1, 19_782, -150_000, -719_528, -719_529, 2_932_896, 2_932_897, 10**8, -(10**8)]
+    spelled = F.date_from_unix_date("value").cast("string")
+    assert evaluate(spark, spelled, days, "INT") == {day: date_text(day) for day in days}

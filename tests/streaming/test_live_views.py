@@ -2,29 +2,45 @@
 
 from random import Random
 
+import pytest
+
+from logweir.streaming.client_state import ClientState
 from logweir.streaming.error_alerts import ErrorAlerts
 from logweir.streaming.heavy_paths import HeavyPaths
 from logweir.streaming.live_sessions import LiveSessions
 from logweir.streaming.runtime import run
 from logweir.streaming.status_counts import StatusCounts
+from logweir.streaming.unique_sends import UniqueSends
 from tests.compare import tuples
 from tests.crashes import crash_after_every_commit, restart_until_done
-from tests.rows import NOON, at, line, message, record
+from tests.rows import NOON, at, epoch_ns, line, message, record
 
 BATCHES = 3
 
+# Nanoseconds mistaken for microseconds, which gives a year beyond 57,000.
+ABSURD_TIME = epoch_ns(NOON)
+
 
-def test_late_successes_withdraw_an_alert(spark, feed, work_dir):
+@pytest.mark.parametrize("sent", [NOON, ABSURD_TIME])
+def test_late_successes_withdraw_an_alert(spark, feed, work_dir, sent):
     view = ErrorAlerts(spark, work_dir)
-    feed.send([message(offset, line(status="500")) for offset in range(3)])
+    feed.send([message(offset, line(status="500"), time=sent) for offset in range(3)])
     run(view.job(feed))
     assert view.read().count() == 5
 
-    feed.send([message(offset, line()) for offset in range(3, 30)])
+    feed.send([message(offset, line(), time=sent) for offset in range(3, 30)])
     run(view.job(feed))
     assert view.read().isEmpty()
 
 
+def test_copies_are_recognised_however_absurd_their_send_time(spark, feed, work_dir):
+    sends, clients = UniqueSends(spark, work_dir), ClientState(spark, work_dir)
+    for _ in range(2):
+        feed.send([message(0, record(), "user_avro", time=ABSURD_TIME)])
+        run(sends.job(feed), clients.job(feed))
+    assert sends.read().count() == clients.read().first().requests == 1
+
+
 def test_a_late_line_joins_two_sessions_across_midnight(spark, feed, work_dir):
     view = LiveSessions(spark, work_dir)
     before, after, other_week = at(hours=11.5), at(hours=12.5), at(days=-7)
