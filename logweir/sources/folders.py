@@ -1,6 +1,7 @@
 """Folders on the cluster's shared file system."""
 
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -22,9 +23,13 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full, percent-encoded address, as libraries other than Hadoop's take it."""
+        return self._fs.makeQualified(self._location).toUri().toASCIIString()
+
     def absolute_path(self) -> str:
         """The full path without scheme and host."""
-        return self._fs.makeQualified(self._location).toUri().getPath()
+        return unquote(urlsplit(self.uri()).path)
 
     def exists(self) -> bool:
         return self._fs.exists(self._location)

@@ -1,7 +1,7 @@
 """The encode stage: log lines from the raw topics become Avro records on the encoded topics."""
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,24 +63,21 @@ def encode_report(skipped: DataFrame, published: DataFrame, quarantined: DataFra
         "published": with_raw_topic(published),
         "quarantined": quarantined,
     }
-    skipped, published, quarantined = (
-        rows.select(*COORDINATES, "msg_value", F.lit(fate).alias("fate"))
-        for fate, rows in fates.items()
+    parts = (
+        rows.select(*COORDINATES, "msg_value", F.lit(name).alias("fate"))
+        for name, rows in fates.items()
     )
-    fate = F.col("fate")
-    processed_offset = F.when(fate != "skipped", F.col("msg_offset")).alias("offset")
-    size = F.when(fate == "published", F.length("msg_value")).otherwise(0).alias("size")
-    return (
-        skipped.union(published)
-        .union(quarantined)
-        .select(*TOPIC_PARTITION, fate, processed_offset, size)
-        .groupBy(*TOPIC_PARTITION)
-        .agg(
-            *(F.count_if(fate == name).alias(name) for name in fates),
-            F.sum("size").alias("published_bytes"),
-            F.min("offset").alias("first_offset"),
-            F.max("offset").alias("last_offset"),
-        )
+    messages = reduce(DataFrame.union, parts).selectExpr(
+        *TOPIC_PARTITION,
+        "fate",
+        "if(fate = 'published', length(msg_value), 0) AS size",
+        "if(fate = 'skipped', NULL, msg_offset) AS processed_offset",
+    )
+    return messages.groupBy(*TOPIC_PARTITION).agg(
+        *(F.count_if(F.col("fate") == name).alias(name) for name in fates),
+        F.sum("size").alias("published_bytes"),
+        F.min("processed_offset").alias("first_offset"),
+        F.max("processed_offset").alias("last_offset"),
     )
 
 

@@ -75,8 +75,10 @@ class ResumedStoreStage(StoreStage):
             F.count_distinct(F.when(F.col("skipped"), F.col("msg_offset"))).alias("skipped"),
             F.max("msg_offset").alias("newest"),
         )
-        stored = self.points.read().groupBy(*keys).agg(F.count("*").alias("accepted"))
-        refused = self.quarantine.read().groupBy(*keys).agg(F.count("*").alias("rejected"))
+        stored, refused = (
+            self.start.after(table.read()).groupBy(*keys).agg(F.count("*").alias(name))
+            for table, name in [(self.points, "accepted"), (self.quarantine, "rejected")]
+        )
         return (
             seen.join(stored, keys, "left")
             .join(refused, keys, "left")
