@@ -206,5 +206,6 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
     args = _parser().parse_args(argv)
     args.action(args)

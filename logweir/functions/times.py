@@ -12,7 +12,6 @@ MINUTE_US = 60 * SECOND_US
 HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 SECOND_NS = 1_000 * SECOND_US
-MINUTE_NS = 1_000 * MINUTE_US
 DAY_NS = 1_000 * DAY_US
 
 SEOUL_OFFSET_HOURS = 9
@@ -27,10 +26,12 @@ RFC3339_PATTERN = (
 
 
 def micros(duration: timedelta) -> int:
+    """The duration in whole microseconds."""
     return duration // timedelta(microseconds=1)
 
 
 def nanos(duration: timedelta) -> int:
+    """The duration in nanoseconds."""
     return micros(duration) * 1000
 
 

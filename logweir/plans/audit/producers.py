@@ -10,12 +10,19 @@ from logweir.operators.messages import compute_once, open_envelopes
 from logweir.operators.ordered import highest, lowest, total, with_preceding
 from logweir.schemas import COORDINATES, TOPIC_PARTITION
 from logweir.sources.datasets import read_dataset
+from logweir.sources.scratch import lookup_table, materialize
 
 
 def producer_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find raw messages that repeat an earlier one of equal partition, send time and bytes."""
+    """Find raw messages that repeat an earlier one of equal partition, send time and bytes.
+
+    Counting short hashes first leaves only the few messages that may have a copy to be compared.
+    """
     messages = read_dataset(spark, data_dir, "raw_messages").where("msg_value IS NOT NULL")
-    sends = with_value_digest(messages).select(*SEND, "msg_offset")
+    hashed = messages.withColumn("hash", F.xxhash64(*TOPIC_PARTITION, "msg_time", "msg_value"))
+    repeated = lookup_table(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    candidates = with_value_digest(hashed.join(repeated, "hash", "left_semi"))
+    sends = materialize(candidates.select(*SEND, "msg_offset"))
     folds = {"original_offset": lowest(F.col("msg_offset")), "earlier": total(F.lit(1))}
     return (
         with_preceding(sends, SEND, "msg_offset", **folds)

@@ -61,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(rows: DataFrame, stored_bytes: int) -> DataFrame:
-    """Beyond the limit the join shuffles, and adaptive execution splits its hot keys."""
+    """Beyond the limit the join shuffles, and its hot keys are left to adaptive execution."""
     return F.broadcast(rows) if stored_bytes <= BROADCAST_BYTES else rows
 
 
