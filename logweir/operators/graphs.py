@@ -7,9 +7,10 @@ written to shared storage.
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.operators.skew import salted_join
 from logweir.sources.scratch import lookup_table, materialize
 
 STEPS_PER_JOB = 5
@@ -23,6 +24,8 @@ EDGES_PER_LANE = 100_000
 # Shortest ways that are still growing after this many steps get shortcuts.
 _STEPS_BEFORE_SHORTCUTS = 15
 
+_MERGES_BY_ID = 3
+
 _POOL = -1
 
 
@@ -151,17 +154,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where("src <> dst")
     while not merges or not edges.isEmpty():
         ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)")
-        seed = F.lit(len(merges))
-        lots = [F.struct(F.xxhash64(seed, end), F.col(end).alias("id")) for end in ends.columns]
-        winner = F.min(F.least(*lots))["id"].alias("component")
-        merge = materialize(ends.groupBy("node").agg(winner))
-        merges.append(merge)
-        renamed = edges.join(merge.toDF("src", "a"), "src").join(merge.toDF("dst", "b"), "dst")
-        pairs = renamed.where("a <> b").selectExpr("least(a, b) AS src", "greatest(a, b) AS dst")
-        edges = materialize(pairs.distinct())
+        winner = F.min(F.least(*(_lot(end, len(merges)) for end in ends.columns)))["id"]
+        degree = F.count("*").alias("count")
+        merge = materialize(ends.groupBy("node").agg(winner.alias("component"), degree))
+        merges.append(merge.drop("count"))
+        for end, other in (("src", "dst"), ("dst", "src")):
+            by_end = merge.withColumnRenamed("node", end)
+            edges = salted_join(edges, by_end.drop("count"), [end], [other], sizes=by_end)
+            edges = edges.select(F.col("component").alias(end), other)
+        pairs = edges.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        edges = materialize(pairs.where("src <> dst").distinct())
 
     components = merges.pop()
     for merge in reversed(merges):
-        onward = merge.join(components.toDF("component", "final"), "component", "left")
+        finals = components.toDF("component", "final")
+        onward = salted_join(merge, finals, ["component"], ["node"], "left")
         components = onward.selectExpr("node", "coalesce(final, component) AS component")
     return components
+
+
+def _lot(node: str, merges_done: int) -> Column:
+    """The first merges go by id, which settles a star around its least node at once."""
+    by_id = merges_done < _MERGES_BY_ID
+    lot = F.lit(0) if by_id else F.xxhash64(F.lit(merges_done), node)
+    return F.struct(lot.alias("lot"), F.col(node).alias("id"))
