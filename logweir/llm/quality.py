@@ -34,11 +34,11 @@ _BYTE_CLASSES = np.where(is_space(np.arange(256)), 0, _BYTE_CLASSES).astype(np.u
 class Ftrl(NamedTuple):
     """The learner's settings, named as in the paper."""
 
-    alpha: float = 2.0
-    beta: float = 0.05
-    l1: float = 0.02
-    l2: float = 0.01
-    epochs: int = 2
+    alpha: float = 10.0
+    beta: float = 0.2
+    l1: float = 0.01
+    l2: float = 0.003
+    epochs: int = 4
 
 
 class QualityModel(NamedTuple):
