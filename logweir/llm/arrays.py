@@ -4,7 +4,7 @@ Lists of unequal length are held as one flat array and their ``bounds``: list ``
 ``values[bounds[i]:bounds[i + 1]]``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -56,6 +56,26 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise(cuts))
 
 
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, a stable order that brings equal keys together, and the groups' bounds."""
+    order = np.argsort(keys, kind="stable")
+    bounds = run_bounds(keys[order])
+    return keys[order[bounds[:-1]]], order, bounds
+
+
+def gathered(parts: Iterable[Sequence[np.ndarray]], size: int) -> Iterator[list[np.ndarray]]:
+    """Join consecutive sets of columns until they have ``size`` rows. None comes out empty."""
+    waiting, rows = [], 0
+    for part in parts:
+        waiting.append(part)
+        rows += len(part[0])
+        if rows >= size:
+            joined, waiting, rows = [*map(np.concatenate, zip(*waiting))], [], 0
+            yield joined
+    if rows:
+        yield [*map(np.concatenate, zip(*waiting))]
+
+
 def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of an Arrow list column. Null lists are empty."""
     if isinstance(lists, pa.ChunkedArray):
@@ -101,9 +121,8 @@ def hash_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return scramble((first.view(np.uint64) + np.uint64(1)) * _GOLDEN + second.view(np.uint64))
 
 
-def hash_windows(values: np.ndarray, width: int) -> np.ndarray:
-    """A hash of every ``width`` consecutive values, by doubling the width that a hash spans."""
-    hashes, span = values.astype(np.uint64, copy=False), 1
+def hash_windows(hashes: np.ndarray, width: int, span: int = 1) -> np.ndarray:
+    """From hashes that each ``span`` some positions to those of ``width``, by doubling."""
     while span < width:
         step = min(span, width - span)
         hashes, span = hash_pairs(hashes[:-step], hashes[step:]), span + step
@@ -126,17 +145,23 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.nd
     return list_sums(hash_pairs(remaining, scramble(parts)), bounds_of(counts))
 
 
-def hash_tokens(
-    data: np.ndarray, bounds: np.ndarray, classes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes and bounds of each text's tokens: runs of bytes of one class other than 0."""
-    is_edge = np.ones(len(data) + 1, bool)
+def token_spans(bounds: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the texts' tokens: runs of bytes of one class other than 0."""
+    is_edge = np.ones(len(classes) + 1, bool)
     np.not_equal(classes[1:], classes[:-1], out=is_edge[1:-1])
     is_edge[bounds] = True
     edges = np.flatnonzero(is_edge)
     tokens = np.flatnonzero(classes[edges[:-1]])
     starts = edges[tokens]
-    return hash_spans(data, starts, edges[tokens + 1] - starts), np.searchsorted(starts, bounds)
+    return starts, edges[tokens + 1] - starts
+
+
+def hash_tokens(
+    data: np.ndarray, bounds: np.ndarray, classes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's tokens, with their bounds."""
+    starts, sizes = token_spans(bounds, classes)
+    return hash_spans(data, starts, sizes), np.searchsorted(starts, bounds)
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
