@@ -9,13 +9,17 @@ from logweir.llm.bpe import Tokenizer, read_ranks
 from logweir.llm.corpus import read_documents, read_labels
 from logweir.llm.exact_dedup import find_copies
 from logweir.llm.identifiers import KINDS
+from logweir.llm.jaccard import find_near_copies
 from logweir.llm.labelled import is_held_out
 from logweir.llm.mixing import Mix
 from logweir.llm.pseudonyms import pseudonymise
 from logweir.llm.quality import fit_quality
+from logweir.llm.repeats import remove_repeats
 from logweir.llm.sharding import assign_shards
+from logweir.llm.toxicity import fit_toxicity
 
 MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # The session setting that holds the key for pseudonyms. The fallback is public and hides nothing.
@@ -49,6 +53,30 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_copies(read_documents(spark, data_dir))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether it would be flagged."""
+    docs = read_documents(spark, data_dir)
+    model = fit_toxicity(docs, training_labels(spark, data_dir))
+    return _verdicts(docs, model.score("text"), MIN_TOXICITY)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses, and keeps, if all repeats of 400 bytes or more are removed."""
+    lost = F.expr("aggregate(removed, 0L, (so_far, span) -> so_far + span.stop - span.start)")
+    return remove_repeats(read_documents(spark, data_dir), min_bytes=400).select(
+        "doc_id",
+        (F.length("kept") + lost).alias("n_bytes"),
+        lost.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents linked by a similarity of 0.85 in four-word shingles."""
+    return find_near_copies(read_documents(spark, data_dir), words=4, threshold=0.85)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix takes from each document if sources weigh 5, 2, 1, 5, 2, 1 and so on."""
     return Mix(read_documents(spark, data_dir), cycled_weights()).usage()
