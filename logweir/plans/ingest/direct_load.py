@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from logweir.operators.merging import cached
 from logweir.operators.messages import ACCEPTED, accepted, check_lines, rejected, slim, stamp_points
+from logweir.operators.offsets import shared_offsets, within_offsets
 from logweir.schemas import COORDINATES, POINT_FIELDS
 from logweir.sources.datasets import read_dataset
+from logweir.sources.positions import last_offsets
 from logweir.sources.scratch import scratch_path
 from logweir.sources.store import point_table, quarantine_table
 from logweir.sources.table import Table
@@ -14,7 +16,11 @@ from logweir.sources.table import Table
 
 def load_lines(messages: DataFrame, points: Table, quarantine: Table) -> None:
     """Put each raw message into the point table or the quarantine, unless it is there already."""
-    new = points.missing(messages, COORDINATES)
+    new = messages
+    if not points.is_empty():
+        stored = points.read().select(*COORDINATES)
+        overlap = within_offsets(stored, shared_offsets(messages, last_offsets(stored)))
+        new = messages.join(overlap, list(COORDINATES), "left_anti")
     with cached(slim(check_lines(new), *COORDINATES, "msg_time")) as checked:
         quarantine.append_missing(rejected(checked), COORDINATES)
         points.append(stamp_points(accepted(checked)))

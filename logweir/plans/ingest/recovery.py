@@ -34,6 +34,7 @@ def recover_quarantine(quarantine: Table, points: Table) -> None:
     with cached(retried):
         points.append_missing(stamp_points(retried.where("recovered")), COORDINATES)
         quarantine.replace(folders, retried.where("NOT recovered"))
+    quarantine.sweep()
 
 
 def recover_unparsed_lines(

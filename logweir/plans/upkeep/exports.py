@@ -1,7 +1,4 @@
-"""Writing the store out as text.
-
-A new export takes the place of the last one as a whole; ``Table.paths`` names its folders.
-"""
+"""Writing the store out as plain trees of text files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +7,6 @@ from logweir.functions.line_protocol import point_line
 from logweir.functions.lines import render_line
 from logweir.functions.times import SECOND_NS, seoul_text
 from logweir.operators.dedupe import first_writes
-from logweir.operators.merging import cached
 from logweir.operators.messages import with_point_date
 from logweir.schemas import (
     COORDINATE_COLUMNS,
@@ -20,18 +16,20 @@ from logweir.schemas import (
     POINT_FIELDS,
 )
 from logweir.sources.datasets import read_dataset
-from logweir.sources.log_files import number_lines
-from logweir.sources.scratch import scratch_path
+from logweir.sources.scratch import lookup_table, scratch_path
 from logweir.sources.table import Table
+from logweir.sources.text_tree import TextTree
+
+UNEXPORTED = f"{COORDINATE_COLUMNS}, line STRING, log_name STRING"
 
-LOG_LINE = "line STRING, log_name STRING"
-UNEXPORTED = f"{COORDINATE_COLUMNS}, {LOG_LINE}"
+# Pieces of a daily log are small enough to be numbered by the task that reads them.
+LINES_PER_PIECE = 80_000
 
 
-def write_line_protocol(points: DataFrame, path: str) -> Table:
+def write_line_protocol(points: DataFrame, work_dir: str) -> TextTree:
     """Write the points as line protocol, in one folder of text files per date of ingestion."""
-    export = Table(points.sparkSession, path, "line STRING, point_date DATE", "point_date", "text")
-    export.overwrite(with_point_date(points).withColumn("line", point_line()))
+    export = TextTree(points.sparkSession, work_dir, "line_protocol", "point_date")
+    export.replace(with_point_date(points).withColumn("line", point_line()))
     return export
 
 
@@ -40,7 +38,7 @@ def export_line_protocol(
 ) -> DataFrame:
     """Export the store for bulk loading into a time-series database; return each point's line."""
     points = read_dataset(spark, data_dir, "access_points")
-    write_line_protocol(points, f"{work_dir or scratch_path(spark, 'export')}/line_protocol")
+    write_line_protocol(points, work_dir or scratch_path(spark, "export"))
     return points.select(*COORDINATES, point_line().alias("line"))
 
 
@@ -51,36 +49,39 @@ class DailyLogs:
     """
 
     def __init__(self, spark: SparkSession, work_dir: str):
-        self.logs = Table(spark, f"{work_dir}/daily_logs", LOG_LINE, "log_name", "text")
+        self.logs = TextTree(spark, work_dir, "daily_logs", "log_name")
         self.set_aside = Table(spark, f"{work_dir}/unexported_points", UNEXPORTED)
 
     def write(self, points: DataFrame) -> None:
         """Export each message once. A range sort spreads even a single huge day over all tasks."""
-        requests = first_writes(points.where(F.col("topic").isin(*ENCODED_TOPICS)), *POINT_FIELDS)
-        timed = requests.withColumn("time_text", seoul_text(F.col("timestamp_ns"), SECOND_NS))
-        log_name = F.concat(
-            F.substring_index("topic", ENCODED_SUFFIX, 1),
-            F.lit("_access_log_"),
-            F.replace(F.substring("time_text", 1, 10), F.lit("-")),
-            F.lit(".log"),
-        )
-        line = render_line(F.col("time_text")).alias("line")
-        lines = timed.select(*COORDINATES, "timestamp_ns", log_name.alias("log_name"), line)
-        is_broken = F.col("line").contains("\n") | F.col("line").contains("\r")
+        points = points.where(F.col("topic").isin(*ENCODED_TOPICS))
+        text = F.concat("ip", "method", "url", "status")
+        is_broken = text.contains("\n") | text.contains("\r")
+        suspects = lookup_table(points.where(is_broken).select(*COORDINATES).distinct())
+        suspect_lines = _log_lines(points.join(suspects, list(COORDINATES), "left_semi"))
+        self.set_aside.overwrite(suspect_lines.where(is_broken))
+
         order = ["log_name", "timestamp_ns", "msg_partition", "msg_offset"]
-        with cached(lines):
-            self.set_aside.overwrite(lines.where(is_broken))
-            whole = lines.where(~is_broken)
-            self.logs.overwrite(whole.repartitionByRange(*order).sortWithinPartitions(*order))
+        whole = _log_lines(points).where(~is_broken).select(*order, "line")
+        in_order = whole.repartitionByRange(*order).sortWithinPartitions(*order)
+        self.logs.replace(in_order, LINES_PER_PIECE)
 
     def read(self) -> DataFrame:
         """``log_name``, ``line_number`` and ``line`` as the written files have them."""
-        paths = self.logs.paths()
-        if not paths:
-            return self.logs.read().selectExpr("log_name", "0L AS line_number", "line")
-        text = self.logs.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        lines = number_lines(text, F.regexp_extract("uri", r"=([^/]+)/[^/]+\z", 1))
-        return lines.selectExpr("log AS log_name", "line_number", "string(line_bytes) AS line")
+        return self.logs.read()
+
+
+def _log_lines(points: DataFrame) -> DataFrame:
+    """Each message's first point, with its ``line`` and ``log_name``."""
+    requests = first_writes(points, *POINT_FIELDS)
+    timed = requests.withColumn("time_text", seoul_text(F.col("timestamp_ns"), SECOND_NS))
+    log_name = F.concat(
+        F.substring_index("topic", ENCODED_SUFFIX, 1),
+        F.lit("_access_log_"),
+        F.replace(F.substring("time_text", 1, 10), F.lit("-")),
+        F.lit(".log"),
+    )
+    return timed.withColumns({"log_name": log_name, "line": render_line(F.col("time_text"))})
 
 
 def export_daily_log_files(

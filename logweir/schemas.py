@@ -35,6 +35,7 @@ OFFSET_SCRAPE = (
     "scraped_at TIMESTAMP, metric STRING, topic STRING, msg_partition INT, "
     "consumer_group STRING, metric_value BIGINT"
 )
+LOG_FILE = "file_path STRING, modified_at TIMESTAMP, file_bytes BINARY"
 ADDRESS_LABEL = "ip STRING, reviewed_at TIMESTAMP, is_bot BOOLEAN"
 NETWORK_BLOCK = (
     "block_id BIGINT, first_address BIGINT, last_address BIGINT, network_name STRING, "

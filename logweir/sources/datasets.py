@@ -16,6 +16,7 @@ SCHEMAS = {
     "encoded_messages": schemas.MESSAGE,
     "access_points": schemas.POINT,
     "request_records": schemas.REQUEST,
+    "log_files": schemas.LOG_FILE,
     "offset_scrapes": schemas.OFFSET_SCRAPE,
     "address_labels": schemas.ADDRESS_LABEL,
     "network_blocks": schemas.NETWORK_BLOCK,

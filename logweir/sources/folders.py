@@ -1,10 +1,18 @@
-"""Folders on the cluster's shared file system."""
+"""Folders on the cluster's shared file system.
 
+The library removes nothing but what it has itself made in this run, that is, in this process. That
+rule is kept here: such folders start as ``new_child``, and no other folder can be removed.
+"""
+
+import re
+import uuid
 from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+_made_in_this_run: set[str] = set()
+
 
 class Usage(NamedTuple):
     files: int
@@ -17,12 +25,25 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._spark = spark
-        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._location = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def new_child(self, prefix: str) -> "Folder":
+        """An unused name in this folder, for files that this run is about to write."""
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        _made_in_this_run.add(child.path)
+        return child
+
+    def is_own(self) -> bool:
+        """Whether this run made the folder, or one that it lies in."""
+        pieces = self.path.split("/")
+        above = ("/".join(pieces[:count]) for count in range(1, len(pieces) + 1))
+        made = next((path for path in above if path in _made_in_this_run), None)
+        return made is not None and ".." not in self.path.removeprefix(made).split("/")
+
     def uri(self) -> str:
         """The full, percent-encoded address, as libraries other than Hadoop's take it."""
         return self._fs.makeQualified(self._location).toUri().toASCIIString()
@@ -39,10 +60,18 @@ class Folder:
 
     def subfolders(self) -> list[str]:
         """Names of the folders in this one, except those that Spark takes for hidden."""
-        entries = self._fs.listStatus(self._location)
-        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+        names = (entry.getPath().getName() for entry in self._entries() if entry.isDirectory())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers in the names of the entries ``<prefix><number>``, in rising order."""
+        if not self.exists():
+            return []
+        # One string for the whole listing spares several calls into the JVM for each entry.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._entries())
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(map(int, re.findall(rf"/{re.escape(prefix)}([0-9]+)(?:,|}}\Z)", listing)))
+
     def usage(self) -> Usage:
         """Number and total size of the files below this folder."""
         summary = self._fs.getContentSummary(self._location)
@@ -62,15 +91,51 @@ class Folder:
         finally:
             stream.close()
 
-    def rename(self, target: "Folder") -> None:
-        """Rename this folder. If the target exists, Hadoop moves it into the target instead."""
+    def rename(self, target: "Folder") -> "Folder":
+        """Rename this folder and return its new place: inside the target, if that exists."""
         if not self._fs.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
+        inside = target / self._location.getName()
+        moved = inside if inside.exists() else target
+        if self.path in _made_in_this_run:
+            _made_in_this_run.discard(self.path)
+            _made_in_this_run.add(moved.path)
+        return moved
+
+    def replace_file(self, name: str, source: "Folder") -> None:
+        """Put the only file of ``source`` in the place of one of this folder's, in one step."""
+        self._require_own()
+        (entry,) = source._entries()
+        target = self._location.suffix(f"/{name}")
+        if self.uri().startswith("file:"):
+            # Local files have their checksums beside them, and are readable without.
+            unchecked = self._fs.getRawFileSystem()
+            unchecked.delete(self._fs.getChecksumFile(target), False)
+            if not unchecked.rename(entry.getPath(), target):
+                raise OSError(f"could not replace {self.path}/{name}")
+        else:
+            option = self._java("org.apache.hadoop.fs.Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(option, 1)
+            options[0] = option.OVERWRITE
+            self._fs.rename(entry.getPath(), target, options)
 
     def remove(self) -> None:
-        """Only for folders that the caller has itself made in this run."""
+        """Remove a folder that this run made."""
+        self._require_own()
         self._fs.delete(self._location, True)
+        _made_in_this_run.discard(self.path)
 
     def remove_at_exit(self) -> None:
         """Like ``remove``, but when Spark exits."""
+        self._require_own()
         self._fs.deleteOnExit(self._location)
+
+    def _require_own(self) -> None:
+        if not self.is_own():
+            raise PermissionError(f"{self.path} was not made in this run")
+
+    def _entries(self):
+        return self._fs.listStatus(self._location)
+
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)

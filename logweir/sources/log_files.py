@@ -38,7 +38,7 @@ def read_numbered_lines(
     are hidden.
     """
     options = {"recursiveFileLookup": "true", "pathGlobFilter": name_glob}
-    file_path = _relative_path(Folder(spark, root))
+    file_path = relative_path(Folder(spark, root), "uri")
     files = spark.read.format("binaryFile").options(**options).load(root)
     small = files.where(F.col("length") <= whole_file_bytes)
     located = small.select(F.col("_metadata.file_path").alias("uri"), "content")
@@ -93,8 +93,9 @@ def number_lines(text: DataFrame, log: Column) -> DataFrame:
     )
 
 
-def _relative_path(root: Folder) -> Column:
-    escaped = F.regexp_replace("uri", r"\A[^:/]+:(//[^/]*)?", "")
+def relative_path(root: Folder, uri: str) -> Column:
+    """The path below ``root`` of the file whose address is in the column ``uri``."""
+    escaped = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(root.absolute_path().rstrip("/")) + 2))
 

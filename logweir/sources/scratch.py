@@ -43,7 +43,7 @@ def short_lived_steps() -> Iterator[None]:
 
 def _write_step(rows: DataFrame) -> tuple[DataFrame, Folder]:
     spark = rows.sparkSession
-    folder = Folder(spark, scratch_path(spark, "step"))
+    folder = Folder(spark, _scratch_root(spark)).new_child("step")
     rows.write.parquet(folder.path)
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)

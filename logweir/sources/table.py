@@ -3,12 +3,15 @@
 Spark's own overwrite deletes the old files before the new ones are in place, and its append cannot
 tell a retry from new data. So each write here goes to a hidden folder and becomes visible by one
 rename, as ``version=N/<partition>=<value>/``, with a list of the folders that make up the table.
+
+Replaced folders and outdated lists are removed if this run wrote them, through whichever ``Table``
+object. Those of other runs leave the table all the same, but stay on disk; see ``retired_folders``.
 """
 
 import json
 import time
-import uuid
 from collections.abc import Callable, Iterable, Sequence
+from threading import Lock
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -22,6 +25,13 @@ _MANIFEST = "_manifest.json"
 # How long replaced files stay, so that queries which are already reading them can finish.
 READER_GRACE_SECONDS = 3600
 
+# The newest versions always stay, so that a writer who is behind finds its number taken.
+KEPT_VERSIONS = 3
+
+# Per table, the paths that this run has written and no longer needs, and since when.
+_unneeded: dict[str, dict[str, float]] = {}
+_sweeping = Lock()
+
 
 class Load(NamedTuple):
     """Names a write so that it is applied once. Numbers count up within a source."""
@@ -47,26 +57,24 @@ _UNWRITTEN = _Version(0, [], {})
 
 
 def _latest_version(root: Folder, known: _Version = _UNWRITTEN) -> _Version:
-    """Versions count up without gaps, so a few probes find the last one."""
-    number, step = known.number, 1
-    while step:
-        if (root / f"version={number + step}").exists():
-            number, step = number + step, step * 2
-        else:
-            step //= 2
+    number = max(root.numbers("version="), default=0)
     if number == known.number:
         return known
     return _Version(number, **json.loads((root / f"version={number}").read_text(_MANIFEST)))
 
 
 def retired_folders(root: Folder) -> list[str]:
-    """Paths that have dropped out of the tables at or below a folder, for storage clean-up."""
+    """Paths that the tables at or below a folder no longer need, for storage clean-up."""
     latest = _latest_version(root)
     if not latest.number:
         return [path for name in root.subfolders() for path in retired_folders(root / name)]
-    versions = [f"version={number}" for number in range(1, latest.number + 1)]
-    on_disk = {f"{each}/{name}" for each in versions for name in (root / each).subfolders()}
-    return [f"{root.path}/{folder}" for folder in sorted(on_disk - set(latest.folders))]
+    retired = []
+    for number in (each for each in root.numbers("version=") if each < latest.number):
+        version = f"version={number}"
+        on_disk = {f"{version}/{name}" for name in (root / version).subfolders()}
+        is_spent = on_disk.isdisjoint(latest.folders) and number <= latest.number - KEPT_VERSIONS
+        retired += [version] if is_spent else sorted(on_disk.difference(latest.folders))
+    return [f"{root.path}/{folder}" for folder in retired]
 
 
 def _partition_of(folder: str) -> str:
@@ -77,21 +85,13 @@ class Table:
     """A folder of files with a declared schema and at most one partition column."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        partition_by: str | None = None,
-        file_format: str = "parquet",
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
     ):
         self.spark = spark
         self.root = Folder(spark, path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
-        self.file_format = file_format
         self._version = _UNWRITTEN
-        self._own_folders: set[str] = set()
-        self._retired_at: dict[str, float] = {}
 
     @property
     def columns(self) -> list[str]:
@@ -117,10 +117,6 @@ class Table:
         wanted = {str(value) for value in partitions}
         return [folder for folder in folders if _partition_of(folder) in wanted]
 
-    def paths(self) -> list[str]:
-        """The full paths of the table's folders, for tools that read the files themselves."""
-        return [f"{self.root.path}/{folder}" for folder in self.folders()]
-
     def usage(self, folders: Iterable[str]) -> Usage:
         """Number and total size of the files in some of the table's folders."""
         parts = [(self.root / folder).usage() for folder in folders]
@@ -137,7 +133,12 @@ class Table:
             return self.spark.range(0).selectExpr(*nulls).limit(0)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root.path)
         paths = [f"{self.root.path}/{folder}" for folder in folders]
-        return reader.load(paths, self.file_format).selectExpr(*self.columns)
+        return reader.parquet(*paths).selectExpr(*self.columns)
+
+    def read_disk(self) -> DataFrame:
+        """The rows of every file below the root, replaced or not, as any other reader sees them."""
+        self.root.create()
+        return self.spark.read.schema(self.schema).parquet(self.root.path).selectExpr(*self.columns)
 
     def missing(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of the rows whose key the table does not have yet."""
@@ -152,8 +153,10 @@ class Table:
         self.append(self.missing(rows, key))
 
     def overwrite(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Replace everything."""
+        """Replace everything. The old files go at once, unless a stream's load replaces them."""
         self.replace(self.folders(), rows, load)
+        if load is None:
+            self.sweep()
 
     def rewrite(
         self,
@@ -176,22 +179,33 @@ class Table:
         """Take ``folders`` out of the table and put ``rows`` in, both or neither."""
         if self.holds(load):
             return
-        hidden = f"_pending-{uuid.uuid4().hex}"
-        written = [] if rows is None else self._write(rows, self.root / hidden)
-        self._own_folders.update(self._commit(hidden, written, set(folders), load))
-        self._retired_at |= dict.fromkeys(self._own_folders & set(folders), time.monotonic())
+        pending = self.root.new_child("_pending")
+        try:
+            written = [] if rows is None else self._write(rows, pending)
+            number = self._commit(pending, written, set(folders), load)
+        finally:
+            if pending.is_own():
+                pending.remove()
+        outdated = [*folders, f"version={number - KEPT_VERSIONS}/{_MANIFEST}"]
+        own = [path for path in outdated if (self.root / path).is_own()]
+        with _sweeping:
+            _unneeded.setdefault(self.root.path, {}).update(dict.fromkeys(own, time.monotonic()))
         self.sweep(READER_GRACE_SECONDS)
 
     def sweep(self, grace_seconds: float = 0) -> None:
-        """Remove the folders that this very object wrote and has since replaced."""
-        for folder, since in list(self._retired_at.items()):
-            if time.monotonic() - since >= grace_seconds:
-                (self.root / folder).remove()
-                self._retired_at.pop(folder, None)
-                self._own_folders.discard(folder)
+        """Remove what this run wrote to the table and has since replaced."""
+        with _sweeping:
+            waiting = _unneeded.get(self.root.path, {})
+            due = [path for path in waiting if time.monotonic() - waiting[path] >= grace_seconds]
+            for path in due:
+                (self.root / path).remove()
+                del waiting[path]
+            for version in {path.partition("/")[0] for path in due}:
+                if not (self.root / version).usage().files:
+                    (self.root / version).remove()
 
     def _write(self, rows: DataFrame, pending: Folder) -> list[str]:
-        writer = rows.selectExpr(*self.columns).write.format(self.file_format)
+        writer = rows.selectExpr(*self.columns).write.format("parquet")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         if self.partition_by:
             writer.partitionBy(self.partition_by).save(pending.path)
@@ -200,10 +214,9 @@ class Table:
         return pending.subfolders()
 
     def _commit(
-        self, hidden: str, written: list[str], retired: set[str], load: Load | None
-    ) -> list[str]:
-        """Rename the hidden folder to the next version and return the folders that this adds."""
-        pending = self.root / hidden
+        self, pending: Folder, written: list[str], retired: set[str], load: Load | None
+    ) -> int:
+        """Rename the hidden folder to the next version and return its number."""
         while True:
             latest = self._latest()
             if latest.holds(load) or not retired.issubset(latest.folders):
@@ -216,11 +229,15 @@ class Table:
                 "loads": latest.loads | (dict([load]) if load else {}),
             }
             pending.write_text(_MANIFEST, json.dumps(manifest))
-            pending.rename(self.root / name)
-            # If another writer took the number first, the rename put this write inside theirs.
-            pending = self.root / f"{name}/{hidden}"
-            if not pending.exists():
-                return added
+            # If another writer took the number first, the rename puts this write inside theirs.
+            pending = pending.rename(self.root / name)
+            if pending.path.endswith(name):
+                break
+        # A writer that stalled for several versions may have taken a number that was swept.
+        newest = self._latest()
+        if newest.number > latest.number + KEPT_VERSIONS and not set(added) <= set(newest.folders):
+            raise OSError(f"a write to {self.root.path} was overtaken and may not have arrived")
+        return latest.number + 1
 
     def _latest(self) -> _Version:
         self._version = version = _latest_version(self.root, self._version)

@@ -262,4 +262,10 @@ def write_awkward_datasets(folder: Path, seed: int) -> None:
     }
     for rows in datasets.values():
         random.shuffle(rows)
-    write_datasets(folder, **datasets)
+    values = [row["msg_value"] or b"" for row in datasets["raw_messages"]]
+    contents = (b"".join(values[count**2 :][:count]) for count in range(12))
+    files = [
+        {"file_path": f"node-{number}/made-up.log", "modified_at": EPOCH, "file_bytes": content}
+        for number, content in enumerate(contents)
+    ]
+    write_datasets(folder, log_files=files, **datasets)

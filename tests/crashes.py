@@ -5,6 +5,7 @@ from collections.abc import Callable
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from logweir.sources import folders, table
 from logweir.sources.table import Table
 
 _MAX_RESTARTS = 30
@@ -14,6 +15,12 @@ class StagedCrash(Exception):
     pass
 
 
+def start_new_run(patch: pytest.MonkeyPatch) -> None:
+    """From here on, what has been written counts as the work of an earlier process."""
+    patch.setattr(folders, "_made_in_this_run", set())
+    patch.setattr(table, "_unneeded", {})
+
+
 def crash_after_every_commit(patch: pytest.MonkeyPatch) -> None:
     commit = Table._commit
 

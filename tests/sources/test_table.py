@@ -5,9 +5,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from logweir.sources.table import ConcurrentChange, Load, Table, retired_folders
+from logweir.sources.table import KEPT_VERSIONS, ConcurrentChange, Load, Table, retired_folders
 from tests.compare import frame, tuples
-from tests.crashes import interrupt
+from tests.crashes import interrupt, start_new_run
 
 SCHEMA = "number INT, part STRING"
 
@@ -94,9 +94,35 @@ def test_replaced_files_stay_for_running_queries_until_swept(table):
     assert retired_folders(table.root) == []
 
 
-def test_files_of_an_earlier_run_are_listed_but_never_removed(table, reopen):
+def test_a_run_removes_what_it_replaced_through_any_table_object(table, reopen):
+    foreign = Path(table.root.path, "notes.txt")
+    foreign.write_text("not the table's")
+    reopen().replace(table.folders(["a"]), None)
+    reopen().sweep()
+    assert foreign.exists()
+    assert len(list(Path(table.root.path).rglob("*.parquet"))) == 1
+
+
+def test_lists_of_old_versions_do_not_pile_up(spark, table, reopen):
+    for number in range(2 * KEPT_VERSIONS):
+        reopen().rewrite(["a"], lambda rows: rows.withColumn("number", F.lit(number)))
+    reopen().sweep()
+    assert len(list(Path(table.root.path).rglob("_manifest.json"))) == KEPT_VERSIONS
+    assert len(table.root.subfolders()) == KEPT_VERSIONS + 1
+    assert sorted(tuples(table.read_disk())) == sorted(tuples(table.read()))
+    assert numbers(table) == [2, 5]
+
+
+def test_files_of_an_earlier_run_are_listed_but_never_removed(table, reopen, monkeypatch):
+    start_new_run(monkeypatch)
     later_run = reopen()
     later_run.replace(later_run.folders(["a"]), None)
     later_run.sweep()
     (retired,) = retired_folders(later_run.root)
     assert list(Path(retired).glob("*.parquet"))
+
+
+def test_no_other_folder_can_be_removed(table):
+    for folder in (table.root, table.root / "version=1/../other"):
+        with pytest.raises(PermissionError, match="not made in this run"):
+            folder.remove()
