@@ -54,6 +54,11 @@ def _sender(edges: DataFrame, node_count: int) -> Callable[[DataFrame], DataFram
     return send
 
 
+def _at_end(edges: DataFrame, nodes: DataFrame, end: str, how: str = "inner") -> DataFrame:
+    """Join the edges with nodes at one end, without giving a hub's edges to one task."""
+    return salted_join(edges, nodes, [end], ["src", "dst"], how)
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank as ``node`` and ``rank``, after a fixed number of iterations from 1/N.
 
@@ -69,11 +74,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     pool_start = nodes.sparkSession.range(1).select(pool, F.lit(dead_ends * even))
     start = nodes.select("node", F.lit(even).alias("rank")).union(pool_start)
-    links = edges.join(nodes.selectExpr("node AS src", "weight_out"), "src").selectExpr(
+    links = _at_end(edges, nodes.selectExpr("node AS src", "weight_out"), "src").selectExpr(
         "src", "dst", "weight / weight_out AS share"
     )
     to_pool = (
-        links.join(nodes.where(is_dead_end).selectExpr("node AS dst"), "dst", "left_semi")
+        _at_end(links, nodes.where(is_dead_end).selectExpr("node AS dst"), "dst", "left_semi")
         .groupBy("src")
         .agg(pool.alias("dst"), F.sum("share").alias("share"))
     )
@@ -108,7 +113,7 @@ def shortest_distances(starts: DataFrame, edges: DataFrame, node_count: int) ->
         settled.append(known.where(is_settled))
         known = known.where(~is_settled)
         for end in ("dst", "src"):
-            edges = edges.join(settled[-1].select(F.col("node").alias(end)), end, "left_anti")
+            edges = _at_end(edges, settled[-1].select(F.col("node").alias(end)), end, "left_anti")
         if len(settled) * STEPS_PER_JOB >= _STEPS_BEFORE_SHORTCUTS:
             edges = _skip_chain_links(_skip_chain_links(edges, known), known)
 
@@ -132,12 +137,12 @@ def _skip_chain_links(edges: DataFrame, known: DataFrame) -> DataFrame:
     Distances stay the same, and chains such as a crawler's walk become half as many steps long.
     """
     edges = materialize(edges)
-    unreached = edges.join(known.selectExpr("node AS dst"), "dst", "left_anti")
+    unreached = _at_end(edges, known.selectExpr("node AS dst"), "dst", "left_anti")
     ways_in = unreached.groupBy("dst").agg(
         F.count("*").alias("ways"), F.min("src").alias("before"), F.min("length").alias("extra")
     )
     single = materialize(ways_in.where("ways = 1").selectExpr("dst AS src", "before", "extra"))
-    moved = edges.join(single, "src", "left").selectExpr(
+    moved = _at_end(edges, single, "src", "left").selectExpr(
         "coalesce(before, src) AS src", "dst", "try_add(length, coalesce(extra, 0)) AS length"
     )
     usable = moved.where("src <> dst AND length IS NOT NULL")

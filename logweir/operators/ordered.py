@@ -11,13 +11,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.sources.scratch import materialize
-
 # A piece spans at most 2 ** PIECE_BITS values of the order column.
 PIECE_BITS = 16
 
-# No task orders more rows of one group than this, however few cores there are.
-MAX_WHOLE_GROUP = 5_000_000
+# For an order of several columns, groups are cut at about every so many rows, and in very large
+# tables at as many rows as the last level has. Each level divides the pieces of the one before.
+ROWS_PER_FENCE = 2**14
+FENCES_BY_LEVEL = (2**7, 2**14)
 
 
 class Fold(NamedTuple):
@@ -43,16 +43,6 @@ def lowest(value: Column) -> Fold:
     return Fold(value, F.min, F.least)
 
 
-def with_position(rows: DataFrame, *sort_key: Column | str) -> DataFrame:
-    """Add ``position``, a unique number that rises along the sort key.
-
-    Ranges of the full key are balanced even if a third of all rows share address and instant.
-    The result is stored because the ranges come from a sample and must be drawn only once.
-    """
-    ordered = rows.repartitionByRange(*sort_key).sortWithinPartitions(*sort_key)
-    return materialize(ordered.withColumn("position", F.monotonically_increasing_id()))
-
-
 def with_preceding(
     rows: DataFrame, keys: Sequence[str], order: str, piece: Column | None = None, **folds: Fold
 ) -> DataFrame:
@@ -85,25 +75,46 @@ def with_preceding(
     return joined.withColumns(whole).drop("piece", "carry")
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some group is larger than a piece and than one core's share of the rows."""
-    sizes = rows.groupBy(*keys).count()
-    largest, everything = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
-    share = everything / rows.sparkSession.sparkContext.defaultParallelism
-    return largest > max(2**PIECE_BITS, min(share, MAX_WHOLE_GROUP))
+def with_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], like: DataFrame
+) -> DataFrame:
+    """Add ``sort_key``, the order as one struct, and a ``piece`` that rises with it.
+
+    A bounded sample of rows, chosen by hash, serves as fences. A group has fences in proportion to
+    its rows, wherever those crowd together, and most groups have none.
+    """
+    sort_key = F.struct(*order).alias("sort_key")
+    group, lot = F.xxhash64(*keys).alias("cell"), F.xxhash64(*keys, *order).alias("lot")
+    drawn = like.select(group, sort_key, lot).where(F.col("lot") % ROWS_PER_FENCE == 0)
+    # Behind a shuffle, the sample is drawn once for all its uses.
+    fences = drawn.orderBy("lot", "sort_key").limit(FENCES_BY_LEVEL[-1]).repartition("cell")
+
+    def narrowed(located: DataFrame, level: DataFrame) -> DataFrame:
+        passed = F.expr("if(fences IS NULL, 0, size(filter(fences, fence -> fence < sort_key)))")
+        stepped = located.join(level, "cell", "left").withColumn("passed", passed)
+        inner = {"cell": F.xxhash64("cell", "passed"), "piece": F.expr("piece * 65536 + passed")}
+        return stepped.withColumns(inner).select(*located.columns)
+
+    start = F.expr("0L AS piece")
+    rows, fences = rows.select("*", group, sort_key, start), fences.select("*", start)
+    for count in FENCES_BY_LEVEL:
+        chosen = fences.orderBy("lot", "sort_key").limit(count)
+        level = F.broadcast(chosen.groupBy("cell").agg(F.collect_set("sort_key").alias("fences")))
+        rows, fences = narrowed(rows, level), narrowed(fences, level)
+    return rows.drop("cell")
 
 
 def with_preceding_by(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], hot: bool, **folds: Fold
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    like: DataFrame | None = None,
+    **folds: Fold,
 ) -> DataFrame:
-    """``with_preceding`` for an order of several columns.
+    """``with_preceding`` for an order of several columns, all ascending.
 
-    Cutting such groups takes a sort of all rows, so it is done only if one of them is ``hot``.
+    Pieces are fitted to ``like``, if given: a table that is cheaper to read and has much the same
+    rows. The result does not depend on it.
     """
-    if hot:
-        return with_preceding(with_position(rows, *keys, *order), keys, "position", **folds)
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    nothing = F.lit(None)
-    return rows.withColumns(
-        {name: f.combine(nothing, f.aggregate(f.value).over(earlier)) for name, f in folds.items()}
-    )
+    pieces = with_pieces(rows, keys, order, rows if like is None else like)
+    return with_preceding(pieces, keys, "sort_key", F.col("piece"), **folds).drop("sort_key")

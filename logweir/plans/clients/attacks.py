@@ -10,7 +10,7 @@ from logweir.functions.numbers import at_most_apart, sum_if
 from logweir.functions.times import DAY_NS, epoch_date, nanos
 from logweir.operators.dedupe import first_writes
 from logweir.operators.graphs import connected_components
-from logweir.operators.ordered import has_hot_group, lowest, with_preceding_by
+from logweir.operators.ordered import lowest, with_preceding_by
 from logweir.operators.ranking import most_frequent, top_per_group
 from logweir.operators.totals import with_group_totals
 from logweir.sources.datasets import read_dataset
@@ -75,11 +75,11 @@ def denied_then_granted(
         .join(suspects, target, "left_semi")
         .select(*target, *order, is_denial.alias("denied"))
     )
-    newest_first, is_hot = [F.desc(column) for column in order], has_hot_group(attempts, target)
+    newest_first = [F.bitwise_not(column) for column in order]
     next_success = lowest(F.when(~F.col("denied"), F.struct(*order)))
     is_recent = at_most_apart(F.col("timestamp_ns"), F.col("success.timestamp_ns"), nanos(lookback))
     return (
-        with_preceding_by(attempts, target, newest_first, is_hot, success=next_success)
+        with_preceding_by(attempts, target, newest_first, success=next_success)
         .where(F.col("denied") & is_recent)
         .groupBy(
             "topic",

@@ -9,7 +9,8 @@ from logweir.functions.times import nanos
 from logweir.operators.dedupe import first_writes
 from logweir.operators.graphs import page_rank, shortest_distances
 from logweir.operators.merging import distinct_values
-from logweir.operators.ordered import has_hot_group, highest, with_preceding_by
+from logweir.operators.ordered import highest, with_preceding_by
+from logweir.operators.skew import salted_join
 from logweir.operators.totals import with_group_totals
 from logweir.plans.clients.sessions import SESSION_GAP
 from logweir.schemas import COORDINATES
@@ -30,9 +31,8 @@ def client_steps(points: DataFrame, place: Column) -> DataFrame:
     requests = first_writes(points, "ip", "timestamp_ns", place.alias("place")).drop("point_time")
     order = ["timestamp_ns", *COORDINATES]
     previous = highest(F.struct(*order, "place"))
-    is_hot = has_hot_group(points, ["ip"])
     in_visit = at_most_apart(F.col("last.timestamp_ns"), F.col("timestamp_ns"), nanos(SESSION_GAP))
-    return with_preceding_by(requests, ["ip"], order, is_hot, last=previous).select(
+    return with_preceding_by(requests, ["ip"], order, like=points, last=previous).select(
         "ip",
         F.when(in_visit, F.col("last.topic")).alias("from_topic"),
         F.when(in_visit, F.col("last.place")).alias("from_place"),
@@ -78,9 +78,11 @@ def page_graph(points: DataFrame) -> tuple[DataFrame, DataFrame]:
         .agg(F.sum("arrivals").alias("moves_in"), F.sum("departures").alias("moves_out"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    ids = pages.select("topic", "path", "node")
-    links = moves.join(ids.toDF(*_SOURCE, "src"), _SOURCE).join(ids.toDF(*_TARGET, "dst"), _TARGET)
-    return pages, links.selectExpr("src", "dst", "count AS weight")
+    ends = [(_SOURCE, "src", "moves_out"), (_TARGET, "dst", "moves_in")]
+    for page, end, traffic in ends:
+        ids = pages.select("topic", "path", "node", traffic).toDF(*page, end, "count")
+        moves = salted_join(moves, ids.drop("count"), page, [*_SOURCE, *_TARGET], sizes=ids)
+    return pages, moves.selectExpr("src", "dst", "count AS weight")
 
 
 def page_importance(

@@ -8,8 +8,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logweir.operators import ordered, percentiles
-from logweir.operators.ordered import highest, lowest, total, with_position, with_preceding
+from logweir.operators.ordered import (
+    highest,
+    lowest,
+    total,
+    with_pieces,
+    with_preceding,
+    with_preceding_by,
+)
 from logweir.operators.percentiles import exact_percentiles
+from logweir.operators.skew import salted_join
 from logweir.operators.spans import with_island
 from logweir.operators.totals import with_group_totals
 from logweir.session import temporary_settings
@@ -38,13 +46,33 @@ def test_running_values_carry_over_from_piece_to_piece(rows, monkeypatch):
     assert_same_rows(with_preceding(rows, ["key"], "at", **folds), rows.withColumns(expected))
 
 
-def test_positions_follow_the_sort_key_and_spread_a_hot_key(spark, rows):
-    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        placed = with_position(rows, "key", "value", "at")
-    found = tuples(placed.select("key", "value", "at", "position", F.input_file_name()))
-    assert sorted(found) == sorted(found, key=lambda row: row[3])
-    assert len({row[3] for row in found}) == len(found)
-    assert len({file for key, *_, file in found if key == "hot"}) >= 5
+@pytest.mark.parametrize("fences", [(4, 2**14), (8, 200)])
+def test_a_third_of_the_rows_on_one_key_and_instant_are_cut_into_pieces(spark, monkeypatch, fences):
+    monkeypatch.setattr(ordered, "ROWS_PER_FENCE", 32)
+    monkeypatch.setattr(ordered, "FENCES_BY_LEVEL", fences)
+    rows = spark.range(12_000).selectExpr(
+        "if(id % 2 = 0, 0, id % 101) AS key", "if(id % 6 < 4, 7, hash(id) % 50) AS instant", "id"
+    )
+    order = ["instant", "id"]
+    previous = F.lag(F.struct(*order)).over(Window.partitionBy("key").orderBy(*order))
+    found = with_preceding_by(rows, ["key"], order, last=highest(F.struct(*order)))
+    assert found.exceptAll(rows.withColumn("last", previous)).isEmpty() and found.count() == 12_000
+    pieces = with_pieces(rows, ["key"], order, rows).groupBy("key", "piece").count()
+    assert pieces.agg(F.max("count")).first()[0] < 600
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_spreads_the_hot_key_and_changes_no_row(spark, rows, how):
+    partners = frame(spark, [("hot", 1), ("a", 2), ("absent", 3)], "key STRING, partner INT")
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with temporary_settings(spark, shuffled):
+        joined = salted_join(rows, partners, ["key"], ["at"], how)
+        found = joined.withColumn("task", F.spark_partition_id()).toArrow()
+    assert_same_rows(found.drop_columns("task"), rows.join(partners, "key", how))
+    assert how == "left_anti" or len({row[-1] for row in tuples(found) if row[0] == "hot"}) > 2
 
 
 def test_percentiles_are_exact_across_buckets(rows, monkeypatch):

@@ -3,12 +3,10 @@
 import pytest
 
 from logweir import jobs
-from logweir.operators import graphs, ordered, percentiles
-from logweir.operators.ordered import has_hot_group
+from logweir.operators import graphs, ordered, percentiles, skew
 from logweir.plain_sql import plain_sql
 from logweir.session import temporary_settings
 from logweir.sources import scratch
-from logweir.sources.datasets import read_dataset
 from tests.compare import assert_same_rows, run_sql
 from tests.side_by_side import outcome, side_by_side
 
@@ -30,7 +28,8 @@ SIZE_AWARE_JOBS = [
 def tiny_limits(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ordered, "PIECE_BITS", 2)
-        patch.setattr(ordered, "MAX_WHOLE_GROUP", 0)
+        patch.setattr(ordered, "ROWS_PER_FENCE", 4)
+        patch.setattr(skew, "ROWS_PER_LANE", 2)
         patch.setattr(percentiles, "BUCKET_BITS", 1)
         patch.setattr(graphs, "BROADCAST_NODES", 0)
         patch.setattr(graphs, "EDGES_PER_LANE", 3)
@@ -44,11 +43,6 @@ def results(request, spark, awkward_dir):
     yield from side_by_side(request, lambda job: getattr(jobs, job)(spark, awkward_dir).toArrow())
 
 
-def test_the_limits_make_addresses_hot(spark, awkward_dir):
-    assert has_hot_group(read_dataset(spark, awkward_dir, "access_points"), ["ip"])
-    assert not has_hot_group(spark.range(100), ["id"])
-
-
 @pytest.mark.parametrize("job", SIZE_AWARE_JOBS)
 def test_the_result_is_the_same(results, awkward_dir, job):
     expected = run_sql(plain_sql(getattr(jobs, job)), awkward_dir)
