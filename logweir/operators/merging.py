@@ -27,7 +27,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def distinct_values(rows: DataFrame, column: Column | str) -> list:
-    """The values of a column that has few by construction: dates, hours or hash buckets.
+    """The values of a column that has few by construction, such as dates or topics.
 
     Dates come as text, since a wrong clock can give years that Python has no dates for.
     """
@@ -39,7 +39,7 @@ def distinct_values(rows: DataFrame, column: Column | str) -> list:
 
 @contextmanager
 def touched(table: Table, rows: DataFrame, column: Column | str) -> Iterator[list]:
-    """The dates, hours or buckets to look up in a table for these rows, which are cached for it.
+    """The dates to look up in a table for these rows, which are cached for it.
 
     An empty table has nothing to look up, which spares a first load the cache and a pass.
     """

@@ -4,37 +4,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.http import is_server_error
-from logweir.operators.merging import merge_totals
 from logweir.operators.messages import accepted, check_records
 from logweir.schemas import COORDINATE_COLUMNS, COORDINATES
 from logweir.sources.datasets import dataset_topics
 from logweir.sources.scratch import scratch_path
 from logweir.sources.table import Load, Table
 from logweir.sources.topics import Source
+from logweir.streaming.changes import ChangeTable
 from logweir.streaming.deliveries import DeliveryLedger
 from logweir.streaming.runtime import StreamJob, run
 
 # ``latest`` compares field by field, so the greater of two is the newer request.
 CLIENT = (
     "ip STRING, requests BIGINT, server_errors BIGINT, first_ns BIGINT, "
-    f"latest STRUCT<timestamp_ns BIGINT, {COORDINATE_COLUMNS}, url STRING, status STRING>, "
-    "bucket INT"
+    f"latest STRUCT<timestamp_ns BIGINT, {COORDINATE_COLUMNS}, url STRING, status STRING>"
 )
 _MEASURES = {"requests": F.sum, "server_errors": F.sum, "first_ns": F.min, "latest": F.max}
 
 
+def _per_address(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ip").agg(*(merge(name).alias(name) for name, merge in _MEASURES.items()))
+
+
 class ClientState:
     """Upserts the addresses of each batch, counting a redelivered message once.
 
-    The table is laid out in hash buckets of the address, and a batch rewrites those it touches.
-    Keep ``buckets`` the same for the life of a table.
+    A batch writes one row for each of its addresses and reads none of the stored ones.
     """
 
-    def __init__(self, spark: SparkSession, work_dir: str, buckets: int = 16):
-        self.clients = Table(spark, f"{work_dir}/clients", CLIENT, partition_by="bucket")
+    def __init__(self, spark: SparkSession, work_dir: str):
+        self.clients = ChangeTable(Table(spark, f"{work_dir}/clients", CLIENT), _per_address)
         self.progress_dir = f"{work_dir}/progress/client-state"
         self.ledger = DeliveryLedger(spark, f"{self.progress_dir}/delivered")
-        self.buckets = buckets
 
     def job(self, encoded: Source) -> StreamJob:
         stream = encoded.subscribe(self.progress_dir).select(*COORDINATES, "msg_time", "msg_value")
@@ -66,9 +67,8 @@ class ClientState:
             F.count_if(is_server_error()).alias("server_errors"),
             F.min("timestamp_ns").alias("first_ns"),
             F.max(F.struct("timestamp_ns", *COORDINATES, "url", "status")).alias("latest"),
-            F.pmod(F.hash("ip"), F.lit(self.buckets)).alias("bucket"),
         )
-        merge_totals(self.clients, delta, _MEASURES, load)
+        self.clients.upsert(delta, load)
 
 
 def client_state_stream(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.times import HOUR_US, slot_number
-from logweir.operators.merging import cached, touched
+from logweir.operators.merging import cached
 from logweir.schemas import COORDINATES, TOPIC_PARTITION
 from logweir.sources.table import Load, Table
 from logweir.streaming.hours import HOUR_COLUMNS, read_hours, with_hour
@@ -38,20 +38,17 @@ class DeliveryLedger:
         """
         if self.table.holds(load):
             return
-        with (
-            touched(self.table, batch, slot_number("msg_time", HOUR_US)) as hours,
-            cached(prepare(self._unrecorded(batch.distinct(), hours))) as new,
-        ):
+        with cached(prepare(self._unrecorded(batch).distinct())) as new:
             write(new, load)
             self._record(new, load)
 
-    def _unrecorded(self, messages: DataFrame, hours: list[int]) -> DataFrame:
+    def _unrecorded(self, messages: DataFrame) -> DataFrame:
         is_recorded = F.expr(
             """new.topic = seen.topic AND new.msg_partition = seen.msg_partition
             AND shiftright(new.msg_offset, 6) = seen.word
             AND getbit(seen.bits, int(new.msg_offset & 63)) = 1"""
         )
-        seen = read_hours(self.table, hours).alias("seen")
+        seen = read_hours(self.table, messages, slot_number("msg_time", HOUR_US)).alias("seen")
         return messages.alias("new").join(seen, is_recorded, "left_anti")
 
     def _record(self, messages: DataFrame, load: Load) -> None:

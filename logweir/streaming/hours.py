@@ -1,15 +1,18 @@
 """State tables that are laid out by day and looked up by hour."""
 
-from collections.abc import Collection
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import HOUR_US, date_text, slot_number, utc_date
+from logweir.sources.scratch import lookup_table
 from logweir.sources.table import Table
 
 HOUR_COLUMNS = "hour_number BIGINT, day DATE"
 
+_BUSIEST_DAYS = 8
+
 
 def with_hour(rows: DataFrame, instant: str) -> DataFrame:
     """Add the ``HOUR_COLUMNS`` of a timestamp: its hour counted from 1970, and its UTC date."""
@@ -17,11 +20,17 @@ def with_hour(rows: DataFrame, instant: str) -> DataFrame:
     return rows.withColumns({"hour_number": hour, "day": utc_date(instant)})
 
 
-def days_of(hours: Collection[int]) -> set[str]:
-    """The dates that numbered hours lie in."""
-    return {date_text(hour // 24) for hour in hours}
-
-
-def read_hours(table: Table, hours: Collection[int]) -> DataFrame:
-    """Some hours of a table. Other days are not listed; Parquet statistics skip other hours."""
-    return table.read(days_of(hours)).where(F.col("hour_number").isin(list(hours)))
+def read_hours(table: Table, rows: DataFrame, hour: Column | str = "hour_number") -> DataFrame:
+    """The part of a table that lies in the hours of some other rows.
+
+    Other days are not listed. Of the busiest days, Parquet statistics skip the earlier hours.
+    """
+    if table.is_empty():
+        return table.read()
+    hours = lookup_table(rows.select(hour).toDF("hour_number").groupBy("hour_number").count())
+    by_day = hours.dropna().groupBy(F.floor(F.col("hour_number") / 24))
+    days = sorted(by_day.agg(F.min("hour_number"), F.sum("count")).collect(), key=itemgetter(2))
+    stored = table.read(date_text(day) for day, *_ in days)
+    for day, first_hour, _ in days[-_BUSIEST_DAYS:]:
+        stored = stored.where(f"hour_number < {24 * day}L OR hour_number >= {first_hour}L")
+    return stored.join(hours, "hour_number", "left_semi")

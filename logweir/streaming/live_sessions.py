@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.http import is_server_error
@@ -19,9 +19,10 @@ from logweir.operators.merging import touched
 from logweir.operators.messages import accepted, check_lines
 from logweir.operators.spans import with_island
 from logweir.sources.datasets import dataset_topics
-from logweir.sources.scratch import scratch_path
+from logweir.sources.scratch import lookup_table, scratch_path
 from logweir.sources.table import Load, Table
 from logweir.sources.topics import Source
+from logweir.streaming.changes import ChangeTable
 from logweir.streaming.runtime import StreamJob, run
 
 SESSION = (
@@ -43,13 +44,15 @@ def _merged_figures() -> list[Column]:
 class LiveSessions:
     """Cuts requests into sessions at pauses longer than ``gap``; late lines extend or join them.
 
+    A batch writes only the sessions that its own lines fall into. Each replaces those it covers.
     Sessions have no maximum length, so the table is laid out by their first and last date
     together, as in ``days=2025-03-20_2025-03-21``. The names alone then tell which partitions a
     batch can reach, and a line stamped 1970 does not make it read everything since.
     """
 
     def __init__(self, spark: SparkSession, work_dir: str, gap: timedelta = timedelta(minutes=30)):
-        self.sessions = Table(spark, f"{work_dir}/sessions", SESSION, partition_by="days")
+        table = Table(spark, f"{work_dir}/sessions", SESSION, partition_by="days")
+        self.sessions = ChangeTable(table, self._latest)
         self.progress_dir = f"{work_dir}/progress/live-sessions"
         self.gap_us = micros(gap)
 
@@ -74,23 +77,32 @@ class LiveSessions:
         fragments = batch.groupBy("topic", "ip", slot).agg(*_merged_figures()).drop("slot")
         earliest = epoch_date(F.unix_micros("session_start") - self.gap_us, DAY_US)
         latest = epoch_date(F.unix_micros("session_end") + self.gap_us, DAY_US)
-        with touched(self.sessions, fragments, F.explode(F.sequence(earliest, latest))) as days:
-            self.sessions.rewrite(
-                self._partitions_over(days),
-                lambda stored: self._joined(stored.drop("days").unionByName(fragments)),
-                load,
-            )
-
-    def _partitions_over(self, days: list[str]) -> list[str]:
-        spans = (partition.split("_") for partition in self.sessions.partitions())
-        return [f"{a}_{b}" for a, b in spans if any(a <= day <= b for day in days)]
-
-    def _joined(self, parts: DataFrame) -> DataFrame:
+        days = F.explode(F.sequence(earliest, latest))
+        with touched(self.sessions.table, fragments, days) as near:
+            parts = fragments.withColumn("is_new", F.lit(True))
+            if near:
+                stored = self._stored_for(fragments, near).drop("days")
+                parts = parts.unionByName(stored.withColumn("is_new", F.lit(False)))
+            sessions = self._islands(parts).agg(*_merged_figures(), F.some("is_new").alias("grew"))
+            span = F.concat_ws("_", utc_date("session_start"), utc_date("session_end"))
+            self.sessions.upsert(sessions.where("grew").withColumn("days", span), load)
+
+    def _stored_for(self, fragments: DataFrame, days: list[str]) -> DataFrame:
+        """The current sessions of the fragments' clients that reach into the days."""
+        spans = (partition.split("_") for partition in self.sessions.table.partitions())
+        near = [f"{a}_{b}" for a, b in spans if any(a <= day <= b for day in days)]
+        clients = lookup_table(fragments.select("topic", "ip").distinct())
+        return self._latest(self.sessions.table.read(near).join(clients, ["topic", "ip"], "semi"))
+
+    def _islands(self, parts: DataFrame) -> GroupedData:
         start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
         islands = with_island(parts, ["topic", "ip"], start, end, self.gap_us)
-        sessions = islands.groupBy("topic", "ip", "island").agg(*_merged_figures())
-        days = F.concat_ws("_", utc_date("session_start"), utc_date("session_end"))
-        return sessions.withColumn("days", days)
+        return islands.groupBy("topic", "ip", "island")
+
+    def _latest(self, written: DataFrame) -> DataFrame:
+        """A session only ever grows, so of overlapping rows the one with most requests holds."""
+        largest = F.max_by(F.struct(*written.columns), "requests").alias("session")
+        return self._islands(written).agg(largest).select("session.*")
 
 
 def client_sessions_stream(

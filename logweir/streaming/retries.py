@@ -2,72 +2,77 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.http import is_server_error
 from logweir.functions.numbers import at_most_apart, floor_div
 from logweir.functions.times import nanos, ns_to_timestamp
-from logweir.operators.merging import cached, distinct_values
+from logweir.operators.merging import cached
 from logweir.operators.messages import accepted, check_lines
-from logweir.schemas import COORDINATE_COLUMNS
+from logweir.schemas import COORDINATE_COLUMNS, COORDINATES
 from logweir.sources.datasets import dataset_topics
 from logweir.sources.scratch import lookup_table, scratch_path
 from logweir.sources.table import Load, Table
 from logweir.sources.topics import Source
-from logweir.streaming.hours import HOUR_COLUMNS, days_of, read_hours, with_hour
+from logweir.streaming.changes import ChangeTable
+from logweir.streaming.hours import HOUR_COLUMNS, read_hours, with_hour
 from logweir.streaming.runtime import StreamJob, run
 
 SAME_REQUEST = ("topic", "ip", "method", "url")
 
+# A digest stands for what identical requests share. A retry compares by its order of precedence.
 REQUEST = (
-    f"{COORDINATE_COLUMNS}, ip STRING, method STRING, url STRING, timestamp_ns BIGINT, "
-    f"status STRING, {HOUR_COLUMNS}"
+    "digest BINARY, timestamp_ns BIGINT, msg_partition INT, msg_offset BIGINT, status STRING, "
+    f"{HOUR_COLUMNS}"
 )
 FAILURE = (
-    f"{COORDINATE_COLUMNS}, ip STRING, failed_ns BIGINT, retry_ns BIGINT, retry_status STRING, "
+    f"{COORDINATE_COLUMNS}, ip STRING, digest BINARY, timestamp_ns BIGINT, "
+    "retry STRUCT<timestamp_ns BIGINT, msg_partition INT, msg_offset BIGINT, status STRING>, "
     f"{HOUR_COLUMNS}"
 )
 
 
 def match_retries(failures: DataFrame, requests: DataFrame, patience_ns: int) -> DataFrame:
-    """Give each failure the first identical request after it, if one comes within the patience.
+    """Give each failure its ``retry``: the first identical request within the patience after it.
 
     Failures are never paired with all their candidates. Requests are reduced to one per instant
     and cut into slots as long as the patience; a slot also sees the next, so the retry is simply
-    the following row.
+    the least of the later rows.
     """
     instant = F.col("timestamp_ns")
     slot = floor_div(instant, patience_ns)
-    keys = [*SAME_REQUEST, "slot"]
-    failures = failures.withColumn("slot", slot)
+    keys = ["digest", "slot", "timestamp_ns"]
+    failures = failures.drop("retry").withColumn("slot", slot)
     # Most requests are near no failure. Hashes sort them out; a collision only costs a little work.
-    watched = F.array(F.xxhash64(*SAME_REQUEST, slot), F.xxhash64(*SAME_REQUEST, slot + 1))
+    watched = F.array(F.xxhash64("digest", slot), F.xxhash64("digest", slot + 1))
     sieve = lookup_table(failures.select(F.explode(watched).alias("hash")).distinct())
-    nearby = requests.join(sieve, F.xxhash64(*SAME_REQUEST, slot) == F.col("hash"), "left_semi")
+    nearby = requests.join(sieve, F.xxhash64("digest", slot) == F.col("hash"), "left_semi")
+    request = F.struct(instant, "msg_partition", "msg_offset", "status").alias("request")
     instants = (
         nearby.withColumn("slot", F.explode(F.array(slot, slot - 1)))
-        .groupBy(*keys, instant)
-        .agg(F.min(F.struct(instant, "msg_partition", "msg_offset", "status")).alias("first"))
+        .select(*keys, request)
+        .unionByName(failures.select(*keys), allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.min("request").alias("request"))
     )
-    following = F.lead("first").over(Window.partitionBy(*keys).orderBy(instant))
-    retries = instants.select(*keys, instant, following.alias("retry")).where(
+    backwards = Window.partitionBy("digest", "slot").orderBy(instant.desc())
+    following = F.min("request").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    retries = instants.select(*keys, following.alias("retry")).where(
         at_most_apart(instant, F.col("retry.timestamp_ns"), patience_ns)
     )
-    return failures.join(retries, [*keys, "timestamp_ns"], "left").withColumns(
-        {
-            "failed_ns": instant,
-            "retry_ns": F.col("retry.timestamp_ns"),
-            "retry_status": F.col("retry.status"),
-        }
-    )
+    return failures.join(retries, keys, "left")
+
+
+def _earliest_retries(failures: DataFrame) -> DataFrame:
+    return failures.groupBy(failures.drop("retry").columns).agg(F.min("retry").alias("retry"))
 
 
 class FailureRetries:
     """Matches failures with retries across batches, whichever of the two arrives first.
 
-    Requests are kept by their hour of event time. A batch matches again the failures of just
-    those hours that one of its requests lies in or could be a retry for.
+    Requests are kept by their hour of event time. A batch writes its own failures, and those of
+    the earlier ones for which it brings a retry.
     """
 
     def __init__(
@@ -76,34 +81,50 @@ class FailureRetries:
         if patience > timedelta(hours=1):
             raise ValueError("retries are looked for in the failure's hour and the next only")
         self.requests = Table(spark, f"{work_dir}/requests", REQUEST, partition_by="day")
-        self.failures = Table(spark, f"{work_dir}/failures", FAILURE, partition_by="day")
+        failures = Table(spark, f"{work_dir}/failures", FAILURE, partition_by="day")
+        self.failures = ChangeTable(failures, _earliest_retries)
         self.progress_dir = f"{work_dir}/progress/failure-retries"
         self.patience_ns = nanos(patience)
 
     def job(self, raw: Source) -> StreamJob:
         lines = accepted(check_lines(raw.subscribe(self.progress_dir)))
-        timed = lines.withColumn("event_time", ns_to_timestamp(F.col("timestamp_ns")))
-        stream = with_hour(timed, "event_time").select(*self.requests.columns)
+        digest = F.substring(F.unhex(F.sha2(F.concat_ws(" ", *SAME_REQUEST), 256)), 1, 16)
+        event_time = ns_to_timestamp(F.col("timestamp_ns"))
+        timed = lines.withColumns({"event_time": event_time, "digest": digest})
+        stream = with_hour(timed, "event_time").select("topic", "ip", *self.requests.columns)
         return StreamJob("failure-retries", stream, self.progress_dir, self._write_batch)
 
     def read(self) -> DataFrame:
-        return self.failures.read().drop("hour_number", "day")
+        return self.failures.read().selectExpr(
+            *COORDINATES,
+            "ip",
+            "timestamp_ns AS failed_ns",
+            "retry.timestamp_ns AS retry_ns",
+            "retry.status AS retry_status",
+        )
 
     def _write_batch(self, batch: DataFrame, load: Load) -> None:
-        reaches_back_to = F.try_subtract("timestamp_ns", F.lit(self.patience_ns))
-        earlier_hour = floor_div(reaches_back_to, nanos(timedelta(hours=1)))
         with cached(batch):
             self.requests.append(batch, load)
-            touched = distinct_values(batch, F.explode(F.array("hour_number", earlier_hour)))
-        hours = set(touched) - {None}
-        failures = read_hours(self.requests, hours).where(is_server_error())
-        requests = read_hours(self.requests, hours | {hour + 1 for hour in hours})
-        matched = match_retries(failures, requests, self.patience_ns).select(*self.failures.columns)
-        self.failures.rewrite(
-            days_of(hours),
-            lambda stored: stored.where(~F.col("hour_number").isin(hours)).unionByName(matched),
-            load,
-        )
+            new = batch.where(is_server_error())
+            requests = read_hours(self.requests, new, _hours_within(self.patience_ns))
+            changes = match_retries(new, requests, self.patience_ns).drop("status")
+            if not self.failures.table.is_empty():
+                changes = changes.unionByName(self._retried_by(batch))
+            self.failures.upsert(changes, load)
+
+    def _retried_by(self, batch: DataFrame) -> DataFrame:
+        stored = read_hours(self.failures.table, batch, _hours_within(-self.patience_ns))
+        alike = stored.join(lookup_table(batch.select("digest").distinct()), "digest", "left_semi")
+        known = _earliest_retries(alike).withColumnRenamed("retry", "so_far")
+        is_earlier = "retry IS NOT NULL AND (so_far IS NULL OR retry < so_far)"
+        return match_retries(known, batch, self.patience_ns).where(is_earlier).drop("so_far")
+
+
+def _hours_within(distance_ns: int) -> Column:
+    """A row's own hour and the one that lies a distance away, as two rows."""
+    reached = floor_div(F.try_add("timestamp_ns", F.lit(distance_ns)), nanos(timedelta(hours=1)))
+    return F.explode(F.array("hour_number", reached))
 
 
 def failed_request_retries_stream(

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators.dedupe import SEND, with_value_digest
-from logweir.operators.merging import touched
+from logweir.operators.merging import cached
 from logweir.operators.messages import accepted, check_records
 from logweir.schemas import COORDINATE_COLUMNS, COORDINATES, POINT_FIELD_COLUMNS, POINT_FIELDS
 from logweir.sources.datasets import dataset_topics
-from logweir.sources.scratch import scratch_path
+from logweir.sources.scratch import lookup_table, scratch_path
 from logweir.sources.table import Load, Table
 from logweir.sources.topics import Source
 from logweir.streaming.hours import HOUR_COLUMNS, read_hours, with_hour
@@ -39,9 +39,18 @@ class UniqueSends:
     def _write_batch(self, batch: DataFrame, load: Load) -> None:
         alike = [column for column in batch.columns if column != "msg_offset"]
         sends = batch.groupBy(*alike).agg(F.min("msg_offset").alias("msg_offset"))
-        with touched(self.sends, batch, "hour_number") as hours:
-            stored = read_hours(self.sends, hours)
-            self.sends.append(sends.join(stored, list(SEND), "left_anti"), load)
+        if self.sends.is_empty():
+            self._append(sends, load)
+            return
+        with cached(sends):
+            # Stored sends are sieved by hash as they are read, so only true copies go any further.
+            sieve = lookup_table(sends.select(F.xxhash64(*SEND).alias("hash")))
+            is_copy = F.xxhash64(*SEND) == F.col("hash")
+            copies = read_hours(self.sends, sends).join(sieve, is_copy, "left_semi").select(*SEND)
+            self._append(sends.join(lookup_table(copies), list(SEND), "left_anti"), load)
+
+    def _append(self, sends: DataFrame, load: Load) -> None:
+        self.sends.append(self.sends.balanced(sends).sortWithinPartitions("day", "msg_time"), load)
 
 
 def drop_redeliveries_stream(

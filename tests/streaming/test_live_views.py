@@ -1,17 +1,23 @@
 """How the live views take late, odd and plentiful messages."""
 
+from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
+from logweir.schemas import ADDRESS_LABEL
+from logweir.streaming import changes
+from logweir.streaming.bot_traffic import BotTraffic
 from logweir.streaming.client_state import ClientState
 from logweir.streaming.error_alerts import ErrorAlerts
 from logweir.streaming.heavy_paths import HeavyPaths
 from logweir.streaming.live_sessions import LiveSessions
+from logweir.streaming.retries import FailureRetries
 from logweir.streaming.runtime import run
 from logweir.streaming.status_counts import StatusCounts
 from logweir.streaming.unique_sends import UniqueSends
-from tests.compare import tuples
+from tests.compare import frame, tuples
 from tests.crashes import crash_after_every_commit, restart_until_done
 from tests.rows import NOON, at, epoch_ns, line, message, record
 
@@ -47,13 +53,55 @@ def test_a_late_line_joins_two_sessions_across_midnight(spark, feed, work_dir):
     feed.send([message(n, line(time)) for n, time in enumerate([before, after, other_week])])
     run(view.job(feed))
     assert view.read().count() == 3
-    untouched = view.sessions.folders(view.sessions.partitions()[:1])
+    untouched = view.sessions.table.folders()
 
     feed.send([message(3, line(at(hours=12)))])
     run(view.job(feed))
     sessions = view.read().select("session_start", "session_end", "requests")
     assert sorted(tuples(sessions)) == [(other_week, other_week, 1), (before, after, 3)]
-    assert set(untouched) < set(view.sessions.folders())
+    assert set(untouched) < set(view.sessions.table.folders())
+
+
+@pytest.mark.parametrize(
+    "view_type, value",
+    [(ClientState, record), (UniqueSends, record), (LiveSessions, line), (FailureRetries, line)],
+)
+def test_a_batch_writes_rows_for_what_arrived_not_for_what_is_stored(
+    spark, feed, work_dir, view_type, value
+):
+    def rows_written_after(offsets: range) -> int:
+        requests = {n: {"ip": f"10.0.{n % 7}.{n % 251}", "status": "500"} for n in offsets}
+        feed.send([message(n, value(at(seconds=n % 50), **each)) for n, each in requests.items()])
+        run(view_type(spark, work_dir).job(feed))
+        return sum(pq.read_metadata(file).num_rows for file in Path(work_dir).rglob("*.parquet"))
+
+    stored = rows_written_after(range(5000))
+    assert stored > 1500
+    assert 0 < rows_written_after(range(5000, 5020)) - stored <= 100
+
+
+def test_changes_are_merged_before_they_pile_up(spark, feed, work_dir, monkeypatch):
+    monkeypatch.setattr(changes, "MAX_WRITES", 4)
+    view = LiveSessions(spark, work_dir)
+    for offset, minutes in enumerate([0, 50, 25, 200, 60]):
+        feed.send([message(offset, line(at(minutes=minutes)))])
+        run(view.job(feed))
+    assert sorted(tuples(view.sessions.table.read().select("requests"))) == [(1,), (4,)]
+
+
+def test_lines_count_under_the_verdict_of_their_time(spark, feed, work_dir, monkeypatch):
+    verdicts = [(10, False), (20, None), (30, True), (30, False), (40, True)]
+    reviews = frame(spark, [("10.0.0.1", at(minutes=m), bot) for m, bot in verdicts], ADDRESS_LABEL)
+    view = BotTraffic(spark, work_dir, reviews)
+    crash_after_every_commit(monkeypatch)
+    for minutes in ([10, 30], [9, 29]):
+        feed.send([message(minute, line(), time=at(minutes=minute)) for minute in minutes])
+        restart_until_done(lambda: run(view.job(feed)))
+    assert sorted(tuples(view.read().drop("topic", "hour_start"))) == [
+        ("bot", 1, 100, 0.25),
+        ("person", 2, 200, 0.5),
+        ("unreviewed", 1, 100, 0.25),
+    ]
 
 
 def test_records_with_a_wrong_clock_go_to_the_side_output(spark, feed, work_dir):
