@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.http import url_route
 from logweir.functions.numbers import exact_sum, floor_div
 from logweir.functions.times import SECOND_NS
 from logweir.operators.dedupe import first_writes
+from logweir.schemas import COORDINATES
 from logweir.sources.datasets import read_dataset
 
 
@@ -17,28 +18,49 @@ def cache_hit_potential(
 ) -> DataFrame:
     """Show per route and cache lifetime how many successful GETs, and bytes, a cache would serve.
 
-    The cache is keyed by the whole url and emptied at every multiple of the lifetime. So of the
-    requests for a url in one such period, all but one are hits; the miss is taken to be the
-    largest response. Negative sizes count as 0.
+    The cache is keyed by the whole url. An entry lives from the second of its miss, and hits do not
+    renew it. Requests are first reduced to one row per url and second, so a url has no more rows to
+    replay than the store has seconds. Negative sizes count as 0.
     """
     is_cacheable = (F.col("method") == "GET") & (F.col("status") == "200")
     requests = first_writes(
         read_dataset(spark, data_dir, "access_points"),
         F.when(is_cacheable, F.col("url")).alias("url"),
-        floor_div(F.col("timestamp_ns"), SECOND_NS).alias("second"),
+        "timestamp_ns",
         F.greatest("byte_count", F.lit(0)).alias("size"),
     )
-    period = F.floor(F.col("second") / F.col("lifetime_seconds"))
-    entries = (
-        requests.where("url IS NOT NULL")
-        .withColumn("lifetime_seconds", F.explode(F.lit(list(lifetimes_seconds))))
-        .groupBy("topic", "url", "lifetime_seconds", period)
-        .agg(F.count("*").alias("requests"), (exact_sum("size") - F.max("size")).alias("saved"))
+    second = floor_div(F.col("timestamp_ns"), SECOND_NS).alias("second")
+    seconds = requests.where("url IS NOT NULL").groupBy("topic", "url", second).agg(
+        F.count("*").alias("requests"),
+        exact_sum("size").alias("bytes"),
+        F.min(F.struct("timestamp_ns", *COORDINATES, "size"))["size"].alias("first_size"),
     )
-    hits = F.sum("requests") - F.count("*")
-    return entries.groupBy("topic", url_route().alias("route"), "lifetime_seconds").agg(
+    urls = seconds.groupBy("topic", "url").agg(
+        F.sum("requests").alias("requests"),
+        exact_sum("bytes").alias("bytes"),
+        F.sort_array(F.collect_list(F.struct("second", "first_size"))).alias("timeline"),
+    )
+    lifetimes = urls.withColumn("lifetime_seconds", F.explode(F.lit(list(lifetimes_seconds))))
+    replayed = lifetimes.withColumn("missed", _misses("timeline", F.col("lifetime_seconds")))
+    hits = F.sum("requests") - F.sum("missed.requests")
+    return replayed.groupBy("topic", url_route().alias("route"), "lifetime_seconds").agg(
         F.sum("requests").alias("requests"),
         hits.alias("hits"),
         (hits / F.sum("requests")).alias("hit_share"),
-        exact_sum("saved").alias("bytes_saved"),
+        (exact_sum("bytes") - exact_sum("missed.bytes")).alias("bytes_saved"),
     )
+
+
+def _misses(timeline: str, lifetime: Column) -> Column:
+    """The ``requests`` and ``bytes`` that one url's entry fails to serve."""
+
+    def next_second(state: Column, tick: Column) -> Column:
+        refilled = F.struct(
+            (tick["second"] + lifetime).alias("expires"),
+            (state["requests"] + 1).alias("requests"),
+            (state["bytes"] + tick["first_size"]).alias("bytes"),
+        )
+        return F.when(tick["second"] < state["expires"], state).otherwise(refilled)
+
+    empty = "CAST((NULL, 0, 0) AS STRUCT<expires BIGINT, requests BIGINT, bytes DECIMAL(38, 0)>)"
+    return F.aggregate(timeline, F.expr(empty), next_second)
