@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 REFUSED_STATUSES = ("403", "404")
 DENIED_STATUSES = ("401", "403")
 
+_DOTTED = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
+
 
 def url_path(url: Column | str = "url") -> Column:
     """The url without scheme, host, query and fragment; ``/`` if nothing is left."""
@@ -66,11 +68,21 @@ def ipv4_number(ip: Column) -> Column:
 
 
 def masked_address(ip: Column) -> Column:
-    """The /24 network of an IPv4 or the /48 of an IPv6 address; empty if it shows neither."""
+    """The /24 network of an IPv4 or the /48 of an IPv6 address; empty if it is neither.
+
+    An IPv4 address that is mapped into IPv6 is masked as the IPv4 address that it is.
+    """
+    is_ipv4 = ip.rlike(rf"\A(?:(?:::|(?:0{{1,4}}:){{5}})[fF]{{4}}:)?{_DOTTED}\z")
     ipv4 = F.concat(F.substring_index(ip, ".", 3), F.lit(".0"))
-    ipv6 = F.concat(F.substring_index(ip, ":", 3), F.lit("::"))
-    return (
-        F.when(ip.rlike(r"\A[0-9]{1,3}(?:\.[0-9]{1,3}){3}\z"), ipv4)
-        .when(ip.rlike(r"\A(?:\p{XDigit}{1,4}:){3}"), ipv6)
-        .otherwise("")
-    )
+    return F.when(is_ipv4, ipv4).otherwise(F.coalesce(_ipv6_network(ip), F.lit("")))
+
+
+def _ipv6_network(ip: Column) -> Column:
+    """The first three groups in their shortest spelling; null unless the text is an address."""
+    bare = F.regexp_replace(F.lower(F.substring_index(ip, "%", 1)), rf"(?<=:){_DOTTED}\z", "0:0")
+    left_out = 8 - F.regexp_count(bare, F.lit("[^:]+"))
+    zeros = F.concat(F.lit(":"), F.repeat(F.lit("0:"), left_out))
+    expanded = F.btrim(F.replace(bare, F.lit("::"), zeros), F.lit(":"))
+    groups = F.regexp_replace(F.substring_index(expanded, ":", 3), "(?<![^:])0+(?=[^:])", "")
+    network = F.concat(F.regexp_replace(groups, r"(?:(?:\A|:)0)+\z", ""), F.lit("::"))
+    return F.when(expanded.rlike(r"\A[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){7}\z"), network)

@@ -58,8 +58,16 @@ def test_masking_leaves_only_the_network_and_can_be_repeated(spark):
     expected = {
         "192.0.2.77": "192.0.2.0",
         "2001:db8:5:6::7": "2001:db8:5::",
-        "2001:db8::7": "",
-        "::ffff:192.0.2.77": "",
+        "2001:db8::7": "2001:db8::",
+        "2001:0DB8:0000:0042:0000:8A2E:0370:7334": "2001:db8::",
+        "1::3:4:5:6:7:8": "1:0:3::",
+        "2000:0:10::": "2000:0:10::",
+        "::1": "::",
+        "fe80::1%eth0": "fe80::",
+        "64:ff9b::192.0.2.77": "64:ff9b::",
+        "::ffff:192.0.2.77": "::ffff:192.0.2.0",
+        "1::2::3": "",
+        "2001:db8:5": "",
         "192.0.2.77, 192.0.2.78": "",
         "laptop.example": "",
     }
