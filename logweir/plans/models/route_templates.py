@@ -6,12 +6,17 @@ given file extension; it is variable if the requests that were served spread ove
 Refused requests teach nothing, so scanners cannot invent templates.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.http import REFUSED_STATUSES, has_status_class, url_route
 from logweir.functions.numbers import sum_if
 from logweir.operators.ranking import most_frequent
+from logweir.operators.skew import salted_join
 from logweir.sources.datasets import read_dataset
 from logweir.sources.scratch import lookup_table, materialize
 
@@ -25,6 +30,11 @@ CERTAIN_SPREAD = 100
 # A value with this share of a variable slot's requests stays literal, like ``me`` in ``/user/me``.
 LITERAL_SHARE = 0.3
 
+VARIABLE_SLOT = (
+    "topic STRING, position INT, parent STRING, extension STRING, placeholder STRING, "
+    "literal STRING, step INT"
+)
+
 _SLOT = ["topic", "position", "parent", "extension"]
 
 
@@ -52,29 +62,46 @@ def _variable_slots(pieces: DataFrame) -> DataFrame:
     return variable.select(*_SLOT, "placeholder", "literal")
 
 
-def with_template(routes: DataFrame) -> DataFrame:
-    """Add the ``template`` to one row per topic and ``route``, given how often each was ``served``.
-
-    Folding a slot gives the pieces after it a common parent, which can reveal the next variable
-    slot, so the search repeats until it finds none. Routes that were never served get a template
-    too, without having a say in it.
-    """
+def _folded(routes: DataFrame, slots_at: Callable[[int, DataFrame], DataFrame]) -> DataFrame:
+    """Add the ``template``: step by step, fold the slots given for the pieces, until none are."""
     routes = materialize(routes.withColumn("route_id", F.monotonically_increasing_id()))
-    kept = ["route_id", "topic", "served"]
+    kept = [column for column in ("route_id", "topic", "served") if column in routes.columns]
     pieces = routes.select(*kept, F.posexplode(F.split("route", "/")).alias("position", "piece"))
     folded = "if(placeholder IS NULL OR piece IN ('', literal), piece, placeholder) AS piece"
-    while True:
+    for step in count():
         pieces = materialize(_with_slot(pieces))
-        variable = lookup_table(_variable_slots(pieces))
+        variable = slots_at(step, pieces)
         if variable.isEmpty():
             break
-        pieces = pieces.join(variable, _SLOT, "left").selectExpr(*kept, "position", folded)
+        joined = salted_join(pieces, variable, _SLOT, ["route_id"], "left")
+        pieces = joined.selectExpr(*kept, "position", folded)
 
     in_order = F.sort_array(F.collect_list(F.struct("position", "piece")))["piece"]
     templates = pieces.groupBy("route_id").agg(F.array_join(in_order, "/").alias("template"))
     return routes.join(templates, "route_id").drop("route_id")
 
 
+def learn_templates(routes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The routes with their ``template``, and the variable slots that were found at each step.
+
+    There is one input row per topic and ``route``, with how often it was ``served``. Folding a slot
+    gives the pieces after it a common parent, which can reveal the next variable slot, so the
+    search repeats until it finds none. Routes that were never served have no say.
+    """
+    found = []
+
+    def search(step: int, pieces: DataFrame) -> DataFrame:
+        found.append(lookup_table(_variable_slots(pieces).withColumn("step", F.lit(step))))
+        return found[-1]
+
+    return _folded(routes, search), reduce(DataFrame.union, found)
+
+
+def apply_templates(routes: DataFrame, slots: DataFrame) -> DataFrame:
+    """Add the ``template`` to any routes, by slots that were learned before."""
+    return _folded(routes, lambda step, _: slots.where(F.col("step") == step))
+
+
 def route_usage(requests: DataFrame) -> DataFrame:
     """Per topic and route its ``requests``, and how many were ``served``.
 
@@ -93,7 +120,7 @@ def learn_route_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each service's endpoints as learned templates, with their traffic and busiest route."""
     points = read_dataset(spark, data_dir, "access_points")
     requests = points.withColumns({"route": url_route(), "seen": F.lit(1)})
-    routes = with_template(route_usage(requests))
+    routes, _ = learn_templates(route_usage(requests))
     variables = F.regexp_count("template", F.lit("(?<![^/]):(?:id|name|token)"))
     return routes.groupBy("topic", "template").agg(
         variables.alias("variables"),

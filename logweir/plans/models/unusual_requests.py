@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 
 from logweir.functions.http import query_names, url_query, url_route
 from logweir.operators.messages import accepted, check_records
-from logweir.operators.totals import with_group_totals
-from logweir.plans.models.route_templates import route_usage, with_template
+from logweir.operators.skew import salted_join
+from logweir.plans.models.route_templates import (
+    VARIABLE_SLOT,
+    apply_templates,
+    learn_templates,
+    route_usage,
+)
 from logweir.schemas import COORDINATES
 from logweir.sources.datasets import read_dataset
-from logweir.sources.scratch import lookup_table, materialize
+from logweir.sources.scratch import lookup_table, materialize, scratch_path
+from logweir.sources.table import Table
 
 # Each part of a shape, with the parts that its likelihood depends on.
 DEPENDS_ON = {
@@ -28,6 +34,9 @@ DEPENDS_ON = {
 }
 SHAPE = ["topic", *DEPENDS_ON]
 
+_TRAITS = ["topic", "route", "method", "parameters", "spelling", "status", "size"]
+_CONTEXT = ["part", "given"]
+
 # Added to every count, so that something never seen is very surprising but not infinitely so.
 PSEUDO_COUNT = 0.1
 # How many values a part is taken to have besides those seen. Without them, anything would be
@@ -58,68 +67,89 @@ def _with_traits(requests: DataFrame) -> DataFrame:
     )
 
 
-def score_shapes(shapes: DataFrame) -> DataFrame:
-    """Add ``score`` and the most surprising part, ``main_cause``, to shapes ``seen`` so often."""
+def _factors(shapes: DataFrame) -> DataFrame:
+    """A row for each part of each shape, with its ``value`` and what it is ``given``."""
     factors = ", ".join(
         f"'{part}', array({', '.join(given)}), {part}" for part, given in DEPENDS_ON.items()
     )
-    uses = shapes.selectExpr("*", f"stack({len(DEPENDS_ON)}, {factors}) AS (part, given, value)")
-    context, outcome = ["part", "given"], ["part", "given", "value"]
-    times = F.col("times")
-    counts = with_group_totals(
-        uses.groupBy(*outcome).agg(F.sum("seen").alias("times")),
-        context,
-        ["value"],
-        total=(F.sum, times),
-        known=(F.sum, F.signum(times)),
-    )
-    values = F.col("known") + UNSEEN_VALUES
-    chance = (times + PSEUDO_COUNT) / (F.col("total") + PSEUDO_COUNT * values)
-    model = lookup_table(counts.select(*outcome, F.log2(1 / chance).alias("bits")))
-    return (
-        uses.join(model, outcome)
-        .groupBy(*SHAPE, "seen")
-        .agg(
-            F.round(F.sum("bits"), 2).alias("score"),
-            F.max(F.struct("bits", "part"))["part"].alias("main_cause"),
+    return shapes.selectExpr("*", f"stack({len(DEPENDS_ON)}, {factors}) AS (part, given, value)")
+
+
+class RequestModel:
+    """What is normal for each service, kept in tables below a folder."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        context = "part STRING, given ARRAY<STRING>"
+        self.slots = Table(spark, f"{path}/slots", VARIABLE_SLOT)
+        self.values = Table(spark, f"{path}/values", f"{context}, value STRING, times BIGINT")
+        self.contexts = Table(spark, f"{path}/contexts", f"{context}, total BIGINT, known BIGINT")
+        self.limits = Table(spark, f"{path}/limits", "topic STRING, highest_normal DOUBLE")
+
+    def is_fitted(self) -> bool:
+        """Whether a fit has been completed. The limits go first and are written last."""
+        return not self.limits.is_empty()
+
+    def fit(self, history: DataFrame, normal_share: float = 0.99) -> None:
+        """Learn from the requests to routes that are served, so that scanners teach it nothing.
+
+        A request is unusual if it scores higher than ``normal_share`` of those of its service.
+        """
+        self.limits.replace(self.limits.folders(), None)
+        seen = F.count("*").alias("seen")
+        sightings = materialize(_with_traits(history).groupBy(*_TRAITS).agg(seen))
+        routes, slots = learn_templates(route_usage(sightings))
+        self.slots.overwrite(slots)
+
+        served = routes.where("served > 0").select("topic", "route", "template")
+        normal = salted_join(sightings, served, ["topic", "route"], _TRAITS)
+        shapes = materialize(normal.groupBy(*SHAPE).agg(F.sum("seen").alias("seen")))
+        values = _factors(shapes).groupBy(*_CONTEXT, "value")
+        self.values.overwrite(values.agg(F.sum("seen").alias("times")))
+        totals = F.sum("times").alias("total"), F.count("*").alias("known")
+        self.contexts.overwrite(self.values.read().groupBy(*_CONTEXT).agg(*totals))
+        # Scores have two decimals, so the exact percentile holds a few thousand values per topic.
+        limit = F.percentile("score", normal_share, F.col("seen")).alias("highest_normal")
+        self.limits.overwrite(self._scored(shapes).groupBy("topic").agg(limit))
+
+    def score(self, requests: DataFrame) -> DataFrame:
+        """Add ``template``, ``score``, ``main_cause`` and ``is_unusual`` to new requests.
+
+        They do not count towards the model, so a flood cannot make itself normal.
+        """
+        new = materialize(_with_traits(requests))
+        kinds = materialize(new.groupBy(*_TRAITS).count())
+        templates = apply_templates(kinds.select("topic", "route").distinct(), self.slots.read())
+        shaped = salted_join(kinds.drop("count"), templates, ["topic", "route"], _TRAITS)
+        judged = self._scored(materialize(shaped)).join(self.limits.read(), "topic", "left")
+        verdicts = judged.withColumn("is_unusual", F.expr("nvl(score > highest_normal, true)"))
+        joined = salted_join(new, lookup_table(verdicts), _TRAITS, requests.columns, sizes=kinds)
+        return joined.select(*requests.columns, "template", "score", "main_cause", "is_unusual")
+
+    def _scored(self, shapes: DataFrame) -> DataFrame:
+        """Add ``score`` and the most surprising part, ``main_cause``, to distinct rows."""
+        uses = counted = _factors(shapes)
+        for table, keys in [(self.values, [*_CONTEXT, "value"]), (self.contexts, _CONTEXT)]:
+            sizes = uses.groupBy(*keys).count()
+            counted = salted_join(counted, table.read(), keys, shapes.columns, "left", sizes)
+        values = F.zeroifnull("known") + UNSEEN_VALUES
+        chances = F.zeroifnull("total") + PSEUDO_COUNT * values
+        bits = F.log2(chances / (F.zeroifnull("times") + PSEUDO_COUNT))
+        return counted.groupBy(*shapes.columns).agg(
+            F.round(F.sum(bits), 2).alias("score"),
+            F.max(F.struct(bits, "part"))["part"].alias("main_cause"),
         )
-    )
 
 
-def score_requests(history: DataFrame, new: DataFrame, normal_share: float = 0.99) -> DataFrame:
-    """Add template, score, main cause and ``is_unusual`` to new requests, given the history.
+def score_unusual_requests(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, refit: bool = False
+) -> DataFrame:
+    """Score each accepted message of the encoded topics against the requests in the store.
 
-    A request is unusual if it scores higher than ``normal_share`` of its service's history.
-    New requests never count towards the model, so a flood cannot make itself normal.
+    The store is read only if the work folder holds no model yet, or to ``refit`` it.
     """
-    new = materialize(_with_traits(new))
-    traits = ["topic", "route", "method", "parameters", "spelling", "status", "size"]
-    both = _with_traits(history).selectExpr(*traits, "1 AS seen")
-    both = both.unionByName(new.selectExpr(*traits, "0 AS seen"))
-    times_seen = F.sum("seen").alias("seen")
-    sightings = materialize(both.groupBy(*traits).agg(times_seen))
-
-    routes = with_template(route_usage(sightings))
-    templates = lookup_table(routes.select("topic", "route", "template"))
-    shapes = sightings.join(templates, ["topic", "route"]).groupBy(*SHAPE).agg(times_seen)
-    scores = lookup_table(score_shapes(materialize(shapes)))
-    # Scores have two decimals, so the exact percentile holds a few thousand values per topic.
-    limits = scores.groupBy("topic").agg(
-        F.percentile("score", normal_share, F.col("seen")).alias("limit")
-    )
-    return (
-        new.join(templates, ["topic", "route"])
-        .join(scores, SHAPE)
-        .join(lookup_table(limits), "topic")
-        .withColumn("is_unusual", F.coalesce(F.col("score") > F.col("limit"), F.lit(True)))
-        .drop("route", "parameters", "spelling", "size", "seen", "limit")
-    )
-
-
-def score_unusual_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each accepted message of the encoded topics against the requests in the store."""
+    model = RequestModel(spark, f"{work_dir or scratch_path(spark, 'unusual')}/request_model")
+    if refit or not model.is_fitted():
+        model.fit(read_dataset(spark, data_dir, "access_points"))
     shown = [*COORDINATES, "ip", "method", "url", "status", "byte_count"]
     records = accepted(check_records(read_dataset(spark, data_dir, "encoded_messages")))
-    history = read_dataset(spark, data_dir, "access_points")
-    scored = score_requests(history, records.select(*shown).distinct())
-    return scored.select(*shown, "template", "score", "main_cause", "is_unusual")
+    return model.score(records.select(*shown).distinct())

@@ -118,12 +118,13 @@ def test_names_and_tokens_are_learned_but_not_from_scanners(spark, tmp_path):
     assert tuples(learned.where("NOT is_served").select("variables")) == [(0,)] * 200
 
 
-def test_planted_oddities_score_higher_than_usual_requests(spark, tmp_path):
+def test_planted_oddities_score_higher_than_usual_requests(spark, tmp_path, work_dir):
     history = [point(n, url=f"/entry/{n}?page=1", byte_count=5000 + n) for n in range(400)]
     history += [point(n, url="/login", method="POST", status="302") for n in range(100)]
+    history += [point(n, url="/.env", status="404", byte_count=5100) for n in range(100)]
     usual = {"url": "/entry/7777?page=9", "byte": "5100"}
     oddities = {
-        "template": {"url": "/.env"},
+        "template": {"url": "/.env", "status": "404"},
         "method": {"method": "POST"},
         "parameters": {"url": "/entry/1?cmd=ls"},
         "spelling": {"url": "/entry/1?page=1'%20OR%201"},
@@ -134,6 +135,10 @@ def test_planted_oddities_score_higher_than_usual_requests(spark, tmp_path):
     new = [message(n, record(**request), "user_avro") for n, request in enumerate(requests)]
     data_dir = write_datasets(tmp_path, access_points=history, encoded_messages=new * 2)
 
-    scored = jobs.score_unusual_requests(spark, data_dir).orderBy("msg_offset").collect()
+    scored = jobs.score_unusual_requests(spark, data_dir, work_dir).orderBy("msg_offset").collect()
     assert [row.is_unusual for row in scored] == [False] * 50 + [True] * len(oddities)
     assert [row.main_cause for row in scored[50:]] == list(oddities)
+
+    without_store = write_datasets(tmp_path / "later", encoded_messages=new)
+    by_saved_model = jobs.score_unusual_requests(spark, without_store, work_dir)
+    assert by_saved_model.orderBy("msg_offset").collect() == scored
