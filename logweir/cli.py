@@ -4,23 +4,27 @@ import inspect
 import signal
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from threading import Event
 
 from pyspark.sql import DataFrame
 
 from logweir import jobs
 from logweir.plans.ingest.backfill import load_log_folder
-from logweir.plans.ingest.publish import envelope_value, plain_value, publish_requests
+from logweir.plans.ingest.publish import json_publisher, plain_publisher, publish_requests
 from logweir.plans.upkeep.compaction import compact_closed_dates, compact_folders
+from logweir.plans.upkeep.cycle import keep_store
 from logweir.plans.upkeep.privacy import mask_addresses
-from logweir.plans.upkeep.retention import POINT_RETENTION, remove_old_points
+from logweir.plans.upkeep.retention import MESSAGE_RETENTION, POINT_RETENTION, trim_live_topics
 from logweir.schemas import ENCODED_TOPICS, SERVICES, TOPIC_ROUTES
 from logweir.session import create_session
 from logweir.sources.datasets import dataset_topics, read_dataset, register_views
 from logweir.sources.folders import Folder
 from logweir.sources.kafka import KafkaTopics
+from logweir.sources.scratch import short_lived_steps
 from logweir.sources.table import retired_folders
 from logweir.sources.topics import FolderTopics, Source, Start
 from logweir.streaming.client_state import ClientState
@@ -76,9 +80,9 @@ def publish(args: Namespace) -> None:
     spark = create_session()
     folder = f"{args.work_dir}/raw_messages"
     raw = KafkaTopics(spark, args.kafka) if args.kafka else FolderTopics(spark, folder)
-    value = envelope_value(args.zone) if args.json else plain_value()
+    publisher = json_publisher(args.zone) if args.json else plain_publisher()
     requests = read_dataset(spark, args.data_dir, "request_records")
-    publish_requests(requests, value, raw, args.work_dir)
+    publish_requests(requests, publisher, raw, args.work_dir)
 
 
 def ingest(args: Namespace) -> None:
@@ -88,7 +92,7 @@ def ingest(args: Namespace) -> None:
     routes = dict(args.route or TOPIC_ROUTES)
     deployment = Deployment(create_session(), args.work_dir, raw, encoded, routes, args.unwrap)
     stages = [args.only] if args.only else STAGES
-    with _stop_on_signal() as stop:
+    with _stop_on_signal() as stop, _every(args.upkeep_hours, lambda: upkeep(args), stop):
         deployment.ingest(stages, Start[args.start.upper()], args.interval, stop)
 
 
@@ -106,23 +110,27 @@ def backfill(args: Namespace) -> None:
     outcomes.groupBy("service", "outcome").count().orderBy("service", "outcome").show()
 
 
+@short_lived_steps()
 def upkeep(args: Namespace) -> None:
-    """Expire old points, merge small files, and print the folders that are no longer needed."""
+    """Expire old points and messages, merge small files, and print the folders left to delete."""
     spark, now = create_session(), datetime.now(timezone.utc)
     store = StoreStage(spark, args.work_dir)
-    remove_old_points(store.points, now, timedelta(days=args.keep_days))
+    keep_store(store.points, now, timedelta(days=args.keep_days))
     if args.mask_after_days is not None:
         mask_addresses(store.points, now, timedelta(days=args.mask_after_days))
+    for name in TOPICS:
+        topics = FolderTopics(spark, f"{args.work_dir}/{name}")
+        trim_live_topics(topics, now, timedelta(days=args.topic_days))
 
     appended_by_date = [
-        store.points,
         ClientState(spark, args.work_dir).ledger.table,
         FailureRetries(spark, args.work_dir).requests,
         UniqueSends(spark, args.work_dir).sends,
     ]
     for table in appended_by_date:
-        compact_closed_dates(table)
+        compact_closed_dates(table, today=now.date())
     compact_folders(store.quarantine, store.quarantine.folders())
+    store.quarantine.sweep()
     for path in retired_folders(Folder(spark, args.work_dir)):
         print(path)
 
@@ -151,6 +159,30 @@ def _stop_on_signal() -> Iterator[Event]:
             signal.signal(number, handler)
 
 
+@contextmanager
+def _every(hours: float | None, action: Callable[[], None], stop: Event) -> Iterator[None]:
+    """Repeat an action beside the block, and once after it. Its failure stops the block too."""
+    if hours is None:
+        yield
+        return
+
+    def repeat() -> None:
+        try:
+            while not stop.wait(hours * 3600):
+                action()
+        finally:
+            stop.set()
+
+    with ThreadPoolExecutor(1) as pool:
+        repeating = pool.submit(repeat)
+        try:
+            yield
+        finally:
+            stop.set()
+    repeating.result()
+    action()
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="logweir", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -171,6 +203,11 @@ def _parser() -> ArgumentParser:
     topics = stream.add_mutually_exclusive_group()
     topics.add_argument("--kafka", metavar="SERVERS", help="read topics from these brokers")
     topics.add_argument("--data-dir", help="read topics from here, not from the work folder")
+    ages = ArgumentParser(add_help=False)
+    days = partial(ages.add_argument, type=float, metavar="DAYS")
+    days("--keep-days", default=POINT_RETENTION.days, help="retention of points")
+    days("--topic-days", default=MESSAGE_RETENTION.days, help="retention of topics in folders")
+    days("--mask-after-days", help="retention of whole client addresses")
 
     command("jobs", list_jobs)
 
@@ -187,11 +224,12 @@ def _parser() -> ArgumentParser:
     option("--json", action="store_true", help="wrap each line in a JSON envelope")
     option("--zone", default="UTC", help="time zone of the clock in JSON lines")
 
-    option = command("ingest", ingest, work, stream)
+    option = command("ingest", ingest, work, stream, ages)
     option("--only", choices=STAGES, help="run just this stage")
     option("--start", choices=["oldest", "latest"], default="oldest", help="at the first start")
     option("--route", nargs=2, action="append", metavar=("RAW", "ENCODED"), help="a pair of topics")
     option("--unwrap", action="store_true", help="accept lines in JSON envelopes too")
+    option("--upkeep-hours", type=float, help="also run upkeep this often, and at the end")
 
     option = command("watch", watch, work, stream)
     option("views", nargs="+", choices=VIEWS, metavar="VIEW", help=", ".join(VIEWS))
@@ -199,9 +237,7 @@ def _parser() -> ArgumentParser:
     option = command("backfill", backfill, work)
     option("log_dir", help="folder tree of SERVICE_access_log_YYYYMMDD.log files")
 
-    option = command("upkeep", upkeep, work)
-    option("--keep-days", type=float, default=POINT_RETENTION.days, help="retention of points")
-    option("--mask-after-days", type=float, help="retention of whole client addresses")
+    command("upkeep", upkeep, work, ages)
     return parser
 
 

@@ -1,5 +1,7 @@
 """The publishers: requests become log lines on their service's raw topic."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,16 +19,23 @@ PARTITIONS_PER_TOPIC = 3
 SET_ASIDE = f"{schemas.REQUEST}, reason STRING"
 
 
-def plain_value() -> Column:
-    """A request as a bare line in Seoul time, to the second."""
+class Publisher(NamedTuple):
+    """How a request becomes a message ``value``. Publishers that share a topic differ in number."""
+
+    number: int
+    value: Column
+
+
+def plain_publisher() -> Publisher:
+    """Sends a request as a bare line in Seoul time, to the second."""
     time_text = seoul_text(F.unix_micros("requested_at"), SECOND_US)
-    return F.concat(render_line(time_text), F.lit("\n"))
+    return Publisher(0, F.concat(render_line(time_text), F.lit("\n")))
 
 
-def envelope_value(zone: str = "UTC") -> Column:
-    """A request as a JSON envelope, stamped to the microsecond with the clock of ``zone`` and Z."""
+def json_publisher(zone: str = "UTC") -> Publisher:
+    """Sends a JSON envelope, stamped to the microsecond with the clock of ``zone`` and Z."""
     time_text = micros_z_text(F.col("requested_at"), zone)
-    return wrap_line(F.concat(render_line(time_text), F.lit("\n")))
+    return Publisher(1, wrap_line(F.concat(render_line(time_text), F.lit("\n"))))
 
 
 def set_aside_table(spark: SparkSession, work_dir: str) -> Table:
@@ -34,22 +43,26 @@ def set_aside_table(spark: SparkSession, work_dir: str) -> Table:
     return Table(spark, f"{work_dir}/unpublished_requests", SET_ASIDE)
 
 
-def publish_requests(requests: DataFrame, value: Column, target: Target, work_dir: str) -> None:
-    """Send ``value`` for each complete request of a known service, and set the others aside.
+def publish_requests(
+    requests: DataFrame, publisher: Publisher, target: Target, work_dir: str
+) -> None:
+    """Send each complete request of a known service, and set the others aside.
 
-    Where the target does not number messages itself, the request id serves as the offset.
+    Where the target does not number messages itself, the request id serves as the offset. Each
+    publisher then has partitions of its own, so that its messages are not taken for another's.
     """
     is_incomplete = F.expr(" OR ".join(f"{column} IS NULL" for column in requests.columns))
     reason = F.when(is_incomplete, "incomplete").when(
         ~F.col("service").isin(*schemas.SERVICES), "unknown_service"
     )
     checked = requests.withColumn("reason", reason)
+    lane = F.pmod(F.hash("request_id"), F.lit(PARTITIONS_PER_TOPIC))
     target.publish(
         checked.where("reason IS NULL").select(
             F.col("service").alias("topic"),
-            F.pmod(F.hash("request_id"), F.lit(PARTITIONS_PER_TOPIC)).alias("msg_partition"),
+            (lane + publisher.number * PARTITIONS_PER_TOPIC).alias("msg_partition"),
             F.col("request_id").alias("msg_offset"),
-            value.cast("binary").alias("msg_value"),
+            publisher.value.cast("binary").alias("msg_value"),
             F.col("requested_at").alias("msg_time"),
         )
     )
@@ -58,25 +71,24 @@ def publish_requests(requests: DataFrame, value: Column, target: Target, work_di
 
 
 def _publish_dataset(
-    spark: SparkSession, data_dir: str, work_dir: str | None, value: Column, name: str
+    spark: SparkSession, data_dir: str, work_dir: str | None, publisher: Publisher, name: str
 ) -> DataFrame:
     work_dir = work_dir or scratch_path(spark, "publish")
     raw = FolderTopics(spark, f"{work_dir}/raw_messages")
-    publish_requests(read_dataset(spark, data_dir, "request_records"), value, raw, work_dir)
-    return raw.read().selectExpr(
-        "msg_offset AS request_id", "topic", f"string(msg_value) AS {name}"
-    )
+    publish_requests(read_dataset(spark, data_dir, "request_records"), publisher, raw, work_dir)
+    own = raw.read().where(f"msg_partition div {PARTITIONS_PER_TOPIC} = {publisher.number}")
+    return own.selectExpr("msg_offset AS request_id", "topic", f"string(msg_value) AS {name}")
 
 
 def publish_plain_lines(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Publish the requests as bare lines and return what the topics then hold."""
-    return _publish_dataset(spark, data_dir, work_dir, plain_value(), "line")
+    """Publish the requests as bare lines and return those that the topics then hold."""
+    return _publish_dataset(spark, data_dir, work_dir, plain_publisher(), "line")
 
 
 def publish_json_lines(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, zone: str = "UTC"
 ) -> DataFrame:
-    """Publish the requests as JSON envelopes and return what the topics then hold."""
-    return _publish_dataset(spark, data_dir, work_dir, envelope_value(zone), "envelope")
+    """Publish the requests as JSON envelopes and return those that the topics then hold."""
+    return _publish_dataset(spark, data_dir, work_dir, json_publisher(zone), "envelope")

@@ -2,6 +2,7 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -24,8 +25,10 @@ def compact_folders(
         table.replace(folders, table.read_folders(folders).coalesce(wanted))
 
 
-def compact_closed_dates(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Compact every date before the newest of a table that is laid out by date.
+def compact_closed_dates(
+    table: Table, target_file_bytes: int = TARGET_FILE_BYTES, today: date | None = None
+) -> None:
+    """Compact every date before ``today``, or before the newest, of a table laid out by date.
 
     Each date is swapped atomically on its own, so a stream can go on appending and an interrupted
     run keeps the dates it has finished.
@@ -35,8 +38,10 @@ def compact_closed_dates(table: Table, target_file_bytes: int = TARGET_FILE_BYTE
     def compact(day: str) -> None:
         compact_folders(table, table.folders([day]), target_file_bytes)
 
+    days = table.partitions()
+    closed = [day for day in days if day < today.isoformat()] if today else days[:-1]
     with ThreadPoolExecutor(DATES_AT_ONCE) as pool:
-        list(pool.map(compact, table.partitions()[:-1]))
+        list(pool.map(compact, closed))
     table.sweep()
 
 

@@ -1,7 +1,9 @@
 """Retention: points are kept for a week, topic messages for a day."""
 
+import hashlib
 from datetime import datetime, timedelta, timezone
 from functools import reduce
+from posixpath import basename, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +13,11 @@ from logweir.functions.numbers import exact_sum
 from logweir.operators.messages import with_point_date
 from logweir.schemas import COORDINATES, TOPIC_PARTITION
 from logweir.sources.datasets import read_dataset
-from logweir.sources.scratch import lookup_table, scratch_path
+from logweir.sources.log_files import relative_path
+from logweir.sources.scratch import lookup_table, materialize, scratch_path
 from logweir.sources.store import point_table
 from logweir.sources.table import Load, Table
+from logweir.sources.topics import FolderTopics
 
 POINT_RETENTION = timedelta(weeks=1)
 MESSAGE_RETENTION = timedelta(days=1)
@@ -71,27 +75,75 @@ def expire_points(
     )
 
 
+def _start_offsets(messages: DataFrame, cutoff: datetime) -> DataFrame:
+    """Like a broker, retention cuts a partition only at its front.
+
+    Everything from the first message that is recent enough stays, however old the later ones say
+    they are.
+    """
+    first_recent = F.min(F.when(F.col("msg_time") >= F.lit(cutoff), F.col("msg_offset")))
+    start = F.coalesce(first_recent, F.max("msg_offset") + 1).alias("start_offset")
+    return lookup_table(messages.groupBy(*TOPIC_PARTITION).agg(start))
+
+
+def trim_live_topics(
+    topics: FolderTopics, now: datetime, retention: timedelta = MESSAGE_RETENTION
+) -> None:
+    """Remove the old messages from topics that streams are following.
+
+    A stream knows a file by its path. So a file that loses some of its messages is replaced under
+    the same name, and no subscriber gets the rest twice or misses it. Files of another run cannot
+    be replaced; like a broker's segments, they leave the topic once their whole folder is old.
+    """
+    table, messages = topics.table, topics.read()
+    if table.is_empty():
+        return
+    starts = _start_offsets(messages, now.astimezone(timezone.utc) - retention)
+    located = messages.withColumn("file", relative_path(table.root, "_metadata.file_path"))
+    placed = located.join(starts, list(TOPIC_PARTITION))
+    is_kept = F.col("msg_offset") >= F.col("start_offset")
+    files = placed.groupBy("file").agg(F.some(is_kept), F.every(is_kept)).collect()
+
+    in_use = {dirname(file) for file, has_kept, _ in files if has_kept}
+    if spent := [folder for folder in table.folders() if folder not in in_use]:
+        table.replace(spent, None)
+    table.sweep()
+    cut = {
+        file: has_kept
+        for file, has_kept, is_whole in files
+        if not is_whole and dirname(file) in in_use and (table.root / file).is_own()
+    }
+    if cut:
+        _replace_files(table, cut, placed.where(is_kept))
+
+
+def _replace_files(table: Table, has_kept: dict[str, bool], kept: DataFrame) -> None:
+    """Leave just the ``kept`` rows in some files. Each changes in one step."""
+    in_files = [column for column in table.columns if column != table.partition_by]
+    rows = kept.where(F.col("file").isin(*has_kept)).select(*in_files, F.md5("file").alias("of"))
+    pending = table.root.new_child("_pending")
+    try:
+        writer = rows.repartition("of").write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("of").parquet(pending.path)
+        for file, is_needed in has_kept.items():
+            if is_needed:
+                source = pending / f"of={hashlib.md5(file.encode()).hexdigest()}"
+                (table.root / dirname(file)).replace_file(basename(file), source)
+            else:
+                (table.root / file).remove()
+    finally:
+        pending.remove()
+
+
 def trim_topics(
     messages: DataFrame, kept: Table, now: datetime, retention: timedelta = MESSAGE_RETENTION
 ) -> DataFrame:
-    """Fill ``kept`` with what retention leaves of the messages, and report on each partition.
-
-    Like a broker, this cuts a partition only at its front: everything from the first message that
-    is recent enough stays, however old the later ones say they are.
-    """
-    cutoff = now.astimezone(timezone.utc) - retention
+    """Fill ``kept`` with what retention leaves of the messages, and report on each partition."""
     offset, start = F.col("msg_offset"), F.col("start_offset")
-    first_recent = F.min(F.when(F.col("msg_time") >= F.lit(cutoff), offset))
-    starts = lookup_table(
-        messages.groupBy(*TOPIC_PARTITION).agg(
-            F.coalesce(first_recent, F.max(offset) + 1).alias("start_offset")
-        )
-    )
+    starts = _start_offsets(messages, now.astimezone(timezone.utc) - retention)
     placed = messages.join(starts, list(TOPIC_PARTITION))
-    kept.overwrite(placed.where(offset >= start))
-
     size = F.zeroifnull(F.when(offset >= start, F.length("msg_value"))).alias("size")
-    return (
+    report = materialize(
         placed.select(*COORDINATES, start, size)
         .distinct()
         .groupBy(*TOPIC_PARTITION, start)
@@ -101,6 +153,8 @@ def trim_topics(
             F.sum("size").alias("kept_bytes"),
         )
     )
+    kept.overwrite(placed.where(offset >= start))
+    return report
 
 
 def expire_topic_messages(

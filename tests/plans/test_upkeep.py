@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from logweir.operators.messages import with_point_date
+from logweir.plans.upkeep import exports
 from logweir.plans.upkeep.compaction import compact_points
+from logweir.plans.upkeep.cycle import keep_and_measure
 from logweir.plans.upkeep.exports import DailyLogs, write_line_protocol
 from logweir.plans.upkeep.privacy import mask_addresses
 from logweir.plans.upkeep.replays import merge_replay
@@ -16,8 +18,9 @@ from logweir.schemas import MESSAGE, POINT
 from logweir.session import temporary_settings
 from logweir.sources.store import point_table, quarantine_table
 from logweir.sources.table import Table, retired_folders
+from logweir.sources.text_tree import TextTree
 from tests.compare import assert_same_rows, frame, tuples
-from tests.crashes import interrupt
+from tests.crashes import interrupt, start_new_run
 from tests.rows import LONG_MAX, NOON, at, epoch_ns, line, message, point, record
 
 # Offsets 0 to 11, every six hours from the 18th of March, 00:00, to the 20th, 18:00.
@@ -36,9 +39,8 @@ def offsets(table: Table) -> list[int]:
     return sorted(offset for (offset,) in tuples(table.read().select("msg_offset")))
 
 
-def text_of(table: Table, partition: str) -> bytes:
-    (folder,) = table.folders([partition])
-    pieces = sorted(Path(table.root.path, folder).glob("part-*"))
+def text_of(export: TextTree, partition: str) -> bytes:
+    pieces = sorted(Path(export.root.path).glob(f"*={partition}/part-*"))
     return b"".join(piece.read_bytes() for piece in pieces)
 
 
@@ -60,6 +62,19 @@ def test_retention_rewrites_only_the_date_of_the_cutoff(store):
     assert store.folders() == folders
 
 
+def test_an_interrupted_upkeep_frees_the_disk_when_repeated_and_then_rests(spark, store):
+    def keep():
+        reopened = point_table(spark, store.root.path)
+        report = keep_and_measure(reopened, NOON, timedelta(days=1)).orderBy("point_date")
+        return tuples(report.select("stored", "data_files"))
+
+    interrupt(keep, after_commits=1)
+    assert keep() == [(2, 1), (4, 4)]
+    files = sorted(Path(store.root.path).rglob("*.parquet"))
+    assert keep() == [(2, 1), (4, 4)] and len(files) == 5
+    assert sorted(Path(store.root.path).rglob("*.parquet")) == files
+
+
 def test_topics_are_cut_at_the_front_only(spark, work_dir):
     times = [at(hours=-3), at(hours=-2), at(days=-400), NOON]
     messages = frame(spark, [message(n, line(), time=t) for n, t in enumerate(times)], MESSAGE)
@@ -142,21 +157,32 @@ def test_a_new_line_protocol_export_replaces_the_last(spark, work_dir):
     write_line_protocol(frame(spark, POINTS, POINT), work_dir)
     odd = point(0, measurement="a b,c", url='/é"\\', byte_count=-1, timestamp_ns=7)
     export = write_line_protocol(frame(spark, [odd], POINT), work_dir)
-    assert export.partitions() == ["2025-03-20"]
+    assert export.root.subfolders() == ["point_date=2025-03-20"]
     assert text_of(export, "2025-03-20").decode() == (
         'a\\ b\\,c byte=-1i,http_version="1.1",ip="10.0.0.1",method="GET",status="200",'
         f'timestamp=7i,url="/é\\"\\\\" {epoch_ns(NOON)}\n'
     )
 
 
-def test_the_pieces_of_a_daily_log_join_up_in_time_order(spark, work_dir):
+def test_an_earlier_runs_export_is_neither_doubled_nor_removed(spark, work_dir, monkeypatch):
+    write_line_protocol(frame(spark, POINTS, POINT), work_dir)
+    files = sorted(Path(work_dir).rglob("*"))
+    start_new_run(monkeypatch)
+    write_line_protocol(frame(spark, POINTS, POINT).coalesce(1), work_dir)
+    with pytest.raises(FileExistsError, match="earlier run"):
+        write_line_protocol(frame(spark, POINTS[1:], POINT), work_dir)
+    assert sorted(Path(work_dir).rglob("*")) == files
+
+
+def test_the_pieces_of_a_daily_log_join_up_in_time_order(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(exports, "LINES_PER_PIECE", 2)
     points = [point(offset, at(seconds=-offset)) for offset in range(1, 60)]
     logs = DailyLogs(spark, work_dir)
     with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         logs.write(frame(spark, [*points, point(60, url="/two\nlines")], POINT))
 
     lines = [line(f"2025-03-20T20:59:{second:02}+09:00") for second in range(1, 60)]
-    assert logs.logs.usage(logs.logs.folders()).files > 1
+    assert logs.logs.root.usage().files > 20
     assert text_of(logs.logs, "user_access_log_20250320.log") == b"".join(lines)
     numbered = [(number, text.decode()[:-1]) for number, text in enumerate(lines, start=1)]
     assert sorted(tuples(logs.read().drop("log_name"))) == numbered

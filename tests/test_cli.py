@@ -1,5 +1,6 @@
 import os
 import signal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 
@@ -8,7 +9,8 @@ from logweir.cli import main
 from logweir.sources.datasets import read_dataset
 from logweir.streaming.status_counts import StatusCounts
 from tests.compare import tuples
-from tests.rows import line, web_request, write_datasets, write_files
+from tests.crashes import start_new_run
+from tests.rows import line, message, web_request, write_datasets, write_files
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -18,7 +20,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_one_work_folder_carries_requests_from_publishing_to_expiry(
-    spark, tmp_path, work_dir, capsys
+    spark, tmp_path, work_dir, capsys, monkeypatch
 ):
     requests = [web_request(0), web_request(1, status=500), web_request(2, status=500)]
     data_dir, output = write_datasets(tmp_path, request_records=requests), str(tmp_path / "report")
@@ -37,11 +39,22 @@ def test_one_work_folder_carries_requests_from_publishing_to_expiry(
 
     main(["upkeep", "--work-dir", work_dir, "--mask-after-days", "3"])
     assert read_dataset(spark, work_dir, "access_points").count() == 3
+    assert not list(Path(work_dir).glob("*_messages/**/*.parquet"))
+
+    start_new_run(monkeypatch)
     main(["upkeep", "--work-dir", work_dir, "--keep-days", "0"])
     assert read_dataset(spark, work_dir, "access_points").isEmpty()
     assert f"{work_dir}/access_points/version=1/point_date=" in capsys.readouterr().out
 
 
+def test_ingestion_with_upkeep_frees_the_storage_that_it_filled(spark, tmp_path, work_dir):
+    data_dir = write_datasets(tmp_path, raw_messages=[message(0, line())])
+    upkeep = ["--upkeep-hours", "1", "--keep-days", "0"]
+    main(["ingest", "--data-dir", data_dir, "--work-dir", work_dir, *upkeep])
+    assert Path(work_dir, "access_points").exists()
+    assert not list(Path(work_dir, "access_points").rglob("*.parquet"))
+
+
 def test_backfill_counts_the_outcomes(spark, tmp_path, work_dir, capsys):
     logs = write_files(tmp_path / "logs", {"post_access_log_20250320.log": line() * 2})
     main(["backfill", logs, "--work-dir", work_dir])
