@@ -1,5 +1,7 @@
 """Points in the line protocol that time-series stores take for bulk loading."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ def _field(key: str, column: str) -> Column:
     return F.concat(F.lit(f'{key}="'), _escaped(column, '\\"'), F.lit('"'))
 
 
-def point_line() -> Column:
+def point_line(keys: Iterable[str] = tuple(FIELD_COLUMNS)) -> Column:
     """A point row as ``measurement fields time``: no tags, ingestion time in epoch nanoseconds."""
-    fields = F.concat_ws(",", *(_field(key, column) for key, column in FIELD_COLUMNS.items()))
+    fields = F.concat_ws(",", *(_field(key, FIELD_COLUMNS[key]) for key in keys))
     nanos = F.unix_micros("point_time").cast("decimal(19,0)") * 1000
     return F.concat_ws(" ", _escaped("measurement", ", "), fields, nanos.cast("string"))

@@ -1,5 +1,6 @@
 """Timestamps as text and as epoch numbers. Nothing here depends on the session's time zone."""
 
+import re
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -15,6 +16,10 @@ SECOND_NS = 1_000 * SECOND_US
 DAY_NS = 1_000 * DAY_US
 
 SEOUL_OFFSET_HOURS = 9
+SEOUL_ZONE = f"+{SEOUL_OFFSET_HOURS:02}:00"
+
+# The months as web servers abbreviate them.
+_MONTHS = "JAN FEB MAR APR MAY JUN JUL AUG SEP OCT NOV DEC".split()
 
 _DAYS_IN_400_YEARS = 146_097
 
@@ -48,6 +53,27 @@ def parse_epoch_ns(text: Column) -> Column:
     return F.when(text.rlike(RFC3339_PATTERN), exact.try_cast("bigint"))
 
 
+def standard_time_text(text: Column, zone: str = SEOUL_ZONE) -> Column:
+    """Common other spellings of a time, rewritten for ``parse_epoch_ns``; null for anything else.
+
+    These are white space around it, lower case, a space for the T, a date as in ``12/Jun/2023:``,
+    a space before the zone, an offset without a colon, and no zone at all, which means ``zone``.
+    """
+    if not re.fullmatch("Z|[+-][0-9]{2}:[0-9]{2}", zone):
+        raise ValueError("the zone must be Z or an offset such as +09:00")
+    pattern = (
+        r"(?i)\A[ \t\r\n]*(?:([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]|([0-9]{2})/([A-Z]{3})/([0-9]{4}):)"
+        r"([0-9:.,]+)(?: ?(?:(Z)|([+-][0-9]{2}):?([0-9]{2})))?[ \t\r\n]*\z"
+    )
+    iso_date, day, month, year, clock, utc, hours, minutes = (
+        F.nullif(F.upper(F.regexp_extract(text, pattern, at)), F.lit("")) for at in range(1, 9)
+    )
+    month_number = F.lpad(F.array_position(F.lit(_MONTHS), month).cast("string"), 2, "0")
+    date_part = F.coalesce(iso_date, F.concat_ws("-", year, month_number, day))
+    zone_part = F.coalesce(utc, F.concat(hours, F.lit(":"), minutes), F.lit(zone))
+    return F.concat(date_part, F.lit("T"), clock, zone_part)
+
+
 def _wall_clock(seconds: Column) -> Column:
     """Seconds since 1970 on some wall clock, as ``YYYY-MM-DDTHH:MM:SS``."""
     local = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL 1 SECOND") * seconds
@@ -57,7 +83,7 @@ def _wall_clock(seconds: Column) -> Column:
 def seoul_text(epoch: Column, per_second: int) -> Column:
     """An epoch number with ``per_second`` ticks a second, as in ``2025-03-18T09:53:28+09:00``."""
     seconds = floor_div(epoch, per_second) + SEOUL_OFFSET_HOURS * 3600
-    return F.concat(_wall_clock(seconds), F.lit(f"+{SEOUL_OFFSET_HOURS:02}:00"))
+    return F.concat(_wall_clock(seconds), F.lit(SEOUL_ZONE))
 
 
 def micros_z_text(instant: Column, zone: str = "UTC") -> Column:

@@ -23,6 +23,7 @@ from logweir.plans.clients.audience import (
     returning_client_cohorts,
     top_clients_daily,
 )
+from logweir.plans.clients.funnel import route_funnel
 from logweir.plans.clients.navigation import page_depth, page_importance, route_transitions
 from logweir.plans.clients.polling import periodic_clients
 from logweir.plans.clients.rates import peak_request_rates
@@ -38,6 +39,7 @@ from logweir.plans.ingest.fields import (
 from logweir.plans.ingest.publish import publish_json_lines, publish_plain_lines
 from logweir.plans.ingest.recovery import recover_unparsed_lines
 from logweir.plans.ingest.rejects import quarantine_encoded_rejects
+from logweir.plans.ingest.relaxed_replay import replay_quarantine_after_fix
 from logweir.plans.ingest.strict_encode import encode_until_unparsed
 from logweir.plans.lag.catch_up import consumer_catch_up
 from logweir.plans.lag.consumers import consumer_lag_per_minute, consumer_lag_seconds
@@ -55,12 +57,14 @@ from logweir.plans.traffic.errors import error_incidents, latest_server_errors
 from logweir.plans.traffic.networks import traffic_by_network
 from logweir.plans.traffic.routes import query_parameter_usage, route_day_over_day, top_routes_daily
 from logweir.plans.traffic.timeline import traffic_anomalies, traffic_timeline
+from logweir.plans.upkeep.erasure import erase_client_addresses
 from logweir.plans.upkeep.exports import export_daily_log_files, export_line_protocol
 from logweir.plans.upkeep.privacy import mask_old_addresses
 from logweir.plans.upkeep.replays import drop_replayed_points, upsert_replayed_topics
 from logweir.plans.upkeep.retention import expire_points, expire_topic_messages
 from logweir.plans.upkeep.rollup import merge_hourly_rollup
 from logweir.plans.upkeep.sampling import sample_client_traces
+from logweir.streaming.bot_traffic import bot_traffic_stream
 from logweir.streaming.client_state import client_state_stream
 from logweir.streaming.deployment import ingest_end_to_end_stream
 from logweir.streaming.encode import encode_topics_stream
@@ -73,81 +77,4 @@ from logweir.streaming.status_counts import status_counts_stream
 from logweir.streaming.store import store_points_stream
 from logweir.streaming.unique_sends import drop_redeliveries_stream
 
-__all__ = [
-    "approx_distinct_clients",
-    "approx_heavy_paths_stream",
-    "approx_size_percentiles",
-    "byte_to_integer",
-    "cache_hit_potential",
-    "classify_bot_addresses",
-    "client_sessions",
-    "client_sessions_stream",
-    "client_state_stream",
-    "clock_offset_audit",
-    "cluster_client_behaviour",
-    "consumer_catch_up",
-    "consumer_lag_per_minute",
-    "consumer_lag_seconds",
-    "consumer_stalls",
-    "decode_avro_records",
-    "denied_then_granted",
-    "drop_redeliveries_stream",
-    "drop_replayed_points",
-    "encode_topics_stream",
-    "encode_until_unparsed",
-    "encoded_framing_audit",
-    "error_alerts_stream",
-    "error_budget_burn",
-    "error_incidents",
-    "expire_points",
-    "expire_topic_messages",
-    "export_daily_log_files",
-    "export_line_protocol",
-    "failed_request_retries_stream",
-    "forecast_hourly_traffic",
-    "ingest_delay_percentiles",
-    "ingest_end_to_end_stream",
-    "ingest_outcome_ledger",
-    "latest_server_errors",
-    "learn_route_templates",
-    "load_raw_lines_direct",
-    "mask_old_addresses",
-    "merge_hourly_rollup",
-    "page_depth",
-    "page_importance",
-    "parse_access_lines",
-    "partition_balance",
-    "path_scanners",
-    "peak_request_rates",
-    "periodic_clients",
-    "point_time_collisions",
-    "producer_retry_duplicates",
-    "publish_json_lines",
-    "publish_plain_lines",
-    "quarantine_encoded_rejects",
-    "query_parameter_usage",
-    "reconcile_topics_with_store",
-    "record_field_profile",
-    "recover_unparsed_lines",
-    "returning_client_cohorts",
-    "route_day_over_day",
-    "route_transitions",
-    "sample_client_traces",
-    "scanner_campaigns",
-    "score_unusual_requests",
-    "status_counts_stream",
-    "status_method_totals",
-    "store_offset_gaps",
-    "store_points_stream",
-    "timestamp_to_epoch_ns",
-    "top_clients_daily",
-    "top_routes_daily",
-    "topic_produce_rate",
-    "topic_silences_stream",
-    "traffic_anomalies",
-    "traffic_by_network",
-    "traffic_timeline",
-    "unparsed_line_causes",
-    "unwrap_json_envelopes",
-    "upsert_replayed_topics",
-]
+__all__ = sorted(name for name in dir() if not name.startswith("_"))

@@ -73,7 +73,8 @@ def decode_records(rows: DataFrame, value: str = "msg_value") -> DataFrame:
     )
 
 
-def _with_outcome(fields: DataFrame, unreadable: str) -> DataFrame:
+def with_outcome(fields: DataFrame, unreadable: str) -> DataFrame:
+    """Type the text fields and add the ``outcome``, which is ``unreadable`` if there are none."""
     typed = compute_once(
         fields,
         timestamp_ns=parse_epoch_ns(F.col("timestamp")),
@@ -92,12 +93,12 @@ def check_lines(
     rows: DataFrame, value: str = "msg_value", pattern: str = LINE_PATTERN
 ) -> DataFrame:
     """Parse and type log lines. ``outcome`` is ``accepted`` or names the first failed check."""
-    return _with_outcome(parse_lines(rows, value, pattern), UNPARSED)
+    return with_outcome(parse_lines(rows, value, pattern), UNPARSED)
 
 
 def check_records(rows: DataFrame, value: str = "msg_value") -> DataFrame:
     """Decode and type Avro records, with an ``outcome`` as in ``check_lines``."""
-    return _with_outcome(decode_records(rows, value), BAD_RECORD)
+    return with_outcome(decode_records(rows, value), BAD_RECORD)
 
 
 def slim(checked: DataFrame, *origin: str, value: str = "msg_value") -> DataFrame:

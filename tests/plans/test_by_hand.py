@@ -1,0 +1,153 @@
+"""Reports on a few made-up rows, against results that were worked out by hand."""
+
+from collections import Counter
+from datetime import date
+from random import Random
+
+import pytest
+
+from logweir import jobs
+from logweir.plans.clients.funnel import SIGN_IN_TO_SENT_MAIL
+from tests.compare import tuples
+from tests.rows import NOON, at, epoch_ns, point, write_datasets
+
+TODAY = NOON.date()
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """Runs a job on requests, each given as seconds after noon and fields, in offset order."""
+
+    def run(job, requests: list[tuple[float, dict]], *columns: str, **options) -> list[tuple]:
+        points = [point(n, at(seconds=time), **fields) for n, (time, fields) in enumerate(requests)]
+        result = job(spark, write_datasets(tmp_path, access_points=points), **options)
+        return sorted(tuples(result.select(*columns or ["*"])))
+
+    return run
+
+
+def visit(ip: str, *paths: str) -> list[tuple[int, dict]]:
+    return [(second, {"ip": ip, "url": path}) for second, path in enumerate(paths)]
+
+
+def test_a_cache_entry_lives_from_its_miss(report):
+    requests = [(second, {"byte_count": size}) for second, size in [(59, 1), (61, 20), (119, 300)]]
+    found = report(jobs.cache_hit_potential, requests, "lifetime_seconds", "hits", "bytes_saved")
+    assert found == [(60, 1, 20), (3600, 2, 320)]
+
+
+def test_cache_hits_equal_those_of_a_simple_cache(report):
+    random, expiries, hits, saved = Random(1), {}, Counter(), Counter()
+    requests = [
+        (second, {"url": random.choice(["/a?1", "/a?2", "/b"]), "byte_count": random.randrange(99)})
+        for second in sorted(random.choices(range(9000), k=900))
+    ]
+    for second, request in requests:
+        if second < expiries.get(request["url"], 0):
+            hits[request["url"][:2]] += 1
+            saved[request["url"][:2]] += request["byte_count"]
+        else:
+            expiries[request["url"]] = second + 60
+    columns = "route", "hits", "bytes_saved"
+    found = report(jobs.cache_hit_potential, requests, *columns, lifetimes_seconds=[60])
+    assert found == [(route, hits[route], saved[route]) for route in ("/a", "/b")]
+
+
+def test_the_error_budget_is_spent_over_its_period(report):
+    first_day = [(0, {"status": "500"}), (1, {}), (3600, {}), (3601, {})]
+    found = report(jobs.error_budget_burn, first_day + [(86_400, {})] * 4, allowed_share=0.5)
+    assert found == [
+        ("user_avro", TODAY, 4, 1, 0.5, 1.0, 0.5),
+        ("user_avro", date(2025, 3, 21), 4, 0, 0.0, 0.0, 0.75),
+    ]
+
+
+def test_a_monitor_is_found_despite_an_outage_but_no_gateway_or_person(report):
+    monitor = [(300 * turn + 5000 * (turn > 9), {"ip": "monitor"}) for turn in range(26)]
+    gateway = [(2 * turn, {"ip": "gateway"}) for turn in range(99)]
+    person = [(10 * turn**3, {"ip": "person"}) for turn in range(23)]
+    found = report(jobs.periodic_clients, monitor + gateway + person)
+    assert found == [("monitor", "user_avro", "/", 25, 300.0, 24 / 25)]
+
+
+def test_catching_up_takes_as_long_as_the_slowest_partition(spark, tmp_path):
+    commits = {("quick", 0): (400, 900), ("quick", 1): (700, 800), ("stuck", 0): (500, 500)}
+    series = {("", partition): (1000, 1000) for partition in (0, 1)} | commits
+    scrapes = [
+        {
+            "scraped_at": at(seconds=100 * turn),
+            "metric": "committed_offset" if group else "end_offset",
+            "topic": "user",
+            "msg_partition": partition,
+            "consumer_group": group,
+            "metric_value": offset,
+        }
+        for (group, partition), offsets in series.items()
+        for turn, offset in enumerate(offsets)
+    ]
+    found = jobs.consumer_catch_up(spark, write_datasets(tmp_path, offset_scrapes=scrapes))
+    assert sorted(tuples(found)) == [
+        ("quick", "user", NOON, 300, -600, 0, 200.0),
+        ("stuck", "user", NOON, 500, 0, 1, None),
+    ]
+
+
+def test_a_funnel_needs_strict_order_within_half_an_hour_of_some_start(report):
+    def steps(ip: str, *times: float) -> list[tuple[float, dict]]:
+        return [
+            (time, {"ip": ip, "topic": topic, "method": method, "url": route.replace(":id", "7")})
+            for time, (topic, method, route) in zip(times, SIGN_IN_TO_SENT_MAIL)
+        ]
+
+    requests = steps("past midnight", 43_000, 43_300, 43_400, 44_800)
+    requests += steps("second try", 0) + steps("second try", 1700, 1900, 2000, 2100)
+    requests += steps("too slow", 0, 1, 2, 1800.001) + steps("tied", 5, 5, 6, 7)
+    assert report(jobs.route_funnel, requests) == [
+        (TODAY, 1, 4, None),
+        (TODAY, 2, 3, 3 / 4),
+        (TODAY, 3, 3, 1.0),
+        (TODAY, 4, 2, 2 / 3),
+    ]
+
+
+def test_a_visit_ends_after_more_than_half_an_hour(report):
+    requests = [(0, {"url": "/in"}), (1800, {"url": "/out"}), (3601, {"url": "/again"})]
+    columns = "session_number", "requests", "entry_path", "exit_path"
+    assert report(jobs.client_sessions, requests, *columns) == [
+        (1, 2, "/in", "/out"),
+        (2, 1, "/again", "/again"),
+    ]
+
+
+def test_moves_between_routes(report):
+    requests = visit("a", "/", "/entry/1", "/") + visit("b", "/", "/entry/2")
+    requests += visit("c", "/", "/x")
+    columns = "from_route", "to_route", "addresses", "move_share"
+    assert report(jobs.route_transitions, requests, *columns) == [
+        ("/", "/entry/:id", 2, 2 / 3),
+        ("/", "/x", 1, 1 / 3),
+        ("/entry/:id", "/", 1, 1.0),
+    ]
+
+
+def test_depth_is_the_shortest_way_that_anyone_took(report):
+    requests = visit("a", "/", "/1", "/2", "/3") + visit("b", "/", "/2") + visit("c", "/lost", "/")
+    found = report(jobs.page_depth, requests, "path", "depth")
+    assert found == [("/", 0), ("/1", 1), ("/2", 1), ("/3", 2), ("/lost", None)]
+
+
+def test_only_recent_denials_count_towards_the_next_success(report):
+    denials = [(second, {"status": "401"}) for second in (0, 100, 200, 300, 400, 500)]
+    columns = "msg_offset", "denials", "first_denied_ns"
+    found = report(jobs.denied_then_granted, [*denials, (700, {}), (701, {})], *columns)
+    assert found == [(6, 5, epoch_ns(at(seconds=100)))]
+
+
+def test_a_scanner_has_many_paths_and_half_its_requests_refused(report):
+    def probing(ip: str, paths: int, served: int) -> list[tuple[int, dict]]:
+        refused = [(0, {"ip": ip, "url": f"/p{n}", "status": "404"}) for n in range(paths)]
+        return refused + [(0, {"ip": ip})] * served
+
+    requests = probing("scanner", 8, 8) + probing("few", 7, 0) + probing("busy", 8, 9)
+    found = report(jobs.path_scanners, requests, "ip", "requests", "refused_paths")
+    assert found == [("scanner", 16, 8)]

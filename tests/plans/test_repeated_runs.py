@@ -1,8 +1,12 @@
 """A job that is run again on the tables it has written must leave and return the same rows."""
 
+from pathlib import Path
+
 import pytest
 
 from logweir import jobs
+from logweir.sources.folders import Folder
+from logweir.sources.table import retired_folders
 from tests.compare import assert_same_rows
 from tests.side_by_side import outcome, side_by_side
 
@@ -20,6 +24,7 @@ WRITING_JOBS = [
     "publish_json_lines",
     "quarantine_encoded_rejects",
     "recover_unparsed_lines",
+    "replay_quarantine_after_fix",
     "sample_client_traces",
 ]
 
@@ -28,13 +33,15 @@ WRITING_JOBS = [
 def results(request, spark, awkward_dir, tmp_path_factory):
     def run_twice(job: str):
         work_dir = str(tmp_path_factory.mktemp(job))
-        return [getattr(jobs, job)(spark, awkward_dir, work_dir).toArrow() for _ in range(2)]
+        runs = [getattr(jobs, job)(spark, awkward_dir, work_dir).toArrow() for _ in range(2)]
+        retired = retired_folders(Folder(spark, work_dir))
+        return *runs, [file for path in retired for file in Path(path).rglob("part-*")]
 
     yield from side_by_side(request, run_twice)
 
 
 @pytest.mark.parametrize("job", WRITING_JOBS)
 def test_a_second_run_changes_nothing(results, job):
-    first, second = outcome(results, job=job)
-    assert len(first) > 0
+    first, second, replaced_files = outcome(results, job=job)
+    assert len(first) > 0 and replaced_files == []
     assert_same_rows(second, first)
