@@ -10,6 +10,8 @@
    no block returns before all others have been taken. Blocks are then joined by that index.
 
 Only ids and sizes are shuffled for planning, and the plan depends on the rows and the seed alone.
+The table of sources, one row each, is the only thing that a single task sees whole.
+
 Null is a source of its own, after all others. Null and empty texts have no words and are never
 taken; nor is a source without a positive weight. Repeated rows count as separate documents. A long
 text spans many blocks. Other columns are ignored, and an empty table gives an empty mix.
@@ -21,14 +23,17 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.llm.corpus import row_key, stored
+from logweir.llm.corpus import row_key, stored, stored_lookup
 from logweir.llm.expressions import SPACE, WORD, let, matches, word_count
 from logweir.operators.ordered import total, with_preceding
 from logweir.operators.skew import salted_join
 
 # A source is packed in 2 ** _PIECE_BITS pieces side by side.
 _PIECE_BITS = 12
-_TICKETS_PER_CELL = 256
+
+# Tickets find their source by a join on this many even cells.
+_LOTTERY_CELLS = 2**14
+
 _SPARE_SHUFFLES = 8
 
 
@@ -117,9 +122,9 @@ class Mix:
         sources = sources.withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
 
         limit = F.when(F.col("weight") > 0, self._settings.max_epochs * F.col("source_size"))
-        by_room = Window.orderBy(F.try_divide(limit, "weight"), "source_number")
-        exhausted = F.sum(limit).over(by_room.rowsBetween(Window.unboundedPreceding, -1))
-        sharing = F.sum("weight").over(by_room.rowsBetween(0, Window.unboundedFollowing))
+        room = F.struct(F.try_divide(limit, "weight"), "source_number")
+        exhausted = F.sum(limit).over(Window.orderBy(room)) - limit
+        sharing = F.sum("weight").over(Window.orderBy(room.desc()))
         wanted = self._settings.volume * F.sum("source_size").over(Window.partitionBy())
         level = F.try_divide(wanted - F.zeroifnull(exhausted), sharing)
         levels = sources.withColumn("level", level)
@@ -154,11 +159,11 @@ class Mix:
             F.expr(f"id div {per_shard} AS shard"), ticket.alias("ticket")
         )
         first, last = "first_ticket", "first_ticket + draws - 1"
-        cells = f"sequence({first} div {_TICKETS_PER_CELL}, ({last}) div {_TICKETS_PER_CELL})"
-        winners = lots.withColumn("cell", F.expr(f"ticket div {_TICKETS_PER_CELL}")).join(
-            sources.withColumn("cell", F.explode(F.expr(cells))), "cell"
-        )
         quota = ["stream", "source_size", "words", "epoch_blocks", "draws"]
+        per_cell = 1 + slots // _LOTTERY_CELLS
+        cells = f"explode(sequence({first} div {per_cell}, ({last}) div {per_cell})) AS cell"
+        holders = stored_lookup(sources.selectExpr(*quota, first, cells))
+        winners = lots.withColumn("cell", F.expr(f"ticket div {per_cell}")).join(holders, "cell")
         won = winners.where(f"ticket BETWEEN {first} AND {last}").groupBy(*quota, "shard").count()
         owing = sources.select(*quota, F.lit(regular).cast("bigint"), "draws")
 
