@@ -37,9 +37,9 @@ def tricky_texts(width: int) -> list[str]:
         return "".join(random.choices("abcdefgh", k=count))
 
     passage, base, halves = letters(3 * width), prose(random, 300), letters(width + 20)
-    near_the_limit = [letters(width + extra) for extra in (-1, 0, 1) for _ in range(20)]
+    borderline = [letters(width + extra) for extra in (-1, 0, 1) for _ in range(20)]
     return [
-        *(f"{letters(30)}{mark}{each}{mark}{letters(30)}" for each in near_the_limit for mark in "<>"),
+        *(mark.join([letters(30), each, letters(30)]) for each in borderline for mark in "<>"),
         *(letters(n) + passage[n : n + width + n % 9] + letters(n % 5) for n in range(0, 150, 2)),
         *(edited(random, base, edits) for edits in (0, 0, 1, 5, 20, 40)),
         *(letters(9) + unit * count for unit in ("z", "xy", "it ") for count in (21, 32, 64, 65)),

@@ -14,7 +14,8 @@ from tests.compare import frame, tuples
 def strings() -> dict[int, list[int]]:
     """Lengths of every remainder, a tiny alphabet, periods, copies and the largest symbol."""
     random = Random(3)
-    noise = {n: random.choices([0, 1, 2, 2**64 - 1], [1, 9, 9, 2], k=n) for n in (1, 2, 3, 700, 701)}
+    alphabet = [0, 1, 2, 2**64 - 1]
+    noise = {n: random.choices(alphabet, [1, 9, 9, 2], k=n) for n in (1, 2, 3, 700, 701)}
     return noise | {10: [1] * 300, 11: [1, 2] * 101, 12: [2, 1, 1, 2, 2, 0] * 80, 13: noise[700]}
 
 
