@@ -1,67 +1,17 @@
-"""Reports on a few made-up rows, against results that were worked out by hand."""
-
-from collections import Counter
-from datetime import date
-from random import Random
-
-import pytest
+"""Reports on clients for a few made-up rows, against results that were worked out by hand."""
 
 from logweir import jobs
 from logweir.plans.clients.funnel import SIGN_IN_TO_SENT_MAIL
-from tests.compare import tuples
-from tests.rows import NOON, at, epoch_ns, point, write_datasets
+from tests.rows import NOON, at, epoch_ns
 
 TODAY = NOON.date()
-
-
-@pytest.fixture
-def report(spark, tmp_path):
-    """Runs a job on requests, each given as seconds after noon and fields, in offset order."""
-
-    def run(job, requests: list[tuple[float, dict]], *columns: str, **options) -> list[tuple]:
-        points = [point(n, at(seconds=time), **fields) for n, (time, fields) in enumerate(requests)]
-        result = job(spark, write_datasets(tmp_path, access_points=points), **options)
-        return sorted(tuples(result.select(*columns or ["*"])))
-
-    return run
+DAY = 86_400
 
 
 def visit(ip: str, *paths: str) -> list[tuple[int, dict]]:
     return [(second, {"ip": ip, "url": path}) for second, path in enumerate(paths)]
 
 
-def test_a_cache_entry_lives_from_its_miss(report):
-    requests = [(second, {"byte_count": size}) for second, size in [(59, 1), (61, 20), (119, 300)]]
-    found = report(jobs.cache_hit_potential, requests, "lifetime_seconds", "hits", "bytes_saved")
-    assert found == [(60, 1, 20), (3600, 2, 320)]
-
-
-def test_cache_hits_equal_those_of_a_simple_cache(report):
-    random, expiries, hits, saved = Random(1), {}, Counter(), Counter()
-    requests = [
-        (second, {"url": random.choice(["/a?1", "/a?2", "/b"]), "byte_count": random.randrange(99)})
-        for second in sorted(random.choices(range(9000), k=900))
-    ]
-    for second, request in requests:
-        if second < expiries.get(request["url"], 0):
-            hits[request["url"][:2]] += 1
-            saved[request["url"][:2]] += request["byte_count"]
-        else:
-            expiries[request["url"]] = second + 60
-    columns = "route", "hits", "bytes_saved"
-    found = report(jobs.cache_hit_potential, requests, *columns, lifetimes_seconds=[60])
-    assert found == [(route, hits[route], saved[route]) for route in ("/a", "/b")]
-
-
-def test_the_error_budget_is_spent_over_its_period(report):
-    first_day = [(0, {"status": "500"}), (1, {}), (3600, {}), (3601, {})]
-    found = report(jobs.error_budget_burn, first_day + [(86_400, {})] * 4, allowed_share=0.5)
-    assert found == [
-        ("user_avro", TODAY, 4, 1, 0.5, 1.0, 0.5),
-        ("user_avro", date(2025, 3, 21), 4, 0, 0.0, 0.0, 0.75),
-    ]
-
-
 def test_a_monitor_is_found_despite_an_outage_but_no_gateway_or_person(report):
     monitor = [(300 * turn + 5000 * (turn > 9), {"ip": "monitor"}) for turn in range(26)]
     gateway = [(2 * turn, {"ip": "gateway"}) for turn in range(99)]
@@ -70,28 +20,6 @@ def test_a_monitor_is_found_despite_an_outage_but_no_gateway_or_person(report):
     assert found == [("monitor", "user_avro", "/", 25, 300.0, 24 / 25)]
 
 
-def test_catching_up_takes_as_long_as_the_slowest_partition(spark, tmp_path):
-    commits = {("quick", 0): (400, 900), ("quick", 1): (700, 800), ("stuck", 0): (500, 500)}
-    series = {("", partition): (1000, 1000) for partition in (0, 1)} | commits
-    scrapes = [
-        {
-            "scraped_at": at(seconds=100 * turn),
-            "metric": "committed_offset" if group else "end_offset",
-            "topic": "user",
-            "msg_partition": partition,
-            "consumer_group": group,
-            "metric_value": offset,
-        }
-        for (group, partition), offsets in series.items()
-        for turn, offset in enumerate(offsets)
-    ]
-    found = jobs.consumer_catch_up(spark, write_datasets(tmp_path, offset_scrapes=scrapes))
-    assert sorted(tuples(found)) == [
-        ("quick", "user", NOON, 300, -600, 0, 200.0),
-        ("stuck", "user", NOON, 500, 0, 1, None),
-    ]
-
-
 def test_a_funnel_needs_strict_order_within_half_an_hour_of_some_start(report):
     def steps(ip: str, *times: float) -> list[tuple[float, dict]]:
         return [
@@ -151,3 +79,28 @@ def test_a_scanner_has_many_paths_and_half_its_requests_refused(report):
     requests = probing("scanner", 8, 8) + probing("few", 7, 0) + probing("busy", 8, 9)
     found = report(jobs.path_scanners, requests, "ip", "requests", "refused_paths")
     assert found == [("scanner", 16, 8)]
+
+
+def test_rare_refused_paths_chain_addresses_into_a_campaign(report):
+    probes = [("a", "/1"), ("b", "/1"), ("b", "/2"), ("c", "/2"), ("c", "/real"), ("d", "/real")]
+    requests = [(0, {"ip": ip, "url": url, "status": "404"}) for ip, url in probes]
+    found = report(jobs.scanner_campaigns, [*requests, (0, {"ip": "d", "url": "/real"})])
+    assert found == [("a", "a", 3, 1), ("b", "a", 3, 2), ("c", "a", 3, 1)]
+
+
+def test_top_clients_add_up_their_shares(report):
+    requests = [(0, {"ip": ip}) for ip in "cbca"]
+    found = report(jobs.top_clients_daily, requests, "place", "ip", "running_share")
+    assert found == [(1, "c", 0.5), (2, "a", 0.75), (3, "b", 1.0)]
+
+
+def test_a_cohort_is_counted_on_the_days_that_it_returns(report):
+    requests = [(day * DAY, {"ip": ip}) for day, ip in [(0, "a"), (0, "b"), (2, "a"), (2, "a")]]
+    found = report(jobs.returning_client_cohorts, requests, "days_later", "return_share")
+    assert found == [(0, 1.0), (2, 0.5)]
+
+
+def test_the_load_counts_ties_and_ends_just_short_of_a_minute(report):
+    requests = [(0, {})] * 19 + [(59.999, {})] * 2 + [(60, {})]
+    found = report(jobs.peak_request_rates, requests)
+    assert found == [("10.0.0.1", 22, 21, epoch_ns(at(seconds=59.999)), 2)]
