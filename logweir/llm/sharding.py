@@ -4,7 +4,7 @@ Equal texts form a group that goes to one shard. Groups are placed largest first
 product of its sizes with the shard's remaining capacity is highest (Panigrahy et al., 2011). That
 rule is sequential, so a bounded number of the largest groups is placed first. The others are dealt
 to lanes, and each lane fills an equal part of the capacity that is left. Only a group that is both
-numerous and too large for any shard is split. No text is shuffled.
+numerous and too large for any shard is split. Assigning shards shuffles no text.
 
 Null texts count as empty. Repeated rows and rows with a null id each get a slot of their own. Ties
 go by hash, so the result depends on the rows alone. A text larger than a shard overfills its shard.
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.corpus import stored
+from logweir.llm.corpus import row_key, stored
 from logweir.llm.expressions import or_empty, word_count
 from logweir.operators.ordered import total, with_preceding
 from logweir.operators.skew import salted_join
@@ -51,12 +51,29 @@ def assign_shards(docs: DataFrame, shards: int, row_overhead: int = 16) -> DataF
     ``size`` is the text's UTF-8 bytes plus the overhead. Slots count from 0 within a shard,
     without gaps, in pseudorandom order.
     """
+    columns = ["row_key.doc_id", "size", "n_words", "text_crc32", "shard", "slot"]
+    return _assigned(docs, shards, row_overhead).select(*columns)
+
+
+def write_shards(docs: DataFrame, path: str, shards: int, row_overhead: int = 16) -> None:
+    """Write the rows to a new folder, each shard as ``shard=N`` with its files in ``slot`` order.
+
+    Many tasks share a large shard. Columns that are named ``shard`` or ``slot`` are replaced.
+    """
+    rows = docs.select(row_key(docs).alias("row_key"), F.struct("*").alias("doc"))
+    placed = rows.dropDuplicates(["row_key"]).join(_assigned(docs, shards, row_overhead), "row_key")
+    others = placed.withColumn("doc", F.col("doc").dropFields("shard", "slot"))
+    dealt = others.select("doc.*", "shard", "slot").repartitionByRange("shard", "slot")
+    dealt.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _assigned(docs: DataFrame, shards: int, row_overhead: int) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
     text = or_empty("text")
     rows = stored(
         docs.select(
-            "doc_id",
+            row_key(docs).alias("row_key"),
             (F.octet_length(text).cast("bigint") + row_overhead).alias("size"),
             word_count(text).alias("n_words"),
             F.lit(1).alias("count"),
@@ -67,14 +84,14 @@ def assign_shards(docs: DataFrame, shards: int, row_overhead: int = 16) -> DataF
     capacity = np.array([max(each or 0, 1) for each in rows.agg(*_sums()).first()]) / shards
     members = _with_parts(rows, capacity)
     groups = stored(members.groupBy(*_GROUP).agg(*_sums()))
-    placed = salted_join(members, _pack(groups, shards, capacity), _GROUP, ["doc_id"], sizes=groups)
+    packed = _pack(groups, shards, capacity)
+    placed = salted_join(members, packed, _GROUP, ["row_key"], sizes=groups)
 
-    lot = F.xxhash64("doc_id", "content")
-    columns = ["doc_id", "size", "n_words", "text_crc32", "shard"]
-    ordered = stored(placed.select(*columns, F.struct(lot.alias("lot"), "doc_id").alias("place")))
+    lot = F.xxhash64("row_key")
+    columns = ["row_key", "size", "n_words", "text_crc32", "shard"]
+    ordered = stored(placed.select(*columns, F.struct(lot.alias("lot"), "row_key").alias("place")))
     piece = F.shiftright("place.lot", 64 - _SLOT_PIECE_BITS)
-    slotted = with_preceding(ordered, ["shard"], "place", piece, slot=total(F.lit(1)))
-    return slotted.select(*columns, "slot")
+    return with_preceding(ordered, ["shard"], "place", piece, slot=total(F.lit(1)))
 
 
 def _sums() -> list[Column]:
@@ -94,7 +111,7 @@ def _with_parts(rows: DataFrame, capacity: np.ndarray) -> DataFrame:
     part_count = F.ceil(filled * _PARTS_PER_SHARD).alias("parts")
     # In each dimension, fewer groups than there are shards can exceed a shard.
     parts = F.broadcast(oversized.select("content", part_count))
-    part = F.zeroifnull(F.pmod(F.xxhash64("doc_id"), "parts"))
+    part = F.zeroifnull(F.pmod(F.xxhash64("row_key"), "parts"))
     return rows.join(parts, "content", "left").withColumn("part", part).drop("parts")
 
 

@@ -3,10 +3,11 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from logweir.llm import sharding
 from logweir.llm.queries import balanced_shards
-from logweir.llm.sharding import assign_shards, place
+from logweir.llm.sharding import assign_shards, place, write_shards
 from tests.compare import tuples
 from tests.llm.made_up import documents, odd_rows, prose
 
@@ -52,6 +53,13 @@ def test_odd_rows_each_get_a_slot_however_they_are_dealt(spark):
     assert Counter(tuples(again)) == Counter(tuples(assigned))
 
 
+def test_written_shards_hold_every_row_in_slot_order(spark, tmp_path):
+    write_shards(documents(spark, odd_rows()), str(tmp_path / "shards"), 3)
+    shards = [pq.read_table(sorted(each.glob("*.parquet"))) for each in tmp_path.glob("*/shard=*")]
+    assert Counter(row[:3] for shard in shards for row in tuples(shard)) == Counter(odd_rows())
+    assert all(shard["slot"].to_pylist() == list(range(len(shard))) for shard in shards)
+
+
 def test_the_sample_fills_forty_shards_of_near_equal_bytes(spark, sample_dir):
     assigned = balanced_shards(spark, sample_dir).toArrow().to_pandas()
     assert set(assigned.shard) == set(range(40)) and set(assigned.law) == {"bytes"}
