@@ -25,6 +25,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import arrow_lists, bounds_of, flat_lists
+from logweir.llm.corpus import limit_batches
 
 # Cuts a text into contractions, words, numbers, symbols and white space; no token spans two.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -136,6 +137,7 @@ class Tokenizer:
     ):
         if any(bytes([code]) not in ranks for code in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
+        limit_batches(spark)
         self._shared = spark.sparkContext.broadcast({"ranks": dict(ranks), "pattern": pattern})
 
     def encode(self, text: Column | str) -> Column:

@@ -18,7 +18,6 @@ def limit_batches(spark: SparkSession) -> None:
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """``documents.parquet`` of a data folder: ``doc_id``, ``text``, ``source`` and any others."""
-    limit_batches(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
@@ -50,7 +49,10 @@ def group_count(spark: SparkSession, items: int, items_per_group: int) -> int:
 
 
 def row_key(docs: DataFrame) -> Column:
-    """What stands for a row in place of its text. It holds even if ids are null or repeated."""
+    """What stands for a row in place of its text. It holds even if ids are null or repeated.
+
+    Rows that agree in id and text count as repeats of one row, whatever their other columns hold.
+    """
     return F.struct(docs["doc_id"].alias("doc_id"), F.xxhash64(docs["text"]).alias("text_hash"))
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.corpus import stored
+from logweir.llm.corpus import limit_batches, stored
 from logweir.llm.expressions import or_empty
 
 FOLDS = 5
@@ -34,8 +34,10 @@ def draw_sample(
     """A uniform sample of the labelled documents, within both bounds, for the calling process.
 
     Labels other than 0 and 1 and null ids are passed over. Of several rows with one id, the
-    greatest label and the greatest text count. The draw depends on the ids alone.
+    greatest label and the greatest text count. The draw depends on the ids alone, except that a
+    text above a tenth of ``max_bytes`` is left out.
     """
+    limit_batches(docs.sparkSession)
     usable = labels.where(F.col(label).isin(0, 1)).join(docs.select("doc_id"), "doc_id", "semi")
     known = usable.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     drawn = known.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot").limit(max_rows)
