@@ -8,7 +8,7 @@ is stated by the operator that each one calls.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.llm.corpus import limit_batches, read_documents, stored
+from logweir.llm.corpus import read_documents, stored
 from logweir.llm.exact_dedup import drop_copies
 from logweir.llm.expressions import or_empty
 from logweir.llm.jaccard import drop_near_copies
@@ -19,7 +19,6 @@ from logweir.llm.queries import MIN_QUALITY, cycled_weights, load_tokenizer, tra
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, fitted on the folder's labels, rejects."""
-    limit_batches(spark)
     return keep_good(docs, fit_quality(docs, training_labels(spark, sf_dir)), MIN_QUALITY)
 
 
@@ -30,7 +29,6 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by a similarity of 0.8 in five-word shingles, keep the smallest id."""
-    limit_batches(spark)
     return drop_near_copies(docs, words=5, threshold=0.8)
 
 
@@ -41,7 +39,6 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether decoding them gives its text back."""
-    limit_batches(spark)
     tokenizer = load_tokenizer(spark)
     encoded = docs.select("doc_id", "source", "text", tokenizer.encode("text").alias("token_ids"))
     return encoded.select(
