@@ -46,6 +46,10 @@ _THRESHOLDS = range(6, 27, 3)
 _COVERING_PASSES = 3
 _RIDGE = 0.3
 
+# The share of the evidence that would rule out chance for the whole vocabulary. Asking for less
+# admits a few harmless codes, which calibration absorbs, and finds rarer insults.
+_EVIDENCE = 2 / 3
+
 # Zeros after each window make it worth compressing, so that even a single match shows.
 _PADDING_CODES = 2
 
@@ -160,7 +164,7 @@ class _CodedSample:
             return _written(self._vocabulary[is_wanted]).tobytes()[:DICTIONARY_BYTES]
 
     def _typical(self, own: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """The codes that lean to one class by more than any in the vocabulary would by chance.
+        """The codes that lean to one class by more than chance makes likely.
 
         The test is repeated on the texts that have no such code yet, which finds those of smaller
         languages and topics.
@@ -171,7 +175,7 @@ class _CodedSample:
         uncovered = own.copy()
         for _ in range(_COVERING_PASSES):
             uses = self._uses(uncovered)
-            chance = np.log(1 + np.count_nonzero(uses + other_uses))
+            chance = _EVIDENCE * np.log(1 + np.count_nonzero(uses + other_uses))
             is_typical |= is_lifted & (_log_likelihood_ratio(uses, other_uses) > chance)
             uncovered[self._texts[is_typical[self._entries]]] = False
         return is_typical
