@@ -200,9 +200,10 @@ class Table:
             for path in due:
                 (self.root / path).remove()
                 del waiting[path]
-            for version in {path.partition("/")[0] for path in due}:
-                if not (self.root / version).usage().files:
-                    (self.root / version).remove()
+            for name in {path.partition("/")[0] for path in due}:
+                version = self.root / name
+                if version.exists() and not version.usage().files:
+                    version.remove()
 
     def _write(self, rows: DataFrame, pending: Folder) -> list[str]:
         writer = rows.selectExpr(*self.columns).write.format("parquet")
