@@ -98,9 +98,7 @@ def _promising_sets(docs: DataFrame, classes: DataFrame, words: int, limit: Frac
                 yield batch.drop_columns("text")[rows].append_column("columns", columns)
 
     places = sole_places(docs.select("text"), entries, total_of(classes, "size"))
-    unshared = places.groupBy(F.col("owner").alias("digest")).agg(
-        F.sum(F.size("offsets")).alias("unshared")
-    )
+    unshared = places.selectExpr("owner AS digest", "size(offsets) AS unshared")
     can_link = F.col("size") - F.zeroifnull("unshared") >= least_overlap(limit)
     # Two classes with the same short digest would have been counted as one.
     is_ambiguous = F.count("*").over(Window.partitionBy("digest")) > 1

@@ -132,11 +132,6 @@ def _phrases(segments: DataFrame, shape: Geometry) -> DataFrame:
     return stored(phrased.withColumn("segment", F.monotonically_increasing_id()))
 
 
-def _sole_offsets(places: DataFrame) -> DataFrame:
-    sole = F.flatten(F.collect_list("offsets")).alias("sole")
-    return places.groupBy(F.col("owner").alias("segment")).agg(sole)
-
-
 def _shared_stretches(phrases: DataFrame, shape: Geometry) -> DataFrame:
     """Blocks of ``symbols`` to sort, with the ``places`` that they come from."""
 
@@ -160,7 +155,7 @@ def _shared_stretches(phrases: DataFrame, shape: Geometry) -> DataFrame:
             yield pa.record_batch(packed, ["symbols", "places"])
 
     count = total_of(phrases, F.size("sizes"))
-    sole = _sole_offsets(sole_places(phrases.select("segment", "names"), entries, count))
+    sole = sole_places(phrases.select("segment", "names"), entries, count).toDF("segment", "sole")
     marked = phrases.drop("place").join(sole, "segment", "left")
     blocks = marked.mapInArrow(pack, "symbols BINARY, places BINARY")
     return stored(blocks.withColumn("block", F.monotonically_increasing_id()))
@@ -216,7 +211,8 @@ def _repeated_windows(segments: DataFrame, wanted: DataFrame, shape: Geometry) -
     joined = segments.join(wanted, "place")
     excerpts = stored(joined.select("segment", F.inline(F.transform("ranges", excerpt))))
     count = total_of(wanted.select(F.inline("ranges")), F.expr("stop - start"))
-    marked = wanted.join(_sole_offsets(sole_places(excerpts, entries, count)), "segment", "left")
+    unmatched = sole_places(excerpts, entries, count).toDF("segment", "sole")
+    marked = wanted.join(unmatched, "segment", "left")
 
     sole = F.coalesce("sole", F.array().cast("ARRAY<INT>"))
     starts = F.sort_array(F.concat("ranges.start", F.transform(sole, lambda offset: offset + 1)))

@@ -13,13 +13,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logweir.llm.arrays import arrow_lists, flat_lists, gathered, grouped
+from logweir.llm.arrays import arrow_lists, flat_lists, gathered, grouped, scramble
 from logweir.llm.corpus import group_count
 
 ENTRIES_PER_BUCKET = 1_000_000
 
 _SEVERAL_PLACES = -1
-_PACKED = "bucket INT, hashes ARRAY<BIGINT>, owners ARRAY<BIGINT>, offsets ARRAY<INT>"
+_SENT = ["bucket", "hashes", "owners", "offsets"]
+_REPLY = ["bucket", "owners", "offsets"]
 
 
 class Entries(NamedTuple):
@@ -33,7 +34,7 @@ class Entries(NamedTuple):
 def sole_places(
     rows: DataFrame, entries_of: Callable[[pa.RecordBatch], Iterable[Entries]], entry_count: int
 ) -> DataFrame:
-    """``owner`` and ``offsets`` of the hashes with one place. An owner can have several rows.
+    """Per ``owner`` that has any, the ``offsets`` of the hashes with one place, in any order.
 
     ``entry_count`` is about how many entries there are in all.
     """
@@ -43,20 +44,29 @@ def sole_places(
         parts = (entries for batch in batches for entries in entries_of(batch))
         for block in gathered(parts, ENTRIES_PER_BUCKET):
             entries = _one_per_hash(Entries(*block))
-            numbers = (entries.hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-            used, order, bounds = grouped(numbers)
-            packed = (arrow_lists(column[order], bounds) for column in entries)
-            yield pa.record_batch([used.astype(np.int32), *packed], ["bucket", *Entries._fields])
+            yield pa.record_batch(_packed(entries.hashes, buckets, *entries), _SENT)
 
     def keep_sole(bucket: pa.Table) -> pa.Table:
         entries = _one_per_hash(Entries(*(flat_lists(bucket[name])[0] for name in Entries._fields)))
-        is_sole = entries.offsets != _SEVERAL_PLACES
-        owners, order, bounds = grouped(entries.owners[is_sole])
-        offsets = arrow_lists(entries.offsets[is_sole][order], bounds)
+        sole = np.flatnonzero(entries.offsets != _SEVERAL_PLACES)
+        owners, offsets = entries.owners[sole], entries.offsets[sole]
+        return pa.table(_packed(scramble(owners.view(np.uint64)), buckets, owners, offsets), _REPLY)
+
+    def by_owner(bucket: pa.Table) -> pa.Table:
+        owners, order, bounds = grouped(flat_lists(bucket["owners"])[0])
+        offsets = arrow_lists(flat_lists(bucket["offsets"])[0][order], bounds)
         return pa.table({"owner": owners, "offsets": offsets})
 
-    by_bucket = rows.mapInArrow(scatter, _PACKED).groupBy("bucket")
-    return by_bucket.applyInArrow(keep_sole, "owner BIGINT, offsets ARRAY<INT>")
+    places = "owners ARRAY<BIGINT>, offsets ARRAY<INT>"
+    sent = rows.mapInArrow(scatter, f"bucket INT, hashes ARRAY<BIGINT>, {places}")
+    replies = sent.groupBy("bucket").applyInArrow(keep_sole, f"bucket INT, {places}")
+    return replies.groupBy("bucket").applyInArrow(by_owner, "owner BIGINT, offsets ARRAY<INT>")
+
+
+def _packed(hashes: np.ndarray, buckets: int, *columns: np.ndarray) -> list:
+    """The buckets that the hashes fall into, and each column as one list per bucket."""
+    used, order, bounds = grouped((hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets)))
+    return [used.astype(np.int32), *(arrow_lists(column[order], bounds) for column in columns)]
 
 
 def _one_per_hash(entries: Entries) -> Entries:
