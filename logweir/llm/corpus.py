@@ -1,6 +1,6 @@
 """Reading a corpus, telling its rows apart and applying decisions to them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.session import temporary_settings
@@ -13,7 +13,7 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 def limit_batches(spark: SparkSession) -> None:
     """Have texts reach Python in small batches, unless the session has a size of its own."""
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, "4m")
+        spark.conf.set(_BATCH_BYTES, "1m")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,12 @@ def group_count(spark: SparkSession, items: int, items_per_group: int) -> int:
     return max(spark.sparkContext.defaultParallelism, -(-items // items_per_group))
 
 
+def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
+    """The rows grouped by ``bucket``, from 0, with a task for each and never two in one task."""
+    numbered = rows.withColumn("bucket", F.col("bucket").cast("int"))
+    return numbered.repartitionById(buckets, "bucket").groupBy("bucket")
+
+
 def row_key(docs: DataFrame) -> Column:
     """What stands for a row in place of its text. It holds even if ids are null or repeated.
 

@@ -21,7 +21,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.llm import arrays
-from logweir.llm.corpus import first_row, kept_rows, row_key, stored, stored_lookup, total_of
+from logweir.llm.corpus import (
+    first_row,
+    kept_rows,
+    limit_batches,
+    row_key,
+    stored,
+    stored_lookup,
+    total_of,
+)
 from logweir.llm.sole_hashes import Entries, sole_places
 from logweir.llm.sparse_product import least_overlap, similar_rows
 from logweir.operators.graphs import connected_components
@@ -115,6 +123,7 @@ def _linked(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     limit = Fraction(threshold).limit_denominator(10**6)
     if words < 1 or not 0 < limit <= 1:
         raise ValueError("shingles need a word or more, and the threshold lies above 0 and up to 1")
+    limit_batches(docs.sparkSession)
     members = _members(docs, words)
     same_set = ["size", "digest", "digest2"]
     classes = members.where("size > 0").groupBy(*same_set).agg(

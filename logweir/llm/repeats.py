@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm import arrays
-from logweir.llm.corpus import row_key, stored, stored_lookup, total_of
+from logweir.llm.corpus import limit_batches, row_key, stored, stored_lookup, total_of
 from logweir.llm.expressions import let, or_empty, record
 from logweir.llm.phrases import GRAM_BYTES, Geometry, cut_phrases, judge_windows, long_stretches
 from logweir.llm.sole_hashes import Entries, sole_places
@@ -63,6 +63,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """The ``removed`` spans of each ``row_key`` that has any."""
     if not 32 <= min_bytes <= 2**20:
         raise ValueError("repeats must be from 32 bytes to 1 MiB long")
+    limit_batches(docs.sparkSession)
     shape = Geometry(min_bytes)
     segments = _segments(docs, shape)
     phrases = _phrases(segments, shape)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from logweir.llm.arrays import arrow_lists, flat_lists, gathered, grouped, scramble
-from logweir.llm.corpus import group_count
+from logweir.llm.corpus import by_bucket, group_count
 
 ENTRIES_PER_BUCKET = 1_000_000
 
@@ -59,8 +59,8 @@ def sole_places(
 
     places = "owners ARRAY<BIGINT>, offsets ARRAY<INT>"
     sent = rows.mapInArrow(scatter, f"bucket INT, hashes ARRAY<BIGINT>, {places}")
-    replies = sent.groupBy("bucket").applyInArrow(keep_sole, f"bucket INT, {places}")
-    return replies.groupBy("bucket").applyInArrow(by_owner, "owner BIGINT, offsets ARRAY<INT>")
+    replies = by_bucket(sent, buckets).applyInArrow(keep_sole, f"bucket INT, {places}")
+    return by_bucket(replies, buckets).applyInArrow(by_owner, "owner BIGINT, offsets ARRAY<INT>")
 
 
 def _packed(hashes: np.ndarray, buckets: int, *columns: np.ndarray) -> list:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import bounds_of, grouped, run_bounds
-from logweir.llm.corpus import group_count, stored, total_of
+from logweir.llm.corpus import by_bucket, group_count, stored, total_of
 
 ITEMS_PER_BUCKET = 200_000
 
@@ -162,7 +162,8 @@ def _name_triples(blocks: DataFrame) -> DataFrame:
         names = _side_by_side(parcels.sort_by("bucket"), 1)[0]
         return pa.table({"block": block["block"], "symbols": [names[numbers].tobytes()]})
 
-    named = blocks.mapInArrow(scatter, _PARCEL).groupBy("bucket").applyInArrow(name, _PARCEL)
+    dealt = by_bucket(blocks.mapInArrow(scatter, _PARCEL), splitters.value.shape[1] + 1)
+    named = dealt.applyInArrow(name, _PARCEL)
     by_block = blocks.groupBy("block").cogroup(named.groupBy("block"))
     return stored(by_block.applyInArrow(gather, _BLOCKS))
 
@@ -195,7 +196,8 @@ def _merge(blocks: DataFrame, depth: int, carried: int, measure: Measure) -> Dat
         np.maximum.at(by_position, indexes.astype(np.int64), values)
         return pa.table({"block": parcels["block"][:1], "symbols": [by_position.tobytes()]})
 
-    measured = ranked.mapInArrow(scatter, _PARCEL).groupBy("bucket").applyInArrow(sort, _PARCEL)
+    dealt = by_bucket(ranked.mapInArrow(scatter, _PARCEL), splitters.value.shape[1] + 1)
+    measured = dealt.applyInArrow(sort, _PARCEL)
     return stored(measured.groupBy("block").applyInArrow(gather, _BLOCKS))
 
 
