@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from logweir.session import temporary_settings
 from logweir.sources.scratch import lookup_table, materialize
 
+# Beyond this many buckets, a task works through several in turn.
+MAX_TASKS = 100_000
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -49,9 +52,9 @@ def group_count(spark: SparkSession, items: int, items_per_group: int) -> int:
 
 
 def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
-    """The rows grouped by ``bucket``, from 0, with a task for each and never two in one task."""
+    """The rows grouped by ``bucket``, from 0, and dealt evenly: a task for each, if possible."""
     numbered = rows.withColumn("bucket", F.col("bucket").cast("int"))
-    return numbered.repartitionById(buckets, "bucket").groupBy("bucket")
+    return numbered.repartitionById(min(buckets, MAX_TASKS), "bucket").groupBy("bucket")
 
 
 def row_key(docs: DataFrame) -> Column:
