@@ -27,6 +27,7 @@ from logweir.sources.kafka import KafkaTopics
 from logweir.sources.scratch import short_lived_steps
 from logweir.sources.table import retired_folders
 from logweir.sources.topics import FolderTopics, Source, Start
+from logweir.streaming.bot_traffic import BotTraffic
 from logweir.streaming.client_state import ClientState
 from logweir.streaming.deployment import STAGES, Deployment
 from logweir.streaming.error_alerts import ErrorAlerts
@@ -43,6 +44,7 @@ TOPICS = {"raw_messages": SERVICES, "encoded_messages": ENCODED_TOPICS}
 
 # Each live view with the messages that it follows.
 VIEWS = {
+    "bot-traffic": (BotTraffic, "raw_messages"),
     "client-state": (ClientState, "encoded_messages"),
     "error-alerts": (ErrorAlerts, "raw_messages"),
     "failure-retries": (FailureRetries, "raw_messages"),
@@ -54,6 +56,13 @@ VIEWS = {
 }
 
 
+def open_view(name: str, work_dir: str, data_dir: str):
+    """A live view with its tables in the work folder and its lookups from the data folder."""
+    spark, (view, _) = create_session(), VIEWS[name]
+    lookups = [read_dataset(spark, data_dir, "address_labels")] if view is BotTraffic else []
+    return view(spark, work_dir, *lookups)
+
+
 def list_jobs(args: Namespace) -> None:
     """List the jobs that the run command offers."""
     about = {name: inspect.getdoc(getattr(jobs, name)).splitlines()[0] for name in jobs.__all__}
@@ -98,8 +107,8 @@ def ingest(args: Namespace) -> None:
 
 def watch(args: Namespace) -> None:
     """Keep the tables of some live views up to date."""
-    views = (VIEWS[name] for name in args.views)
-    streams = [view(create_session(), args.work_dir).job(_source(args, of)) for view, of in views]
+    folders = args.work_dir, args.data_dir or args.work_dir
+    streams = [open_view(name, *folders).job(_source(args, VIEWS[name][1])) for name in args.views]
     with _stop_on_signal() as stop:
         run(*streams, interval=args.interval, stop=stop)
 

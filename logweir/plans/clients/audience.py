@@ -82,6 +82,7 @@ class AudienceSketches:
                 distinct_values(fresh, "month"),
                 lambda stored: stored.join(fresh, day, "left_anti").unionByName(fresh),
             )
+        self.table.sweep()
 
     def estimates(self) -> DataFrame:
         """Different addresses on each day, and in the seven days that end with it."""
