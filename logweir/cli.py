@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from logweir import jobs
 from logweir.plans.ingest.backfill import load_log_folder
 from logweir.plans.ingest.publish import json_publisher, plain_publisher, publish_requests
+from logweir.plans.ingest.store_dump import DumpImport
 from logweir.plans.upkeep.compaction import compact_closed_dates, compact_folders
 from logweir.plans.upkeep.cycle import keep_store
 from logweir.plans.upkeep.privacy import mask_addresses
@@ -119,6 +120,15 @@ def backfill(args: Namespace) -> None:
     outcomes.groupBy("service", "outcome").count().orderBy("service", "outcome").show()
 
 
+def import_dump(args: Namespace) -> None:
+    """Load a time-series store's text dump, and count its points and what was set aside."""
+    job = DumpImport(create_session(), args.work_dir)
+    print(f"points: {job.load(args.dump_dir).count()}")
+    for table in (job.bad_entries, job.bad_points):
+        for reason, count in table.read().groupBy("reason").count().orderBy("reason").collect():
+            print(f"{reason}: {count}")
+
+
 @short_lived_steps()
 def upkeep(args: Namespace) -> None:
     """Expire old points and messages, merge small files, and print the folders left to delete."""
@@ -246,6 +256,9 @@ def _parser() -> ArgumentParser:
     option = command("backfill", backfill, work)
     option("log_dir", help="folder tree of SERVICE_access_log_YYYYMMDD.log files")
 
+    option = command("import-dump", import_dump, work)
+    option("dump_dir", help="folder tree of text files with one entry per field")
+
     command("upkeep", upkeep, work, ages)
     return parser
 

@@ -61,6 +61,12 @@ def test_backfill_counts_the_outcomes(spark, tmp_path, work_dir, capsys):
     assert "post|accepted|2|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_importing_a_dump_tells_what_was_set_aside(spark, tmp_path, work_dir, capsys):
+    dump = write_files(tmp_path / "dump", {"part": b"m byte=1i 1000\nmade up to be no entry\n"})
+    main(["import-dump", dump, "--work-dir", work_dir])
+    assert capsys.readouterr().out == "points: 0\nunreadable: 1\nincomplete: 1\n"
+
+
 def test_a_signal_asks_the_streams_to_stop():
     before = signal.getsignal(signal.SIGTERM)
     with cli._stop_on_signal() as stop:
