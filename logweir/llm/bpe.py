@@ -142,34 +142,48 @@ class Tokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text."""
+        return self._applied(_encode_batch, "ARRAY<INT>", text)
+
+    def decode(self, ids: Column | str) -> Column:
+        """The bytes that the ids spell. An id outside the vocabulary raises an error."""
+        return self._applied(_decode_batch, "BINARY", ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` and what they are ``decoded`` to, from one worker per task."""
+        return self._applied(_both_ways, "STRUCT<ids ARRAY<INT>, decoded BINARY>", text)
+
+    def _applied(self, step: Callable, result_type: str, column: Column | str) -> Column:
         shared = self._shared
 
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            # A worker keeps broadcast values from task to task, and with them the encoder's memos.
-            state = shared.value
-            if "encoder" not in state:
-                state["encoder"] = Encoder(state["ranks"], state["pattern"])
-            packed = [state["encoder"].encode(text or "") for text in texts.to_pylist()]
-            ids = np.frombuffer(b"".join(packed), np.int32)
-            return arrow_lists(ids, bounds_of([len(each) // ids.itemsize for each in packed]))
+        # A worker keeps broadcast values from task to task, and with them what the steps add.
+        def tokenizer(values: pa.Array) -> pa.Array:
+            return step(shared.value, values)
 
         # Marked so that the optimizer never runs it once for each use of its result.
-        return F.arrow_udf(encode_texts, "ARRAY<INT>").asNondeterministic()(text)
+        return F.arrow_udf(tokenizer, result_type).asNondeterministic()(column)
+
+
+def _encode_batch(state: dict, texts: pa.Array) -> pa.Array:
+    if "encoder" not in state:
+        state["encoder"] = Encoder(state["ranks"], state["pattern"])
+    packed = [state["encoder"].encode(text or "") for text in texts.to_pylist()]
+    ids = np.frombuffer(b"".join(packed), np.int32)
+    return arrow_lists(ids, bounds_of([len(each) // ids.itemsize for each in packed]))
+
+
+def _decode_batch(state: dict, lists: pa.Array) -> pa.Array:
+    if "tokens" not in state:
+        by_id = {rank: token for token, rank in state["ranks"].items()}
+        state["tokens"] = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+    ids, bounds = flat_lists(lists)
+    tokens = state["tokens"].take(ids)
+    if tokens.null_count:
+        raise ValueError("some ids are not in the vocabulary")
+    _, offsets, content = tokens.buffers()
+    ends = pa.py_buffer(np.frombuffer(offsets, np.int32)[bounds])
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, ends, content])
 
-    def decode(self, ids: Column | str) -> Column:
-        """The bytes that the ids spell. An id outside the vocabulary raises an error."""
-        shared = self._shared
 
-        def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_id = {rank: token for token, rank in shared.value["ranks"].items()}
-            vocabulary = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-            for lists in batches:
-                flat_ids, bounds = flat_lists(lists)
-                tokens = vocabulary.take(flat_ids)
-                if tokens.null_count:
-                    raise ValueError("some ids are not in the vocabulary")
-                _, offsets, content = tokens.buffers()
-                ends = pa.py_buffer(np.frombuffer(offsets, np.int32)[bounds])
-                yield pa.Array.from_buffers(pa.binary(), len(lists), [None, ends, content])
-
-        return F.arrow_udf(decode_ids, "BINARY")(ids)
+def _both_ways(state: dict, texts: pa.Array) -> pa.Array:
+    ids = _encode_batch(state, texts)
+    return pa.StructArray.from_arrays([ids, _decode_batch(state, ids)], ["ids", "decoded"])

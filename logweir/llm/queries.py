@@ -113,9 +113,10 @@ def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     docs, tokenizer = read_documents(spark, data_dir), load_tokenizer(spark)
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    coded = docs.select("doc_id", tokenizer.round_trip("text").alias("coded"))
+    return coded.select("doc_id", "coded.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("ARRAY<STRING>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

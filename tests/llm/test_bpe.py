@@ -15,6 +15,7 @@ from logweir.llm.corpus import read_documents
 from logweir.llm.queries import RANK_FILE, load_tokenizer, token_round_trip
 from tests.compare import evaluate, tuples
 from tests.llm.made_up import documents, odd_rows
+from tests.plan_text import physical_plan
 
 SINGLE_BYTES = {bytes([code]): code for code in range(256)}
 
@@ -68,9 +69,11 @@ def test_odd_rows_decode_to_their_own_bytes(spark):
     tokenizer, merge = load_tokenizer(spark), by_merging(public_ranks())
     for rows in (odd_rows(), []):
         encoded = documents(spark, rows).select("text", tokenizer.encode("text").alias("ids"))
-        found = tuples(encoded.withColumn("decoded", tokenizer.decode("ids")))
+        added = {"decoded": tokenizer.decode("ids"), "both": tokenizer.round_trip("text")}
+        found = tuples(encoded.withColumns(added))
         assert len(found) == len(rows)
-        for text, ids, decoded in found:
+        for text, ids, decoded, both in found:
+            assert both == {"ids": ids, "decoded": decoded}
             assert (ids, decoded.decode()) == (merge(text or ""), text or "")
 
 
@@ -80,7 +83,9 @@ def test_the_report_on_the_sample(spark, sample_dir):
         ids = merge(text)
         digests = (sha256(each.encode()).hexdigest() for each in (" ".join(map(str, ids)), text))
         expected.append((doc_id, len(ids), *digests))
-    assert sorted(tuples(token_round_trip(spark, sample_dir))) == sorted(expected)
+    report = token_round_trip(spark, sample_dir)
+    assert physical_plan(report).count("tokenizer(") == 1
+    assert sorted(tuples(report)) == sorted(expected)
 
 
 def test_unknown_ids_and_incomplete_vocabularies_are_errors(spark):
