@@ -39,12 +39,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether decoding them gives its text back."""
-    tokenizer = load_tokenizer(spark)
-    encoded = docs.select("doc_id", "source", "text", tokenizer.encode("text").alias("token_ids"))
-    return encoded.select(
-        *("doc_id", "source", "token_ids"),
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (tokenizer.decode("token_ids") == or_empty("text").cast("binary")).alias("round_trips"),
+    coded = load_tokenizer(spark).round_trip("text").alias("coded")
+    return docs.select("doc_id", "source", "text", coded).select(
+        "doc_id",
+        "source",
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
+        (F.col("coded.decoded") == or_empty("text").cast("binary")).alias("round_trips"),
     )
 
 
