@@ -31,10 +31,11 @@ from logweir.llm.corpus import (
     total_of,
 )
 from logweir.llm.sole_hashes import Entries, sole_places
-from logweir.llm.sparse_product import least_overlap, similar_rows
-from logweir.operators.graphs import connected_components
+from logweir.llm.sparse_product import components_of, connecting_links, least_overlap, similar_rows
 from logweir.operators.skew import salted_join
 
+_SAME_SET = ["size", "digest", "digest2"]
+
 
 def find_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``class_id``.
@@ -42,18 +43,31 @@ def find_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     Documents link if their similarity is at least the threshold. ``component_id`` is the smallest
     id that links lead to, and ``class_id`` the smallest with the very same set.
     """
-    return _linked(docs, words, threshold).selectExpr(
+    limit = _checked(words, threshold)
+    members = _members(docs, words)
+    classes = _classes(members)
+    forest = similar_rows(_promising_sets(docs, classes, words, limit), limit)
+    links = forest.groupBy("node").agg(F.sum("links").alias("links"))
+    return _with_keepers(members, classes.join(links, "node", "left"), forest).selectExpr(
         "row_key.doc_id",
         "size AS n_shingles",
         "keeper.doc_id AS component_id",
-        "n_links",
+        "nvl(count - 1, 0) + nvl(links, 0) AS n_links",
         "nvl(leader, row_key).doc_id AS class_id",
     )
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The row with the smallest id of each component, with all its columns unchanged."""
-    rows = _linked(docs, words, threshold).selectExpr("row_key", "row_key = keeper AS kept")
+    """The row with the smallest id of each component, with all its columns unchanged.
+
+    The components are those of ``find_near_copies``. Links are not counted, so a crowd of near
+    copies costs about its size, not the square of it.
+    """
+    limit = _checked(words, threshold)
+    members = _members(docs, words)
+    classes = _classes(members)
+    forest = connecting_links(_promising_sets(docs, classes, words, limit), limit)
+    rows = _with_keepers(members, classes, forest).selectExpr("row_key", "row_key = keeper AS kept")
     return kept_rows(docs, rows.groupBy("row_key", "kept").agg(F.count("*").alias("copies")))
 
 
@@ -70,6 +84,14 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.n
     return shingles[is_first], arrays.bounds_of(is_first)[bounds]
 
 
+def _checked(words: int, threshold: float) -> Fraction:
+    """The threshold as a fraction, so that a similarity equal to it is never lost to rounding."""
+    limit = Fraction(threshold).limit_denominator(10**6)
+    if words < 1 or not 0 < limit <= 1:
+        raise ValueError("shingles need a word or more, and the threshold lies above 0 and up to 1")
+    return limit
+
+
 def _members(docs: DataFrame, words: int) -> DataFrame:
     """Per row, its set's ``size`` and a 128-bit digest of it, as ``digest`` and ``digest2``."""
 
@@ -81,11 +103,20 @@ def _members(docs: DataFrame, words: int) -> DataFrame:
                 columns = [batch["row_key"][rows], np.diff(bounds), *sums]
                 yield pa.record_batch(columns, ["row_key", "size", "digest", "digest2"])
 
+    limit_batches(docs.sparkSession)
     texts = docs.select(row_key(docs).alias("row_key"), "text")
     schema = f"{texts.select('row_key').schema.toDDL()}, size BIGINT, digest BIGINT, digest2 BIGINT"
     return stored(texts.mapInArrow(describe, schema))
 
 
+def _classes(members: DataFrame) -> DataFrame:
+    """Per distinct set that is not empty: its ``node``, first row ``leader`` and row ``count``."""
+    classes = members.where("size > 0").groupBy(*_SAME_SET).agg(
+        first_row("row_key").alias("leader"), F.count("*").alias("count")
+    )
+    return stored(classes.withColumn("node", F.monotonically_increasing_id()))
+
+
 def _digests(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return arrays.list_sums(shingles, bounds).view(np.int64)
 
@@ -118,28 +149,11 @@ def _promising_sets(docs: DataFrame, classes: DataFrame, words: int, limit: Frac
     return stored(texts.drop("leader").dropDuplicates(["node"]).mapInArrow(spell_out, schema))
 
 
-def _linked(docs: DataFrame, words: int, threshold: float) -> DataFrame:
-    """Per row, the ``leader`` of its class, the ``keeper`` of its component and ``n_links``."""
-    limit = Fraction(threshold).limit_denominator(10**6)
-    if words < 1 or not 0 < limit <= 1:
-        raise ValueError("shingles need a word or more, and the threshold lies above 0 and up to 1")
-    limit_batches(docs.sparkSession)
-    members = _members(docs, words)
-    same_set = ["size", "digest", "digest2"]
-    classes = members.where("size > 0").groupBy(*same_set).agg(
-        first_row("row_key").alias("leader"), F.count("*").alias("count")
-    )
-    classes = stored(classes.withColumn("node", F.monotonically_increasing_id()))
-
-    forest = similar_rows(_promising_sets(docs, classes, words, limit), limit)
-    components = connected_components(forest.selectExpr("node AS src", "root AS dst"))
-    links = forest.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = stored(classes.select("node", "leader").join(components, "node").join(links, "node"))
+def _with_keepers(members: DataFrame, classes: DataFrame, forest: DataFrame) -> DataFrame:
+    """Each row with the columns of its class and the ``keeper`` of its component."""
+    linked = stored(classes.select("node", "leader").join(components_of(forest), "node"))
     keepers = linked.groupBy("component").agg(first_row("leader").alias("keeper"))
     linked = salted_join(linked.drop("leader"), keepers, ["component"], ["node"])
-
-    outcomes = classes.join(linked, "node", "left").selectExpr(
-        *same_set, "leader", "keeper", "count - 1 + nvl(links, 0) AS n_links"
-    )
-    rows = salted_join(members, outcomes, same_set, ["row_key"], "left").fillna({"n_links": 0})
+    outcomes = classes.join(linked, "node", "left")
+    rows = salted_join(members, outcomes, _SAME_SET, ["row_key"], "left")
     return rows.withColumn("keeper", F.coalesce("keeper", "leader", "row_key"))

@@ -6,7 +6,8 @@ bounds: with columns ordered from rare to frequent, two similar rows share a col
 the later their first shared column, the smaller each must be for the other (Xiao et al., 2008).
 
 Each tile of the product has a bounded number of rows on both sides. It reports how many links each
-row has and a forest that connects the same rows as the links, never the pairs themselves.
+row has and a forest that connects the same rows as the links, never the pairs themselves. Where
+only the groups matter, ``connecting_links`` spares the tiles whose rows are connected already.
 """
 
 from fractions import Fraction
@@ -14,11 +15,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.llm import arrays
 from logweir.llm.corpus import group_count, stored, total_of
+from logweir.operators.graphs import connected_components
 from logweir.operators.skew import salted_join
 
 # A block has about this many entries, and each row counts as at least MIN_ROW_ENTRIES.
@@ -82,21 +84,28 @@ def similar_rows(sets: DataFrame, threshold: Fraction) -> DataFrame:
     Each connects it with a ``root``, and their ``links`` add up to the documents it is linked with.
     """
     matrix = stored(_with_blocks(_shared_columns(sets, threshold), sets))
-    visits = stored(_visits(matrix, threshold))
-    lanes = visits.groupBy("block").agg(F.ceil(F.sum(_weight()) / BLOCK_ENTRIES).alias("tiles"))
-    guests = salted_join(visits, lanes, ["block"], ["node"]).selectExpr(
-        "node", "block", "pmod(xxhash64(node), tiles) AS tile", "false AS is_host"
-    )
-    hosts = matrix.join(lanes, "block", "left").selectExpr(
-        "node", "block", "explode(sequence(0, nvl(tiles, 1) - 1)) AS tile", "true AS is_host"
-    )
-    rows = hosts.union(guests).join(matrix.select("node", "size", "count", "columns"), "node")
+    return _product(matrix, _visits(matrix, F.col("block"), threshold), threshold)
 
-    def multiply(tile: pa.Table) -> pa.Table:
-        return _links_in_tile(tile.sort_by("node"), threshold)
 
-    links = "node BIGINT, root BIGINT, links BIGINT"
-    return stored(rows.groupBy("block", "tile").applyInArrow(multiply, links))
+def connecting_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Edges from ``node`` to ``root`` that give the same groups as all links of ``similar_rows``.
+
+    A first product of each block with itself and a few scouts connects most of a crowd of similar
+    sets. In the second, a row visits only blocks where it could have a partner in a lower group.
+    So every link between two groups is found, and a crowd costs about its size, not the square.
+    """
+    matrix = stored(_with_blocks(_shared_columns(sets, threshold), sets))
+    near = _product(matrix, _scouts(matrix), threshold)
+    groups = stored(components_of(near))
+    grouped = matrix.join(groups, "node", "left")
+    visits = _visits(grouped, F.coalesce("component", "node"), threshold)
+    far = _product(matrix, visits, threshold, within_blocks=False)
+    return groups.selectExpr("node", "component AS root").union(far.select("node", "root"))
+
+
+def components_of(forest: DataFrame) -> DataFrame:
+    """The ``component`` of each ``node`` that edges to a ``root`` connect with another."""
+    return connected_components(forest.selectExpr("node AS src", "root AS dst"))
 
 
 def least_overlap(threshold: Fraction) -> Column:
@@ -135,31 +144,67 @@ def _with_blocks(rows: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def _visits(matrix: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``node`` with every lower ``block`` that could hold a partner."""
-    above, below = threshold.as_integer_ratio()
+def _scouts(matrix: DataFrame) -> DataFrame:
+    """Where several rows of a block lead with one column, one visits the lowest such block."""
     leading = matrix.selectExpr(
-        *("node", "size", "block", "CAST(size(columns) AS BIGINT) AS shared"),
+        "node", "size", "block", "explode(slice(columns, 1, prefix)) AS column"
+    )
+    crowds = leading.groupBy("column", "block").agg(
+        F.min("node").alias("node"), F.min_by("size", "node").alias("size"), F.count("*").alias("n")
+    )
+    lowest = F.min("block").over(Window.partitionBy("column"))
+    sent = crowds.where("n > 1").withColumn("lowest", lowest).where("lowest < block")
+    return sent.selectExpr("node", "size", "lowest AS block").distinct()
+
+
+def _visits(matrix: DataFrame, rank: Column, threshold: Fraction) -> DataFrame:
+    """Each ``node`` with every other ``block`` that could hold a partner of lower rank."""
+    above, below = threshold.as_integer_ratio()
+    leading = matrix.withColumn("rank", rank).selectExpr(
+        *("node", "size", "block", "rank", "CAST(size(columns) AS BIGINT) AS shared"),
         "posexplode(slice(columns, 1, prefix)) AS (place, column)",
     )
     # The largest partner that a row can have if this is the first column that they share.
     reach = F.expr(f"(shared - place) * {above + below} div {above} - size")
     leading = leading.withColumn("reach", reach).drop("shared", "place")
     by_block = leading.groupBy("column", "block").agg(
-        F.min("size").alias("size"), F.max("reach").alias("reach")
+        F.min("size").alias("size"), F.max("reach").alias("reach"), F.min("rank").alias("rank")
     )
-    hosts = F.collect_list(F.struct("block", "size", "reach")).alias("hosts")
-    spanning = by_block.groupBy("column").agg(hosts).where("size(hosts) > 1")
-
-    fitting = "filter(hosts, h -> h.block < block AND h.size <= reach AND size <= h.reach).block"
-    blocks = F.array_distinct(F.flatten(F.collect_set(F.sort_array(F.expr(fitting)))))
-    offers = salted_join(leading, spanning, ["column"], ["node"])
+    hosts = F.collect_list(F.struct("block", "size", "reach", "rank")).alias("hosts")
+    by_column = by_block.groupBy("column").agg(hosts, F.min("rank").alias("lowest"))
+    spanning = by_column.where("size(hosts) > 1")
+
+    fits = "h.rank < rank AND h.block <> block AND h.size <= reach AND size <= h.reach"
+    fitting = F.expr(f"filter(hosts, h -> {fits}).block")
+    blocks = F.array_distinct(F.flatten(F.collect_set(F.sort_array(fitting))))
+    offers = salted_join(leading, spanning, ["column"], ["node"]).where("rank > lowest")
     wanted = offers.groupBy("node", "size").agg(blocks.alias("blocks"))
     return wanted.select("node", "size", F.explode("blocks").alias("block"))
 
 
+def _product(
+    matrix: DataFrame, visits: DataFrame, threshold: Fraction, within_blocks: bool = True
+) -> DataFrame:
+    """The links of each block with the rows that visit it and, if asked for, with itself."""
+    visits, first = stored(visits), 0 if within_blocks else 1
+    lanes = visits.groupBy("block").agg(F.ceil(F.sum(_weight()) / BLOCK_ENTRIES).alias("tiles"))
+    guests = salted_join(visits, lanes, ["block"], ["node"]).selectExpr(
+        "node", "block", f"{first} + pmod(xxhash64(node), tiles) AS tile", "false AS is_host"
+    )
+    tiles = f"explode(sequence({first}, {first} + nvl(tiles, 1) - 1)) AS tile"
+    hosts = matrix.join(lanes, "block", "left" if within_blocks else "inner")
+    hosts = hosts.selectExpr("node", "block", tiles, "true AS is_host")
+    rows = hosts.union(guests).join(matrix.select("node", "size", "count", "columns"), "node")
+
+    def multiply(tile: pa.Table) -> pa.Table:
+        return _links_in_tile(tile.sort_by("node"), threshold)
+
+    links = "node BIGINT, root BIGINT, links BIGINT"
+    return stored(rows.groupBy("block", "tile").applyInArrow(multiply, links))
+
+
 def _links_in_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Guests are multiplied with the hosts, and in a block's first tile so are the hosts."""
+    """Guests are multiplied with the hosts, and in a block's tile 0 so are the hosts."""
     nodes, sizes, counts = (tile[name].to_numpy() for name in ("node", "size", "count"))
     is_host = tile["is_host"].to_numpy()
     is_probing = ~is_host | (tile["tile"].to_numpy() == 0)

@@ -42,8 +42,8 @@ def brute_force(rows: list[tuple], words: int, threshold: Fraction) -> Counter:
     )
 
 
-def test_links_match_brute_force_when_a_large_group_spans_many_blocks(spark, monkeypatch):
-    monkeypatch.setattr(sparse_product, "BLOCK_ENTRIES", 2**13)
+def tangled_texts() -> list[str]:
+    """A loose crowd, texts that share a passage, a long chain and some very short texts."""
     random = Random(2)
     base, passage, numbers = prose(random, 120), prose(random, 60), [f"w{n}" for n in range(400)]
     texts = [
@@ -53,11 +53,48 @@ def test_links_match_brute_force_when_a_large_group_spans_many_blocks(spark, mon
         *("one two", "ONE\tTwo ", "one two three", "É", "é"),
     ]
     random.shuffle(texts)
-    rows = [*enumerate(texts), *odd_rows()]
+    return texts
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    monkeypatch.setattr(sparse_product, "BLOCK_ENTRIES", 2**13)
+
+
+@pytest.fixture
+def visit_counts(monkeypatch):
+    """How many rows each product sends to other blocks."""
+    counts, product = [], sparse_product._product
+
+    def counting(matrix, visits, *arguments, **options):
+        counts.append(visits.count())
+        return product(matrix, visits, *arguments, **options)
+
+    monkeypatch.setattr(sparse_product, "_product", counting)
+    return counts
+
+
+def test_links_match_brute_force_when_a_large_group_spans_many_blocks(spark, small_blocks):
+    rows = [*enumerate(tangled_texts()), *odd_rows()]
     found = tuples(find_near_copies(documents(spark, rows)))
     assert Counter(found) == brute_force(rows, 5, Fraction(4, 5))
 
 
+def test_dropping_finds_the_links_that_scouts_miss(spark, small_blocks, visit_counts):
+    rows = list(enumerate(tangled_texts()))
+    kept = tuples(drop_near_copies(documents(spark, rows)).select("doc_id"))
+    assert sorted(kept) == sorted({row[2:3] for row in brute_force(rows, 5, Fraction(4, 5))})
+    assert visit_counts[-1] > 0
+
+
+def test_dropping_a_crowd_takes_fewer_visits_than_it_has_rows(spark, small_blocks, visit_counts):
+    random = Random(3)
+    base = prose(random, 150)
+    rows = [(number, f"{base} copy{number}") for number in range(1200)]
+    assert tuples(drop_near_copies(documents(spark, rows)).select("doc_id")) == [(0,)]
+    assert 0 < sum(visit_counts) < len(rows)
+
+
 def test_the_report_on_the_sample_matches_brute_force(spark, sample_dir):
     rows = tuples(read_documents(spark, sample_dir).select("doc_id", "text"))
     assert Counter(tuples(near_copies(spark, sample_dir))) == brute_force(rows, 4, Fraction(17, 20))
@@ -75,8 +112,9 @@ def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     assert sorted(row[0] for row in tuples(kept)) == [1, 2, 3, 5, 7, 8]
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert tuples(find_near_copies(documents(spark, []))) == []
+@pytest.mark.parametrize("operator", [find_near_copies, drop_near_copies])
+def test_an_empty_table_gives_no_rows(spark, operator):
+    assert tuples(operator(documents(spark, []))) == []
 
 
 @pytest.mark.parametrize("density", [0.0, 0.02, 0.6])
