@@ -8,6 +8,9 @@ automaton finds the tokens, with each byte as the Latin-1 character of the same
 Null and empty texts give no ids, and null or no ids decode to no bytes. The spelling of a special
 token is ordinary text. Texts and single words may have any length. Both directions are column
 functions without a shuffle, so other columns, repeated rows and empty tables pass through.
+
+The installed ``regex`` package decides what is a letter or a number. Around a character that is
+newer than another tokenizer's Unicode tables, the two may split a text differently.
 """
 
 import base64

@@ -7,9 +7,10 @@ shared paragraphs cancel. A cell that is left with a single digest gives it away
 digest out frees further cells. If this peeling gets stuck, it is retried on wider tables.
 
 Paragraphs are the non-blank lines without surrounding white space; their order and repeats do not
-count. Null, empty and blank texts have none, share one fingerprint and are fully alike. Texts may
-have any length. Everything works within a row and needs no shuffle, so other columns, repeated rows
-and empty tables pass through.
+count. A long line is several paragraphs, so a text that has lost its line breaks still shows which
+part was edited. Null, empty and blank texts have none, share one fingerprint and are fully alike.
+Texts may have any length. Everything works within a row and needs no shuffle, so other columns,
+repeated rows and empty tables pass through.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,15 @@ WIDTH = 16
 # Only cells in use are held, so the last table can be wide enough for any text.
 RETRY_WIDTHS = (128, 4096, 2**40)
 
+# After this many characters a paragraph ends with its sentence, or after as many again.
+LONG_PARAGRAPH = 256
+
+_SENTENCE_ENDS = ".!?。"
+_PARAGRAPH = (
+    rf"\S[^\n]{{0,{LONG_PARAGRAPH - 1}}}+"
+    rf"[^\n{_SENTENCE_ENDS}]{{0,{LONG_PARAGRAPH}}}+[{_SENTENCE_ENDS}]?"
+)
+
 _PEELING_PASSES = 24
 _BLANKS = " \t\r\x0b\x0c"
 _FIELDS = ("cell", "count", "digest", "checksum")
@@ -32,8 +42,8 @@ _FIELDS = ("cell", "count", "digest", "checksum")
 
 def paragraphs(text: Column | str) -> Column:
     """The paragraphs of a text, in order."""
-    lines = F.transform(F.split(or_empty(text), "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
-    return F.array_remove(lines, "")
+    found = matches(or_empty(text), _PARAGRAPH)
+    return F.transform(found, lambda each: F.btrim(each, F.lit(_BLANKS)))
 
 
 def paragraphs_with(text: Column | str, digests: Column | str) -> Column:

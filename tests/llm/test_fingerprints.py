@@ -1,4 +1,5 @@
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from logweir.llm.fingerprints import (
     with_difference,
 )
 from tests.compare import frame, tuples
-from tests.llm.made_up import odd_rows
+from tests.llm.made_up import odd_rows, prose
+from tests.llm.plain_paragraphs import paragraph_set
 from tests.plan_text import physical_plan
 
 
@@ -21,15 +23,15 @@ def numbered(start: int, stop: int) -> str:
     return "\n".join(f"paragraph {number}" for number in range(start, stop))
 
 
-def paragraph_set(text: str | None) -> frozenset:
-    return frozenset(line.strip(" \t\r\v\f") for line in (text or "").split("\n")) - {""}
-
+UNBROKEN = prose(Random(4), 2000).replace("\n", " ")
 
 PAIRS = [
     *((numbered(0, 5000), numbered(shift, 5000 + shift)) for shift in (0, 3, 80, 1000)),
     (numbered(0, 9000), numbered(9000, 15_000)),
     *((numbered(0, count), numbered(count // 2, 2 * count)) for count in range(60)),
     ("a\nb\n\nb", " b\r\na"),
+    (UNBROKEN, f"{UNBROKEN[:5000]} inserted {UNBROKEN[5000:]}"),
+    ("😀" * 600 + "。" + "é" * 256 + "!?", "😀" * 512),
     *((text, other) for _, text, _ in odd_rows() for other in (text, None, "one")),
 ]
 
@@ -56,6 +58,14 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(sketched):
         assert likeness == pytest.approx(len(old & new) / len(old | new) if old | new else 1)
 
 
+def test_an_edit_in_a_text_without_line_breaks_stays_local(sketched):
+    compared = with_difference(sketched.where(F.col("old") == UNBROKEN), "before", "after")
+    added = paragraphs_with("new", "difference.added").alias("added")
+    [(likeness, found)] = tuples(compared.select("difference.likeness", added))
+    assert 0.8 < likeness < 1
+    assert "inserted" in "".join(found)
+
+
 def test_fingerprints_are_bounded_and_equal_for_equal_paragraphs_only(sketched):
     rows = tuples(sketched.select("old", fingerprint(F.col("before")).alias("fingerprint")))
     pairs = {(paragraph_set(text), written) for text, written in rows}
