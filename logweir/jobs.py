@@ -1,80 +1,52 @@
-"""Every job that takes a session and a data folder and returns its result as a DataFrame.
+"""Every job by its name, such as ``jobs.client_sessions``.
+
+A job is a public function in ``plans`` or ``streaming`` whose parameters start with ``spark`` and
+``data_dir``, and that returns its result as a DataFrame. Writing one is all it takes for this
+module, the command line and the tests to offer it.
 
 Jobs that write tables also take a ``work_dir``. Given the same one again, they go on from what it
 holds; without one, they use a new folder under ``spark.checkpoint.dir``.
 """
 
-from logweir.plans.audit.outcomes import ingest_outcome_ledger, unparsed_line_causes
-from logweir.plans.audit.producers import (
-    clock_offset_audit,
-    partition_balance,
-    producer_retry_duplicates,
-)
-from logweir.plans.audit.records import encoded_framing_audit, record_field_profile
-from logweir.plans.audit.store import (
-    ingest_delay_percentiles,
-    point_time_collisions,
-    reconcile_topics_with_store,
-    store_offset_gaps,
-)
-from logweir.plans.clients.attacks import denied_then_granted, path_scanners, scanner_campaigns
-from logweir.plans.clients.audience import (
-    approx_distinct_clients,
-    returning_client_cohorts,
-    top_clients_daily,
-)
-from logweir.plans.clients.funnel import route_funnel
-from logweir.plans.clients.navigation import page_depth, page_importance, route_transitions
-from logweir.plans.clients.polling import periodic_clients
-from logweir.plans.clients.rates import peak_request_rates
-from logweir.plans.clients.sessions import client_sessions
-from logweir.plans.ingest.direct_load import load_raw_lines_direct
-from logweir.plans.ingest.fields import (
-    byte_to_integer,
-    decode_avro_records,
-    parse_access_lines,
-    timestamp_to_epoch_ns,
-    unwrap_json_envelopes,
-)
-from logweir.plans.ingest.publish import publish_json_lines, publish_plain_lines
-from logweir.plans.ingest.recovery import recover_unparsed_lines
-from logweir.plans.ingest.rejects import quarantine_encoded_rejects
-from logweir.plans.ingest.relaxed_replay import replay_quarantine_after_fix
-from logweir.plans.ingest.strict_encode import encode_until_unparsed
-from logweir.plans.lag.catch_up import consumer_catch_up
-from logweir.plans.lag.consumers import consumer_lag_per_minute, consumer_lag_seconds
-from logweir.plans.lag.stalls import consumer_stalls
-from logweir.plans.lag.throughput import topic_produce_rate
-from logweir.plans.models.behaviour import cluster_client_behaviour
-from logweir.plans.models.bots import classify_bot_addresses
-from logweir.plans.models.forecast import forecast_hourly_traffic
-from logweir.plans.models.route_templates import learn_route_templates
-from logweir.plans.models.unusual_requests import score_unusual_requests
-from logweir.plans.traffic.breakdowns import approx_size_percentiles, status_method_totals
-from logweir.plans.traffic.budget import error_budget_burn
-from logweir.plans.traffic.caching import cache_hit_potential
-from logweir.plans.traffic.errors import error_incidents, latest_server_errors
-from logweir.plans.traffic.networks import traffic_by_network
-from logweir.plans.traffic.routes import query_parameter_usage, route_day_over_day, top_routes_daily
-from logweir.plans.traffic.timeline import traffic_anomalies, traffic_timeline
-from logweir.plans.upkeep.erasure import erase_client_addresses
-from logweir.plans.upkeep.exports import export_daily_log_files, export_line_protocol
-from logweir.plans.upkeep.privacy import mask_old_addresses
-from logweir.plans.upkeep.replays import drop_replayed_points, upsert_replayed_topics
-from logweir.plans.upkeep.retention import expire_points, expire_topic_messages
-from logweir.plans.upkeep.rollup import merge_hourly_rollup
-from logweir.plans.upkeep.sampling import sample_client_traces
-from logweir.streaming.bot_traffic import bot_traffic_stream
-from logweir.streaming.client_state import client_state_stream
-from logweir.streaming.deployment import ingest_end_to_end_stream
-from logweir.streaming.encode import encode_topics_stream
-from logweir.streaming.error_alerts import error_alerts_stream
-from logweir.streaming.heavy_paths import approx_heavy_paths_stream
-from logweir.streaming.live_sessions import client_sessions_stream
-from logweir.streaming.retries import failed_request_retries_stream
-from logweir.streaming.silences import topic_silences_stream
-from logweir.streaming.status_counts import status_counts_stream
-from logweir.streaming.store import store_points_stream
-from logweir.streaming.unique_sends import drop_redeliveries_stream
-
-__all__ = sorted(name for name in dir() if not name.startswith("_"))
+import inspect
+from collections.abc import Callable, Iterator
+from importlib import import_module
+from pkgutil import walk_packages
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
+from logweir import plans, streaming
+
+Job = Callable[..., DataFrame]
+
+
+def _jobs_in(package: ModuleType) -> Iterator[Job]:
+    for module in walk_packages(package.__path__, f"{package.__name__}."):
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            is_public = function.__module__ == module.name and not name.startswith("_")
+            if is_public and [*inspect.signature(function).parameters][:2] == ["spark", "data_dir"]:
+                yield function
+
+
+def _by_name(*packages: ModuleType) -> dict[str, Job]:
+    found = {}
+    for job in (job for package in packages for job in _jobs_in(package)):
+        if found.setdefault(job.__name__, job) is not job:
+            raise ImportError(f"two jobs are named {job.__name__}")
+    return found
+
+
+_JOBS = _by_name(plans, streaming)
+
+__all__ = sorted(_JOBS)
+
+
+def __getattr__(name: str) -> Job:
+    if name not in _JOBS:
+        raise AttributeError(f"there is no job named {name}")
+    return _JOBS[name]
+
+
+def __dir__() -> list[str]:
+    return __all__
