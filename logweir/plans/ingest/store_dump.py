@@ -12,7 +12,7 @@ from logweir.functions.lines import utf8_text
 from logweir.operators.merging import cached
 from logweir.operators.messages import compute_once, with_point_date
 from logweir.schemas import POINT_FIELD_COLUMNS
-from logweir.sources.log_files import read_numbered_lines
+from logweir.sources.log_files import many_small_files, read_numbered_lines
 from logweir.sources.scratch import lookup_table, materialize
 from logweir.sources.store import point_table
 from logweir.sources.table import Table
@@ -21,22 +21,56 @@ IMPORTED_POINT = f"measurement STRING, point_time TIMESTAMP, {POINT_FIELD_COLUMN
 UNSOUND_POINT = f"{IMPORTED_POINT}, reason STRING"
 UNREADABLE = "file_path STRING, line_number BIGINT, entry BINARY, reason STRING"
 
-_IDENTITY = ["measurement", "point_time"]
+# Time comes first: a sort is quick if its first key tells the rows apart.
+_IDENTITY = ["point_time", "measurement"]
+_PLACE = ["file_path", "line_number"]
 
 _HEAD = r"\A((?:[^ ,\\\n]|\\[ ,])++) ([a-z_]++)="
 _TEXT = r'(?:[^"\\]++|\\["\\])*+'
 _TIME = r" (-?[0-9]{1,22})\z"
 _ENTRY = f'{_HEAD}(-?[0-9]++i|"{_TEXT}"){_TIME}'
 
+# Nearly every line is a sound entry with a plain measurement and numbers that cannot overflow, and
+# is quicker to cut than to capture.
+_USUAL_INTEGER = r"(?:-?[1-8]\d{18}|-?[1-9]\d{0,17}|0)"
+_INTEGER_KEY = "|".join(INTEGER_FIELDS)
+_TEXT_KEY = "|".join(field for field in FIELD_COLUMNS if field not in INTEGER_FIELDS)
+_USUAL_ENTRY = (
+    rf"\A[^ ,=\\]+ (?:(?:{_INTEGER_KEY})={_USUAL_INTEGER}i"
+    rf'|(?:{_TEXT_KEY})="[^"\\]*(?:\\["\\][^"\\]*)*+") {_USUAL_INTEGER}\z'
+)
 
-def read_entries(spark: SparkSession, dump_dir: str) -> DataFrame:
-    """``file_path``, first ``line_number`` and bytes of each ``entry`` in a tree of files.
 
-    An entry spans lines from one that opens a text to the next that closes one. Only those lines
-    are paired up and shuffled, and a damaged entry does not affect the ones after it.
+def read_entries(spark: SparkSession, dump_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The usual entries in a tree of files, already cut, and all the others.
+
+    The others come with their ``file_path``, first ``line_number`` and bytes as ``entry``. An entry
+    spans lines from one that opens a text to the next that closes one. Only those lines are paired
+    up and shuffled, and a damaged entry does not affect the ones after it.
     """
-    lines = read_numbered_lines(spark, dump_dir)
-    text = F.decode("line_bytes", "ISO-8859-1")
+    lines = read_numbered_lines(spark, dump_dir).withColumnRenamed("line_bytes", "entry")
+    is_usual = F.coalesce(utf8_text(F.col("entry")).rlike(_USUAL_ENTRY), F.lit(False))
+    usual, unusual = lines.where(is_usual), materialize(lines.where(~is_usual))
+    inside = lookup_table(_spanned_lines(unusual))
+    # A line in the middle of a text can look like a usual entry.
+    doubtful = lookup_table(inside.select(_PLACE).subtract(unusual.select(_PLACE)))
+    if not doubtful.isEmpty():
+        unusual = unusual.unionByName(materialize(lines.join(doubtful, _PLACE, "left_semi")))
+        usual = usual.join(doubtful, _PLACE, "left_anti")
+
+    text = F.decode("entry", "ISO-8859-1")
+    located = unusual.join(inside, _PLACE, "left")
+    stands_alone = F.isnull("first") | text.rlike(f'{_HEAD}"{_TEXT}"{_TIME}')
+    pieces = F.sort_array(F.collect_list(F.struct("line_number", text.alias("text"))))["text"]
+    joined = F.encode(F.array_join(pieces, "\n"), "ISO-8859-1")
+    spanning = located.where(~stands_alone).groupBy("file_path", "first").agg(joined)
+    single = located.where(stands_alone).select(*_PLACE, "entry")
+    return _cut_entries(usual), single.union(spanning)
+
+
+def _spanned_lines(lines: DataFrame) -> DataFrame:
+    """Each place from a ``first`` line that opens a text to the line that closes it."""
+    text = F.decode("entry", "ISO-8859-1")
     opens, closes = text.rlike(rf'{_HEAD}"{_TEXT}\z'), text.rlike(rf'\A{_TEXT}"{_TIME}')
     marks = lines.where(opens | closes).select(
         "file_path", "line_number", opens.alias("opens"), closes.alias("closes")
@@ -48,16 +82,26 @@ def read_entries(spark: SparkSession, dump_dir: str) -> DataFrame:
     before_run = F.zeroifnull(F.max(F.when(F.isnull("last"), F.col("mark"))).over(in_file))
     spans = paired.withColumn("turn", F.col("mark") - before_run).where("turn % 2 = 1")
     covered = F.explode(F.sequence(number, "last")).alias("line_number")
-    inside = lookup_table(spans.select("file_path", number.alias("first"), covered))
-
-    place = ["file_path", "line_number"]
-    located = lines.join(inside, place, "left")
-    stands_alone = F.isnull("first") | text.rlike(f'{_HEAD}"{_TEXT}"{_TIME}')
-    pieces = F.sort_array(F.collect_list(F.struct(number, text.alias("text"))))["text"]
-    joined = F.encode(F.array_join(pieces, "\n"), "ISO-8859-1")
-    spanning = located.where(~stands_alone).groupBy("file_path", "first").agg(joined)
-    single = located.where(stands_alone).select(*place, F.col("line_bytes").alias("entry"))
-    return single.union(spanning)
+    return spans.select("file_path", number.alias("first"), covered)
+
+
+def _cut_entries(usual: DataFrame) -> DataFrame:
+    """``measurement``, ``point_time``, ``field`` and ``value`` of usual entries."""
+    text, written = F.col("entry").cast("string"), F.col("written")
+    ends = {"head": F.substring_index(text, "=", 1), "tail": F.substring_index(text, " ", -1)}
+    start = F.octet_length("head") + F.when(F.col("field").isin(*INTEGER_FIELDS), 2).otherwise(3)
+    stop = F.length("entry") - F.octet_length("tail") - 1
+    pieces = {
+        "written": F.substring("entry", start, stop - start).cast("string"),
+        "nanos": F.col("tail").try_cast("bigint"),
+    }
+    named = usual.withColumns(ends).withColumn("field", F.substring_index("head", " ", -1))
+    return named.withColumns(pieces).select(
+        F.substring_index("head", " ", 1).alias("measurement"),
+        F.expr("timestamp_micros((nanos - pmod(nanos, 1000)) div 1000) AS point_time"),
+        "field",
+        F.when(written.contains("\\"), _unescaped(written)).otherwise(written).alias("value"),
+    )
 
 
 def parse_entries(entries: DataFrame) -> DataFrame:
@@ -91,12 +135,15 @@ def _unescaped(text: Column) -> Column:
 def assemble_points(fields: DataFrame) -> DataFrame:
     """One row per measurement and time, with a ``reason`` if it is incomplete or contradictory."""
     columns, conflicts = [], []
-    for field, column in FIELD_COLUMNS.items():
-        value = F.when(F.col("field") == field, F.col("value"))
+    for slot, (field, column) in enumerate(FIELD_COLUMNS.items(), start=1):
+        value = F.when(F.col("slot") == slot, F.col("value"))
         kind = "bigint" if field in INTEGER_FIELDS else "string"
         columns.append(F.min(value).cast(kind).alias(column))
         conflicts.append(F.min(value) != F.max(value))
-    points = fields.groupBy(*_IDENTITY).agg(*columns, F.greatest(*conflicts).alias("conflicts"))
+    slots = F.array_position(F.lit(list(FIELD_COLUMNS)), F.col("field")).alias("slot")
+    # The fields of a point lie in different files, so merging before the shuffle only widens rows.
+    dealt = fields.select(*_IDENTITY, slots, "value").repartition(*_IDENTITY)
+    points = dealt.groupBy(*_IDENTITY).agg(*columns, F.greatest(*conflicts).alias("conflicts"))
     is_incomplete = F.greatest(*map(F.isnull, FIELD_COLUMNS.values()))
     reason = F.when(is_incomplete, "incomplete").when(F.col("conflicts"), "conflicting")
     return points.withColumn("reason", reason).drop("conflicts")
@@ -112,12 +159,15 @@ class DumpImport:
 
     def load(self, dump_dir: str) -> DataFrame:
         """Add the points of a dump that the table does not have yet, and return the table."""
-        entries = parse_entries(read_entries(self.points.spark, dump_dir))
-        is_bad = F.isnotnull("reason")
-        parsed = materialize(entries.withColumn("entry", F.when(is_bad, F.col("entry"))))
-        self.bad_entries.overwrite(parsed.where(is_bad))
-        with cached(assemble_points(parsed.where(~is_bad))) as points:
-            self.bad_points.overwrite(points.where(is_bad))
-            new = self.points.missing(with_point_date(points.where(~is_bad)), _IDENTITY)
-            self.points.append(self.points.balanced(new))
+        spark, is_bad = self.points.spark, F.isnotnull("reason")
+        with many_small_files(spark):
+            usual, others = read_entries(spark, dump_dir)
+            entries = parse_entries(others)
+            parsed = materialize(entries.withColumn("entry", F.when(is_bad, F.col("entry"))))
+            self.bad_entries.overwrite(parsed.where(is_bad))
+            fields = usual.union(parsed.where(~is_bad).select(usual.columns))
+            with cached(assemble_points(fields)) as points:
+                self.bad_points.overwrite(points.where(is_bad))
+                new = self.points.missing(with_point_date(points.where(~is_bad)), _IDENTITY)
+                self.points.append(self.points.balanced(new))
         return self.points.read().drop("point_date")

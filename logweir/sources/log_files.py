@@ -101,12 +101,17 @@ def relative_path(root: Folder, uri: str) -> Column:
 
 
 def _number_whole_files(files: DataFrame) -> DataFrame:
-    # Latin-1 maps bytes to characters one to one, so invalid UTF-8 survives the split.
     ends_line = (F.substring("content", -1, 1) == F.lit(b"\n")).cast("int")
     body = F.substr("content", F.lit(1), F.length("content") - ends_line)
-    pieces = F.when(F.length("content") > 0, F.split(F.decode(body, "ISO-8859-1"), "\n"))
-    return files.select("file_path", F.posexplode(pieces)).select(
+    checked = files.withColumn("is_utf8", F.is_valid_utf8(F.col("content").cast("string")))
+    # Latin-1 maps bytes to characters one to one, so invalid UTF-8 survives the split. Encoding
+    # each line back is slow, so valid files go without.
+    is_utf8, piece = F.col("is_utf8"), F.col("col")
+    text = F.when(is_utf8, body.cast("string")).otherwise(F.decode(body, "ISO-8859-1"))
+    line = F.when(is_utf8, piece.cast("binary")).otherwise(F.encode(piece, "ISO-8859-1"))
+    pieces = F.when(F.length("content") > 0, F.split(text, "\n"))
+    return checked.select("file_path", "is_utf8", F.posexplode(pieces)).select(
         "file_path",
         (F.col("pos") + 1).cast("bigint").alias("line_number"),
-        F.encode("col", "ISO-8859-1").alias("line_bytes"),
+        line.alias("line_bytes"),
     )

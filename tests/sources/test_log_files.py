@@ -12,6 +12,7 @@ FILES = {
     "blank lines.log": b"\n\na\n\n",
     "a=1/cut+off%20é.log": b"first\nsecond",
     "a=1/b/line ends.log": b"a\r\nb\rc\n\xff\xfe\x00\n",
+    "wide.log": "é\r\n\0\u2028\x85\n\U0001f600\ufffd".encode(),
     "marked.log": b"\xef\xbb\xbffirst\nsecond",
     "long.log": b"".join(b"%d %s\n" % (n, b"x" * (n * 7 % 90)) for n in range(400)),
 }
